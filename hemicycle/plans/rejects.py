@@ -1,0 +1,42 @@
+"""What the document loaders share: their first checks, and the form of a quarantine row."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hemicycle.operators.constraints import REASON, refuse, refused, require_values
+from hemicycle.tables import Table
+
+UNREADABLE = "unreadable"
+BAD_SHAPE = "bad_shape"
+
+
+def document_verdict(*objects: str) -> Column:
+    """The ``reason`` of a parsed ``doc`` that is no object, or lacks one of ``objects``."""
+    verdict = F.when(F.isnull("doc"), UNREADABLE)
+    for field in objects:
+        verdict = verdict.when(F.isnull(f"doc.{field}"), BAD_SHAPE)
+    return verdict.alias(REASON)
+
+
+def project_documents(
+    parsed: DataFrame, table: Table, objects: list[str], columns: dict[str, Column]
+) -> DataFrame:
+    """One row per parsed file: ``columns``, lineage, and the verdict of the single-row checks."""
+    rows = parsed.select(
+        *(column.alias(name) for name, column in columns.items()),
+        F.col("path").alias("source_filename"),
+        "modified_at",
+        document_verdict(*objects),
+    )
+    return require_values(rows, table.required)
+
+
+def quarantine_rows(judged: DataFrame, table: Table) -> DataFrame:
+    """The refused rows, each with its source, what is known of its key, and the reason."""
+    key = [F.col(column).cast("string") for column in table.key]
+    return refused(judged).select(
+        F.lit(table.name).alias("table_name"),
+        F.col("source_filename").alias("path"),
+        F.when(F.coalesce(*key).isNotNull(), F.concat_ws("/", *key)).alias("record_key"),
+        REASON,
+    )

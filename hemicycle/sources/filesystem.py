@@ -1,0 +1,47 @@
+"""Path operations on any file system that Spark can read."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme and without a closing slash."""
+    filesystem, target = resolve(spark, str(path))
+    return filesystem.makeQualified(target).toString().rstrip("/")
+
+
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.exists(target)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths that match ``pattern`` below ``folder``."""
+    filesystem, target = resolve(spark, f"{literal(folder)}/{pattern}")
+    return sorted(found.getPath().toString() for found in filesystem.globStatus(target) or [])
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored at or below ``path``."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    filesystem, source = resolve(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(source, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")

@@ -1,0 +1,63 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Staging a DataFrame computes it once, cuts its lineage and survives the loss of any executor.
+What is read back has true sizes for join planning, and can be read column by column.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hemicycle.sources import filesystem
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_on_one_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hemicycle-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+class Scratch:
+    """A new folder that is removed after its ``with`` block, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = f"{shared_folder(spark).rstrip('/')}/hemicycle-{uuid.uuid4().hex}"
+        self._filesystem, self._target = filesystem.resolve(spark, self._folder)
+        self._filesystem.mkdirs(self._target)
+        self._filesystem.deleteOnExit(self._target)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._filesystem.delete(self._target, True)
+        self._filesystem.cancelDeleteOnExit(self._target)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` here and read them back."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` until the application ends, for results that are read after a call returns."""
+    return Scratch(rows.sparkSession).stage(rows)
