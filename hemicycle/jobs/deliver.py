@@ -1,18 +1,21 @@
 """Delivery of the stored tables to a relational database."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.jobs.publish import VIEWS
 from hemicycle.operators.constraints import accepted, require_parent
 from hemicycle.plans.rejects import quarantine_rows
 from hemicycle.sources.database import Database
 from hemicycle.sources.jdbc import EmbeddedDatabase, RelationalDatabase
 from hemicycle.sources.scratch import Scratch
-from hemicycle.tables import ALL_TABLES, Table, quarantine_of
+from hemicycle.tables import ALL_TABLES, ENRICHED_VOTE_META, LATEST_VOTE_IDS, Table, quarantine_of
 
 logger = logging.getLogger(__name__)
 
@@ -30,13 +33,20 @@ def export_database(spark: SparkSession, location: str, url: str | None = None)
     defaults to the setting ``spark.hemicycle.jdbc.url``. Without either, this is a trial run
     against a database inside the job's own process.
     """
-    url = url or spark.conf.get(URL_SETTING, None)
-    database = Database.open(spark, location)
-    if url:
-        with RelationalDatabase(spark, url) as target:
-            return deliver(database, target)
-    with Scratch(spark) as scratch, EmbeddedDatabase(spark, scratch) as target:
-        return deliver(database.branch(), target)
+    with _destination(spark, location, url) as (database, target):
+        return deliver(database, target)
+
+
+def export_views(spark: SparkSession, location: str, url: str | None = None) -> DataFrame:
+    """Deliver the rows of the two views as tables of the same names, for readers of the database."""
+    report = []
+    with _destination(spark, location, url) as (database, target):
+        for table in (LATEST_VOTE_IDS, ENRICHED_VOTE_META):
+            rows = VIEWS[table.name](database)
+            target.create_if_absent(table)
+            target.empty(table)
+            report.append((table.name, _fill(target, table, rows, rows.count())))
+    return spark.createDataFrame(report, "table_name string, delivered bigint")
 
 
 def deliver(database: Database, target: RelationalDatabase) -> DataFrame:
@@ -57,6 +67,19 @@ def deliver(database: Database, target: RelationalDatabase) -> DataFrame:
     return database.spark.createDataFrame(report, schema)
 
 
+@contextmanager
+def _destination(
+    spark: SparkSession, location: str, url: str | None
+) -> Iterator[tuple[Database, RelationalDatabase]]:
+    database = Database.open(spark, location)
+    if url := url or spark.conf.get(URL_SETTING, None):
+        with RelationalDatabase(spark, url) as target:
+            yield database, target
+    else:
+        with Scratch(spark) as scratch, EmbeddedDatabase(spark, scratch) as target:
+            yield database.branch(), target
+
+
 def _withhold_orphans(database: Database) -> tuple[dict[Table, DataFrame], DataFrame]:
     """The rows to deliver per table, and quarantine rows for all others."""
     deliverable, orphans = {}, []

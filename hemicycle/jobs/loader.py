@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.constraints import REASON, accepted
@@ -99,10 +99,13 @@ class Loader:
         judged = amendments.judge_amendments(documents, read(BILLS), read(LEGISLATORS))
         return _batch(AMENDMENTS, keep_last(accepted(judged), AMENDMENTS.key, _FILE_ORDER), judged)
 
+    def missing_amendments(self) -> DataFrame:
+        files = self.download.files("amendment")
+        return amendments.amendments_without_file(self.resolved_votes, files)
+
     def placeholders(self, known: DataFrame) -> DataFrame:
         """Stand-ins for voted amendments that have neither a file nor a real row in ``known``."""
-        files = self.download.files("amendment")
-        missing = amendments.amendments_without_file(self.resolved_votes, files)
+        missing = self.missing_amendments()
         return amendments.placeholder_rows(missing, known, self.database.read(BILLS))
 
     def amendments_and_placeholders(self, kept: DataFrame | None = None) -> Batch:
@@ -151,12 +154,10 @@ class Loader:
 
 
 @contextmanager
-def loading(
-    spark: SparkSession, data_dir: str, database: Database, congress: str | None = None
-) -> Iterator[Loader]:
+def loading(data_dir: str, database: Database, congress: str | None = None) -> Iterator[Loader]:
     """A loader whose intermediate tables are removed after the ``with`` block."""
-    with Scratch(spark) as scratch:
-        yield Loader(open_download(spark, data_dir), database, scratch, congress)
+    with Scratch(database.spark) as scratch:
+        yield Loader(open_download(database.spark, data_dir), database, scratch, congress)
 
 
 def quarantined(database: Database, tables: tuple[Table, ...] = DATA_TABLES) -> DataFrame:

@@ -43,6 +43,12 @@ def publish_all(database: Database) -> None:
     quarantined(database).createOrReplaceTempView("rejects")
 
 
+def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
+    """Answer a Spark SQL statement over the tables, the two views and ``rejects``."""
+    publish_all(Database.open(spark, location))
+    return spark.sql(statement)
+
+
 def latest_vote_ids(spark: SparkSession, location: str) -> DataFrame:
     """Publish and return the most recent roll calls on each bill or nomination."""
     return publish_view(Database.open(spark, location), "latest_vote_ids")

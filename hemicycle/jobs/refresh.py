@@ -21,7 +21,6 @@ from hemicycle.tables import (
     DATA_TABLES,
     LEGISLATORS,
     VOTE_META,
-    Table,
     quarantine_of,
 )
 
@@ -67,7 +66,7 @@ def full_refresh(
 
 
 def refresh(
-    data_dir: str, database: Database, *, run_id: str | None = None, stop_after: Table | None = None
+    data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
 ) -> None:
     """Run the steps of :func:`full_refresh`. A run that stops early leaves no stamp."""
     rebuild_tables(data_dir, database, run_id=run_id, stop_after=stop_after)
@@ -81,29 +80,31 @@ def refresh(
 
 
 def rebuild_tables(
-    data_dir: str, database: Database, *, run_id: str | None = None, stop_after: Table | None = None
+    data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
 ) -> None:
     """Replace the data tables and their quarantines, parents first."""
-    with loading(database.spark, data_dir, database) as loader:
+    if stop_after not in (None, *(table.name for table in DATA_TABLES)):
+        raise ValueError(f"{stop_after!r} is not a data table")
+    with loading(data_dir, database) as loader:
         if not database.has(AMENDMENTS, run_id):
             loader.parse_ahead(*KINDS)
         for table in DATA_TABLES:
             if not (database.has(table, run_id) and database.has(quarantine_of(table), run_id)):
                 logger.info("rebuilding %s", table.name)
                 loader.store(_BATCH_OF[table](loader), database.replace, run_id)
-            if table is stop_after:
+            if table.name == stop_after:
                 return
 
 
 def refresh_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a full refresh and list the bill, amendment and vote files that it refuses."""
     rehearsal = Database.open(spark, data_dir).branch()
-    rebuild_tables(data_dir, rehearsal, stop_after=VOTE_META)
+    rebuild_tables(data_dir, rehearsal, stop_after=VOTE_META.name)
     return quarantined(rehearsal, (BILLS, AMENDMENTS, VOTE_META))
 
 
 def refresh_after_stop(
-    spark: SparkSession, data_dir: str, location: str | None = None, stop_after: Table = VOTE_META
+    spark: SparkSession, data_dir: str, location: str | None = None, stop_after: str = "vote_meta"
 ) -> DataFrame:
     """A recovery drill: stop a refresh between two tables, restart it, and count what it left.
 
@@ -116,15 +117,6 @@ def refresh_after_stop(
     return count_rows(relations | {name: spark.table(name) for name in VIEWS})
 
 
-def reset_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Empty the data tables, children first, and return how many rows each of them held."""
-    database = Database.for_writing(spark, location, data_dir)
-    held = count_rows({table.name: database.read(table) for table in DATA_TABLES})
-    for table in reversed(DATA_TABLES):
-        database.truncate(table)
-    return held
-
-
 def count_rows(relations: dict[str, DataFrame]) -> DataFrame:
     """``relation_name`` and ``row_count`` of each relation."""
     counts = (

@@ -23,7 +23,7 @@ def incremental_refresh(
     table changes in one commit, so a rerun after a stop finds just the rest to do.
     """
     database = Database.for_writing(spark, location, data_dir)
-    with loading(spark, data_dir, database) as loader:
+    with loading(data_dir, database) as loader:
         loader.parse_ahead("vote", "bill", "amendment")
         reports = [
             _merge(loader, loader.bills()),
@@ -49,7 +49,7 @@ def _merge(loader: Loader, batch: Batch) -> DataFrame:
 
 
 def reload_congress(
-    spark: SparkSession, data_dir: str, location: str | None = None, congress: str | int = 119
+    spark: SparkSession, data_dir: str, location: str | None = None, congress: str = "119"
 ) -> DataFrame:
     """Make the roll calls and ballots of one congress exactly those of its vote files.
 
@@ -60,7 +60,7 @@ def reload_congress(
     if not re.fullmatch("[0-9]+", congress):
         raise ValueError(f"a congress is a number, not {congress!r}")
     database = Database.for_writing(spark, location, data_dir)
-    with loading(spark, data_dir, database, congress) as loader:
+    with loading(data_dir, database, congress) as loader:
         store_placeholders(loader)
         _replace_congress(loader, loader.roll_calls(), congress)
         _replace_congress(loader, loader.ballots(), congress)

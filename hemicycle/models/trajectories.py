@@ -1,5 +1,7 @@
 """Members' positions on two dimensions, on one scale for all congresses and both chambers."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -48,7 +50,7 @@ def ideal_points_over_time(spark: SparkSession, location: str, passes: int = 5)
         return _with_trends(spark.createDataFrame([], schema))
     for _ in range(passes):
         seats = _improve(matrix, seats)
-    fitted = _orient(_bridge(seats))[list(_FITTED)]
+    fitted = _orient(_on_one_scale(seats))[list(_FITTED)]
     return _with_trends(spark.createDataFrame(pa.Table.from_pandas(fitted, None, False), schema))
 
 
@@ -87,23 +89,33 @@ def _improve(matrix: BallotMatrix, seats: pd.DataFrame) -> pd.DataFrame:
     return seats.assign(place=list(places), covariance=list(np.linalg.inv(information + np.eye(2))))
 
 
-def _bridge(seats: pd.DataFrame) -> pd.DataFrame:
-    """Map each chamber, oldest first, onto the scale of those before it.
+def _on_one_scale(seats: pd.DataFrame) -> pd.DataFrame:
+    """Chain each chamber's congresses, oldest first, and then the chambers."""
+    chambers = (
+        reduce(_attach, (congress for _, congress in chamber.groupby(chamber["congress"].map(int))))
+        for _, chamber in seats.groupby("chamber")
+    )
+    return reduce(_attach, chambers)
+
 
-    The bridges are people who were placed before. A chamber with too few, such as the first Senate,
-    is bridged by the mean places of each state's party delegations, or else of the parties.
+def _attach(placed: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
+    """Map ``seats`` onto the scale of ``placed``, and add them to it.
+
+    People who are in both keep their mean and spread; a plain regression would instead shrink the
+    scale with every congress. Where too few are, as between the chambers, both groups as a whole
+    get the same mean and spread, and the states' party delegations settle the rotation.
     """
-    sittings = sorted(seats.groupby(SITTING), key=lambda item: (int(item[0][0]), item[0]))
-    placed = sittings[0][1]
-    for _, sitting in sittings[1:]:
-        for key, needed in ((["person"], _MIN_BRIDGES), (["party", "state"], _MIN_BRIDGES), (["party"], 2)):
-            latest = placed.drop_duplicates("person", keep="last")
-            here, there = _mean_places(sitting, key).align(_mean_places(latest, key), join="inner")
-            if len(here) >= needed:
-                sitting = _mapped(sitting, *_best_map(here.to_numpy(), there.to_numpy()))
-                break
-        placed = pd.concat([placed, sitting])
-    return placed
+    latest = placed.drop_duplicates("person", keep="last")
+    bridges = clouds = _common_means(seats, latest, ["person"])
+    if len(bridges[0]) < _MIN_BRIDGES:
+        clouds = np.stack(seats["place"]), np.stack(placed["place"])
+        levels = [_common_means(seats, placed, key) for key in (["party"], ["party", "state"])]
+        bridges = [np.concatenate(side) for side in zip(*levels)]
+    centres, spreads = [cloud.mean(axis=0) for cloud in clouds], list(map(_spread, clouds))
+    here, there = ((b - c) @ np.linalg.inv(s) for b, c, s in zip(bridges, centres, spreads))
+    left, _, right = np.linalg.svd(here.T @ there)
+    linear = np.linalg.inv(spreads[0]) @ left @ right @ spreads[1]
+    return pd.concat([placed, _mapped(seats, linear, centres[1] - centres[0] @ linear)])
 
 
 def _orient(seats: pd.DataFrame) -> pd.DataFrame:
@@ -127,23 +139,17 @@ def _mean_places(seats: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     return places.groupby([seats[column] for column in key]).mean()
 
 
+def _common_means(one: pd.DataFrame, other: pd.DataFrame, key: list[str]) -> list[np.ndarray]:
+    """The mean places in ``one`` and in ``other`` of the groups that occur in both."""
+    means = _mean_places(one, key).align(_mean_places(other, key), join="inner", axis=0)
+    return [side.to_numpy() for side in means]
+
+
 def _spread(points: np.ndarray) -> np.ndarray:
     """A square root of the points' covariance, kept invertible even if they lie on a line."""
     return np.linalg.cholesky(np.cov(points.T, bias=True) + 1e-3 * np.eye(2)).T
 
 
-def _best_map(source: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The affine map that fits best among those giving ``source`` the mean and spread of ``target``.
-
-    A plain regression would shrink the scale a little with every congress.
-    """
-    whiten, colour = np.linalg.inv(_spread(source)), _spread(target)
-    cross = (source - source.mean(axis=0)).T @ (target - target.mean(axis=0))
-    left, _, right = np.linalg.svd(whiten.T @ cross @ np.linalg.inv(colour))
-    linear = whiten @ left @ right @ colour
-    return linear, target.mean(axis=0) - source.mean(axis=0) @ linear
-
-
 def _mapped(seats: pd.DataFrame, linear: np.ndarray, shift: np.ndarray) -> pd.DataFrame:
     return seats.assign(
         place=list(np.stack(seats["place"]) @ linear + shift),

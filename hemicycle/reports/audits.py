@@ -1,18 +1,40 @@
 """Faults in the stored tables that the count checks cannot see."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemicycle.functions.identifiers import subject_key
-from hemicycle.functions.votes import carried
+from hemicycle.functions.paths import is_counted_vote, is_loaded
+from hemicycle.functions.votes import NAY, NOT_VOTING, PRESENT, YEA, carried
+from hemicycle.operators.constraints import (
+    DUPLICATE_KEY,
+    MISSING_PARENT,
+    MISSING_VALUE,
+    REASON,
+    require_parent,
+    require_unique,
+    require_values,
+)
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.sequences import SLICE, with_previous
 from hemicycle.plans.amendments import is_placeholder
 from hemicycle.plans.sessions import with_sessions
 from hemicycle.plans.tallies import sided, tally, with_congress, with_tally
 from hemicycle.sources.database import Database
+from hemicycle.sources.documents import parse_documents
+from hemicycle.sources.download import open_download
 from hemicycle.sources.scratch import stage
-from hemicycle.tables import AMENDMENTS, BALLOTS, BILLS, CHAMBER_SESSIONS, VOTE_META
+from hemicycle.tables import (
+    ALL_TABLES,
+    AMENDMENTS,
+    BALLOTS,
+    BILLS,
+    CHAMBER_SESSIONS,
+    VOTE_META,
+    Table,
+)
 
 SIMPLE_MAJORITY_CATEGORIES = ("passage", "amendment", "nomination")
 
@@ -42,6 +64,67 @@ def download_backlog(spark: SparkSession, location: str) -> DataFrame:
     return missing("bill", database.read(BILLS)).union(missing("amendment", real_amendments))
 
 
+def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
+    """How many rows of each table break a constraint, which Parquet itself does not enforce.
+
+    A row counts under its first fault only. Run this on tables that were not loaded here.
+    """
+    database = Database.open(spark, location)
+    faults = (MISSING_VALUE, MISSING_PARENT, DUPLICATE_KEY)
+
+    def audit(table: Table) -> DataFrame:
+        rows = database.read(table).withColumn("_row", F.xxhash64(*table.key))
+        rows = require_values(rows, table.required)
+        for key in table.foreign_keys:
+            parents = database.read(key.parent).select(key.parent_column).distinct()
+            rows = require_parent(rows, key.column, parents, key.parent_column, spread_by="_row")
+        return require_unique(rows, table.unique_keys, spread_by="_row").agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            *(F.count_if(F.col(REASON) == fault).alias(fault) for fault in faults),
+        )
+
+    return reduce(DataFrame.union, map(audit, ALL_TABLES))
+
+
+def vote_reconciliation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The roll calls behind a failed count check: those not stored once with exactly one file.
+
+    ``finding`` is ``no_file``, ``misplaced`` if no loader reads any of its files, ``not_stored`` or
+    ``several_files``. Files without a readable id are listed by ``refresh_rejects`` instead.
+    """
+    path, file_count = F.col("path"), F.zeroifnull("file_count")
+    files = open_download(spark, data_dir).files("vote").where(is_counted_vote(path))
+    claims = (
+        parse_documents(files, "struct<vote_id: string>")
+        .groupBy(F.col("doc.vote_id").alias("vote_id"))
+        .agg(F.count("*").alias("file_count"), F.bool_or(is_loaded(path, "vote")).alias("is_read"))
+    )
+    vote_meta = Database.open(spark, location or data_dir).read(VOTE_META)
+    finding = (
+        F.when(file_count == 0, "no_file")
+        .when(~F.col("is_read"), "misplaced")
+        .when(F.isnull("date"), "not_stored")
+        .when(file_count > 1, "several_files")
+    )
+    compared = claims.join(vote_meta, "vote_id", "full")
+    return compared.select("vote_id", file_count.alias("file_count"), finding.alias("finding")).dropna()
+
+
+def unmapped_responses(spark: SparkSession, location: str) -> DataFrame:
+    """Responses stored under none of the four usual positions: candidates for the mapping."""
+    ballots = Database.open(spark, location).read(BALLOTS)
+    return (
+        ballots.where(~F.col("position").isin(YEA, NAY, PRESENT, NOT_VOTING))
+        .groupBy("original_position")
+        .agg(
+            F.count("*").alias("ballot_count"),
+            F.count_distinct("vote_id").alias("roll_calls"),
+            F.min("vote_id").alias("example_vote_id"),
+        )
+    )
+
+
 def session_match_audit(spark: SparkSession, location: str) -> DataFrame:
     """Roll calls in no session or in several, which lose or double their party when enriched."""
     database = Database.open(spark, location)

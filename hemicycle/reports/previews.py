@@ -1,11 +1,13 @@
 """What loading a download would do to the database. Nothing stored changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.functions.paths import amendment_path
 from hemicycle.functions.times import second_text
 from hemicycle.jobs.load import store_placeholders
 from hemicycle.jobs.loader import Loader
+from hemicycle.operators.constraints import REASON, refused
 from hemicycle.operators.merge import BEFORE, CHANGE, INSERT, diff
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
@@ -33,6 +35,13 @@ def placeholder_amendments(
     return loader.placeholders(loader.database.read(AMENDMENTS))
 
 
+def find_missing_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amendments that vote files name but the download lacks, and where their files belong."""
+    loader = _previewer(spark, data_dir)
+    loader.parse_ahead("vote", "bill")
+    return loader.missing_amendments().withColumn("path", amendment_path(F.col("amendment_id")))
+
+
 def bill_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A change feed: a row per changed field of a stored bill, and one row per new bill."""
     loader = _previewer(spark, data_dir, location)
@@ -41,7 +50,7 @@ def bill_changes(spark: SparkSession, data_dir: str, location: str | None = None
         as_text = bills.withColumn("status_at", second_text(F.col("status_at")))
         return as_text.select("bill_id", *WATCHED_BILL_FIELDS)
 
-    def entry(field: str, old_value):
+    def entry(field: str, old_value: Column) -> Column:
         return F.struct(
             F.lit(field).alias("field"),
             old_value.alias("old_value"),
@@ -73,6 +82,14 @@ def ballot_corrections(
     )
 
 
+def refused_ballots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The ballots that a load would quarantine although their roll call loads, with the reason."""
+    loader = _previewer(spark, data_dir, location)
+    store_placeholders(loader)
+    path = F.col("source_filename").alias("path")
+    return refused(loader.judged_ballots()).select(path, *BALLOTS.key, "original_position", REASON)
+
+
 def _previewer(spark: SparkSession, data_dir: str, location: str | None = None) -> Loader:
     branch = Database.open(spark, location or data_dir).branch()
     return Loader(open_download(spark, data_dir), branch, Scratch(spark))

@@ -1,16 +1,7 @@
-WITH voted AS (
-    SELECT amendment_id, bill_id, congress,
-        split_part(amendment_id, '-', 2) || '/amendments/' || left(amendment_id, 5) || '/'
-            || split_part(amendment_id, '-', 1) || '/data.json' AS usual_path
-    FROM {{resolved_votes}}
-    WHERE amendment_id IS NOT NULL
-    QUALIFY source_filename = max(source_filename) OVER (PARTITION BY amendment_id)
-)
 SELECT amendment_id, bill_id, 'P000000' AS sponsor_id, left(amendment_id, 1) AS chamber,
     '[PLACEHOLDER] Amendment datafile not yet downloaded.' AS purpose, congress,
     'na' AS source_filename
-FROM voted
-WHERE NOT (amendment_id ~ '^[sh]amdt\d+-\d+$' AND usual_path IN (SELECT path FROM amendment_files))
-    AND congress IS NOT NULL
+FROM {{find_missing_amendments}}
+WHERE congress IS NOT NULL
     AND (bill_id IS NULL OR bill_id IN (SELECT bill_id FROM bills))
     AND amendment_id NOT IN (SELECT amendment_id FROM amendments a WHERE a.source_filename <> 'na')

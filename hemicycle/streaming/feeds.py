@@ -11,16 +11,14 @@ from hemicycle.plans.views import SUBJECT, latest_per_subject
 from hemicycle.sources.database import Database
 from hemicycle.sources.scratch import Scratch
 from hemicycle.streaming.runner import start, table_stream
-from hemicycle.tables import BALLOTS, VOTE_META, Table
+from hemicycle.tables import BALLOTS, ENRICHED_VOTE_META, VOTE_META, Table
 
 LATEST_VOTES = Table(
     "latest_votes",
     {"vote_id": "string", SUBJECT: "string", "date": "timestamp_ntz", "result": "string"},
     key=("vote_id",),
 )
-ENRICHED_FEED = Table(
-    "enriched_feed", VOTE_META.types | {"sponsor_name": "string", "sponsor_party": "string"}
-)
+ENRICHED_FEED = Table("enriched_feed", ENRICHED_VOTE_META.types)
 _COUNTS = ("yea", "nay", "other")
 LIVE_TALLIES = Table(
     "live_tallies",

@@ -158,6 +158,20 @@ SITE_META = Table(
 DATA_TABLES = (LEGISLATORS, BILLS, AMENDMENTS, VOTE_META, BALLOTS, CHAMBER_SESSIONS)
 ALL_TABLES = (*DATA_TABLES, SITE_META)
 
+# The shapes of the two views, for where their rows are stored.
+LATEST_VOTE_IDS = Table(
+    "latest_vote_ids",
+    {column: kind for column, kind in VOTE_META.types.items() if column != "amendment_id"}
+    | {"unique_matching_field": "string"},
+    key=VOTE_META.key,
+    optional=("bill_id", "nomination_title"),
+)
+ENRICHED_VOTE_META = Table(
+    "enriched_vote_meta",
+    VOTE_META.types | {"sponsor_name": "string", "sponsor_party": "string"},
+    optional=(*VOTE_META.optional, "sponsor_name", "sponsor_party"),
+)
+
 
 def quarantine_of(table: Table) -> Table:
     """The table that holds the records refused on their way into ``table``."""
