@@ -11,6 +11,10 @@ ship_with_tasks(__name__)
 # The precision of the normal prior that keeps a unanimous roll call's coefficients finite.
 _RIDGE = 0.1
 _NEWTON_STEPS = 8
+# A member's usual move between congresses, and the degrees of freedom of its t distribution.
+_USUAL_STEP = 0.15
+_STEP_FREEDOM = 4
+_REWEIGHTINGS = 5
 _MINHASHES = 32
 
 
@@ -88,6 +92,32 @@ def newton_step(
     return np.linalg.solve(curvature, (score - prior * values)[..., None])[..., 0]
 
 
+def smooth_career(career: pa.Table) -> pa.Table:
+    """One person's ``place`` and ``covariance`` per congress, under a random-walk prior.
+
+    The steps follow a t distribution, found by reweighting: a move within the errors is mostly
+    smoothed away, while a clear jump, such as a change of party, stays.
+    """
+    seats = career.select(["congress", "chamber", "legislator_id"]).to_pylist()
+    order = sorted(range(len(seats)), key=lambda n: (len(seats[n]["congress"]), *seats[n].values()))
+    career, size = career.take(order), len(order)
+    fitted = np.ravel(career["place"].to_pylist())
+    blocks = np.linalg.inv(np.reshape(career["covariance"].to_pylist(), (size, 2, 2)))
+    precision = np.einsum("st,sij->sitj", np.eye(size), blocks).reshape(2 * size, 2 * size)
+    steps, moved = np.kron(np.diff(np.eye(size), axis=0), np.eye(2)), np.zeros(size - 1)
+    for _ in range(_REWEIGHTINGS):
+        stiffness = (_STEP_FREEDOM + 2) / (_STEP_FREEDOM * _USUAL_STEP**2 + moved**2)
+        covariance = np.linalg.inv(precision + steps.T * np.repeat(stiffness, 2) @ steps)
+        places = covariance @ precision @ fitted
+        moved = np.linalg.norm((steps @ places).reshape(-1, 2), axis=1)
+    own_blocks = np.einsum("sisj->sij", covariance.reshape(size, 2, size, 2))
+    return (
+        career.drop_columns(["place", "covariance"])
+        .append_column("place", pa.array(places.reshape(size, 2).tolist()))
+        .append_column("covariance", pa.array(own_blocks.reshape(size, 4).tolist()))
+    )
+
+
 def minhash_signatures(key: tuple, piece: pa.RecordBatch) -> dict:
     """A signature per roll call and ordering. Similar patterns tend to share a long start."""
     *_, orderings = key

@@ -1,57 +1,58 @@
 """Members' positions on two dimensions, on one scale for all congresses and both chambers."""
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemicycle.models.kernels import fit_roll_calls, logistic_derivatives, newton_step, unpack
+from hemicycle.models.kernels import (
+    fit_roll_calls,
+    logistic_derivatives,
+    newton_step,
+    smooth_career,
+    unpack,
+)
 from hemicycle.models.matrix import SITTING, BallotMatrix
+from hemicycle.models.scales import on_one_scale
 from hemicycle.models.spatial import broadcast_places, spectral_places
 from hemicycle.operators.arrow import collect_parameters, map_pieces
 from hemicycle.plans.tallies import with_congress
 from hemicycle.sources.database import Database
-from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
-
-_FITTED = {
-    "congress": "string",
-    "chamber": "string",
-    "legislator_id": "string",
-    "person": "string",
-    "party": "string",
-    "votes_cast": "bigint",
-    "dim1": "double",
-    "dim2": "double",
-    "dim1_error": "double",
-    "dim2_error": "double",
-}
-_MIN_BRIDGES = 8
-
-
-def ideal_points_over_time(spark: SparkSession, location: str, passes: int = 5) -> DataFrame:
+from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META, Table
+
+_SEATS = Table(
+    "seats",
+    dict.fromkeys([*SITTING, "legislator_id", "person", "party"], "string")
+    | {"votes_cast": "bigint", "place": "array<double>", "covariance": "array<double>"},
+)
+_DERIVATIVES = ["score_1", "score_2", "info_11", "info_12", "info_21", "info_22"]
+
+
+def ideal_points_over_time(spark: SparkSession, location: str, passes: int = 3) -> DataFrame:
     """A two-dimensional logistic item-response model of every member in every congress.
 
-    Each chamber of each congress is fitted on its own and then mapped onto a common scale through
-    the members it shares with the others. ``dim1`` runs from party D to party R and ``dim2`` across
-    it; both have unit variance overall. The errors are standard errors given the roll calls' lines.
-    ``drift`` is the distance moved since the member's previous congress, and ``polarisation`` is
-    the gap between the parties on ``dim1``, in standard deviations within the parties.
+    Each chamber of each congress is fitted on its own, in ``passes`` over the ballots. The fits are
+    mapped onto one scale, and each career is then smoothed so that noise does not pass for drift.
+
+    ``dim1`` runs from party D to party R and ``dim2`` across it; both have about unit variance. The
+    errors are standard errors given the roll calls' lines. ``drift`` is the distance moved since
+    the member's previous congress. ``polarisation`` is the gap between the parties on ``dim1`` in
+    that chamber, in standard deviations within the parties.
     """
     database = Database.open(spark, location)
     matrix = BallotMatrix.of(database.read(BALLOTS))
     matrix = matrix.by_sitting(with_congress(database.read(VOTE_META))).staged()
     start = spectral_places(matrix, 2).join(_people(database), "legislator_id", "left")
     seats = collect_parameters(start.withColumn("person", F.coalesce("person", "legislator_id")))
-    schema = ", ".join(f"{name} {kind}" for name, kind in _FITTED.items())
     if seats.empty:
-        return _with_trends(spark.createDataFrame([], schema))
+        return _with_trends(spark.createDataFrame([], _SEATS.schema))
     for _ in range(passes):
         seats = _improve(matrix, seats)
-    fitted = _orient(_on_one_scale(seats))[list(_FITTED)]
-    return _with_trends(spark.createDataFrame(pa.Table.from_pandas(fitted, None, False), schema))
+    seats = on_one_scale(seats)
+    seats = seats.assign(covariance=seats["covariance"].map(np.ravel))[_SEATS.columns]
+    fitted = spark.createDataFrame(pa.Table.from_pandas(seats, preserve_index=False), _SEATS.schema)
+    return _with_trends(fitted.groupBy("person").applyInArrow(smooth_career, _SEATS.schema))
 
 
 def _people(database: Database) -> DataFrame:
@@ -67,102 +68,46 @@ def _improve(matrix: BallotMatrix, seats: pd.DataFrame) -> pd.DataFrame:
     """One pass over the ballots: refit every roll call's line, then move every member."""
     shared = broadcast_places(matrix.rows.sparkSession, seats)
 
-    def derivatives(sitting: tuple, piece) -> dict:
+    def derivatives(sitting: tuple, piece: pa.RecordBatch) -> dict:
         members, votes = unpack(piece["words"])
         places = shared.value[sitting].loc[members].to_numpy()
         lines = fit_roll_calls(votes, places)
         log_odds = lines[:, 0] + places @ lines[:, 1:].T
         score, information = logistic_derivatives(votes.T, log_odds, lines[:, 1:])
-        return {"member": members} | dict(zip(terms, np.c_[score, information.reshape(-1, 4)].T))
+        values = np.c_[score, information.reshape(-1, 4)]
+        return {"member": members} | dict(zip(_DERIVATIVES, values.T))
 
-    terms = ["score_1", "score_2", "info_11", "info_12", "info_21", "info_22"]
     key = [*SITTING, "member"]
-    schema = "member bigint, " + ", ".join(f"{term} double" for term in terms)
-    partial = map_pieces(matrix.rows, SITTING, derivatives, schema)
-    sums = collect_parameters(partial.groupBy(key).agg(*(F.sum(t).alias(t) for t in terms)))
+    schema = "member bigint, " + ", ".join(f"{name} double" for name in _DERIVATIVES)
+    partial = map_pieces(matrix.rows, SITTING, derivatives, schema).groupBy(key)
+    sums = collect_parameters(partial.agg(*(F.sum(name).alias(name) for name in _DERIVATIVES)))
     shared.unpersist()
 
-    sums = seats[key].merge(sums, how="left", on=key)[terms].to_numpy()
-    places, score, information = np.stack(seats["place"]), sums[:, :2], sums[:, 2:].reshape(-1, 2, 2)
+    sums = seats[key].merge(sums, how="left", on=key)[_DERIVATIVES].to_numpy()
+    score, information = sums[:, :2], sums[:, 2:].reshape(-1, 2, 2)
+    places = np.stack(seats["place"])
     # A member with few ballots can make a full Newton step overshoot.
     places += np.clip(newton_step(places, score, information, prior=1), -0.5, 0.5)
     return seats.assign(place=list(places), covariance=list(np.linalg.inv(information + np.eye(2))))
 
 
-def _on_one_scale(seats: pd.DataFrame) -> pd.DataFrame:
-    """Chain each chamber's congresses, oldest first, and then the chambers."""
-    chambers = (
-        reduce(_attach, (congress for _, congress in chamber.groupby(chamber["congress"].map(int))))
-        for _, chamber in seats.groupby("chamber")
-    )
-    return reduce(_attach, chambers)
-
-
-def _attach(placed: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
-    """Map ``seats`` onto the scale of ``placed``, and add them to it.
-
-    People who are in both keep their mean and spread; a plain regression would instead shrink the
-    scale with every congress. Where too few are, as between the chambers, both groups as a whole
-    get the same mean and spread, and the states' party delegations settle the rotation.
-    """
-    latest = placed.drop_duplicates("person", keep="last")
-    bridges = clouds = _common_means(seats, latest, ["person"])
-    if len(bridges[0]) < _MIN_BRIDGES:
-        clouds = np.stack(seats["place"]), np.stack(placed["place"])
-        levels = [_common_means(seats, placed, key) for key in (["party"], ["party", "state"])]
-        bridges = [np.concatenate(side) for side in zip(*levels)]
-    centres, spreads = [cloud.mean(axis=0) for cloud in clouds], list(map(_spread, clouds))
-    here, there = ((b - c) @ np.linalg.inv(s) for b, c, s in zip(bridges, centres, spreads))
-    left, _, right = np.linalg.svd(here.T @ there)
-    linear = np.linalg.inv(spreads[0]) @ left @ right @ spreads[1]
-    return pd.concat([placed, _mapped(seats, linear, centres[1] - centres[0] @ linear)])
-
-
-def _orient(seats: pd.DataFrame) -> pd.DataFrame:
-    """Standardise the common scale, and turn it so that the parties differ on ``dim1`` only."""
-    places = np.stack(seats["place"])
-    whiten = np.linalg.inv(_spread(places))
-    seats = _mapped(seats, whiten, -places.mean(axis=0) @ whiten)
-    centres = _mean_places(seats, ["party"]).reindex(["D", "R"]).fillna(0).to_numpy()
-    angle = np.arctan2(*(centres[1] - centres[0])[::-1])
-    turn = np.array([[np.cos(angle), -np.sin(angle)], [np.sin(angle), np.cos(angle)]])
-    # Nothing names the ends of the second dimension; its longer tail is made the positive one.
-    turn[:, 1] *= np.copysign(1, ((np.stack(seats["place"]) @ turn[:, 1]) ** 3).sum())
-    seats = _mapped(seats, turn, np.zeros(2))
-    seats[["dim1", "dim2"]] = np.stack(seats["place"])
-    seats[["dim1_error", "dim2_error"]] = np.sqrt(np.stack(seats["covariance"]).diagonal(0, 1, 2))
-    return seats
-
-
-def _mean_places(seats: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-    places = pd.DataFrame(np.stack(seats["place"]), index=seats.index)
-    return places.groupby([seats[column] for column in key]).mean()
-
-
-def _common_means(one: pd.DataFrame, other: pd.DataFrame, key: list[str]) -> list[np.ndarray]:
-    """The mean places in ``one`` and in ``other`` of the groups that occur in both."""
-    means = _mean_places(one, key).align(_mean_places(other, key), join="inner", axis=0)
-    return [side.to_numpy() for side in means]
-
-
-def _spread(points: np.ndarray) -> np.ndarray:
-    """A square root of the points' covariance, kept invertible even if they lie on a line."""
-    return np.linalg.cholesky(np.cov(points.T, bias=True) + 1e-3 * np.eye(2)).T
-
-
-def _mapped(seats: pd.DataFrame, linear: np.ndarray, shift: np.ndarray) -> pd.DataFrame:
-    return seats.assign(
-        place=list(np.stack(seats["place"]) @ linear + shift),
-        covariance=list(linear.T @ np.stack(seats["covariance"]) @ linear),
-    )
-
-
-def _with_trends(fitted: DataFrame) -> DataFrame:
+def _with_trends(seats: DataFrame) -> DataFrame:
+    place, covariance = F.col("place"), F.col("covariance")
     career = Window.partitionBy("person").orderBy(F.length("congress"), *SITTING, "legislator_id")
-    moves = (F.col(dim) - F.lag(dim).over(career) for dim in ("dim1", "dim2"))
+    moves = (place[axis] - F.lag(place[axis]).over(career) for axis in (0, 1))
     sitting = Window.partitionBy(SITTING)
-    left, right = (F.when(F.col("party") == party, F.col("dim1")) for party in ("D", "R"))
+    left, right = (F.when(F.col("party") == party, place[0]) for party in ("D", "R"))
     gap = F.avg(right).over(sitting) - F.avg(left).over(sitting)
     within = F.sqrt((F.var_pop(left).over(sitting) + F.var_pop(right).over(sitting)) / 2)
-    trends = {"drift": F.hypot(*moves), "polarisation": F.try_divide(gap, within)}
-    return fitted.withColumns(trends).drop("person")
+    return seats.select(
+        *SITTING,
+        "legislator_id",
+        "party",
+        "votes_cast",
+        place[0].alias("dim1"),
+        place[1].alias("dim2"),
+        F.sqrt(covariance[0]).alias("dim1_error"),
+        F.sqrt(covariance[3]).alias("dim2_error"),
+        F.hypot(*moves).alias("drift"),
+        F.try_divide(gap, within).alias("polarisation"),
+    )
