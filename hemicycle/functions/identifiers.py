@@ -24,7 +24,7 @@ def congress_of(vote_id: Column) -> Column:
 
 
 def congresses_in(vote_id: Column) -> Column:
-    """Every distinct N for which the id contains ``-N.``."""
+    """Every distinct N for which the id contains ``-N.``, in their order."""
     return F.array_distinct(F.regexp_extract_all(vote_id, F.lit(_CONGRESS_IN_VOTE_ID), 1))
 
 

@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from hemicycle.jobs.publish import VIEWS
 from hemicycle.operators.constraints import accepted, require_parent
+from hemicycle.operators.joins import measured
 from hemicycle.plans.rejects import quarantine_rows
 from hemicycle.sources.database import Database
 from hemicycle.sources.jdbc import EmbeddedDatabase, RelationalDatabase
 from hemicycle.sources.scratch import Scratch
-from hemicycle.tables import ALL_TABLES, ENRICHED_VOTE_META, LATEST_VOTE_IDS, Table, quarantine_of
+from hemicycle.tables import (
+    ALL_TABLES,
+    ENRICHED_VOTE_META,
+    LATEST_VOTE_IDS,
+    VOTE_META,
+    Table,
+    quarantine_of,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +46,7 @@ def export_database(spark: SparkSession, location: str, url: str | None = None)
 
 
 def export_views(spark: SparkSession, location: str, url: str | None = None) -> DataFrame:
-    """Deliver the rows of the two views as tables of the same names, for readers of the database."""
+    """Deliver the rows of the two views as tables of the same names."""
     report = []
     with _destination(spark, location, url) as (database, target):
         for table in (LATEST_VOTE_IDS, ENRICHED_VOTE_META):
@@ -84,10 +92,12 @@ def _withhold_orphans(database: Database) -> tuple[dict[Table, DataFrame], DataF
     """The rows to deliver per table, and quarantine rows for all others."""
     deliverable, orphans = {}, []
     for table in ALL_TABLES:
-        rows = database.read(table).withColumn("_row", F.xxhash64(*table.key))
+        rows = database.read(table)
         for key in table.foreign_keys:
-            parents = deliverable[key.parent]
-            rows = require_parent(rows, key.column, parents, key.parent_column, spread_by="_row")
+            parents = measured(deliverable[key.parent].select(key.parent_column))
+            # The seats of a chamber bound the ballots of a roll call; any other parent may be hot.
+            spread_by = None if key.parent is VOTE_META else table.key[0]
+            rows = require_parent(rows, key.column, parents, key.parent_column, spread_by)
         deliverable[table] = accepted(rows)
         if table.foreign_keys:
             if "source_filename" not in table.columns:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.constraints import REASON, accepted
-from hemicycle.operators.merge import keep_last
+from hemicycle.operators.merge import diff, keep_last
 from hemicycle.plans import amendments, ballots, bills, legislators, roll_calls, sessions
 from hemicycle.plans.rejects import quarantine_rows
 from hemicycle.session import concurrently
@@ -40,20 +41,20 @@ class Batch(NamedTuple):
     rejects: DataFrame
 
 
+@dataclass
 class Loader:
     """Builds the batches of a download, parsing each kind of file at most once.
 
     A batch is checked against the parents that the database holds when the batch is asked for, so
-    store parents before asking for their children. ``congress`` narrows the vote files.
+    store parents before asking for their children. ``congress`` narrows the vote files, and a
+    loader that is not asked for ballots parses twice as fast without ``with_voters``.
     """
 
-    def __init__(
-        self, download: Download, database: Database, scratch: Scratch, congress: str | None = None
-    ):
-        self.download = download
-        self.database = database
-        self.stage = scratch.stage
-        self._congress = congress
+    download: Download
+    database: Database
+    stage: Callable[[DataFrame], DataFrame]
+    congress: str | None = None
+    with_voters: bool = True
 
     @cached_property
     def bill_documents(self) -> DataFrame:
@@ -65,7 +66,8 @@ class Loader:
 
     @cached_property
     def vote_documents(self) -> DataFrame:
-        return self.stage(roll_calls.vote_documents(self.download.files("vote", self._congress)))
+        files = self.download.files("vote", self.congress)
+        return self.stage(roll_calls.vote_documents(files, self.with_voters))
 
     @cached_property
     def resolved_votes(self) -> DataFrame:
@@ -146,6 +148,11 @@ class Loader:
             ids = (self.bill_documents if table is BILLS else self.vote_documents).select(column)
         return self.database.read(table).join(ids.distinct(), column, "left_semi")
 
+    def merge(self, batch: Batch) -> DataFrame:
+        """Upsert the batch, writing only the rows that differ, and return those changes."""
+        changes = diff(self.stored_counterparts(batch.table), batch.rows, batch.table.key)
+        return self.store(batch._replace(rows=changes), self.database.apply)
+
     def store(self, batch: Batch, write: Callable, tag: str | None = None):
         """Write the rows with a method of the database; the refusals replace the earlier ones."""
         quarantine = partial(self.database.replace, quarantine_of(batch.table), batch.rejects, tag)
@@ -154,10 +161,10 @@ class Loader:
 
 
 @contextmanager
-def loading(data_dir: str, database: Database, congress: str | None = None) -> Iterator[Loader]:
+def loading(data_dir: str, database: Database, **options) -> Iterator[Loader]:
     """A loader whose intermediate tables are removed after the ``with`` block."""
     with Scratch(database.spark) as scratch:
-        yield Loader(open_download(database.spark, data_dir), database, scratch, congress)
+        yield Loader(open_download(database.spark, data_dir), database, scratch.stage, **options)
 
 
 def quarantined(database: Database, tables: tuple[Table, ...] = DATA_TABLES) -> DataFrame:

@@ -83,17 +83,15 @@ def rebuild_tables(
     data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
 ) -> None:
     """Replace the data tables and their quarantines, parents first."""
-    if stop_after not in (None, *(table.name for table in DATA_TABLES)):
-        raise ValueError(f"{stop_after!r} is not a data table")
-    with loading(data_dir, database) as loader:
+    names = [table.name for table in DATA_TABLES]
+    tables = DATA_TABLES[: names.index(stop_after) + 1] if stop_after else DATA_TABLES
+    with loading(data_dir, database, with_voters=BALLOTS in tables) as loader:
         if not database.has(AMENDMENTS, run_id):
             loader.parse_ahead(*KINDS)
-        for table in DATA_TABLES:
+        for table in tables:
             if not (database.has(table, run_id) and database.has(quarantine_of(table), run_id)):
                 logger.info("rebuilding %s", table.name)
                 loader.store(_BATCH_OF[table](loader), database.replace, run_id)
-            if table.name == stop_after:
-                return
 
 
 def refresh_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ WITH congresses AS (
     SELECT DISTINCT split_part(path, '/', 1) AS n FROM {{json_files}} WHERE path ~ '^\d+/.*$'
 ), counts AS (
     SELECT n,
-        (SELECT count(*) FROM vote_files WHERE path ~ ('^' || n || '/votes/(.*/)?data\.json$')) AS files,
+        (SELECT count(*) FROM vote_files WHERE path ~ ('^' || n || '/votes/(.*/)?data\.json$'))
+            AS files,
         (SELECT count(*) FROM vote_meta WHERE contains(vote_id, '-' || n || '.')) AS roll_calls,
         (SELECT count(*) FROM chamber_sessions WHERE congress = n) AS sessions
     FROM congresses

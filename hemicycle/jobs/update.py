@@ -37,8 +37,7 @@ def incremental_refresh(
 def _merge(loader: Loader, batch: Batch) -> DataFrame:
     table = batch.table
     stored = loader.database.read(table).select(F.lit("stored").alias(CHANGE))
-    changes = diff(loader.stored_counterparts(table), batch.rows, table.key)
-    written = loader.store(batch._replace(rows=changes), loader.database.apply)
+    written = loader.merge(batch)
     inserted, updated, before = (F.count_if(F.col(CHANGE) == c) for c in (INSERT, UPDATE, "stored"))
     return stored.union(written.select(CHANGE)).agg(
         F.lit(table.name).alias("table_name"),
@@ -60,7 +59,7 @@ def reload_congress(
     if not re.fullmatch("[0-9]+", congress):
         raise ValueError(f"a congress is a number, not {congress!r}")
     database = Database.for_writing(spark, location, data_dir)
-    with loading(data_dir, database, congress) as loader:
+    with loading(data_dir, database, congress=congress) as loader:
         store_placeholders(loader)
         _replace_congress(loader, loader.roll_calls(), congress)
         _replace_congress(loader, loader.ballots(), congress)

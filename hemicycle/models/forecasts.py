@@ -97,10 +97,13 @@ def score_held_out(examples: DataFrame, key: str, prior: float) -> DataFrame:
     held_out = examples.where(F.col("held_out"))
     size, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, size):
-        return held_out.select(key, "label", F.lit((positive + 1) / (size + 2)).alias("probability"))
+        base_rate = F.lit((positive + 1) / (size + 2))
+        return held_out.select(key, "label", base_rate.alias("probability"))
     learner = LogisticRegression(regParam=prior / size, standardization=False, maxIter=30, tol=1e-4)
     scored = learner.fit(training).transform(held_out)
-    return scored.select(key, "label", vector_to_array("probability")[1].alias("probability"))
+    # Later digits depend on the order in which the tasks' gradients were added.
+    probability = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(key, "label", probability.alias("probability"))
 
 
 def infer_caucus(spark: SparkSession, location: str) -> DataFrame:
@@ -128,9 +131,9 @@ def infer_caucus(spark: SparkSession, location: str) -> DataFrame:
     tallies = party_tally(ballots, active.where(teaches))
     roll_calls = stage(tallies.select("vote_id", evidence("yea"), evidence("nay")))
     log_odds = F.sum(F.when(F.col("position") == YEA, F.col("if_yea")).otherwise(F.col("if_nay")))
+    judged = with_voter(ballots, active.where(~teaches), "party", "votes_cast")
     return (
-        with_voter(ballots, active.where(~teaches), "party", "votes_cast")
-        .join(roll_calls, "vote_id", "left")
+        lookup(judged, roll_calls, "vote_id")
         .groupBy("legislator_id", "party", "votes_cast")
         .agg(F.when(log_odds > 0, "R").otherwise("D").alias("leans"))
     )

@@ -8,10 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.functions.votes import NAY, YEA
+from hemicycle.functions.bitmaps import bitmap, word_of
+from hemicycle.functions.votes import YEA
 from hemicycle.models.kernels import leading_axes, pair_statistics
 from hemicycle.operators.arrow import map_pieces
 from hemicycle.operators.joins import lookup
+from hemicycle.operators.sequences import with_ordinals
 from hemicycle.plans.tallies import sided, with_congress
 from hemicycle.sources.scratch import stage
 
@@ -36,17 +38,13 @@ class BallotMatrix:
     def of(cls, ballots: DataFrame) -> BallotMatrix:
         """Pack the ballots. They shrink to bitmaps before the shuffle."""
         ballots = sided(ballots)
-        voters = ballots.select("legislator_id").distinct().orderBy("legislator_id")
-        members = stage(voters.withColumn("member", F.monotonically_increasing_id()))
-        bit = F.expr("shiftleft(1L, int(member & 63))")
-        bitmaps = (
-            F.bit_or(F.when(F.col("position") == side, bit).otherwise(0)).alias(side.lower())
-            for side in (YEA, NAY)
-        )
+        voters = ballots.select("legislator_id").distinct()
+        members = with_ordinals(voters, "legislator_id").toDF("legislator_id", "member")
+        member, is_yea = F.col("member"), F.col("position") == YEA
         rows = (
-            lookup(ballots, members, "legislator_id", spread_by="vote_id", how="inner")
-            .groupBy("vote_id", F.shiftright("member", 6).alias("word"))
-            .agg(*bitmaps)
+            lookup(ballots, members, "legislator_id", "inner", spread_by="vote_id")
+            .groupBy("vote_id", word_of(member).alias("word"))
+            .agg(bitmap(member, is_yea).alias("yea"), bitmap(member, ~is_yea).alias("nay"))
             .groupBy("vote_id")
             .agg(F.collect_list(F.struct("word", "yea", "nay")).alias("words"))
         )

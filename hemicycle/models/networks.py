@@ -8,6 +8,7 @@ from hemicycle.functions.votes import YEA
 from hemicycle.operators.graphs import connected_components, pagerank
 from hemicycle.operators.joins import lookup
 from hemicycle.plans.legislators import PLACEHOLDER_ID
+from hemicycle.plans.tallies import with_roll_call
 from hemicycle.plans.views import with_sponsor_id
 from hemicycle.sources.database import Database
 from hemicycle.sources.scratch import stage
@@ -25,13 +26,14 @@ def bill_families(spark: SparkSession, location: str) -> DataFrame:
     titled = database.read(BILLS).select(
         "bill_id", _title_node("title").alias("a"), _title_node("short_title").alias("b")
     )
-    alone = F.concat(F.lit("bill "), "bill_id")
+    alone = _node("bill", F.col("bill_id"))
     ends = {"a": F.coalesce("a", "b", alone), "b": F.when(F.isnotnull("a"), F.col("b"))}
     bills = stage(titled.withColumns(ends).join(roll_calls, "bill_id", "left"))
 
     components = connected_components(bills.select("a", "b").dropna().distinct())
     placed = lookup(bills, components.withColumnRenamed("node", "a"), "a", spread_by="bill_id")
-    placed = stage(placed.select("bill_id", "roll_calls", F.coalesce("component", "a").alias("key")))
+    key = F.coalesce("component", "a").alias("key")
+    placed = stage(placed.select("bill_id", "roll_calls", key))
     families = placed.groupBy("key").agg(
         F.min("bill_id").alias("family_id"),
         F.count("*").alias("family_size"),
@@ -41,9 +43,12 @@ def bill_families(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _title_node(column: str) -> Column:
-    """A digest of the whole normalised text and of the column it stands in; null without text."""
-    text = F.nullif(fold_ascii(F.col(column)), F.lit(""))
-    return F.sha2(F.concat(F.lit(f"{column} "), text), 256)
+    return _node(column, F.nullif(fold_ascii(F.col(column)), F.lit("")))
+
+
+def _node(kind: str, text: Column) -> Column:
+    """A digest of the whole text and its kind; null without text."""
+    return F.unhex(F.sha2(F.concat(F.lit(f"{kind} "), text), 256))
 
 
 def sponsor_influence(spark: SparkSession, location: str) -> DataFrame:
@@ -53,11 +58,10 @@ def sponsor_influence(spark: SparkSession, location: str) -> DataFrame:
     nodes = members.select(F.col("id").alias("node"))
     sponsors = members.select(F.col("bioguide_id").alias("sponsor_id"), F.col("id").alias("target"))
     roll_calls = with_sponsor_id(*map(database.read, (VOTE_META, BILLS, AMENDMENTS)))
-    sponsored = lookup(roll_calls, sponsors, "sponsor_id", spread_by="vote_id", how="inner")
+    sponsored = lookup(roll_calls, sponsors, "sponsor_id", "inner", spread_by="vote_id")
+    yeas = database.read(BALLOTS).where(F.col("position") == YEA)
     edges = stage(
-        database.read(BALLOTS)
-        .where(F.col("position") == YEA)
-        .join(stage(sponsored.select("vote_id", "target")), "vote_id")
+        with_roll_call(yeas, stage(sponsored.select("vote_id", "target")), "target")
         .groupBy(F.col("legislator_id").alias("source"), "target")
         .agg(F.count("*").alias("weight"))
         .where(F.col("source") != F.col("target"))

@@ -10,12 +10,14 @@ from hemicycle.models.matrix import SITTING, BallotMatrix
 from hemicycle.operators.arrow import map_pieces
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.merge import keep_last
-from hemicycle.operators.sequences import running_sum, with_running, with_slices
+from hemicycle.operators.sequences import with_ordinals, with_row_numbers
 from hemicycle.plans.tallies import party_tally, with_congress
 from hemicycle.sources.database import Database
 from hemicycle.sources.scratch import stage
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
 
+_MATCH = "vote_id string, congress string, chamber string, neighbor_id string, similarity double"
+
 
 def approx_similar_roll_calls(
     spark: SparkSession, location: str, block_size: int = 1024
@@ -30,30 +32,26 @@ def approx_similar_roll_calls(
     database = Database.open(spark, location)
     matrix = BallotMatrix.of(database.read(BALLOTS))
     rows = matrix.by_sitting(with_congress(database.read(VOTE_META))).rows
-    has_yea, has_nay = (F.exists(f"words.{side}", lambda bits: bits != 0) for side in ("yea", "nay"))
-    contested = stage(rows.where(has_yea & has_nay))
+    yeas, nays = (F.exists(f"words.{side}", lambda bits: bits != 0) for side in ("yea", "nay"))
+    contested = stage(rows.where(yeas & nays))
 
     blocks = F.ceil(F.col("count") / block_size)
     sittings = contested.groupBy(SITTING).count().where(F.col("count") > 1)
     sittings = sittings.withColumn("orderings", 1 + F.ceil(F.log2(blocks)))
     signed = map_pieces(
-        lookup(contested, sittings, SITTING, spread_by="vote_id", how="inner"),
+        lookup(contested, sittings, SITTING, "inner", spread_by="vote_id"),
         [*SITTING, "count", "orderings"],
         minhash_signatures,
         "vote_id string, ordering bigint, signature binary",
     )
     keys, order = [*SITTING, "ordering"], ["signature", F.xxhash64("vote_id", "ordering")]
-    sliced = with_slices(stage(signed), *keys, *order)
-    ranked = with_running(sliced, keys, order, {"place": running_sum(F.lit(1))})
+    ranked = with_row_numbers(with_ordinals(stage(signed), *keys, *order), keys, "place")
     block = F.floor((F.col("place") - 1) * blocks / F.col("count")).alias("block")
     found = (
         ranked.select("vote_id", "ordering", block)
         .join(contested, "vote_id")
         .groupBy(*keys, "block")
-        .applyInArrow(
-            nearest_in_block,
-            "vote_id string, congress string, chamber string, neighbor_id string, similarity double",
-        )
+        .applyInArrow(nearest_in_block, _MATCH)
     )
     return keep_last(found, ["vote_id"], ["similarity", "neighbor_id"])
 

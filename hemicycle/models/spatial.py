@@ -12,7 +12,7 @@ from hemicycle.models.kernels import fit_roll_calls, unpack
 from hemicycle.models.matrix import SITTING, BallotMatrix
 from hemicycle.operators.arrow import collect_parameters, map_pieces
 from hemicycle.operators.joins import lookup
-from hemicycle.plans.tallies import sided, with_congress
+from hemicycle.plans.tallies import sided, with_congress, with_roll_call
 from hemicycle.sources.database import Database
 from hemicycle.sources.scratch import stage
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
@@ -40,7 +40,7 @@ def predict_missing_ballots(spark: SparkSession, location: str) -> DataFrame:
     database = Database.open(spark, location)
     congress = F.coalesce(congress_of(F.col("vote_id")), F.lit("none"))
     roll_calls = database.read(VOTE_META).withColumn("congress", congress)
-    ballots = sided(database.read(BALLOTS)).join(roll_calls, "vote_id")
+    ballots = with_roll_call(sided(database.read(BALLOTS)), roll_calls, "vote_number", *SITTING)
     lot = F.col("vote_number").cast("bigint") + F.ascii(F.right("legislator_id", F.lit(1)))
     hidden = lot % 10 == 0
     imputed = impute_ballots(ballots.where(hidden), ballots.where(~hidden), roll_calls)
@@ -70,7 +70,7 @@ def impute_ballots(
     placed = lookup(wanted, places.select(*seat, "place"), seat, spread_by="vote_id")
     line, place = F.col("line"), F.col("place")
     log_odds = line[0] + sum(line[d + 1] * F.zeroifnull(place[d]) for d in range(dimensions))
-    return placed.join(stage(lines.drop(*SITTING)), "vote_id", "left").select(
+    return lookup(placed, stage(lines.drop(*SITTING)), "vote_id").select(
         *wanted.columns, F.when(log_odds < 0, NAY).otherwise(YEA).alias("predicted")
     )
 

@@ -4,7 +4,9 @@ WITH RECURSIVE titles AS (
             translate(written, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[ \t-\r]+', ' ', 'g'
         ), ' ') AS normal
-    FROM (SELECT bill_id, unnest([1, 2]) AS kind, unnest([title, short_title]) AS written FROM bills)
+    FROM (
+        SELECT bill_id, unnest([1, 2]) AS kind, unnest([title, short_title]) AS written FROM bills
+    )
 ), stars AS (
     SELECT bill_id, min(bill_id) OVER (PARTITION BY kind, normal) AS centre
     FROM titles

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import lookup, measured
 
 REASON = "reason"
 MISSING_VALUE = "missing_value"
@@ -41,7 +41,7 @@ def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def require_parent(
-    rows: DataFrame, column: str, parents: DataFrame, parent_column: str, *, spread_by: str
+    rows: DataFrame, column: str, parents: DataFrame, parent_column: str, spread_by: str | None
 ) -> DataFrame:
     """Refuse rows whose non-null ``column`` is not in the unique ``parent_column``."""
     known = parents.select(F.col(parent_column).alias(column), F.lit(True).alias("_found"))
@@ -56,5 +56,5 @@ def require_unique(rows: DataFrame, keys: Sequence[Sequence[str]], *, spread_by:
     copies = [f"_copies_{number}" for number in range(len(keys))]
     for key, name in zip(keys, copies):
         repeated = candidates.groupBy(*key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-        rows = lookup(rows, repeated, key, spread_by=spread_by)
+        rows = lookup(rows, measured(repeated), key, spread_by=spread_by)
     return refuse(rows, F.coalesce(*copies).isNotNull(), DUPLICATE_KEY).drop(*copies)

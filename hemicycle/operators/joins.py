@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.times import timestamp_literal
+from hemicycle.sources.scratch import stage
 
 OPEN_END = "9999-12-31"
 
@@ -18,27 +19,35 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size that can be trusted. Spark's estimate ignores what filters remove."""
+    return rows if fits_broadcast(rows) else stage(rows)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
-    *,
-    spread_by: str,
     how: str = "left",
+    *,
+    spread_by: str | None = None,
     where: Column | None = None,
 ) -> DataFrame:
-    """Add the columns of ``dimension`` to ``rows``, without sending a whole key to one task.
+    """Add the columns of ``dimension`` to ``rows``; ``how`` is ``left`` or ``inner``.
 
-    A dimension that passes the size check is broadcast. Otherwise the rows are salted by
-    ``spread_by``, a column that varies within a key, and each dimension row is copied only to the
-    salts that ask for it. A rare key then costs one copy and a hot key reaches every task. That
-    path reads the key columns of ``rows`` a second time, so stage rows that are costly to compute.
+    A dimension that passes the size check is broadcast; ``rows`` never are, however well they
+    compress. Otherwise both are shuffled.
 
-    ``how`` is ``left`` or ``inner``, and ``where`` is a further condition on both sides.
+    Where a key may be hot, name in ``spread_by`` a column that varies within it. The shuffle is
+    then salted, and each dimension row is copied only to the salts that ask for it: a rare key
+    costs one copy and a hot key reaches every task. This reads the key columns of ``rows`` a second
+    time, so stage rows that are costly to compute. ``where`` is a further join condition.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), keys, how, where)
+    if spread_by is None:
+        return _join(rows, dimension.hint("merge"), keys, how, where)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*keys, _SALT).distinct().join(dimension, keys)
@@ -62,7 +71,7 @@ def lookup_periods(
     """
     last = F.coalesce(F.col(end), timestamp_literal(OPEN_END))
     within = F.col(at).between(F.col(start), last)
-    return lookup(rows, periods, on, spread_by=spread_by, how=how, where=within)
+    return lookup(rows, periods, on, how, spread_by=spread_by, where=within)
 
 
 def _join(

@@ -54,9 +54,29 @@ def diff(
 
 
 def apply_changes(
-    current: DataFrame, changes: DataFrame, key: Sequence[str], *, change_count: int
+    current: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    version: str | None = None,
+    broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
-    """``current`` after ``changes``, which are unique by key and at most ``change_count`` rows."""
-    touched = changes.select(*key).hint("broadcast" if change_count <= BROADCAST_KEYS else "merge")
-    written = changes.where(F.col(CHANGE) != DELETE).select(current.columns)
-    return written.unionByName(current.join(touched, list(key), "left_anti"))
+    """``current`` after ``changes``. If a key can change twice, the greatest ``version`` counts.
+
+    Inserts displace nothing. The other changes are counted: a few keys are broadcast, and for many
+    only the rows that share their first key column with one of them are compared in full.
+    """
+    key = list(key)
+    displaced = changes.where(F.col(CHANGE) != INSERT).select(key)
+    displaced_count = displaced.count()
+    if displaced_count == 0:
+        kept = current
+    elif displaced_count <= broadcast_keys:
+        kept = current.join(F.broadcast(displaced), key, "left_anti")
+    elif len(key) == 1:
+        kept = current.join(displaced.hint("merge"), key, "left_anti")
+    else:
+        groups = displaced.select(key[0]).distinct()
+        near, far = (current.join(groups, key[0], how) for how in ("left_semi", "left_anti"))
+        kept = far.unionByName(near.join(displaced.hint("merge"), key, "left_anti"))
+    newest = keep_last(changes, key, [version]) if version else changes
+    return newest.where(F.col(CHANGE) != DELETE).select(current.columns).unionByName(kept)

@@ -1,8 +1,8 @@
 """Ordered calculations over groups that may be too large for one task.
 
-A plain window sorts a whole group in one task. Here the rows are first cut into slices of similar
-size along their order. Windows run within a slice, and only a summary row or two per slice meet
-in one task to carry the state across the cuts.
+A plain window sorts a whole group in one task. Here each row has an integer ``ORDINAL`` that rises
+along its group's order, and runs of ordinals form slices of bounded size. Windows stay within a
+slice, and only a summary row or two per slice meet in one task to carry state across the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,9 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemicycle.operators.joins import lookup
 from hemicycle.sources.scratch import stage
 
-SLICE = "_slice"
+ORDINAL = "_ordinal"
+
+_SLICE = "_slice"
+_SLICE_BITS = 14
 
 
 class Running(NamedTuple):
@@ -34,56 +38,73 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def with_slices(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Add ``SLICE``, which never falls along ``order`` and splits the rows evenly.
+def with_ordinals(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add ``ORDINAL``, which rises along ``order``: by one, except between sorted partitions.
 
-    End ``order`` with a unique column, so that even a run of ties can be cut. The cuts come from a
-    sample, so the result is staged: every reader and every retried task sees the same slices.
+    The partitions come from a sample, so the result is staged. Every reader and every retried task
+    then sees the same numbers.
     """
-    return stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return stage(rows.orderBy(*order).withColumn(ORDINAL, F.monotonically_increasing_id()))
+
+
+def slice_number() -> Column:
+    """The slice that a row's ``ORDINAL`` lies in."""
+    return F.shiftright(ORDINAL, _SLICE_BITS)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], may_be_cut: Column | bool = True
 ) -> DataFrame:
-    """Add ``previous`` to sliced rows: ``columns`` of the row before, null for a group's first."""
+    """Add ``previous``: the ``columns`` of the row before in its group, null for the first.
+
+    Groups that are known to lie in one slice can skip the second shuffle through ``may_be_cut``.
+    """
     values = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    linked = rows.withColumns(
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(ORDINAL)
+    linked = rows.withColumn(_SLICE, slice_number()).withColumns(
         {
             "previous": F.lag(values).over(in_slice),
-            "_is_last": F.lead(F.lit(False), default=True).over(in_slice),
+            "_is_last": F.isnull(F.lead(ORDINAL).over(in_slice)),
         }
     )
-    at_cut = F.col("previous").isNull() | F.col("_is_last")
-    across_cuts = F.lag(values).over(Window.partitionBy(*keys).orderBy(*order))
+    at_cut = (F.isnull("previous") | F.col("_is_last")) & may_be_cut
+    across_cuts = F.lag(values).over(Window.partitionBy(*keys).orderBy(ORDINAL))
     ends = linked.where(at_cut).withColumn("previous", F.coalesce("previous", across_cuts))
-    return linked.where(~at_cut).unionByName(ends).drop("_is_last")
+    return linked.where(~at_cut).unionByName(ends).drop("_is_last", _SLICE)
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    totals: Mapping[str, Running],
-) -> DataFrame:
-    """Add to sliced rows each of ``totals`` over their group, up to and including the row."""
-    per_slice = rows.groupBy(*keys, SLICE).agg(
+def with_running(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
+    """Add each of ``totals`` over the row's group, up to and including the row."""
+    rows = rows.withColumn(_SLICE, slice_number())
+    per_slice = rows.groupBy(*keys, _SLICE).agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(
         *(total.aggregate(F.col(name)).over(earlier).alias(name) for name, total in totals.items())
     )
-    carried = per_slice.select(
-        *keys, SLICE, carry.alias("_carry"), F.count("*").over(earlier).alias("_earlier_slices")
-    )
-    carried = carried.where(F.col("_earlier_slices") > 0).drop("_earlier_slices")
+    carry = F.when(F.count("*").over(earlier) > 0, carry).alias("_carry")
+    carried = per_slice.select(*keys, _SLICE, carry).where(F.isnotnull("_carry"))
 
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    so_far = Window.partitionBy(*keys, _SLICE).orderBy(ORDINAL)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     results = {
         name: total.combine(F.col("_carry")[name], total.aggregate(total.value).over(so_far))
         for name, total in totals.items()
     }
-    return rows.join(carried, [*keys, SLICE], "left").withColumns(results).drop("_carry")
+    return rows.join(carried, [*keys, _SLICE], "left").withColumns(results).drop("_carry", _SLICE)
+
+
+def with_row_numbers(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of :func:`with_ordinals` from 1 within ``keys``, which must lead its order.
+
+    Within a slice the ordinals have no gaps, so each slice only needs an offset.
+    """
+    rows = rows.withColumn(_SLICE, slice_number())
+    slices = rows.groupBy(*keys, _SLICE).agg(
+        F.count("*").alias("size"), F.max(ORDINAL).alias("end")
+    )
+    numbered = F.sum("size").over(Window.partitionBy(*keys).orderBy(_SLICE))
+    offsets = stage(slices.select(*keys, _SLICE, (numbered - F.col("end")).alias("_offset")))
+    shifted = lookup(rows, offsets, [*keys, _SLICE])
+    return shifted.withColumn(name, F.col(ORDINAL) + F.col("_offset")).drop("_offset", _SLICE)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators.constraints import REASON, refuse, refused, require_values
+from hemicycle.operators.constraints import REASON, refused, require_values
 from hemicycle.tables import Table
 
 UNREADABLE = "unreadable"

@@ -10,19 +10,20 @@ from hemicycle.functions.times import parse_timestamp
 from hemicycle.operators.constraints import require_parent
 from hemicycle.operators.joins import lookup
 from hemicycle.plans.rejects import project_documents
-from hemicycle.sources.documents import VOTE, parse_documents
+from hemicycle.sources.documents import VOTE, VOTE_HEADER, parse_documents
 from hemicycle.tables import VOTE_META
 
 # The amendment type whose number counts within the bill instead of within the congress.
 ORDINAL_TYPE = "h-bill"
 
 
-def vote_documents(files: DataFrame) -> DataFrame:
+def vote_documents(files: DataFrame, with_voters: bool = True) -> DataFrame:
     """One row per file that the loader reads, with its voters still nested in ``votes``.
 
     ``amendment_id`` is null until :func:`resolve_amendments` where the file gives an ordinal.
     """
-    parsed = parse_documents(files.where(is_loaded(F.col("path"), "vote")), VOTE)
+    files = files.where(is_loaded(F.col("path"), "vote"))
+    parsed = parse_documents(files, VOTE if with_voters else VOTE_HEADER)
     congress, bill = F.col("doc.congress"), F.col("doc.bill")
     kind, number = F.col("doc.amendment.type"), F.col("doc.amendment.number")
     columns = {
@@ -39,9 +40,10 @@ def vote_documents(files: DataFrame) -> DataFrame:
         "amendment_id": compose_amendment_id(kind, number, congress),
         "bill_path": F.when(kind == ORDINAL_TYPE, bill_path(congress, bill)),
         "ordinal": F.when(kind == ORDINAL_TYPE, whole_number(number)),
-        "votes": F.col("doc.votes"),
-        "response_order": _response_order(F.col("doc.votes"), F.col("body")),
     }
+    if with_voters:
+        votes = F.col("doc.votes")
+        columns |= {"votes": votes, "response_order": _response_order(votes, F.col("body"))}
     return project_documents(parsed, VOTE_META, ["votes"], columns)
 
 

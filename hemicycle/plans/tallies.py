@@ -3,10 +3,10 @@
 Reports reduce first and join afterwards, so that single ballots are seldom shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.functions.identifiers import congress_of
+from hemicycle.functions.identifiers import congresses_in
 from hemicycle.functions.members import MAJOR_PARTIES
 from hemicycle.functions.votes import NAY, NOT_VOTING, PRESENT, YEA, count_position, takes_side
 from hemicycle.operators.joins import lookup
@@ -16,7 +16,8 @@ _COUNTED = {"yea": YEA, "nay": NAY, "present": PRESENT, "not_voting": NOT_VOTING
 
 def with_congress(rows: DataFrame) -> DataFrame:
     """Add ``congress`` from ``vote_id``, leaving out rows whose id names none."""
-    return rows.withColumn("congress", congress_of(F.col("vote_id"))).where(F.isnotnull("congress"))
+    # Spark would copy a filter across joins on vote_id, and match the pattern on every ballot.
+    return rows.withColumn("congress", F.explode(F.slice(congresses_in(F.col("vote_id")), 1, 1)))
 
 
 def sided(ballots: DataFrame) -> DataFrame:
@@ -27,7 +28,12 @@ def sided(ballots: DataFrame) -> DataFrame:
 def with_voter(ballots: DataFrame, legislators: DataFrame, *columns: str) -> DataFrame:
     """The ballots of ``legislators``, with these columns of theirs."""
     voters = legislators.select(F.col("id").alias("legislator_id"), *columns)
-    return lookup(ballots, voters, "legislator_id", spread_by="vote_id", how="inner")
+    return lookup(ballots, voters, "legislator_id", "inner", spread_by="vote_id")
+
+
+def with_roll_call(ballots: DataFrame, roll_calls: DataFrame, *columns: str | Column) -> DataFrame:
+    """The ballots on ``roll_calls``, with these columns of theirs."""
+    return lookup(ballots, roll_calls.select("vote_id", *columns), "vote_id", "inner")
 
 
 def tally(ballots: DataFrame, *keys: str) -> DataFrame:

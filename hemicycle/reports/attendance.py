@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hemicycle.functions.bitmaps import BITS, bitmap, count_below, word_of
 from hemicycle.functions.votes import NOT_VOTING
-from hemicycle.operators.sequences import SLICE, with_slices
-from hemicycle.plans.tallies import tally, with_congress
+from hemicycle.operators.joins import lookup
+from hemicycle.operators.sequences import ORDINAL, running_sum, with_ordinals, with_running
+from hemicycle.plans.tallies import tally, with_congress, with_roll_call
 from hemicycle.sources.database import Database
 from hemicycle.sources.scratch import stage
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
@@ -15,7 +17,8 @@ def member_attendance(spark: SparkSession, location: str) -> DataFrame:
     """Members ranked by their share of missed votes in each congress and chamber."""
     database = Database.open(spark, location)
     group = ["congress", "chamber"]
-    ballots = database.read(BALLOTS).join(with_congress(database.read(VOTE_META)), "vote_id")
+    roll_calls = with_congress(database.read(VOTE_META))
+    ballots = with_roll_call(database.read(BALLOTS), roll_calls, *group)
     names = database.read(LEGISLATORS).select(F.col("id").alias("legislator_id"), "name")
     members = tally(ballots, *group, "legislator_id").join(names, "legislator_id", "left")
     share = F.col("not_voting") / F.col("ballot_count")
@@ -33,9 +36,11 @@ def member_attendance(spark: SparkSession, location: str) -> DataFrame:
 def rolling_attendance(spark: SparkSession, location: str) -> DataFrame:
     """Each member's share of missed votes over the 30 days up to each day they had a ballot."""
     database = Database.open(spark, location)
-    days = database.read(VOTE_META).select("vote_id", F.to_date("date").alias("vote_day"))
-    daily = tally(database.read(BALLOTS).join(days, "vote_id"), "legislator_id", "vote_day")
-    month = Window.partitionBy("legislator_id").orderBy(F.unix_date("vote_day")).rangeBetween(-29, 0)
+    day = F.to_date("date").alias("vote_day")
+    ballots = with_roll_call(database.read(BALLOTS), database.read(VOTE_META), day)
+    daily = tally(ballots, "legislator_id", "vote_day")
+    by_day = Window.partitionBy("legislator_id").orderBy(F.unix_date("vote_day"))
+    month = by_day.rangeBetween(-29, 0)
     return daily.select(
         "legislator_id",
         "vote_day",
@@ -47,57 +52,35 @@ def rolling_attendance(spark: SparkSession, location: str) -> DataFrame:
 def absence_streaks(spark: SparkSession, location: str, shortest: int = 3) -> DataFrame:
     """Every run of at least ``shortest`` consecutive missed votes by a member.
 
-    Runs are found within slices of time, so no task sorts a member's whole record. Only the first
-    and last run of each slice can continue in another, and only those are joined up afterwards.
+    Roll calls are numbered in order of time, and a member's ballots on each 64 of them shrink to
+    two bitmaps before the shuffle. Absences then lie in one run if the member had attended equally
+    many votes before each of them, so single ballots are never sorted.
     """
     database = Database.open(spark, location)
-    order = ["date", "vote_id"]
-    timeline = with_slices(database.read(VOTE_META).select(order), *order)
-    ballots = database.read(BALLOTS).join(timeline, "vote_id")
-
-    # Absences are in one run if the member attended equally many votes before each of them.
-    absent = F.col("absent")
-    in_slice = Window.partitionBy("legislator_id", SLICE).orderBy(*order)
-    marked = ballots.select(
-        "legislator_id", SLICE, *order, (F.col("position") == NOT_VOTING).alias("absent")
-    ).withColumns(
-        {
-            "attended": F.count_if(~absent).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
-            "closes_slice": F.lead(F.lit(False), default=True).over(in_slice),
-        }
-    )
-    missed_vote = F.when(absent, F.struct(*order))
-    runs = (
-        marked.where(absent | F.col("closes_slice"))
-        .groupBy("legislator_id", SLICE, "attended")
-        .agg(
-            F.min(missed_vote).alias("first"),
-            F.max(missed_vote).alias("last"),
-            F.count_if(absent).alias("missed"),
-            F.bool_or("closes_slice").alias("closes_slice"),
-        )
+    timeline = with_ordinals(database.read(VOTE_META).select("vote_id", "date"), "date", "vote_id")
+    ordinal, absent = F.col(ORDINAL), F.col("position") == NOT_VOTING
+    words = stage(
+        with_roll_call(database.read(BALLOTS), timeline, ORDINAL)
+        .groupBy("legislator_id", word_of(ordinal).alias(ORDINAL))
+        .agg(bitmap(ordinal, absent).alias("absent"), bitmap(ordinal, ~absent).alias("attended"))
     )
-    at_cut = (F.col("attended") == 0) | F.col("closes_slice")
-    long_enough = F.col("missed") >= shortest
-    runs = stage(runs.where(at_cut | long_enough))
-
-    across_cuts = Window.partitionBy("legislator_id").orderBy(SLICE, "attended")
-    joined_up = (
-        runs.where(at_cut)
-        .withColumn("attended", F.sum("attended").over(across_cuts))
-        .groupBy("legislator_id", "attended")
+    attended, bit = F.col("attended"), F.col("bit")
+    counted = with_running(words, ["legislator_id"], {"so_far": running_sum(F.bit_count(attended))})
+    attended_before = F.col("so_far") - F.bit_count(attended) + count_below(attended, bit)
+    streaks = (
+        counted.where(F.col("absent") != 0)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))))
+        .where(F.getbit("absent", bit) == 1)
+        .groupBy("legislator_id", attended_before)
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("missed").alias("missed"),
+            F.min(ordinal * BITS + bit).alias("first"),
+            F.max(ordinal * BITS + bit).alias("last"),
+            F.count("*").alias("missed"),
         )
+        .where(F.col("missed") >= shortest)
     )
-    streaks = joined_up.unionByName(runs.where(~at_cut).select(joined_up.columns))
-    return streaks.where(long_enough).select(
-        "legislator_id",
-        F.col("first.vote_id").alias("first_vote_id"),
-        F.col("last.vote_id").alias("last_vote_id"),
-        F.col("first.date").alias("first_date"),
-        F.col("last.date").alias("last_date"),
-        "missed",
+    for end in ("first", "last"):
+        streaks = lookup(streaks, timeline.toDF(f"{end}_vote_id", f"{end}_date", end), end)
+    return streaks.select(
+        "legislator_id", "first_vote_id", "last_vote_id", "first_date", "last_date", "missed"
     )

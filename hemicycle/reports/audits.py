@@ -1,5 +1,6 @@
 """Faults in the stored tables that the count checks cannot see."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,17 +9,8 @@ from pyspark.sql import functions as F
 from hemicycle.functions.identifiers import subject_key
 from hemicycle.functions.paths import is_counted_vote, is_loaded
 from hemicycle.functions.votes import NAY, NOT_VOTING, PRESENT, YEA, carried
-from hemicycle.operators.constraints import (
-    DUPLICATE_KEY,
-    MISSING_PARENT,
-    MISSING_VALUE,
-    REASON,
-    require_parent,
-    require_unique,
-    require_values,
-)
 from hemicycle.operators.joins import lookup
-from hemicycle.operators.sequences import SLICE, with_previous
+from hemicycle.operators.sequences import ORDINAL, with_previous
 from hemicycle.plans.amendments import is_placeholder
 from hemicycle.plans.sessions import with_sessions
 from hemicycle.plans.tallies import sided, tally, with_congress, with_tally
@@ -38,8 +30,6 @@ from hemicycle.tables import (
 
 SIMPLE_MAJORITY_CATEGORIES = ("passage", "amendment", "nomination")
 
-_NUMBERS_PER_SLICE = 4096
-
 
 def download_backlog(spark: SparkSession, location: str) -> DataFrame:
     """The bills and amendments that roll calls name but the database lacks: what to fetch next."""
@@ -65,29 +55,38 @@ def download_backlog(spark: SparkSession, location: str) -> DataFrame:
 
 
 def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
-    """How many rows of each table break a constraint, which Parquet itself does not enforce.
+    """How many rows break each constraint of each table, since Parquet itself enforces none.
 
-    A row counts under its first fault only. Run this on tables that were not loaded here.
+    Run this on tables that were imported instead of loaded here.
     """
     database = Database.open(spark, location)
-    faults = (MISSING_VALUE, MISSING_PARENT, DUPLICATE_KEY)
 
-    def audit(table: Table) -> DataFrame:
-        rows = database.read(table).withColumn("_row", F.xxhash64(*table.key))
-        rows = require_values(rows, table.required)
+    def offenders(table: Table) -> Iterator[tuple[str, DataFrame]]:
+        rows = database.read(table)
+        incomplete = rows.where(F.greatest(*map(F.isnull, table.required)))
+        yield "not null", incomplete.groupBy().count()
+        for key in table.unique_keys:
+            yield f"unique {', '.join(key)}", rows.groupBy(*key).count().where(F.col("count") > 1)
         for key in table.foreign_keys:
-            parents = database.read(key.parent).select(key.parent_column).distinct()
-            rows = require_parent(rows, key.column, parents, key.parent_column, spread_by="_row")
-        return require_unique(rows, table.unique_keys, spread_by="_row").agg(
+            named = rows.groupBy(key.column).count().dropna()
+            parents = database.read(key.parent).select(F.col(key.parent_column).alias(key.column))
+            yield f"foreign key {key.column}", named.join(parents, key.column, "left_anti")
+
+    totals = (
+        counts.agg(
             F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            *(F.count_if(F.col(REASON) == fault).alias(fault) for fault in faults),
+            F.lit(name).alias("constraint_name"),
+            F.zeroifnull(F.sum("count")).alias("violations"),
         )
-
-    return reduce(DataFrame.union, map(audit, ALL_TABLES))
+        for table in ALL_TABLES
+        for name, counts in offenders(table)
+    )
+    return reduce(DataFrame.union, totals)
 
 
-def vote_reconciliation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def vote_reconciliation(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The roll calls behind a failed count check: those not stored once with exactly one file.
 
     ``finding`` is ``no_file``, ``misplaced`` if no loader reads any of its files, ``not_stored`` or
@@ -107,8 +106,8 @@ def vote_reconciliation(spark: SparkSession, data_dir: str, location: str | None
         .when(F.isnull("date"), "not_stored")
         .when(file_count > 1, "several_files")
     )
-    compared = claims.join(vote_meta, "vote_id", "full")
-    return compared.select("vote_id", file_count.alias("file_count"), finding.alias("finding")).dropna()
+    compared = claims.join(vote_meta, "vote_id", "full").withColumn("finding", finding)
+    return compared.select("vote_id", file_count.alias("file_count"), "finding").dropna()
 
 
 def unmapped_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -167,7 +166,8 @@ def ballot_completeness(spark: SparkSession, location: str) -> DataFrame:
 
     # The exact lower median, from a histogram with at most one row per seat.
     whole = Window.partitionBy(*group)
-    reaches_half = 2 * F.sum("count").over(whole.orderBy("ballot_count")) >= F.sum("count").over(whole)
+    up_to_here = F.sum("count").over(whole.orderBy("ballot_count"))
+    reaches_half = 2 * up_to_here >= F.sum("count").over(whole)
     histogram = roll_calls.groupBy(*group, "ballot_count").count().withColumn("upper", reaches_half)
     usual = histogram.where("upper").groupBy(*group).agg(F.min("ballot_count").alias("usual_count"))
 
@@ -183,8 +183,8 @@ def vote_number_gaps(spark: SparkSession, location: str) -> DataFrame:
     period = F.substr("vote_id", F.instr("vote_id", "-") + 1).alias("period")
     numbered = vote_meta.where(F.col("vote_id").contains("-") & (number >= 1))
     numbers = numbered.select("chamber", period, number).distinct()
-    sliced = numbers.withColumn(SLICE, F.floor(number / _NUMBERS_PER_SLICE))
-    linked = with_previous(sliced, ["chamber", "period"], ["vote_number"], ["vote_number"])
+    ordered = numbers.withColumn(ORDINAL, number)
+    linked = with_previous(ordered, ["chamber", "period"], ["vote_number"])
     before = F.zeroifnull("previous.vote_number")
     return linked.where(number - before > 1).select(
         "chamber",

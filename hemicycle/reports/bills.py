@@ -12,9 +12,9 @@ from hemicycle.operators.joins import lookup
 from hemicycle.operators.sequences import (
     running_min,
     running_sum,
+    with_ordinals,
     with_previous,
     with_running,
-    with_slices,
 )
 from hemicycle.plans.views import with_sponsor
 from hemicycle.sources import filesystem
@@ -56,11 +56,11 @@ def bill_vote_timeline(spark: SparkSession, location: str) -> DataFrame:
     """Each bill's roll calls in order, with the waits between them and the changes of chamber."""
     order = ["date", "vote_id"]
     roll_calls = _roll_calls_on_bills(spark, location).select("bill_id", *order, "chamber")
-    sliced = with_slices(roll_calls, "bill_id", *order)
-    linked = with_previous(sliced, ["bill_id"], order, [*order, "chamber"])
+    ordered = with_ordinals(roll_calls, "bill_id", *order)
+    linked = with_previous(ordered, ["bill_id"], [*order, "chamber"])
     moved = (F.col("chamber") != F.col("previous.chamber")).cast("int")
     totals = {"step": running_sum(F.lit(1)), "chamber_moves": running_sum(moved)}
-    return with_running(linked, ["bill_id"], order, totals).select(
+    return with_running(linked, ["bill_id"], totals).select(
         "vote_id",
         "bill_id",
         "step",
@@ -93,8 +93,8 @@ def second_chamber_wait(spark: SparkSession, location: str) -> DataFrame:
     # On equal dates the waiting rows come first, so they see only strictly later votes.
     backwards = [F.desc("date"), F.isnotnull("offer"), F.col("vote_id")]
     keys = ["bill_id", "venue"]
-    mixed = with_slices(waiting.unionByName(offers, allowMissingColumns=True), *keys, *backwards)
-    scanned = with_running(mixed, keys, backwards, {"next": running_min(F.col("offer"))})
+    mixed = with_ordinals(waiting.unionByName(offers, allowMissingColumns=True), *keys, *backwards)
+    scanned = with_running(mixed, keys, {"next": running_min(F.col("offer"))})
     followed = scanned.where(F.isnull("offer")).groupBy(own).agg(F.min("next").alias("next"))
     return followed.select(
         "vote_id",

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemicycle.functions.votes import PASSAGE_CATEGORIES
-from hemicycle.operators.sequences import with_previous, with_slices
+from hemicycle.operators.joins import lookup, measured
+from hemicycle.operators.sequences import ORDINAL, slice_number, with_ordinals, with_previous
 from hemicycle.plans.legislators import dated_terms
-from hemicycle.plans.tallies import sided
+from hemicycle.plans.tallies import sided, with_roll_call
 from hemicycle.reports.bills import ballots_on_bills
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
@@ -34,10 +35,8 @@ def member_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_final_positions(spark: SparkSession, location: str) -> DataFrame:
     """Each member's last Yea or Nay on every bill they voted on. Absences replace no stand."""
     database = Database.open(spark, location)
-    dates = database.read(VOTE_META).select("vote_id", "date")
     stands = (
-        sided(ballots_on_bills(database))
-        .join(dates, "vote_id")
+        with_roll_call(sided(ballots_on_bills(database)), database.read(VOTE_META), "date")
         .groupBy("bill_id", "legislator_id")
         .agg(
             F.max(F.struct("date", "vote_id", "position")).alias("last"),
@@ -52,11 +51,16 @@ def member_final_positions(spark: SparkSession, location: str) -> DataFrame:
 def position_reversals(spark: SparkSession, location: str) -> DataFrame:
     """Ballots on which a member took the other side than on the bill's previous passage vote."""
     database = Database.open(spark, location)
-    order = ["date", "vote_id"]
+    order = ["bill_id", "date", "vote_id"]
     on_passage = F.isnotnull("bill_id") & F.col("category").isin(*PASSAGE_CATEGORIES)
-    passages = database.read(VOTE_META).where(on_passage).select("bill_id", *order)
-    ballots = sided(database.read(BALLOTS)).join(with_slices(passages, "bill_id", *order), "vote_id")
-    linked = with_previous(ballots, ["bill_id", "legislator_id"], order, ["vote_id", "position"])
+    passages = with_ordinals(database.read(VOTE_META).where(on_passage).select(order), *order)
+    is_cut = F.min(slice_number()) < F.max(slice_number())
+    bills = passages.groupBy("bill_id").agg(F.count("*").alias("votes"), is_cut.alias("is_cut"))
+    revoted = bills.where(F.col("votes") > 1)
+    passages = measured(lookup(passages, revoted, "bill_id", "inner", spread_by="vote_id"))
+    ballots = with_roll_call(sided(database.read(BALLOTS)), passages, "bill_id", "is_cut", ORDINAL)
+    stand = ["bill_id", "legislator_id"]
+    linked = with_previous(ballots, stand, ["vote_id", "position"], may_be_cut=F.col("is_cut"))
     return linked.where(F.col("position") != F.col("previous.position")).select(
         "legislator_id",
         "vote_id",

@@ -13,6 +13,7 @@ from hemicycle.plans.tallies import (
     sided,
     tally,
     with_congress,
+    with_roll_call,
     with_voter,
 )
 from hemicycle.sources.database import Database
@@ -36,7 +37,7 @@ def member_party_unity(spark: SparkSession, location: str) -> DataFrame:
     ballots = major_party_ballots(database.read(BALLOTS), database.read(LEGISLATORS))
     own_side = F.when(F.col("party") == "D", F.col("d_side")).otherwise(F.col("r_side"))
     return (
-        ballots.join(opposed, "vote_id")
+        with_roll_call(ballots, opposed, "congress", "d_side", "r_side")
         .groupBy("congress", "legislator_id", "party")
         .agg(
             F.count("*").alias("party_votes"),
@@ -51,13 +52,13 @@ def member_sponsor_party_support(spark: SparkSession, location: str) -> DataFram
     database = Database.open(spark, location)
     latest = database.read(VOTE_META).join(latest_view(database), "vote_id", "left_semi")
     credited = enrich_from(database, latest).select("vote_id", "sponsor_party").dropna().distinct()
-    ballots = database.read(BALLOTS).join(stage(credited), "vote_id")
+    ballots = with_roll_call(database.read(BALLOTS), stage(credited), "sponsor_party")
     parties = database.read(LEGISLATORS).select(
         F.col("id").alias("legislator_id"), F.col("party").alias("member_party")
     )
-    support = tally(ballots, "legislator_id", "sponsor_party").join(parties, "legislator_id", "left")
+    support = tally(ballots, "legislator_id", "sponsor_party")
     yea, nay = F.col("yea"), F.col("nay")
-    return support.select(
+    return support.join(parties, "legislator_id", "left").select(
         "legislator_id",
         "sponsor_party",
         "member_party",

@@ -11,7 +11,7 @@ from hemicycle.operators.constraints import REASON, refused
 from hemicycle.operators.merge import BEFORE, CHANGE, INSERT, diff
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
-from hemicycle.sources.scratch import Scratch
+from hemicycle.sources.scratch import stage
 from hemicycle.tables import AMENDMENTS, BALLOTS, BILLS
 
 WATCHED_BILL_FIELDS = ("title", "short_title", "sponsor_id", "status", "status_at")
@@ -19,7 +19,7 @@ WATCHED_BILL_FIELDS = ("title", "short_title", "sponsor_id", "status", "status_a
 
 def resolve_vote_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amendment that each vote file means, null where it cannot be worked out."""
-    loader = _previewer(spark, data_dir)
+    loader = _previewer(spark, data_dir, None, with_voters=False)
     loader.parse_ahead("vote", "bill")
     return loader.resolved_votes.where(F.isnotnull("amendment_type")).select(
         F.col("source_filename").alias("path"), "vote_id", "amendment_type", "amendment_id"
@@ -30,14 +30,14 @@ def placeholder_amendments(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The stand-in rows that a load would make for voted amendments without a file."""
-    loader = _previewer(spark, data_dir, location)
+    loader = _previewer(spark, data_dir, location, with_voters=False)
     loader.parse_ahead("vote", "bill")
     return loader.placeholders(loader.database.read(AMENDMENTS))
 
 
 def find_missing_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amendments that vote files name but the download lacks, and where their files belong."""
-    loader = _previewer(spark, data_dir)
+    loader = _previewer(spark, data_dir, None, with_voters=False)
     loader.parse_ahead("vote", "bill")
     return loader.missing_amendments().withColumn("path", amendment_path(F.col("amendment_id")))
 
@@ -90,6 +90,6 @@ def refused_ballots(spark: SparkSession, data_dir: str, location: str | None = N
     return refused(loader.judged_ballots()).select(path, *BALLOTS.key, "original_position", REASON)
 
 
-def _previewer(spark: SparkSession, data_dir: str, location: str | None = None) -> Loader:
+def _previewer(spark: SparkSession, data_dir: str, location: str | None, **options) -> Loader:
     branch = Database.open(spark, location or data_dir).branch()
-    return Loader(open_download(spark, data_dir), branch, Scratch(spark))
+    return Loader(open_download(spark, data_dir), branch, stage, **options)

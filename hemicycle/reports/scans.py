@@ -31,7 +31,7 @@ def scan_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vote file as a row of ``vote_meta``, with its ``amendment_type`` for the id."""
-    documents = vote_documents(open_download(spark, data_dir).files("vote"))
+    documents = vote_documents(open_download(spark, data_dir).files("vote"), with_voters=False)
     return documents.select(*VOTE_META.columns, "amendment_type", REASON).drop("amendment_id")
 
 

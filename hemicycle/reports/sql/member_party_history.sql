@@ -4,7 +4,8 @@ WITH flagged AS (
     FROM {{roster_terms}}
     WINDOW career AS (PARTITION BY bioguide_id ORDER BY first_day, last_day, term_type, party)
 ), numbered AS (
-    SELECT *, (sum(is_new::INT) OVER (PARTITION BY bioguide_id ORDER BY place))::INT AS period_number
+    SELECT *,
+        (sum(is_new::INT) OVER (PARTITION BY bioguide_id ORDER BY place))::INT AS period_number
     FROM flagged
 )
 SELECT bioguide_id, period_number, term_type, party,

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.operators.merge import CHANGE, UPDATE, apply_changes, keep_last
+from hemicycle.operators.merge import CHANGE, UPDATE, apply_changes
 from hemicycle.sources import filesystem
 from hemicycle.sources.parquet import read_parquet
 from hemicycle.sources.scratch import Scratch
@@ -74,8 +74,7 @@ class Database:
             return rows
         schema = f"{table.schema}, {CHANGE} string, {_VERSION} int"
         changes = read_parquet(self.spark, schema, *pending)
-        newest = changes if len(pending) == 1 else keep_last(changes, table.key, [_VERSION])
-        return apply_changes(rows, newest, table.key, change_count=changes.count())
+        return apply_changes(rows, changes, table.key, _VERSION if len(pending) > 1 else None)
 
     def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -28,6 +28,9 @@ VOTE = """struct<
     amendment: struct<type: string, number: string>, nomination: struct<title: string>,
     votes: map<string, array<struct<id: string>>>>"""
 
+# A vote without its voters, of which only the shape of "votes" is checked.
+VOTE_HEADER = VOTE.replace("map<string, array<struct<id: string>>>", "struct<_: string>")
+
 
 def parse_documents(rows: DataFrame, schema: str) -> DataFrame:
     """Add ``is_json`` and ``doc``: whether ``body`` is one JSON value, and that value as typed.

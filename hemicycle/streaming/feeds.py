@@ -85,7 +85,9 @@ def follow_tallies(
     return start(events, database, LIVE_TALLIES.name, handle, every)
 
 
-def stream_latest_votes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_latest_votes(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Catch up :func:`follow_latest_votes`, and return its table."""
     database = Database.for_writing(spark, location, data_dir)
     follow_latest_votes(table_stream(spark, data_dir, VOTE_META), database).awaitTermination()
@@ -102,7 +104,9 @@ def stream_enriched_roll_calls(
     return database.read(ENRICHED_FEED)
 
 
-def stream_live_tallies(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_live_tallies(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Catch up :func:`follow_tallies`, and return its table."""
     database = Database.for_writing(spark, location, data_dir)
     streams = (table_stream(spark, data_dir, table) for table in (VOTE_META, BALLOTS))

@@ -16,7 +16,15 @@ from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
 from hemicycle.sources.scratch import Scratch, stage
 from hemicycle.streaming.runner import start
-from hemicycle.tables import AMENDMENTS, BALLOTS, BILLS, LEGISLATORS, VOTE_META, Table, quarantine_of
+from hemicycle.tables import (
+    AMENDMENTS,
+    BALLOTS,
+    BILLS,
+    LEGISLATORS,
+    VOTE_META,
+    Table,
+    quarantine_of,
+)
 
 _ARRIVAL = {"modified_at": "timestamp_ntz", "source_filename": "string"}
 _ARRIVAL_ORDER = list(_ARRIVAL)
@@ -34,7 +42,7 @@ RESOLVED_PLACEHOLDERS = Table(
 def follow_roll_calls(
     vote_files: DataFrame, bill_files: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert ``vote_meta`` from a stream of vote files, with the static ``bill_files`` for ordinals.
+    """Upsert ``vote_meta`` from a stream of vote files; ``bill_files`` is static.
 
     A roll call does not wait for its amendment, so no placeholders are made.
     """
@@ -42,7 +50,7 @@ def follow_roll_calls(
 
     def handle(files: DataFrame, tag: str) -> None:
         with Scratch(database.spark) as scratch:
-            documents = scratch.stage(roll_calls.vote_documents(files).drop("votes"))
+            documents = scratch.stage(roll_calls.vote_documents(files, with_voters=False))
             judged = roll_calls.resolve_amendments(documents, ordinals)
             winners = keep_last(accepted(judged), VOTE_META.key, _ARRIVAL_ORDER)
             fresh = scratch.stage(_unless_outdated(winners, documents, database, VOTE_ARRIVALS))
@@ -139,8 +147,10 @@ def stream_roll_call_upserts(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Catch up :func:`follow_roll_calls` with a download, and return ``vote_meta``."""
-    download, database = open_download(spark, data_dir), Database.for_writing(spark, location, data_dir)
-    follow_roll_calls(download.file_stream("vote"), download.files("bill"), database).awaitTermination()
+    database = Database.for_writing(spark, location, data_dir)
+    download = open_download(spark, data_dir)
+    query = follow_roll_calls(download.file_stream("vote"), download.files("bill"), database)
+    query.awaitTermination()
     return database.read(VOTE_META)
 
 

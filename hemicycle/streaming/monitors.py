@@ -32,7 +32,7 @@ ARRIVAL_MONITOR = Table(
 def follow_weekly_activity(
     roll_calls: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
-    """Count in ``weekly_activity`` each chamber's roll calls in the seven days from each midnight."""
+    """Count in ``weekly_activity`` each chamber's roll calls in the week from each midnight."""
     periods = roll_calls.groupBy("chamber", F.window("date", "7 days", "1 day")).agg(
         F.count("*").alias("roll_calls"),
         F.count("amendment_id").alias("amendment_votes"),

@@ -38,6 +38,8 @@ def vote(name: str, date: str, category: str, votes: dict, **fields) -> dict:
 def files() -> dict:
     """The content of each file by its path."""
     hr1 = {"type": "hr", "number": 1, "congress": 119}
+    s99 = {"type": "s", "number": 99, "congress": 119}
+    ash = {"title": "Alexandria Ash"}
     march = "2025-03-01T10:00:00-05:00"
     return {
         "legislators.json": [
@@ -114,9 +116,7 @@ def files() -> dict:
             bill=hr1,
             amendment={"type": "s", "number": 7},
         ),
-        **vote(
-            "s2", "2025-04-01", "cloture", {"Guilty": "S007"}, nomination={"title": "Alexandria Ash"}
-        ),
+        **vote("s2", "2025-04-01", "cloture", {"Guilty": "S007"}, nomination=ash),
         **vote("s3", "2025-04-02", "nomination", {}, nomination={"title": "Alexandria Aspen"}),
-        **vote("s4", "2025-05-01", "cloture", {}, bill={"type": "s", "number": 99, "congress": 119}),
+        **vote("s4", "2025-05-01", "cloture", {}, bill=s99),
     }

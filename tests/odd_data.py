@@ -124,7 +124,7 @@ class _Maker(Random):
         return [
             {
                 "vote_id": vote_id,
-                "vote_number": self.mostly(number % 40 + 1, 0, -3, 4096, 4097, 9000, 2**31 - 1),
+                "vote_number": self.mostly(number % 40 + 1, 0, -3, 16383, 16384, 40000, 2**31 - 1),
                 "bill_id": self.bill(),
                 "chamber": self.mostly("s" if vote_id.startswith("s") else "h", "joint", "H"),
                 "date": self.moment(),

@@ -27,4 +27,4 @@ def test_empty_tables(spark, empty, name):
     if name in STATED:
         assert_matches_definition(result, name, empty)
     else:
-        assert result.count() == (7 if name == "constraint_audit" else 0)
+        assert result.count() == (21 if name == "constraint_audit" else 0)

@@ -116,13 +116,14 @@ def test_similar_roll_calls_come_close_to_the_best(spark, folder, block_size, sl
 def test_coalitions_are_tight_clusters(spark, folder):
     found = similarity.roll_call_coalitions(spark, folder).toPandas().sort_values("vote_id")
     support = (sided(folder).pivot_table("sign", "vote_id", "party")[["D", "R"]].dropna() + 1) / 2
-    points, centers = found[["d_support", "r_support"]], found[["d_center", "r_center"]].to_numpy()
-    assert points.to_numpy() == pytest.approx(support.to_numpy())
-    assert centers == pytest.approx(points.groupby(found["cluster_id"]).transform("mean").to_numpy())
+    points, centers = (found.filter(like=kind).to_numpy() for kind in ("_support", "_center"))
+    means = found.groupby("cluster_id")[["d_support", "r_support"]].transform("mean")
+    assert points == pytest.approx(support.to_numpy())
+    assert centers == pytest.approx(means.to_numpy())
     assert set(found["cluster_id"]) <= set(range(6))
-    own = ((points.to_numpy() - centers) ** 2).sum(axis=1)
-    nearest = ((points.to_numpy()[:, None] - np.unique(centers, axis=0)) ** 2).sum(axis=2).min(axis=1)
-    assert own.sum() <= 0.1 * ((points - points.mean()) ** 2).to_numpy().sum()
+    own = ((points - centers) ** 2).sum(axis=1)
+    nearest = ((points[:, None] - np.unique(centers, axis=0)) ** 2).sum(axis=2).min(axis=1)
+    assert own.sum() <= 0.1 * ((points - points.mean(axis=0)) ** 2).sum()
     assert np.mean(own <= nearest) >= 0.99
 
 
@@ -141,8 +142,7 @@ def assert_unmoved(spark, job, folders: list[str], columns: list[str], count: in
     before, after = (rows_of(job(spark, folder), *columns) for folder in folders)
     assert len(before) == count > 0
     assert not any(None in row for row in before)
-    assert [row[:-1] for row in before] == [row[:-1] for row in after]
-    assert [row[-1] for row in before] == [row[-1] for row in after]
+    assert before == after
 
 
 def test_held_out_results_do_not_leak(spark, odd, odd_rows, tmp_path):
@@ -180,7 +180,8 @@ def test_held_out_parties_do_not_leak(spark, odd, odd_rows, tmp_path):
     held_out = [row for row in members if row["id"][-1] in "05" or row["party"] not in "DR"]
     changed = [row | {"party": "I", "caucus": "?"} if row in held_out else row for row in members]
     folders = [odd, write_tables(tmp_path, **odd_rows | {"legislators": changed})]
-    assert_unmoved(spark, forecasts.infer_caucus, folders, ["legislator_id", "leans"], len(held_out))
+    job = forecasts.infer_caucus
+    assert_unmoved(spark, job, folders, ["legislator_id", "leans"], len(held_out))
 
 
 def roll_call(vote_id: str, **values) -> dict:
@@ -221,12 +222,14 @@ def test_trajectories_place_every_odd_member(spark, as_if_large, odd):
 
 
 def test_unanimity_places_everyone_at_the_centre(spark, tmp_path):
-    ballots = [ballot("h1-119.1", member, True) for member in "AB"] + [ballot("s1-119.1", "C", False)]
+    ballots = [ballot("h1-119.1", member, True) for member in "AB"]
+    ballots.append(ballot("s1-119.1", "C", False))
     vote_meta = [roll_call("h1-119.1"), roll_call("s1-119.1", vote_number=5)]
     folder = write_tables(tmp_path, vote_meta=vote_meta, ballots=ballots)
     assert rows_of(spatial.ideal_points(spark, folder), "score") == [(0,)] * 3
     assert rows_of(trajectories.ideal_points_over_time(spark, folder), "dim1") == [(0,)] * 3
-    assert rows_of(forecasts.predict_roll_call_outcome(spark, folder)) == [("s1-119.1", True, 2 / 3)]
+    outcomes = forecasts.predict_roll_call_outcome(spark, folder)
+    assert rows_of(outcomes) == [("s1-119.1", True, 2 / 3)]
 
 
 def test_topic_profiles_find_planted_themes(spark, as_if_large, tmp_path):
@@ -253,4 +256,8 @@ def test_constraint_audit_counts_each_fault(spark, tmp_path):
         roll_call("h1", amendment_id="unknown", date=None),
     ]
     audit = audits.constraint_audit(spark, write_tables(tmp_path, vote_meta=vote_meta))
-    assert rows_of(audit.where("row_count > 0")) == [("vote_meta", 5, 1, 1, 2)]
+    assert rows_of(audit.where("violations > 0")) == [
+        ("vote_meta", "foreign key amendment_id", 2),
+        ("vote_meta", "not null", 1),
+        ("vote_meta", "unique vote_id", 4),
+    ]

@@ -40,20 +40,23 @@ def test_lookup_broadcasts_only_what_is_known_to_be_small(spark):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
-def test_sliced_windows_equal_plain_windows(as_if_large, events):
+@pytest.mark.parametrize("stride", [1, 1000])
+def test_sliced_windows_equal_plain_windows(as_if_large, events, stride):
     events, order = events.dropna(), ["at", "id"]
-    sliced = sequences.with_slices(events, "key", *order)
-    assert largest_share(sliced, F.col(sequences.SLICE)) < 0.2
-
     rare = F.when(F.col("id") % 50 == 4, F.col("id"))
     totals = {"total": sequences.running_sum(rare), "least": sequences.running_min(rare)}
-    linked = sequences.with_previous(sliced, ["key"], order, ["id"])
-    got = sequences.with_running(linked, ["key"], order, totals)
+
+    got = sequences.with_row_numbers(sequences.with_ordinals(events, "key", *order), ["key"], "n")
+    got = got.withColumn(sequences.ORDINAL, F.col(sequences.ORDINAL) * stride)
+    assert largest_share(got, sequences.slice_number()) < 0.2
+    got = sequences.with_running(sequences.with_previous(got, ["key"], ["id"]), ["key"], totals)
+
     whole = Window.partitionBy("key").orderBy(order)
-    expected = events.select(
-        "id", F.lag("id").over(whole), F.zeroifnull(F.sum(rare).over(whole)), F.min(rare).over(whole)
+    number, before, total, least = (
+        value.over(whole) for value in (F.row_number(), F.lag("id"), F.sum(rare), F.min(rare))
     )
-    got = got.select("id", F.col("previous.id").alias("before"), *totals)
+    expected = events.select("id", number, before, F.zeroifnull(total), least)
+    got = got.select("id", "n", F.col("previous.id").alias("before"), *totals)
     assert rows_of(got) == rows_of(expected)
 
 
@@ -68,15 +71,17 @@ def test_keep_last_thins_rows_before_the_shuffle(events):
     assert "Partial" in physical_plan(merge.keep_last(events, ["key"], ["at", "id"]))
 
 
-@pytest.mark.parametrize("change_count", [4, 10**9])
-def test_applying_a_diff_gives_the_new_rows(spark, change_count):
+@pytest.mark.parametrize("key, broadcast_keys", [(["k"], 100), (["k"], 0), (["group", "k"], 0)])
+def test_applying_a_diff_gives_the_new_rows(spark, key, broadcast_keys):
     old = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (4, None), (5, "")], ["k", "v"])
     new = spark.createDataFrame([(1, "a"), (2, None), (3, None), (4, ""), (6, None)], ["k", "v"])
-    changes = merge.diff(old, new, ["k"], delete_missing=True)
+    old, new = (rows.withColumn("group", F.expr("k div 2")) for rows in (old, new))
+    forth, back = (merge.diff(*pair, key, delete_missing=True) for pair in ((old, new), (new, old)))
     kinds = [(3, "update"), (4, "update"), (5, "delete"), (6, "insert")]
-    assert rows_of(changes, "k", merge.CHANGE) == kinds
-    applied = merge.apply_changes(old, changes, ["k"], change_count=change_count)
-    assert rows_of(applied) == rows_of(new)
+    assert rows_of(forth, "k", merge.CHANGE) == kinds
+    assert rows_of(merge.apply_changes(old, forth, key, None, broadcast_keys)) == rows_of(new)
+    both = back.withColumn("version", F.lit(2)).unionByName(forth.withColumn("version", F.lit(1)))
+    assert rows_of(merge.apply_changes(old, both, key, "version", broadcast_keys)) == rows_of(old)
 
 
 def test_each_row_gets_its_first_reason(spark):

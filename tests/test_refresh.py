@@ -209,8 +209,7 @@ def test_faults_cost_only_their_own_rows(spark, tmp_path):
     sponsors = rows_of(database.read(AMENDMENTS), "amendment_id", "sponsor_id")
     assert ("samdt7-119", "B000002") in sponsors
     assert not any(passed for (passed,) in rows_of(database.read(QUALITY_CHECKS), "passed"))
-    audit = constraint_audit(spark, database.location).drop("table_name", "row_count")
-    assert set(rows_of(audit)) == {(0, 0, 0)}
+    assert set(rows_of(constraint_audit(spark, database.location), "violations")) == {(0,)}
 
 
 def test_missing_folders_load_nothing(spark, copy, tmp_path):
