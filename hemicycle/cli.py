@@ -15,6 +15,8 @@ from hemicycle.session import build_session
 
 _PACKAGES = ("jobs", "reports", "models", "streaming")
 _PARSER_OF_TYPE = {str: str, int: int, datetime: datetime.fromisoformat}
+_HELP = {"data_dir": "the download", "location": "the database", "output": "where to export"}
+_WITHOUT = {"location": "the tables in DATA_DIR, which stay unchanged", "output": "scratch space"}
 
 
 def commands() -> dict[str, Callable]:
@@ -70,10 +72,12 @@ def _is_command(value: object) -> bool:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    hint = _HELP.get(parameter.name)
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:
-        command.add_argument(flag, type=_PARSER_OF_TYPE[kind], required=True)
+        command.add_argument(flag, type=_PARSER_OF_TYPE[kind], required=True, help=hint)
     else:
-        hint = f"default: {parameter.default}" if parameter.default else None
+        default = _WITHOUT.get(parameter.name, parameter.default or "none")
+        hint = f"{hint or ''} (default: {default})"
         command.add_argument(flag, type=_PARSER_OF_TYPE[kind], default=parameter.default, help=hint)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.constraints import REASON, accepted
+from hemicycle.operators.joins import among
 from hemicycle.operators.merge import diff, keep_last
 from hemicycle.plans import amendments, ballots, bills, legislators, roll_calls, sessions
 from hemicycle.plans.rejects import quarantine_rows
+from hemicycle.scratch import Scratch
 from hemicycle.session import concurrently
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import Download, open_download
-from hemicycle.sources.scratch import Scratch
 from hemicycle.tables import (
     AMENDMENTS,
     BALLOTS,
@@ -145,8 +146,8 @@ class Loader:
         if table is AMENDMENTS:
             ids = self.amendment_documents.select(column).union(self.resolved_votes.select(column))
         else:
-            ids = (self.bill_documents if table is BILLS else self.vote_documents).select(column)
-        return self.database.read(table).join(ids.distinct(), column, "left_semi")
+            ids = self.bill_documents if table is BILLS else self.vote_documents
+        return among(self.database.read(table), ids, column)
 
     def merge(self, batch: Batch) -> DataFrame:
         """Upsert the batch, writing only the rows that differ, and return those changes."""

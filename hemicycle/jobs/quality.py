@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.plans import checks
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import Download, open_download
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import CHAMBER_SESSIONS, LEGISLATORS, VOTE_META, Table
 
 logger = logging.getLogger(__name__)

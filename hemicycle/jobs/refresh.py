@@ -11,7 +11,7 @@ from hemicycle.jobs.publish import VIEWS, publish_view
 from hemicycle.jobs.quality import QUALITY_CHECKS, run_checks, warn_of_failures
 from hemicycle.jobs.stamp import stamp
 from hemicycle.sources.database import Database
-from hemicycle.sources.download import KINDS, open_download
+from hemicycle.sources.download import KINDS, Download
 from hemicycle.tables import (
     ALL_TABLES,
     AMENDMENTS,
@@ -69,20 +69,19 @@ def refresh(
     data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
 ) -> None:
     """Run the steps of :func:`full_refresh`. A run that stops early leaves no stamp."""
-    rebuild_tables(data_dir, database, run_id=run_id, stop_after=stop_after)
+    download = rebuild_tables(data_dir, database, run_id=run_id, stop_after=stop_after)
     for name in VIEWS:
         publish_view(database, name)
     if stop_after is None:
         stamp(database, tag=run_id)
-        report = run_checks(open_download(database.spark, data_dir), database)
-        database.replace(QUALITY_CHECKS, report, run_id)
+        database.replace(QUALITY_CHECKS, run_checks(download, database), run_id)
         warn_of_failures(database.read(QUALITY_CHECKS))
 
 
 def rebuild_tables(
     data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
-) -> None:
-    """Replace the data tables and their quarantines, parents first."""
+) -> Download:
+    """Replace the data tables and their quarantines, parents first. Returns what was read."""
     names = [table.name for table in DATA_TABLES]
     tables = DATA_TABLES[: names.index(stop_after) + 1] if stop_after else DATA_TABLES
     with loading(data_dir, database, with_voters=BALLOTS in tables) as loader:
@@ -92,6 +91,7 @@ def rebuild_tables(
             if not (database.has(table, run_id) and database.has(quarantine_of(table), run_id)):
                 logger.info("rebuilding %s", table.name)
                 loader.store(_BATCH_OF[table](loader), database.replace, run_id)
+    return loader.download
 
 
 def refresh_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

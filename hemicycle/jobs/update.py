@@ -13,6 +13,8 @@ from hemicycle.operators.merge import CHANGE, INSERT, UPDATE, diff
 from hemicycle.sources.database import Database
 from hemicycle.tables import AMENDMENTS, BALLOTS, VOTE_META, quarantine_of
 
+CURRENT_CONGRESS = "119"
+
 
 def incremental_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None
@@ -48,7 +50,10 @@ def _merge(loader: Loader, batch: Batch) -> DataFrame:
 
 
 def reload_congress(
-    spark: SparkSession, data_dir: str, location: str | None = None, congress: str = "119"
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    congress: str = CURRENT_CONGRESS,
 ) -> DataFrame:
     """Make the roll calls and ballots of one congress exactly those of its vote files.
 
@@ -71,7 +76,8 @@ def reload_congress(
 def _replace_congress(loader: Loader, batch: Batch, congress: str) -> None:
     database, table = loader.database, batch.table
     replaced = in_congress(F.col("vote_id"), congress)
-    # A misfiled document of another congress finds no stored row here, and so is upserted.
     changes = diff(database.read(table).where(replaced), batch.rows, table.key, delete_missing=True)
+    # A misfiled document of another congress was not compared with its stored rows, if it has any.
+    changes = changes.withColumn(CHANGE, F.when(replaced, F.col(CHANGE)).otherwise(UPDATE))
     others = database.read(quarantine_of(table)).where(~F.col("path").startswith(f"{congress}/"))
     loader.store(Batch(table, changes, others.unionByName(batch.rejects)), database.apply)

@@ -23,8 +23,8 @@ def member_agreement(spark: SparkSession, location: str) -> DataFrame:
 def closest_cross_party_colleagues(spark: SparkSession, location: str, top: int = 3) -> DataFrame:
     """Each member's most like-minded colleagues from other parties, over all congresses."""
     database = Database.open(spark, location)
-    pairs = BallotMatrix.of(database.read(BALLOTS)).named_pairs()
-    parties = database.read(LEGISLATORS).select("id", "party")
+    parties = database.read(LEGISLATORS).select(F.col("id").alias("legislator_id"), "party")
+    pairs = BallotMatrix.of(database.read(BALLOTS), voters=parties).named_pairs()
     candidates = (
         pairs.where(F.col("shared") >= MIN_SHARED)
         .join(parties.toDF("member_a", "party_a"), "member_a")

@@ -14,8 +14,8 @@ from hemicycle.operators.joins import lookup
 from hemicycle.plans.sessions import with_sessions
 from hemicycle.plans.tallies import party_tally, sided, with_voter
 from hemicycle.plans.views import with_sponsor, with_sponsor_id
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import AMENDMENTS, BALLOTS, BILLS, CHAMBER_SESSIONS, LEGISLATORS, VOTE_META
 
 MIN_VOTES_TO_INFER = 20

@@ -8,6 +8,8 @@ from hemicycle.operators.arrow import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_MEMBERS = 20_000
+
 # The precision of the normal prior that keeps a unanimous roll call's coefficients finite.
 _RIDGE = 0.1
 _NEWTON_STEPS = 8
@@ -22,6 +24,8 @@ def unpack(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The members who voted, and a roll call by member matrix of +1 (Yea), -1 (Nay) and 0."""
     flat = words.flatten()
     numbers, column = np.unique(flat.field("word").to_numpy(), return_inverse=True)
+    if 64 * len(numbers) > MAX_MEMBERS:
+        raise ValueError(f"dense matrices allow at most {MAX_MEMBERS} members on one roster")
     row = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
     votes = np.zeros((len(words), 64 * len(numbers)), np.int8)
     for side, sign in (("yea", 1), ("nay", -1)):
@@ -92,17 +96,16 @@ def newton_step(
     return np.linalg.solve(curvature, (score - prior * values)[..., None])[..., 0]
 
 
-def smooth_career(career: pa.Table) -> pa.Table:
+def smooth_career(career: pd.DataFrame) -> pd.DataFrame:
     """One person's ``place`` and ``covariance`` per congress, under a random-walk prior.
 
     The steps follow a t distribution, found by reweighting: a move within the errors is mostly
     smoothed away, while a clear jump, such as a change of party, stays.
     """
-    seats = career.select(["congress", "chamber", "legislator_id"]).to_pylist()
-    order = sorted(range(len(seats)), key=lambda n: (len(seats[n]["congress"]), *seats[n].values()))
-    career, size = career.take(order), len(order)
-    fitted = np.ravel(career["place"].to_pylist())
-    blocks = np.linalg.inv(np.reshape(career["covariance"].to_pylist(), (size, 2, 2)))
+    career = career.sort_values(["chamber", "legislator_id"])
+    career = career.sort_values("congress", key=lambda digits: digits.map(int), kind="stable")
+    fitted, size = np.stack(career["place"]).ravel(), len(career)
+    blocks = np.linalg.inv(np.stack(career["covariance"]).reshape(size, 2, 2))
     precision = np.einsum("st,sij->sitj", np.eye(size), blocks).reshape(2 * size, 2 * size)
     steps, moved = np.kron(np.diff(np.eye(size), axis=0), np.eye(2)), np.zeros(size - 1)
     for _ in range(_REWEIGHTINGS):
@@ -111,10 +114,8 @@ def smooth_career(career: pa.Table) -> pa.Table:
         places = covariance @ precision @ fitted
         moved = np.linalg.norm((steps @ places).reshape(-1, 2), axis=1)
     own_blocks = np.einsum("sisj->sij", covariance.reshape(size, 2, size, 2))
-    return (
-        career.drop_columns(["place", "covariance"])
-        .append_column("place", pa.array(places.reshape(size, 2).tolist()))
-        .append_column("covariance", pa.array(own_blocks.reshape(size, 4).tolist()))
+    return career.assign(
+        place=list(places.reshape(size, 2)), covariance=list(own_blocks.reshape(size, 4))
     )
 
 
@@ -148,5 +149,6 @@ def nearest_in_block(block: pa.Table) -> pa.Table:
     return (
         block.select(["vote_id", "congress", "chamber"])
         .append_column("neighbor_id", block["vote_id"].take(best))
+        .cast(pa.schema(dict.fromkeys(["vote_id", "congress", "chamber", "neighbor_id"], "string")))
         .append_column("similarity", pa.array(overlap / (sizes + sizes[best] - overlap)))
     )

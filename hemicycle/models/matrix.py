@@ -15,7 +15,7 @@ from hemicycle.operators.arrow import map_pieces
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.sequences import with_ordinals
 from hemicycle.plans.tallies import sided, with_congress
-from hemicycle.sources.scratch import stage
+from hemicycle.scratch import stage
 
 # One chamber during one congress.
 SITTING = ["congress", "chamber"]
@@ -35,10 +35,10 @@ class BallotMatrix:
     groups: Sequence[str] = ()
 
     @classmethod
-    def of(cls, ballots: DataFrame) -> BallotMatrix:
-        """Pack the ballots. They shrink to bitmaps before the shuffle."""
+    def of(cls, ballots: DataFrame, voters: DataFrame | None = None) -> BallotMatrix:
+        """Pack the ballots of ``voters``, or of everyone. They shrink before the shuffle."""
         ballots = sided(ballots)
-        voters = ballots.select("legislator_id").distinct()
+        voters = (ballots if voters is None else voters).select("legislator_id").distinct()
         members = with_ordinals(voters, "legislator_id").toDF("legislator_id", "member")
         member, is_yea = F.col("member"), F.col("position") == YEA
         rows = (

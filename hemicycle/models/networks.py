@@ -10,8 +10,8 @@ from hemicycle.operators.joins import lookup
 from hemicycle.plans.legislators import PLACEHOLDER_ID
 from hemicycle.plans.tallies import with_roll_call
 from hemicycle.plans.views import with_sponsor_id
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import AMENDMENTS, BALLOTS, BILLS, LEGISLATORS, VOTE_META
 
 

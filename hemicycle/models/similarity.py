@@ -12,15 +12,15 @@ from hemicycle.operators.joins import lookup
 from hemicycle.operators.merge import keep_last
 from hemicycle.operators.sequences import with_ordinals, with_row_numbers
 from hemicycle.plans.tallies import party_tally, with_congress
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
 
 _MATCH = "vote_id string, congress string, chamber string, neighbor_id string, similarity double"
 
 
 def approx_similar_roll_calls(
-    spark: SparkSession, location: str, block_size: int = 1024
+    spark: SparkSession, location: str, block_size: int = 512
 ) -> DataFrame:
     """For each contested roll call, a very similar one in its congress and chamber.
 

@@ -13,8 +13,8 @@ from hemicycle.models.matrix import SITTING, BallotMatrix
 from hemicycle.operators.arrow import collect_parameters, map_pieces
 from hemicycle.operators.joins import lookup
 from hemicycle.plans.tallies import sided, with_congress, with_roll_call
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
 
 

@@ -19,6 +19,7 @@ from hemicycle.models.spatial import broadcast_places, spectral_places
 from hemicycle.operators.arrow import collect_parameters, map_pieces
 from hemicycle.plans.tallies import with_congress
 from hemicycle.sources.database import Database
+from hemicycle.sources.parquet import no_rows
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META, Table
 
 _SEATS = Table(
@@ -46,13 +47,13 @@ def ideal_points_over_time(spark: SparkSession, location: str, passes: int = 3)
     start = spectral_places(matrix, 2).join(_people(database), "legislator_id", "left")
     seats = collect_parameters(start.withColumn("person", F.coalesce("person", "legislator_id")))
     if seats.empty:
-        return _with_trends(spark.createDataFrame([], _SEATS.schema))
+        return _with_trends(no_rows(spark, _SEATS.schema))
     for _ in range(passes):
         seats = _improve(matrix, seats)
     seats = on_one_scale(seats)
     seats = seats.assign(covariance=seats["covariance"].map(np.ravel))[_SEATS.columns]
     fitted = spark.createDataFrame(pa.Table.from_pandas(seats, preserve_index=False), _SEATS.schema)
-    return _with_trends(fitted.groupBy("person").applyInArrow(smooth_career, _SEATS.schema))
+    return _with_trends(fitted.groupBy("person").applyInPandas(smooth_career, _SEATS.schema))
 
 
 def _people(database: Database) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators.arrow import ship_with_tasks
 from hemicycle.operators.joins import lookup
-from hemicycle.sources.scratch import Scratch, stage
+from hemicycle.scratch import Scratch, stage
 
 ship_with_tasks(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.times import timestamp_literal
-from hemicycle.sources.scratch import stage
+from hemicycle.scratch import stage
 
 OPEN_END = "9999-12-31"
 
@@ -35,8 +35,8 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``dimension`` to ``rows``; ``how`` is ``left`` or ``inner``.
 
-    A dimension that passes the size check is broadcast; ``rows`` never are, however well they
-    compress. Otherwise both are shuffled.
+    A dimension that passes the size check is broadcast. Otherwise both sides are shuffled; left to
+    itself, Spark might broadcast millions of ``rows`` just because they compress well.
 
     Where a key may be hot, name in ``spread_by`` a column that varies within it. The shuffle is
     then salted, and each dimension row is copied only to the salts that ask for it: a rare key
@@ -54,6 +54,11 @@ def lookup(
     return _join(salted, copies, [*keys, _SALT], how, where).drop(_SALT)
 
 
+def among(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """The ``rows`` whose ``on`` occurs in ``others``, where it may repeat any number of times."""
+    return rows.join(others.select(on).distinct(), on, "left_semi")
+
+
 def lookup_periods(
     rows: DataFrame,
     periods: DataFrame,

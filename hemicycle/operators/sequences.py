@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup
-from hemicycle.sources.scratch import stage
+from hemicycle.scratch import stage
 
 ORDINAL = "_ordinal"
 

@@ -8,8 +8,8 @@ from hemicycle.functions.votes import NOT_VOTING
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.sequences import ORDINAL, running_sum, with_ordinals, with_running
 from hemicycle.plans.tallies import tally, with_congress, with_roll_call
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
 
 

@@ -14,10 +14,10 @@ from hemicycle.operators.sequences import ORDINAL, with_previous
 from hemicycle.plans.amendments import is_placeholder
 from hemicycle.plans.sessions import with_sessions
 from hemicycle.plans.tallies import sided, tally, with_congress, with_tally
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
 from hemicycle.sources.documents import parse_documents
 from hemicycle.sources.download import open_download
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import (
     ALL_TABLES,
     AMENDMENTS,

@@ -6,6 +6,7 @@ One bill can hold a large share of all roll calls, so nothing here sorts a bill
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hemicycle import filesystem
 from hemicycle.functions.times import seconds_between, timestamp_literal, whole_seconds_between
 from hemicycle.functions.votes import PASSAGE_CATEGORIES, carried
 from hemicycle.operators.joins import lookup
@@ -17,7 +18,6 @@ from hemicycle.operators.sequences import (
     with_running,
 )
 from hemicycle.plans.views import with_sponsor
-from hemicycle.sources import filesystem
 from hemicycle.sources.database import Database
 from hemicycle.tables import BALLOTS, BILLS, LEGISLATORS, VOTE_META
 

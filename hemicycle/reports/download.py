@@ -9,10 +9,10 @@ from hemicycle.operators.joins import lookup
 from hemicycle.plans.ballots import unnest_voters
 from hemicycle.plans.legislators import judge_people, roster_people
 from hemicycle.plans.roll_calls import vote_documents
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
 from hemicycle.sources.documents import parse_documents
 from hemicycle.sources.download import KINDS, open_download
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import LEGISLATORS
 
 

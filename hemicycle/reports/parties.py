@@ -16,8 +16,8 @@ from hemicycle.plans.tallies import (
     with_roll_call,
     with_voter,
 )
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import BALLOTS, CHAMBER_SESSIONS, LEGISLATORS, VOTE_META
 
 

@@ -9,9 +9,9 @@ from hemicycle.jobs.load import store_placeholders
 from hemicycle.jobs.loader import Loader
 from hemicycle.operators.constraints import REASON, refused
 from hemicycle.operators.merge import BEFORE, CHANGE, INSERT, diff
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
-from hemicycle.sources.scratch import stage
 from hemicycle.tables import AMENDMENTS, BALLOTS, BILLS
 
 WATCHED_BILL_FIELDS = ("title", "short_title", "sponsor_id", "status", "status_at")

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemicycle.sources import filesystem
+from hemicycle import filesystem
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

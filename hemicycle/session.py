@@ -15,11 +15,14 @@ TUNING = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """Get a session, tuned wherever neither ``settings`` nor the cluster says otherwise."""
-    builder = SparkSession.builder.appName("hemicycle").config(map=dict(settings))
+    builder = SparkSession.builder.appName("hemicycle").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in TUNING.items():
+    # By default each folder of a tree, and so each document, is listed by a task of its own.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in (TUNING | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -1 +1 @@
-"""Where data comes from and goes to: the download, the database and scratch space."""
+"""Where data comes from and goes to: the download, the Parquet database and JDBC."""

@@ -14,18 +14,21 @@ has one writer at a time. Nothing is ever deleted here; see :meth:`Database.supe
 
 from __future__ import annotations
 
+import logging
 import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle import filesystem
 from hemicycle.operators.merge import CHANGE, UPDATE, apply_changes
-from hemicycle.sources import filesystem
-from hemicycle.sources.parquet import read_parquet
-from hemicycle.sources.scratch import Scratch
+from hemicycle.scratch import Scratch
+from hemicycle.sources.parquet import no_rows, read_parquet
 from hemicycle.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|changes|appended)(?:-([\w.-]+))?")
 _COMPACTION_INTERVAL = 16
@@ -60,7 +63,10 @@ class Database:
     @classmethod
     def for_writing(cls, spark: SparkSession, location: str | None, trial_base: str) -> Database:
         """The database at ``location`` or, without one, a branch of that at ``trial_base``."""
-        return cls(spark, location) if location else cls.open(spark, trial_base).branch()
+        if location:
+            return cls(spark, location)
+        logger.info("no location is given, so this is a trial run and nothing stored changes")
+        return cls.open(spark, trial_base).branch()
 
     def branch(self) -> Database:
         """A database in scratch space that starts with these tables, without copying them."""
@@ -82,7 +88,7 @@ class Database:
 
     def truncate(self, table: Table) -> None:
         """Leave the table in place, without rows."""
-        self.replace(table, read_parquet(self.spark, table.schema))
+        self.replace(table, no_rows(self.spark, table.schema))
 
     def append(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to a table that is never upserted."""
@@ -93,7 +99,10 @@ class Database:
         self.apply(table, rows.withColumn(CHANGE, F.lit(UPDATE)), tag)
 
     def apply(self, table: Table, changes: DataFrame, tag: str | None = None) -> DataFrame:
-        """Commit the result of :func:`hemicycle.operators.merge.diff`, and return it as written."""
+        """Commit the result of :func:`hemicycle.operators.merge.diff`, and return it as written.
+
+        A change may be marked as an insert only if the table does not hold its key.
+        """
         version = self._commit(table, "changes", changes.select(*table.columns, CHANGE), tag)
         if self._compaction_is_due(table):
             self.compact(table)

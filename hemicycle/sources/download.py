@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle import filesystem
 from hemicycle.functions.text import whole_number
 from hemicycle.functions.times import utc_wall_clock
-from hemicycle.sources import filesystem
 from hemicycle.sources.documents import SESSION, parse_documents
-from hemicycle.sources.parquet import BYTES_PER_BATCH, read_parquet, stream_parquet
+from hemicycle.sources.parquet import BYTES_PER_BATCH, no_rows, read_parquet, stream_parquet
 
 KINDS = ("bill", "amendment", "vote")
 ROSTER_FILE = "legislators.json"
@@ -83,12 +83,16 @@ class PackedDownload(Download):
 class TreeDownload(Download):
     """Multi-line JSON files as the scraper leaves them, such as ``119/bills/hr/hr7/data.json``.
 
-    Spark does not see empty files, nor names that start with ``_`` or ``.``. A query that
-    leaves out ``body`` lists the files without opening them.
+    Spark does not see empty files, nor names that start with ``_`` or ``.``. Each folder is listed
+    once, so all steps of a job see the same files. A query that leaves out ``body`` opens none.
     """
 
     _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._listed: dict[str, DataFrame] = {}
+
     def files(self, kind: str, congress: str | None = None) -> DataFrame:
         return self._read(f"{congress or '*'}/{kind}s")
 
@@ -126,9 +130,12 @@ class TreeDownload(Download):
         return self._read(file).select(F.explode(elements).alias("body")).fillna("null")
 
     def _read(self, pattern: str) -> DataFrame:
-        paths = filesystem.glob(self.spark, self.folder, pattern)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._relative(reader.load([filesystem.literal(path) for path in paths]))
+        if pattern not in self._listed:
+            paths = list(map(filesystem.literal, filesystem.glob(self.spark, self.folder, pattern)))
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            files = reader.load(paths) if paths else no_rows(self.spark, self._BINARY_SCHEMA)
+            self._listed[pattern] = self._relative(files)
+        return self._listed[pattern]
 
     def _relative(self, files: DataFrame) -> DataFrame:
         return files.select(

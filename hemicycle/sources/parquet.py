@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemicycle.sources import filesystem
+from hemicycle import filesystem
 
 # Keeps the first micro-batch over a large backlog to a size that is cheap to retry.
 BYTES_PER_BATCH = 16 * 2**30
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimiser so."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     """The rows at ``paths`` under a declared schema; no paths give no rows."""
+    if not paths:
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*map(filesystem.literal, paths))
 
 

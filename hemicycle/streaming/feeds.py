@@ -1,15 +1,16 @@
-"""Tables derived from streams of roll calls and ballots."""
+"""Tables derived from streams in which each roll call and each ballot arrives once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.jobs.publish import enrich_from
+from hemicycle.operators.joins import among
 from hemicycle.operators.merge import diff, keep_latest_with_ties
 from hemicycle.plans.tallies import tally
 from hemicycle.plans.views import SUBJECT, latest_per_subject
+from hemicycle.scratch import Scratch
 from hemicycle.sources.database import Database
-from hemicycle.sources.scratch import Scratch
 from hemicycle.streaming.runner import start, table_stream
 from hemicycle.tables import BALLOTS, ENRICHED_VOTE_META, VOTE_META, Table
 
@@ -36,7 +37,7 @@ def follow_latest_votes(
     def handle(batch: DataFrame, _) -> None:
         with Scratch(database.spark) as scratch:
             arrived = scratch.stage(latest_per_subject(batch).select(LATEST_VOTES.columns))
-            held = database.read(LATEST_VOTES).join(arrived, SUBJECT, "left_semi")
+            held = among(database.read(LATEST_VOTES), arrived, SUBJECT)
             contenders = arrived.unionByName(held).distinct()
             latest = keep_latest_with_ties(contenders, SUBJECT, "date", spread_by="vote_id")
             database.apply(LATEST_VOTES, diff(held, latest, LATEST_VOTES.key, delete_missing=True))
@@ -76,7 +77,7 @@ def follow_tallies(
         other = F.when(is_ballot, F.col("ballot_count") - F.col("yea") - F.col("nay"))
         with Scratch(database.spark) as scratch:
             arrived = scratch.stage(counts.withColumn("other", other).select(LIVE_TALLIES.columns))
-            held = database.read(LIVE_TALLIES).join(arrived, "vote_id", "left_semi")
+            held = among(database.read(LIVE_TALLIES), arrived, "vote_id")
             database.upsert(LIVE_TALLIES, combined(arrived.unionByName(held)), tag)
 
     events = roll_calls.select("vote_id", "chamber", "result").unionByName(

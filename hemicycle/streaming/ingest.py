@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.functions.times import timestamp_literal
 from hemicycle.operators.constraints import accepted
+from hemicycle.operators.joins import among, lookup
 from hemicycle.operators.merge import keep_last
 from hemicycle.plans import amendments, ballots, bills, roll_calls
 from hemicycle.plans.rejects import quarantine_rows
+from hemicycle.scratch import Scratch, stage
 from hemicycle.session import concurrently
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
-from hemicycle.sources.scratch import Scratch, stage
 from hemicycle.streaming.runner import start
 from hemicycle.tables import (
     AMENDMENTS,
@@ -91,24 +92,13 @@ def follow_placeholders(
     amendment_files: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Replace placeholders in ``amendments`` as their files arrive; other files are ignored."""
-    key = AMENDMENTS.key
 
     def handle(files: DataFrame, tag: str) -> None:
         with Scratch(database.spark) as scratch:
             documents = scratch.stage(amendments.amendment_documents(files))
             parents = database.read(BILLS), database.read(LEGISLATORS)
             judged = amendments.judge_amendments(documents, *parents)
-            awaited = placeholder_status(database).join(documents, list(key), "left_semi")
-            arrived = accepted(judged).join(awaited, list(key), "left_semi")
-            arrived = arrived.withColumn("resolved_at", F.col("modified_at"))
-            earlier = database.read(RESOLVED_PLACEHOLDERS).join(documents, list(key), "left_semi")
-            row = F.struct(*AMENDMENTS.columns, "modified_at")
-            versions = arrived.unionByName(earlier).groupBy(*key)
-            resolved = versions.agg(
-                F.max_by(row, F.struct(*_ARRIVAL_ORDER)).alias("newest"),
-                F.min("resolved_at").alias("resolved_at"),
-            )
-            resolved = scratch.stage(resolved.select("newest.*", "resolved_at"))
+            resolved = scratch.stage(_resolutions(accepted(judged), documents, database))
             # This comes first: once amendments is written, it alone knows the former placeholders.
             database.upsert(RESOLVED_PLACEHOLDERS, resolved)
             rejects = quarantine_rows(judged, AMENDMENTS)
@@ -128,6 +118,21 @@ def placeholder_status(database: Database) -> DataFrame:
     return waiting.unionByName(resolved, allowMissingColumns=True)
 
 
+def _resolutions(arrived: DataFrame, documents: DataFrame, database: Database) -> DataFrame:
+    """Per present or former placeholder in a batch: its newest file, and when its first came."""
+    awaited = among(placeholder_status(database), documents, "amendment_id")
+    awaited = awaited.select("amendment_id").distinct()
+    arrived = lookup(arrived, awaited, "amendment_id", "inner", spread_by="source_filename")
+    earlier = among(database.read(RESOLVED_PLACEHOLDERS), documents, "amendment_id")
+    newest = F.max_by(F.struct(*AMENDMENTS.columns, "modified_at"), F.struct(*_ARRIVAL_ORDER))
+    return (
+        earlier.unionByName(arrived.withColumn("resolved_at", F.col("modified_at")))
+        .groupBy("amendment_id")
+        .agg(newest.alias("newest"), F.min("resolved_at").alias("resolved_at"))
+        .select("newest.*", "resolved_at")
+    )
+
+
 def _unless_outdated(
     rows: DataFrame, documents: DataFrame, database: Database, table: Table
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hemicycle.sources import filesystem
+from hemicycle import filesystem
 from hemicycle.sources.database import Database
 from hemicycle.sources.parquet import stream_parquet
 from hemicycle.tables import Table
@@ -14,6 +14,8 @@ from hemicycle.tables import Table
 def table_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows that arrive as Parquet files in ``<folder>/<table>.parquet``."""
     path = f"{filesystem.qualify(spark, folder)}/{table.name}.parquet"
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"no folder of arriving rows at {path}")
     return stream_parquet(spark, table.schema, path)
 
 

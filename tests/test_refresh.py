@@ -265,6 +265,14 @@ def test_reload_drops_what_the_files_no_longer_hold(spark, copy, tmp_path):
         reload_congress(spark, later, copy.location, "*")
 
 
+def test_reload_upserts_a_roll_call_that_is_filed_under_another_congress(spark, copy, tmp_path):
+    document = vote("h1", "2025-01-03", "quorum", {"Aye": "A000001"})[vote_path("h1")]
+    later = write_tree(tmp_path / "tree", {"118/votes/2025/h1/data.json": document})
+    reloaded = rows_of(reload_congress(spark, later, copy.location, "118"))
+    assert len(reloaded) == 9
+    assert reloaded[0] == ("h1-119.2025", datetime(2025, 1, 3), "Passed", 3)
+
+
 def test_an_empty_session_list_keeps_the_stored_sessions(spark, copy, tmp_path):
     before = rows_of(copy.read(CHAMBER_SESSIONS))
     later = write_tree(tmp_path / "tree", {"congress.json": []})

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hemicycle.sources import scratch
+from hemicycle import scratch
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
 from hemicycle.tables import Table
