@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=60)
+        result.show(show, truncate=100)
 
 
 def _is_command(value: object) -> bool:

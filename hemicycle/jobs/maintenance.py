@@ -24,5 +24,4 @@ def compact_tables(spark: SparkSession, location: str) -> DataFrame:
     database = Database.open(spark, location)
     for table in ALL_TABLES:
         database.compact(table)
-    folders = [(table.name, path) for table in ALL_TABLES for path in database.superseded(table)]
-    return spark.createDataFrame(folders, "table_name string, superseded string")
+    return spark.createDataFrame([(path,) for path in database.superseded()], "superseded string")

@@ -43,9 +43,9 @@ def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def require_parent(
     rows: DataFrame, column: str, parents: DataFrame, parent_column: str, spread_by: str | None
 ) -> DataFrame:
-    """Refuse rows whose non-null ``column`` is not in the unique ``parent_column``."""
+    """Refuse rows whose non-null ``column`` is not in ``parent_column`` of ``parents``."""
     known = parents.select(F.col(parent_column).alias(column), F.lit(True).alias("_found"))
-    matched = lookup(rows, known, column, spread_by=spread_by)
+    matched = lookup(rows, known.distinct(), column, spread_by=spread_by)
     orphan = F.col(column).isNotNull() & F.col("_found").isNull()
     return refuse(matched, orphan, MISSING_PARENT).drop("_found")
 

@@ -33,6 +33,7 @@ def roster_people(roster: DataFrame) -> DataFrame:
     parsed = parse_documents(roster, PERSON)
     people = parsed.withColumn("term", members.final_term(F.col("doc.terms"))).select(
         "list_name",
+        F.monotonically_increasing_id().alias("entry"),
         "term",
         F.col("doc.id.bioguide").alias("bioguide_id"),
         F.col("doc.id.lis").alias("lis_id"),
@@ -55,11 +56,14 @@ def roster_people(roster: DataFrame) -> DataFrame:
 
 
 def judge_people(people: DataFrame) -> DataFrame:
-    """Also refuse everyone who shares an id with another member or with the placeholder."""
+    """Also refuse everyone who shares an id with another member or with the placeholder.
+
+    ``people`` are read several times and must be staged, which fixes their ``entry`` numbers.
+    """
     placeholder = placeholder_member(people.sparkSession)
     everyone = people.unionByName(placeholder, allowMissingColumns=True)
-    judged = require_unique(everyone, LEGISLATORS.unique_keys, spread_by="name")
-    return judged.where(F.col("source_filename").isNotNull())
+    judged = require_unique(everyone, LEGISLATORS.unique_keys, spread_by="entry")
+    return judged.where(F.isnotnull("entry"))
 
 
 def legislator_rows(judged: DataFrame) -> DataFrame:

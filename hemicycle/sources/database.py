@@ -31,7 +31,8 @@ logger = logging.getLogger(__name__)
 
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|changes|appended)(?:-([\w.-]+))?")
-_COMPACTION_INTERVAL = 16
+_WRITES_BETWEEN_COMPACTIONS = 16
+_GROWTH_BETWEEN_COMPACTIONS = 0.25
 
 
 class _Version(NamedTuple):
@@ -82,6 +83,11 @@ class Database:
         changes = read_parquet(self.spark, schema, *pending)
         return apply_changes(rows, changes, table.key, _VERSION if len(pending) > 1 else None)
 
+    def read_unmerged(self, table: Table) -> DataFrame:
+        """The current rows and some that they replaced, as a plain scan that filters can prune."""
+        settled, pending = self.live_paths(table)
+        return read_parquet(self.spark, table.schema, *settled, *pending)
+
     def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(table, "snapshot", rows.select(table.columns), tag)
@@ -93,6 +99,7 @@ class Database:
     def append(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to a table that is never upserted."""
         self._commit(table, "appended", rows.select(table.columns), tag)
+        self._compact_if_due(table)
 
     def upsert(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Insert ``rows``, which are unique by key, replacing every column of a stored key."""
@@ -104,8 +111,7 @@ class Database:
         A change may be marked as an insert only if the table does not hold its key.
         """
         version = self._commit(table, "changes", changes.select(*table.columns, CHANGE), tag)
-        if self._compaction_is_due(table):
-            self.compact(table)
+        self._compact_if_due(table)
         return read_parquet(self.spark, f"{table.schema}, {CHANGE} string", version.path)
 
     def compact(self, table: Table) -> None:
@@ -127,24 +133,32 @@ class Database:
             [version.path for version in history[start:] if version.kind == "changes"],
         )
 
-    def superseded(self, table: Table) -> list[str]:
-        """Committed folders that new readers no longer need, for a retention policy to expire."""
-        settled, pending = self.live_paths(table)
-        committed = self._versions(table, "*/_SUCCESS")
-        return [version.path for version in committed if version.path not in settled + pending]
+    def superseded(self) -> list[str]:
+        """The folders of all tables that a newer snapshot hides, or that a failed write left.
 
-    def _compaction_is_due(self, table: Table) -> bool:
-        """Rewrite only once the changes outweigh the rest, so the cost follows what was written."""
+        They may be expired once the readers and streams that were running have moved on.
+        """
+        hidden = []
+        for folder in filesystem.glob(self.spark, self.location, "*"):
+            table = Table(folder.rsplit("/", 1)[1], {})
+            snapshots = [v.number for v in self._versions(table) if v.kind == "snapshot"]
+            written = self._versions(table, committed=False)
+            hidden += [v.path for v in written if v.number < max(snapshots, default=0)]
+        return hidden
+
+    def _compact_if_due(self, table: Table) -> None:
+        """Rewrite only once the table has grown by a share, so the cost follows the writes."""
         settled, pending = self.live_paths(table)
-        if not pending or len(pending) % _COMPACTION_INTERVAL:
-            return False
-        sizes = {path: filesystem.size(self.spark, path) for path in settled + pending}
-        return sum(map(sizes.get, pending)) >= sum(map(sizes.get, settled))
+        base, *recent = settled + pending
+        if recent and len(recent) % _WRITES_BETWEEN_COMPACTIONS == 0:
+            growth = sum(filesystem.size(self.spark, path) for path in recent)
+            if growth >= _GROWTH_BETWEEN_COMPACTIONS * filesystem.size(self.spark, base):
+                self.compact(table)
 
     def _commit(self, table: Table, kind: str, rows: DataFrame, tag: str | None) -> _Version:
         if committed := self._tagged(table, tag):
             return committed
-        taken = self._history(table) + self._versions(table, "*")
+        taken = self._history(table) + self._versions(table, committed=False)
         number = 1 + max((version.number for version in taken), default=0)
         name = f"{number:06d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
@@ -156,7 +170,7 @@ class Database:
         return _Version(number, kind, tag, path)
 
     def _tagged(self, table: Table, tag: str | None) -> _Version | None:
-        committed = self._versions(table, "*/_SUCCESS") if tag else []
+        committed = self._versions(table) if tag else []
         return next((version for version in committed if version.tag == tag), None)
 
     def _history(self, table: Table) -> list[_Version]:
@@ -167,11 +181,11 @@ class Database:
             start = [_Version(0, "snapshot", None, plain)]
         else:
             start = []
-        return start + self._versions(table, "*/_SUCCESS")
+        return start + self._versions(table)
 
-    def _versions(self, table: Table, pattern: str) -> list[_Version]:
+    def _versions(self, table: Table, committed: bool = True) -> list[_Version]:
         folder = f"{self.location}/{table.name}"
-        paths = filesystem.glob(self.spark, folder, pattern)
+        paths = filesystem.glob(self.spark, folder, "*/_SUCCESS" if committed else "*")
         names = (_FOLDER_NAME.fullmatch(path[len(folder) + 1 :].split("/")[0]) for path in paths)
         versions = (_Version(int(n[1]), n[2], n[3], f"{folder}/{n[0]}") for n in names if n)
         return sorted(versions, key=lambda version: version.number)

@@ -142,7 +142,7 @@ def _unless_outdated(
     so that filter lets Parquet skip nearly all of the table.
     """
     oldest = documents.agg(F.min("modified_at").cast("string")).first()[0]
-    rivals = database.read(table).where(F.col("modified_at") >= timestamp_literal(oldest))
+    rivals = database.read_unmerged(table).where(F.col("modified_at") >= timestamp_literal(oldest))
     rivals = rivals.select(F.struct(*table.key).alias("key"), F.struct(*_ARRIVAL).alias("arrival"))
     newer = (F.col("key") == F.struct(*table.key)) & (F.col("arrival") > F.struct(*_ARRIVAL))
     return rows if rivals.isEmpty() else rows.join(rivals.hint("merge"), newer, "left_anti")

@@ -167,7 +167,7 @@ def test_a_refresh_can_stop_after_any_table(spark, tree, refreshed, odd):
     refresh(tree, database, run_id="nightly")
     assert contents(database) == contents(refreshed)
     assert database.read(SITE_META).count() == stamps + 1
-    assert not any(map(database.superseded, DATA_TABLES))
+    assert database.superseded() == []
 
 
 def test_faults_cost_only_their_own_rows(spark, tmp_path):
@@ -244,7 +244,12 @@ def test_incremental_refresh_replaces_a_placeholder_and_then_rests(spark, copy,
     merged = contents(copy)
     again = incremental_refresh(spark, later, copy.location)
     assert set(rows_of(again, "inserted", "updated")) == {(0, 0)}
-    assert compact_tables(spark, copy.location).count() == 8
+    expirable = [path for (path,) in rows_of(compact_tables(spark, copy.location))]
+    assert expirable == [
+        f"{copy.location}/{name}{folder}"
+        for name in ("amendments", "ballots", "bills", "vote_meta")
+        for folder in ("/000001-changes", "/000002-changes", "_rejects/000001-snapshot")
+    ]
     assert contents(copy) == merged
 
 

@@ -34,7 +34,7 @@ def test_later_upserts_win_and_earlier_readers_are_undisturbed(database, pairs):
     database.replace(PAIRS, database.read(PAIRS).where("k > 2"))
     assert rows_of(database.read(PAIRS)) == [(3, "d")]
     assert rows_of(earlier) == [(1, "a"), (2, "b")]
-    assert len(database.superseded(PAIRS)) == 3
+    assert len(database.superseded()) == 3
 
 
 @pytest.mark.parametrize("write", [Database.replace, Database.upsert, Database.append])
