@@ -1,6 +1,7 @@
 """Joins of many rows to a dimension, where one key (or null) may hold much of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from hemicycle.scratch import stage
 OPEN_END = "9999-12-31"
 
 _SALT = "_salt"
+_BUCKETS_PER_TASK = 32
+_PARTS_PER_TASK = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,19 +41,20 @@ def lookup(
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled; left to
     itself, Spark might broadcast millions of ``rows`` just because they compress well.
 
-    Where a key may be hot, name in ``spread_by`` a column that varies within it. The shuffle is
-    then salted, and each dimension row is copied only to the salts that ask for it: a rare key
-    costs one copy and a hot key reaches every task. This reads the key columns of ``rows`` a second
-    time, so stage rows that are costly to compute. ``where`` is a further join condition.
+    Where a key may be hot, name in ``spread_by`` a column that varies within it. The keys of
+    ``rows`` are then counted first, so stage rows that are costly to compute. Only hot keys are
+    salted, and only their dimension rows are copied. ``where`` is a further join condition.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), keys, how, where)
     if spread_by is None:
         return _join(rows, dimension.hint("merge"), keys, how, where)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(*keys, _SALT).distinct().join(dimension, keys)
+    salts = _salts_per_key(rows, keys)
+    if salts is None:
+        return _join(rows, dimension, keys, how, where)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copies, [*keys, _SALT], how, where).drop(_SALT)
 
 
@@ -79,6 +83,23 @@ def lookup_periods(
     return lookup(rows, periods, on, how, spread_by=spread_by, where=within)
 
 
+def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
+    """Into how many parts to split a key, so that each is a fraction of a task; None if no need.
+
+    Keys are counted in hash buckets, whose number follows the tasks and not the data.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(_BUCKETS_PER_TASK * tasks)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    per_task = sum(sizes.values()) / tasks
+    hot = {number: size for number, size in sizes.items() if size > per_task / 2}
+    if not hot:
+        return None
+    parts = [ceil(_PARTS_PER_TASK * size / per_task) for size in hot.values()]
+    return F.coalesce(F.map_from_arrays(F.lit(list(hot)), F.lit(parts))[bucket], F.lit(1))
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None
 ) -> DataFrame:

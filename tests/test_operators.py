@@ -31,6 +31,7 @@ def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, as_if_large,
     labels = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4)], ["key", "label"])
     found = joins.lookup(events, labels, "key", spread_by="id", how=how)
     assert "Broadcast" not in physical_plan(found)
+    assert physical_plan(found).count("hashpartitioning") == 2
     assert rows_of(found, "id", "label") == rows_of(events.join(labels, "key", how), "id", "label")
     assert largest_share(found, F.spark_partition_id()) < 0.35
 
