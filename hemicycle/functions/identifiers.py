@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How many characters of its title identify a nomination.
 NOMINATION_KEY_LENGTH = 10
 
 _CONGRESS_IN_VOTE_ID = r"-([0-9]+)\."

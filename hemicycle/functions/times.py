@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 _ZONE = "Z|([+-])([01][0-9]|2[0-3])(?::?([0-5][0-9]))?"
-_ISO_8601 = rf"\A({_DATE}\z|{_DATE}[T ]{_TIME})(?:{_ZONE})?\z"
+# Spark accepts the year 0, which neither Python nor PostgreSQL can hold.
+_ISO_8601 = rf"\A(?!0000)({_DATE}\z|{_DATE}[T ]{_TIME})(?:{_ZONE})?\z"
 
 
 def timestamp_literal(text: str) -> Column:
@@ -29,7 +30,7 @@ def is_date_shaped(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A valid YYYY-MM-DD date, or null."""
-    return F.when(is_date_shaped(text), text.try_cast("date"))
+    return F.when(is_date_shaped(text) & text.rlike(_ISO_8601), text.try_cast("date"))
 
 
 def utc_wall_clock(instant: Column) -> Column:

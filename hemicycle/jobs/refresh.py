@@ -61,21 +61,20 @@ def full_refresh(
         rebuild_tables(data_dir, rehearsal)
         if example := quarantined(rehearsal).first():
             raise RefusedRecords(f"the download has faulty records, such as {example.asDict()}")
-    refresh(data_dir, database, run_id=run_id)
-    return spark.table("enriched_vote_meta")
+    return refresh(data_dir, database, run_id=run_id)["enriched_vote_meta"]
 
 
 def refresh(
     data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
-) -> None:
-    """Run the steps of :func:`full_refresh`. A run that stops early leaves no stamp."""
+) -> dict[str, DataFrame]:
+    """Run the steps of :func:`full_refresh` and return the views. An early stop leaves no stamp."""
     download = rebuild_tables(data_dir, database, run_id=run_id, stop_after=stop_after)
-    for name in VIEWS:
-        publish_view(database, name)
+    views = {name: publish_view(database, name) for name in VIEWS}
     if stop_after is None:
         stamp(database, tag=run_id)
         database.replace(QUALITY_CHECKS, run_checks(download, database), run_id)
         warn_of_failures(database.read(QUALITY_CHECKS))
+    return views
 
 
 def rebuild_tables(
@@ -110,9 +109,8 @@ def refresh_after_stop(
     """
     database = Database.open(spark, location or data_dir).branch()
     refresh(data_dir, database, run_id="drill", stop_after=stop_after)
-    refresh(data_dir, database, run_id="drill")
-    relations = {table.name: database.read(table) for table in ALL_TABLES}
-    return count_rows(relations | {name: spark.table(name) for name in VIEWS})
+    views = refresh(data_dir, database, run_id="drill")
+    return count_rows({table.name: database.read(table) for table in ALL_TABLES} | views)
 
 
 def count_rows(relations: dict[str, DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from hemicycle.functions.times import timestamp_literal
 from hemicycle.sources.database import Database
 from hemicycle.tables import SITE_META
 
+# The zone whose wall clock the history records.
 STAMP_ZONE = "America/New_York"
 
 # The clock of a trial run, which makes its result repeatable.

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,27 +41,27 @@ def predict_missing_ballots(spark: SparkSession, location: str) -> DataFrame:
     database = Database.open(spark, location)
     congress = F.coalesce(congress_of(F.col("vote_id")), F.lit("none"))
     roll_calls = database.read(VOTE_META).withColumn("congress", congress)
-    ballots = with_roll_call(sided(database.read(BALLOTS)), roll_calls, "vote_number", *SITTING)
+    stored = sided(database.read(BALLOTS))
+    ballots = with_roll_call(stored, roll_calls, "vote_number", *SITTING)
     lot = F.col("vote_number").cast("bigint") + F.ascii(F.right("legislator_id", F.lit(1)))
     hidden = lot % 10 == 0
-    imputed = impute_ballots(ballots.where(hidden), ballots.where(~hidden), roll_calls)
+    known = BallotMatrix.of(ballots.where(~hidden), voters=stored).by_sitting(roll_calls)
+    imputed = impute_ballots(ballots.where(hidden), known)
     return imputed.select("vote_id", "legislator_id", "position", "predicted")
 
 
-def impute_ballots(
-    wanted: DataFrame, known: DataFrame, roll_calls: DataFrame, dimensions: int = 2
-) -> DataFrame:
+def impute_ballots(wanted: DataFrame, known: BallotMatrix, dimensions: int = 2) -> DataFrame:
     """Add to ``wanted`` ballots the side ``predicted`` from the ``known`` ones.
 
     Members are placed by the principal axes of the known ballots, and each roll call gets a
     logistic regression on those places. An unseen member stands at the centre, and an unseen roll
-    call draws Yeas. ``wanted`` and ``roll_calls`` need ``congress`` and ``chamber``.
+    call draws Yeas. Both inputs need ``congress`` and ``chamber``.
     """
-    matrix = BallotMatrix.of(known).by_sitting(roll_calls).staged()
+    matrix = known.staged()
     places = stage(spectral_places(matrix, dimensions))
     shared = broadcast_places(wanted.sparkSession, collect_parameters(places))
 
-    def dividing_lines(sitting: tuple, piece) -> dict:
+    def dividing_lines(sitting: tuple, piece: pa.RecordBatch) -> dict:
         members, votes = unpack(piece["words"])
         lines = fit_roll_calls(votes, shared.value[sitting].loc[members].to_numpy())
         return {"vote_id": piece["vote_id"], "line": list(lines)}

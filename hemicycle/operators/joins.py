@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.times import timestamp_literal
 from hemicycle.scratch import stage
 
+# Where a period without an end is taken to end.
 OPEN_END = "9999-12-31"
 
 _SALT = "_salt"

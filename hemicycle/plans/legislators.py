@@ -10,6 +10,7 @@ from hemicycle.sources.documents import PERSON, parse_documents
 from hemicycle.sources.download import ROSTER_FILE
 from hemicycle.tables import LEGISLATORS
 
+# People whose final term ended before this year are left out.
 FIRST_YEAR = 2010
 LEFT_EARLY = f"left_before_{FIRST_YEAR}"
 

@@ -10,7 +10,7 @@ from hemicycle import filesystem
 from hemicycle.functions.text import whole_number
 from hemicycle.functions.times import utc_wall_clock
 from hemicycle.sources.documents import SESSION, parse_documents
-from hemicycle.sources.parquet import BYTES_PER_BATCH, no_rows, read_parquet, stream_parquet
+from hemicycle.sources.parquet import FILE_STREAM_OPTIONS, no_rows, read_parquet, stream_parquet
 
 KINDS = ("bill", "amendment", "vote")
 ROSTER_FILE = "legislators.json"
@@ -43,7 +43,7 @@ class Download(ABC):
 
     @abstractmethod
     def file_stream(self, kind: str) -> DataFrame:
-        """The rows of :meth:`files` as they arrive."""
+        """The rows of :meth:`files` as they arrive. A revised file must have a new path."""
 
     @abstractmethod
     def roster(self) -> DataFrame:
@@ -98,9 +98,7 @@ class TreeDownload(Download):
 
     def file_stream(self, kind: str) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(self._BINARY_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
-        # By default a file is skipped if it is a week older than the newest one seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
         return self._relative(reader.load(f"{filesystem.literal(self.folder)}/*/{kind}s"))
 
     def roster(self) -> DataFrame:

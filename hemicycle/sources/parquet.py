@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle import filesystem
 
-# Keeps the first micro-batch over a large backlog to a size that is cheap to retry.
-BYTES_PER_BATCH = 16 * 2**30
+FILE_STREAM_OPTIONS = {
+    # Keeps the micro-batches over a large backlog to a size that is cheap to retry.
+    "maxBytesPerTrigger": 16 * 2**30,
+    # By default a file is skipped if it is a week older than the newest one seen.
+    "maxFileAge": "36500d",
+}
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -24,5 +28,4 @@ def stream_parquet(spark: SparkSession, schema: str, path: str) -> DataFrame:
     """The rows at ``path`` as a stream, those of files added later included."""
     # A file stream accepts a single file only if a pattern names it.
     pattern = f"{filesystem.literal(path[:-1])}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)

@@ -24,7 +24,7 @@ CATEGORIES += ["procedural", "quorum", "leadership", "Passage", "ALL"]
 RESULTS = ["Passed", "Amendment Agreed to", "Confirmed", "Failed", "passed", "Rejected", ""]
 NOMINEES = ["Alexandria Ash", "Alexandria Aspen", "alexandria", "Bo", "", "hr1-119"]
 NOMINEES += ["😀" * 10 + "a", "😀" * 10 + "b", "～"]
-TITLES = ["Tree Act", " tree\tACT\n", "Tree Act", "É", "é", "", " ", "x" * 40_000]
+TITLES = ["Tree Act", " tree\tACT\n", "Tree\u00a0Act", "É", "é", "", " ", "x" * 40_000]
 
 
 def build(seed: int) -> dict[str, list[dict]]:
@@ -274,7 +274,7 @@ class _Maker(Random):
             "chamber": self.field(chamber, "joint", "H"),
             "date": self.time_text(),
             "result_text": self.field(self.choice(RESULTS)),
-            "category": self.field(self.choice(CATEGORIES), "  a b \n", " "),
+            "category": self.field(self.choice(CATEGORIES), "\u00a0 a b\u2003\n", " "),
             "bill": self.field(bill, {}, "hr1"),
             "amendment": self.choice([ABSENT, {"type": kind, "number": ordinal}]),
             "nomination": self.choice([ABSENT, None, {"title": self.choice(NOMINEES)}]),

@@ -1,30 +1,49 @@
-"""Every job with an exact result agrees with its statement in plain SQL."""
+"""Every job with an exact result agrees with its statement in plain SQL.
+
+On inputs this small a job mostly waits for planning, so several run at once, each in a session of
+its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hemicycle.cli import commands
 from hemicycle.definitions import sql_definition_names
-from tests.support import assert_matches_definition
+from tests.support import AS_IF_LARGE, assert_matches_definition
 
 JOBS = commands()
 STATED = sorted(JOBS.keys() & sql_definition_names())
-NEED_MORE_ARGUMENTS = {"run_sql", "pack_download"}
+UNSTATED = sorted(JOBS.keys() - {*STATED, "run_sql", "pack_download"})
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_realistic_tables(spark, sample, name):
-    assert assert_matches_definition(JOBS[name](spark, sample), name, sample) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, odd, empty):
+    """The comparisons of the selected tests, started ahead of them."""
+    folders = {"sample": sample, "odd": odd, "empty": empty}
+
+    def compare(tables: str, name: str) -> int:
+        session, folder = spark.newSession(), folders[tables]
+        if tables == "odd":
+            for setting, value in AS_IF_LARGE.items():
+                session.conf.set(setting, value)
+        return assert_matches_definition(JOBS[name](session, folder), name, folder)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows_on_the_paths_for_large_data(spark, as_if_large, odd, name):
-    assert assert_matches_definition(JOBS[name](spark, odd), name, odd) > 0
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_agrees_with_its_sql(comparisons, tables, name):
+    row_count = comparisons[tables, name].result()
+    assert row_count > 0 or tables == "empty"
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - NEED_MORE_ARGUMENTS))
-def test_empty_tables(spark, empty, name):
+@pytest.mark.parametrize("name", UNSTATED)
+def test_other_jobs_accept_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty)
-    if name in STATED:
-        assert_matches_definition(result, name, empty)
-    else:
-        assert result.count() == (21 if name == "constraint_audit" else 0)
+    assert (result.where("violations > 0") if name == "constraint_audit" else result).count() == 0

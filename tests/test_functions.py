@@ -1,6 +1,6 @@
 """Column expressions and JSON parsing on single values."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,11 +20,13 @@ CASES = {
         "2025-01-03T25:00:00": None,
         "2025-01-03-05:00": None,
         "2025-01-03\n": None,
+        "0000-01-01": None,
         "2025": None,
         "now": None,
         None: None,
     },
-    text.strip: {" \t a  b \n": "a  b", " ": "", "​a": "​a", None: None},
+    times.parse_date: {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "0000-01-01": None},
+    text.strip: {" \t a  b \n": "a  b", " ": "", "\u200ba": "\u200ba", None: None},
     text.whole_number: {"007": 7, "-3": -3, " 7": None, "7.0": None, "2147483648": None},
     text.fold_ascii: {" A\x0b\tÉ B ": "a É b"},
     text.words: {"To fund Écoles, 12 of them": ["fund", "écoles", "them"]},
