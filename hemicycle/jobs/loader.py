@@ -35,11 +35,15 @@ _FILE_ORDER = ["source_filename"]
 
 
 class Batch(NamedTuple):
-    """What a download offers for one table: rows that are unique by key, and refusals."""
+    """What a download offers for one table: ``rows`` that are unique by key, and ``rejects``.
+
+    ``ids`` holds at least the rows' values of the first key column, and is cheap to read.
+    """
 
     table: Table
     rows: DataFrame
     rejects: DataFrame
+    ids: DataFrame
 
 
 @dataclass
@@ -94,13 +98,13 @@ class Loader:
 
     def bills(self) -> Batch:
         judged = bills.judge_bills(self.bill_documents, self.database.read(LEGISLATORS))
-        return _batch(BILLS, accepted(judged), judged)
+        return _batch(BILLS, accepted(judged), judged, self.bill_documents)
 
     def amendments(self) -> Batch:
-        read = self.database.read
-        documents = self.amendment_documents
+        read, documents = self.database.read, self.amendment_documents
         judged = amendments.judge_amendments(documents, read(BILLS), read(LEGISLATORS))
-        return _batch(AMENDMENTS, keep_last(accepted(judged), AMENDMENTS.key, _FILE_ORDER), judged)
+        winners = keep_last(accepted(judged), AMENDMENTS.key, _FILE_ORDER)
+        return _batch(AMENDMENTS, winners, judged, documents)
 
     def missing_amendments(self) -> DataFrame:
         files = self.download.files("amendment")
@@ -115,11 +119,14 @@ class Loader:
         """Both in one batch, to be stored beside the ``kept`` rows of the table."""
         batch = self.amendments()
         known = batch.rows if kept is None else batch.rows.unionByName(kept)
-        return batch._replace(rows=batch.rows.unionByName(self.placeholders(known)))
+        return batch._replace(
+            rows=batch.rows.unionByName(self.placeholders(known)),
+            ids=batch.ids.union(self.resolved_votes.select("amendment_id")),
+        )
 
     def roll_calls(self) -> Batch:
         winners = keep_last(accepted(self.judged_votes), VOTE_META.key, _FILE_ORDER)
-        return _batch(VOTE_META, winners, self.judged_votes)
+        return _batch(VOTE_META, winners, self.judged_votes, self.judged_votes)
 
     def judged_ballots(self) -> DataFrame:
         """The ballots of every accepted vote file, superseded files included."""
@@ -131,29 +138,29 @@ class Loader:
         judged = self.judged_ballots()
         winners = ballots.winning_ballots(judged, _FILE_ORDER)
         rows = winners.select(*BALLOTS.columns, "source_filename")
-        return Batch(BALLOTS, rows, quarantine_rows(judged, BALLOTS))
+        return Batch(BALLOTS, rows, quarantine_rows(judged, BALLOTS), self.judged_votes)
 
     def sessions(self) -> Batch:
         judged = sessions.judge_sessions(self.download.session_entries())
         return _batch(CHAMBER_SESSIONS, accepted(judged), judged)
 
-    def stored_counterparts(self, table: Table) -> DataFrame:
-        """The stored rows that this download could replace.
+    def stored_counterparts(self, batch: Batch) -> DataFrame:
+        """The stored rows that a batch could replace.
 
         A small download is thus compared with a large table without shuffling the table.
         """
-        column = table.key[0]
-        if table is AMENDMENTS:
-            ids = self.amendment_documents.select(column).union(self.resolved_votes.select(column))
-        else:
-            ids = self.bill_documents if table is BILLS else self.vote_documents
-        return among(self.database.read(table), ids, column)
+        return among(self.database.read(batch.table), batch.ids, batch.table.key[0])
 
     def merge(self, batch: Batch) -> DataFrame:
         """Upsert the batch, writing only the rows that differ, and return those changes."""
-        changes = diff(self.stored_counterparts(batch.table), batch.rows, batch.table.key)
+        changes = diff(self.stored_counterparts(batch), batch.rows, batch.table.key)
         return self.store(batch._replace(rows=changes), self.database.apply)
 
+    def merge_placeholders(self) -> None:
+        """Upsert the placeholder amendments that the download's roll calls need."""
+        self.parse_ahead("vote", "bill")
+        self.database.upsert(AMENDMENTS, self.placeholders(self.database.read(AMENDMENTS)))
+
     def store(self, batch: Batch, write: Callable, tag: str | None = None):
         """Write the rows with a method of the database; the refusals replace the earlier ones."""
         quarantine = partial(self.database.replace, quarantine_of(batch.table), batch.rejects, tag)
@@ -173,5 +180,6 @@ def quarantined(database: Database, tables: tuple[Table, ...] = DATA_TABLES) ->
     return reduce(DataFrame.unionByName, (database.read(quarantine_of(t)) for t in tables))
 
 
-def _batch(table: Table, rows: DataFrame, judged: DataFrame) -> Batch:
-    return Batch(table, rows.select(table.columns), quarantine_rows(judged, table))
+def _batch(table: Table, rows: DataFrame, judged: DataFrame, ids: DataFrame | None = None) -> Batch:
+    ids = (rows if ids is None else ids).select(table.key[0])
+    return Batch(table, rows.select(table.columns), quarantine_rows(judged, table), ids)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.identifiers import in_congress
-from hemicycle.jobs.load import store_placeholders
 from hemicycle.jobs.loader import Batch, Loader, loading
 from hemicycle.operators.merge import CHANGE, INSERT, UPDATE, diff
 from hemicycle.sources.database import Database
@@ -65,7 +64,7 @@ def reload_congress(
         raise ValueError(f"a congress is a number, not {congress!r}")
     database = Database.for_writing(spark, location, data_dir)
     with loading(data_dir, database, congress=congress) as loader:
-        store_placeholders(loader)
+        loader.merge_placeholders()
         _replace_congress(loader, loader.roll_calls(), congress)
         _replace_congress(loader, loader.ballots(), congress)
     counts = database.read(BALLOTS).groupBy("vote_id").agg(F.count("*").alias("ballot_count"))
@@ -80,4 +79,4 @@ def _replace_congress(loader: Loader, batch: Batch, congress: str) -> None:
     # A misfiled document of another congress was not compared with its stored rows, if it has any.
     changes = changes.withColumn(CHANGE, F.when(replaced, F.col(CHANGE)).otherwise(UPDATE))
     others = database.read(quarantine_of(table)).where(~F.col("path").startswith(f"{congress}/"))
-    loader.store(Batch(table, changes, others.unionByName(batch.rejects)), database.apply)
+    loader.store(batch._replace(rows=changes, rejects=others.union(batch.rejects)), database.apply)

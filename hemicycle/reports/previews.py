@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.paths import amendment_path
 from hemicycle.functions.times import second_text
-from hemicycle.jobs.load import store_placeholders
 from hemicycle.jobs.loader import Loader
 from hemicycle.operators.constraints import REASON, refused
 from hemicycle.operators.merge import BEFORE, CHANGE, INSERT, diff
@@ -57,8 +56,8 @@ def bill_changes(spark: SparkSession, data_dir: str, location: str | None = None
             F.col(field).alias("new_value"),
         )
 
-    stored, loaded = loader.stored_counterparts(BILLS), loader.bills().rows
-    changed = diff(watched(stored), watched(loaded), BILLS.key)
+    batch = loader.bills()
+    changed = diff(watched(loader.stored_counterparts(batch)), watched(batch.rows), BILLS.key)
     of_new_bill = F.array(entry("bill_id", F.lit(None).cast("string")))
     of_stored_bill = F.array(*(entry(field, F.col(BEFORE)[field]) for field in WATCHED_BILL_FIELDS))
     entries = F.when(F.col(CHANGE) == INSERT, of_new_bill).otherwise(of_stored_bill)
@@ -71,9 +70,10 @@ def ballot_corrections(
 ) -> DataFrame:
     """The stored ballots whose position a load would change, and the file that changes it."""
     loader = _previewer(spark, data_dir, location)
-    store_placeholders(loader)
-    stored = loader.stored_counterparts(BALLOTS).drop("original_position")
-    changed = diff(stored, loader.ballots().rows, BALLOTS.key).where(F.isnotnull(BEFORE))
+    loader.merge_placeholders()
+    batch = loader.ballots()
+    stored = loader.stored_counterparts(batch).drop("original_position")
+    changed = diff(stored, batch.rows, BALLOTS.key).where(F.isnotnull(BEFORE))
     return changed.select(
         *BALLOTS.key,
         F.col(BEFORE)["position"].alias("old_position"),
@@ -85,7 +85,7 @@ def ballot_corrections(
 def refused_ballots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The ballots that a load would quarantine although their roll call loads, with the reason."""
     loader = _previewer(spark, data_dir, location)
-    store_placeholders(loader)
+    loader.merge_placeholders()
     path = F.col("source_filename").alias("path")
     return refused(loader.judged_ballots()).select(path, *BALLOTS.key, "original_position", REASON)
 

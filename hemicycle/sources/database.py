@@ -134,7 +134,7 @@ class Database:
         )
 
     def superseded(self) -> list[str]:
-        """The folders of all tables that a newer snapshot hides, or that a failed write left.
+        """The folders of all tables that a newer snapshot hides, failed writes included.
 
         They may be expired once the readers and streams that were running have moved on.
         """
