@@ -51,8 +51,8 @@ class Loader:
     """Builds the batches of a download, parsing each kind of file at most once.
 
     A batch is checked against the parents that the database holds when the batch is asked for, so
-    store parents before asking for their children. ``congress`` narrows the vote files, and a
-    loader that is not asked for ballots parses twice as fast without ``with_voters``.
+    store parents before asking for their children. ``congress`` narrows the vote files. A
+    loader that is not asked for ballots parses faster without ``with_voters``.
     """
 
     download: Download
@@ -76,11 +76,13 @@ class Loader:
 
     @cached_property
     def resolved_votes(self) -> DataFrame:
+        """The vote documents with their amendments, and without their voters."""
         ordinals = bills.amendment_ordinals(self.bill_documents)
         return self.stage(roll_calls.resolve_amendments(self.vote_documents, ordinals))
 
     @cached_property
     def judged_votes(self) -> DataFrame:
+        """The final verdict on each vote file, which roll calls and ballots share."""
         parents = self.database.read(AMENDMENTS)
         return self.stage(roll_calls.judge_roll_calls(self.resolved_votes, parents))
 

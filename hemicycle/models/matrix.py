@@ -13,7 +13,6 @@ from hemicycle.functions.votes import YEA
 from hemicycle.models.kernels import leading_axes, pair_statistics
 from hemicycle.operators.arrow import map_pieces
 from hemicycle.operators.joins import lookup
-from hemicycle.operators.sequences import with_ordinals
 from hemicycle.plans.tallies import sided, with_congress
 from hemicycle.scratch import stage
 
@@ -39,7 +38,9 @@ class BallotMatrix:
         """Pack the ballots of ``voters``, or of everyone. They shrink before the shuffle."""
         ballots = sided(ballots)
         voters = (ballots if voters is None else voters).select("legislator_id").distinct()
-        members = with_ordinals(voters, "legislator_id").toDF("legislator_id", "member")
+        # The roster is numbered in one partition, so that the numbers fill their words.
+        roster = voters.repartition(1).sortWithinPartitions("legislator_id")
+        members = stage(roster.withColumn("member", F.monotonically_increasing_id()))
         member, is_yea = F.col("member"), F.col("position") == YEA
         rows = (
             lookup(ballots, members, "legislator_id", "inner", spread_by="vote_id")
