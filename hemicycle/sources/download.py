@@ -53,6 +53,10 @@ class Download(ABC):
     def session_entries(self) -> DataFrame:
         """The entries of the session list, with their dates still as text."""
 
+    def roster_lists(self) -> DataFrame:
+        """The rows of :meth:`roster` that come from one of ``ROSTER_LISTS``."""
+        return self.roster().where(F.col("list_name").isin(*ROSTER_LISTS))
+
     def all_files(self) -> DataFrame:
         """The files of every kind, with a ``kind`` column."""
         parts = (self.files(kind).withColumn("kind", F.lit(kind)) for kind in KINDS)
@@ -102,21 +106,22 @@ class TreeDownload(Download):
         return self._relative(reader.load(f"{filesystem.literal(self.folder)}/*/{kind}s"))
 
     def roster(self) -> DataFrame:
-        """The merged roster file or, without one, the current and the historical list."""
+        """The merged roster file or, without one, the lists that it would be made from."""
         if filesystem.exists(self.spark, f"{self.folder}/{ROSTER_FILE}"):
-            lists = {"merged": ROSTER_FILE}
-        else:
-            lists = {name: f"legislators-{name}.json" for name in ROSTER_LISTS}
-        parts = (
-            self._array_elements(file).select(F.lit(name).alias("list_name"), "body")
-            for name, file in lists.items()
-        )
-        return reduce(DataFrame.unionByName, parts)
+            return self._roster_list("merged", ROSTER_FILE)
+        return self.roster_lists()
+
+    def roster_lists(self) -> DataFrame:
+        lists = (self._roster_list(name, f"legislators-{name}.json") for name in ROSTER_LISTS)
+        return reduce(DataFrame.union, lists)
 
     def session_entries(self) -> DataFrame:
         entries = parse_documents(self._array_elements(SESSIONS_FILE), SESSION).select("doc.*")
         return entries.withColumn("session", whole_number(F.col("session")))
 
+    def _roster_list(self, name: str, file: str) -> DataFrame:
+        return self._array_elements(file).select(F.lit(name).alias("list_name"), "body")
+
     def _array_elements(self, file: str) -> DataFrame:
         """The JSON text of each element. A file that holds no array gives one ``null``."""
         exact = F.transform(
