@@ -1,6 +1,6 @@
-"""Reductions of ballots to a few rows per roll call.
+"""What reports on ballots share: their joins, and their reductions to a few rows per roll call.
 
-Reports reduce first and join afterwards, so that single ballots are seldom shuffled.
+Where they can, reports reduce first and join afterwards, so that no single ballot is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from hemicycle.functions.identifiers import congresses_in
 from hemicycle.functions.members import MAJOR_PARTIES
 from hemicycle.functions.votes import NAY, NOT_VOTING, PRESENT, YEA, count_position, takes_side
 from hemicycle.operators.joins import lookup
+from hemicycle.operators.sequences import with_ordinals
 
 _COUNTED = {"yea": YEA, "nay": NAY, "present": PRESENT, "not_voting": NOT_VOTING}
 
@@ -20,6 +21,11 @@ def with_congress(rows: DataFrame) -> DataFrame:
     return rows.withColumn("congress", F.explode(F.slice(congresses_in(F.col("vote_id")), 1, 1)))
 
 
+def roll_call_timeline(vote_meta: DataFrame) -> DataFrame:
+    """``vote_id``, ``date`` and an ordinal that orders the roll calls by date, then by id."""
+    return with_ordinals(vote_meta.select("vote_id", "date"), "date", "vote_id")
+
+
 def sided(ballots: DataFrame) -> DataFrame:
     """The ballots that say Yea or Nay."""
     return ballots.where(takes_side(F.col("position")))

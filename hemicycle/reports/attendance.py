@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hemicycle.functions.bitmaps import BITS, bitmap, count_below, word_of
 from hemicycle.functions.votes import NOT_VOTING
 from hemicycle.operators.joins import lookup
-from hemicycle.operators.sequences import ORDINAL, running_sum, with_ordinals, with_running
-from hemicycle.plans.tallies import tally, with_congress, with_roll_call
+from hemicycle.operators.sequences import ORDINAL, running_sum, with_running
+from hemicycle.plans.tallies import roll_call_timeline, tally, with_congress, with_roll_call
 from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
@@ -57,7 +57,7 @@ def absence_streaks(spark: SparkSession, location: str, shortest: int = 3) -> Da
     many votes before each of them, so single ballots are never sorted.
     """
     database = Database.open(spark, location)
-    timeline = with_ordinals(database.read(VOTE_META).select("vote_id", "date"), "date", "vote_id")
+    timeline = roll_call_timeline(database.read(VOTE_META))
     ordinal, absent = F.col(ORDINAL), F.col("position") == NOT_VOTING
     words = stage(
         with_roll_call(database.read(BALLOTS), timeline, ORDINAL)

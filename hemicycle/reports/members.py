@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemicycle.functions.votes import PASSAGE_CATEGORIES
+from hemicycle.functions.votes import NAY, PASSAGE_CATEGORIES, YEA
 from hemicycle.operators.joins import lookup, measured
 from hemicycle.operators.sequences import ORDINAL, slice_number, with_ordinals, with_previous
 from hemicycle.plans.legislators import dated_terms
-from hemicycle.plans.tallies import sided, with_roll_call
+from hemicycle.plans.tallies import roll_call_timeline, sided, with_roll_call
 from hemicycle.reports.bills import ballots_on_bills
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
@@ -35,16 +35,20 @@ def member_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_final_positions(spark: SparkSession, location: str) -> DataFrame:
     """Each member's last Yea or Nay on every bill they voted on. Absences replace no stand."""
     database = Database.open(spark, location)
+    timeline = roll_call_timeline(database.read(VOTE_META))
+    # Spark can aggregate numbers and flags by hashing; for dates with ids it would have to sort.
     stands = (
-        with_roll_call(sided(ballots_on_bills(database)), database.read(VOTE_META), "date")
+        with_roll_call(sided(ballots_on_bills(database)), timeline, ORDINAL)
         .groupBy("bill_id", "legislator_id")
         .agg(
-            F.max(F.struct("date", "vote_id", "position")).alias("last"),
+            F.max(ORDINAL).alias(ORDINAL),
+            F.max_by(F.col("position") == YEA, ORDINAL).alias("is_yea"),
             F.count("*").alias("votes_cast"),
         )
     )
-    return stands.select(
-        "bill_id", "legislator_id", "last.vote_id", "last.date", "last.position", "votes_cast"
+    position = F.when(F.col("is_yea"), YEA).otherwise(NAY).alias("position")
+    return lookup(stands, timeline, ORDINAL).select(
+        "bill_id", "legislator_id", "vote_id", "date", position, "votes_cast"
     )
 
 
