@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemicycle.jobs.publish import VIEWS
 from hemicycle.operators.constraints import accepted, require_parent
 from hemicycle.operators.joins import measured
-from hemicycle.plans.rejects import quarantine_rows
+from hemicycle.plans.verdicts import quarantine_rows
 from hemicycle.scratch import Scratch
 from hemicycle.sources.database import Database
 from hemicycle.sources.jdbc import EmbeddedDatabase, RelationalDatabase

@@ -13,7 +13,7 @@ from hemicycle.operators.constraints import REASON, accepted
 from hemicycle.operators.joins import among
 from hemicycle.operators.merge import diff, keep_last
 from hemicycle.plans import amendments, ballots, bills, legislators, roll_calls, sessions
-from hemicycle.plans.rejects import quarantine_rows
+from hemicycle.plans.verdicts import quarantine_rows
 from hemicycle.scratch import Scratch
 from hemicycle.session import concurrently
 from hemicycle.sources.database import Database

@@ -7,7 +7,7 @@ from hemicycle.functions.paths import amendment_path, is_loaded
 from hemicycle.operators.constraints import accepted, require_parent
 from hemicycle.operators.merge import keep_last
 from hemicycle.plans.legislators import PLACEHOLDER_ID
-from hemicycle.plans.rejects import project_documents
+from hemicycle.plans.verdicts import project_documents
 from hemicycle.sources.documents import AMENDMENT, parse_documents
 from hemicycle.tables import AMENDMENTS
 

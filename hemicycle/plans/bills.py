@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.paths import is_loaded
 from hemicycle.functions.times import parse_timestamp
 from hemicycle.operators.constraints import require_parent, require_unique
-from hemicycle.plans.rejects import project_documents
+from hemicycle.plans.verdicts import project_documents
 from hemicycle.sources.documents import BILL, parse_documents
 from hemicycle.tables import BILLS
 

@@ -9,7 +9,7 @@ from hemicycle.functions.text import strip, whole_number
 from hemicycle.functions.times import parse_timestamp
 from hemicycle.operators.constraints import require_parent
 from hemicycle.operators.joins import lookup
-from hemicycle.plans.rejects import project_documents
+from hemicycle.plans.verdicts import project_documents
 from hemicycle.sources.documents import VOTE, VOTE_HEADER, parse_documents
 from hemicycle.tables import VOTE_META
 

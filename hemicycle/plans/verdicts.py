@@ -10,7 +10,7 @@ UNREADABLE = "unreadable"
 BAD_SHAPE = "bad_shape"
 
 
-def document_verdict(*objects: str) -> Column:
+def _shape_verdict(*objects: str) -> Column:
     """The ``reason`` of a parsed ``doc`` that is no object, or lacks one of ``objects``."""
     verdict = F.when(F.isnull("doc"), UNREADABLE)
     for field in objects:
@@ -21,12 +21,15 @@ def document_verdict(*objects: str) -> Column:
 def project_documents(
     parsed: DataFrame, table: Table, objects: list[str], columns: dict[str, Column]
 ) -> DataFrame:
-    """One row per parsed file: ``columns``, lineage, and the verdict of the single-row checks."""
+    """One row per parsed file: ``columns``, lineage, and the verdict of the single-row checks.
+
+    ``objects`` are the fields that must be JSON objects.
+    """
     rows = parsed.select(
         *(column.alias(name) for name, column in columns.items()),
         F.col("path").alias("source_filename"),
         "modified_at",
-        document_verdict(*objects),
+        _shape_verdict(*objects),
     )
     return require_values(rows, table.required)
 

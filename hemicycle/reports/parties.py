@@ -71,7 +71,8 @@ def member_sponsor_party_support(spark: SparkSession, location: str) -> DataFram
 
 def party_cohesion(spark: SparkSession, location: str) -> DataFrame:
     """How united each caucus votes, by chamber and month: its mean Rice index."""
-    roll_calls = _group_tallies(Database.open(spark, location), "caucus")
+    database = Database.open(spark, location)
+    roll_calls = _group_tallies(database, "caucus").join(database.read(VOTE_META), "vote_id")
     score = lopsidedness(F.col("yea"), F.col("nay"))
     month = month_text(F.col("date")).alias("vote_month")
     return roll_calls.groupBy("chamber", month, "caucus").agg(
@@ -85,7 +86,8 @@ def delegation_splits(spark: SparkSession, location: str) -> DataFrame:
     """How often the members from one state vote on both sides, per congress and chamber."""
     database = Database.open(spark, location)
     return (
-        _group_tallies(database, "state", with_congress(database.read(VOTE_META)))
+        _group_tallies(database, "state")
+        .join(with_congress(database.read(VOTE_META)), "vote_id")
         .groupBy("congress", "chamber", "state")
         .agg(
             F.count("*").alias("roll_calls"),
@@ -131,8 +133,7 @@ def _party_sides(database: Database) -> DataFrame:
     )
 
 
-def _group_tallies(database: Database, group: str, vote_meta: DataFrame | None = None) -> DataFrame:
+def _group_tallies(database: Database, group: str) -> DataFrame:
     """A tally per roll call and ``group`` of legislators with at least two Yeas or Nays in it."""
     ballots = with_voter(sided(database.read(BALLOTS)), database.read(LEGISLATORS), group)
-    tallies = tally(ballots, "vote_id", group).where(F.col("ballot_count") >= 2)
-    return tallies.join(database.read(VOTE_META) if vote_meta is None else vote_meta, "vote_id")
+    return tally(ballots, "vote_id", group).where(F.col("ballot_count") >= 2)

@@ -37,7 +37,8 @@ def roll_call_counts(spark: SparkSession, location: str) -> DataFrame:
 def roll_call_tallies(spark: SparkSession, location: str) -> DataFrame:
     """Every roll call's ballots by position, with its margin and share of Yeas."""
     database = Database.open(spark, location)
-    counts = yea, nay, _, _ = [F.col(name) for name in ("yea", "nay", "present", "not_voting")]
+    yea, nay = F.col("yea"), F.col("nay")
+    counts = [yea, nay, F.col("present"), F.col("not_voting")]
     return with_tally(database.read(VOTE_META), database.read(BALLOTS)).select(
         "vote_id",
         *counts,

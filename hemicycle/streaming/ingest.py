@@ -11,7 +11,7 @@ from hemicycle.operators.constraints import accepted
 from hemicycle.operators.joins import among, lookup
 from hemicycle.operators.merge import keep_last
 from hemicycle.plans import amendments, ballots, bills, roll_calls
-from hemicycle.plans.rejects import quarantine_rows
+from hemicycle.plans.verdicts import quarantine_rows
 from hemicycle.scratch import Scratch, stage
 from hemicycle.session import concurrently
 from hemicycle.sources.database import Database

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hemicycle.functions import identifiers, members, paths, text, times, votes
+from hemicycle.functions import bitmaps, identifiers, members, paths, text, times, votes
 from hemicycle.sources.documents import parse_documents
 
 CASES = {
@@ -50,6 +50,14 @@ def test_expression(spark, function):
     assert dict(values.select("value", function(F.col("value"))).collect()) == CASES[function]
 
 
+def test_bitmaps_hold_the_first_and_last_number_of_a_word(spark):
+    number = F.col("id")
+    bits = bitmaps.bitmap(number, number.isin(0, 62, 63, 64))
+    words = spark.range(130).groupBy(bitmaps.word_of(number))
+    counted = words.agg(F.bit_count(bits), *(bitmaps.count_below(bits, F.lit(n)) for n in (0, 63)))
+    assert sorted(counted.collect()) == [(0, 3, 0, 2), (1, 1, 0, 1), (2, 0, 0, 0)]
+
+
 def parse(spark, bodies: list[str], schema: str) -> list[tuple]:
     rows = spark.createDataFrame([(body,) for body in bodies], "body string")
     return [tuple(row) for row in parse_documents(rows, schema).drop("body").collect()]
