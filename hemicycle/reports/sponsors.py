@@ -54,9 +54,9 @@ def sponsor_party_on_vote_day(
     bounds = {"at": "day", "start": "start_date", "end": "end_date"}
     covered = lookup_periods(roll_calls, terms, "sponsor_id", **bounds, spread_by="vote_id")
     newest_term = F.min(F.struct(-F.unix_date("start_date"), "code"))
-    return covered.groupBy(
-        "vote_id", "sponsor_id", F.col("sponsor_party").alias("stored_party")
-    ).agg(newest_term["code"].alias("party_on_day"))
+    return covered.groupBy("vote_id", "sponsor_id").agg(
+        F.min("sponsor_party").alias("stored_party"), newest_term["code"].alias("party_on_day")
+    )
 
 
 def amendment_outcomes(spark: SparkSession, location: str) -> DataFrame:

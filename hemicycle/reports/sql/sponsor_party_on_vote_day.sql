@@ -7,4 +7,4 @@ FROM {{sponsored_roll_calls}}
 LEFT JOIN legislators l ON l.bioguide_id = sponsor_id
 LEFT JOIN terms t ON t.bioguide_id = sponsor_id AND date::DATE BETWEEN first_day AND last_day
 WHERE sponsor_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY vote_id ORDER BY first_day DESC, code) = 1
+QUALIFY row_number() OVER (PARTITION BY vote_id ORDER BY first_day DESC, code, l.party) = 1

@@ -36,6 +36,12 @@ def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, as_if_large,
     assert largest_share(found, F.spark_partition_id()) < 0.35
 
 
+def test_salted_lookup_matches_keys_of_different_widths(spark, as_if_large, events):
+    labels = spark.createDataFrame([(50, "hot"), (37, "rare")], "at int, label string")
+    found = joins.lookup(events, labels, "at", spread_by="id")
+    assert rows_of(found) == rows_of(events.join(labels, "at", "left"), *found.columns)
+
+
 def test_lookup_broadcasts_only_what_is_known_to_be_small(spark):
     assert joins.fits_broadcast(spark.range(10))
     assert not joins.fits_broadcast(spark.range(10**9))

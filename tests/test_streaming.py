@@ -8,6 +8,7 @@ import pytest
 
 from hemicycle.cli import commands
 from hemicycle.sources.database import Database
+from hemicycle.streaming.feeds import stream_enriched_roll_calls
 from hemicycle.streaming.ingest import stream_roll_call_upserts
 from hemicycle.streaming.monitors import WEEKLY_ACTIVITY, follow_weekly_activity
 from hemicycle.streaming.runner import table_stream
@@ -69,6 +70,15 @@ def test_an_old_file_that_arrives_late_in_a_tree_overwrites_nothing(spark, tmp_p
     assert rows_of(rejects, "path", "reason") == [(vote_path("h2"), "missing_value")]
 
 
+def test_a_parquet_file_counts_however_old_its_time_stamp(spark, odd_rows, tmp_path):
+    for number, modified_at in enumerate([1_800_000_000, 1_500_000_000]):
+        path = tmp_path / "vote_meta.parquet" / f"{number}.parquet"
+        write_rows(path, "vote_meta", [odd_rows["vote_meta"][number]])
+        os.utime(path, (modified_at, modified_at))
+        feed = stream_enriched_roll_calls(spark, str(tmp_path), str(tmp_path / "tables"))
+        assert feed.count() == number + 1
+
+
 def test_a_running_query_keeps_its_table_current(spark, odd_rows, tmp_path):
     (tmp_path / "vote_meta.parquet").mkdir()
     database = Database(spark, str(tmp_path / "tables"))
