@@ -1,51 +1,48 @@
 """Connected components and PageRank over edge lists."""
 
-from collections.abc import Iterator
 from itertools import count
+from math import ceil, log
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators.arrow import ship_with_tasks
 from hemicycle.operators.joins import lookup
 from hemicycle.scratch import Scratch, stage
 
-ship_with_tasks(__name__)
+_STEPS_PER_ORDER = 3
 
-# Up to this many edges, iterating inside one task is cheaper than a Spark job per step.
-EDGES_PER_TASK = 500_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of its nodes, for every end of an edge ``a`` - ``b``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each step every node
-    merges into the lowest-hashed node around it, which shrinks even a long chain by a constant
-    factor. No step gathers a component or the neighbours of a hub.
+    merges into the first node around it, by an order that is redrawn every few steps: keeping it
+    for a while collapses a hub, and redrawing it shrinks a long chain by a constant factor.
+    No step gathers a component or the neighbours of a hub.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(edges.select("a", "b"))
         steps = []
-        for seed in count():
-            steps.append(scratch.stage(_leaders(edges, seed)))
+        for step in count():
+            steps.append(scratch.stage(_leaders(edges, step // _STEPS_PER_ORDER)))
             edges = scratch.stage(_contract(edges, steps[-1]))
-            if edges.count() <= edges_per_task:
+            if edges.isEmpty():
                 break
-        node_type = edges.schema["a"].dataType.simpleString()
-        labels = edges.coalesce(1).mapInPandas(_unite, f"node {node_type}, component {node_type}")
-        for leaders in reversed(steps):
-            later = scratch.stage(labels).withColumnRenamed("node", "leader")
-            labels = lookup(leaders, later, "leader", spread_by="node").select(
-                "node", F.coalesce("component", "leader").alias("component")
-            )
-        return stage(labels)
+        labels = steps.pop()
+        while steps:
+            later = labels.toDF("leader", "component")
+            labels = lookup(steps.pop(), later, "leader", spread_by="node")
+            labels = labels.select("node", F.coalesce("component", "leader").alias("leader"))
+            labels = scratch.stage(labels) if steps else labels
+        return stage(labels.toDF("node", "component"))
+
 
+def _leaders(edges: DataFrame, order: int) -> DataFrame:
+    """The first node around each node. Order 0 is that of the nodes themselves."""
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
+        lot = F.xxhash64(end, F.lit(order)) if order else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.least(drawn("a"), drawn("b")).alias("lowest"), F.explode(F.array("a", "b")).alias("node")
@@ -60,76 +57,35 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.select(*ends).where(F.col("a") != F.col("b")).distinct()
 
 
-def _unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    edges_per_task: int = EDGES_PER_TASK,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5
 ) -> DataFrame:
     """``rank`` per ``node``, over edges from ``source`` to ``target`` with a positive ``weight``.
 
     Jumps, and the rank of nodes without outgoing edges, spread evenly. Ranks sum to 1 and lie
     within ``tolerance``, relative, of the fixed point. Both inputs are read repeatedly.
-    """
-    node_count = nodes.count()
-    # No rank is below (1 - damping) / node_count, so this change per step bounds every error.
-    settled = tolerance * (1 - damping) ** 2 / max(node_count, 1)
-    if node_count + edges.count() > edges_per_task:
-        return _pagerank_by_joins(nodes, node_count, edges, damping, settled)
-    listed = nodes.select("node", "node", F.lit(0)).toDF("source", "target", "weight")
-    return (
-        edges.unionByName(listed)
-        .groupBy()
-        .applyInPandas(
-            lambda graph: _pagerank_in_memory(graph, damping, settled),
-            f"node {nodes.schema['node'].dataType.simpleString()}, rank double",
-        )
-    )
-
-
-def _pagerank_in_memory(graph: pd.DataFrame, damping: float, settled: float) -> pd.DataFrame:
-    source, nodes = pd.factorize(graph["source"])
-    target, weight = nodes.get_indexer(graph["target"]), graph["weight"].to_numpy(float)
-    share = np.divide(weight, np.bincount(source, weight)[source], 0 * weight, where=weight > 0)
-    rank, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-    while change > settled:
-        inflow = damping * np.bincount(target, rank[source] * share, len(nodes))
-        updated = inflow + (1 - inflow.sum()) / len(nodes)
-        rank, change = updated, np.abs(updated - rank).sum()
-    return pd.DataFrame({"node": nodes, "rank": rank})
 
-
-def _pagerank_by_joins(
-    nodes: DataFrame, node_count: int, edges: DataFrame, damping: float, settled: float
-) -> DataFrame:
+    The ranks are proportional to the solution of ``rank = 1 + damping * inflow``, whose steps need
+    no global sum, so one job runs several. Between jobs, power extrapolation (Haveliwala and
+    others, 2003) removes the error that fades slowest.
+    """
+    # Extrapolation converges on every graph once a job shrinks the error to under a third.
+    steps = ceil(log(0.3) / log(damping))
+    ahead = damping**steps / (1 - damping**steps)
     with Scratch(nodes.sparkSession) as scratch:
         totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-        edges = scratch.stage(lookup(edges, totals, "source", spread_by="target"))
-        ranks, change = nodes.withColumn("rank", F.lit(1 / node_count)), np.inf
-        while change > settled:
-            flows = lookup(edges, ranks.toDF("source", "rank"), "source", spread_by="target")
-            inflows = flows.groupBy(F.col("target").alias("node")).agg(
-                (damping * F.sum(F.col("rank") * F.col("weight") / F.col("total"))).alias("inflow")
-            )
-            step = scratch.stage(ranks.join(inflows, "node", "left").fillna(0, ["inflow"]))
-            updated = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / node_count
-            change = step.agg(F.sum(F.abs(updated - F.col("rank")))).first()[0]
-            ranks = step.select("node", updated.alias("rank"))
-        return stage(ranks)
+        share = (damping * F.col("weight") / F.col("total")).alias("share")
+        edges = lookup(edges, totals, "source", spread_by="target")
+        edges = scratch.stage(edges.select(F.col("source").alias("node"), "target", share))
+        ranks = jumps = nodes.select("node", F.lit(1.0).alias("rank"))
+        while True:
+            moved = ranks
+            for _ in range(steps):
+                flows = edges.join(moved, "node").select("target", F.col("rank") * F.col("share"))
+                moved = jumps.union(flows).groupBy("node").agg(F.sum("rank").alias("rank"))
+            moved = scratch.stage(moved.join(ranks.toDF("node", "before"), "node"))
+            change = F.col("rank") - F.col("before")
+            total, distance = moved.agg(F.sum("rank"), F.zeroifnull(F.sum(F.abs(change)))).first()
+            if distance * ahead <= tolerance / 2:
+                return stage(moved.select("node", (F.col("rank") / (total or 1)).alias("rank")))
+            ranks = moved.select("node", (F.col("rank") + ahead * change).alias("rank"))

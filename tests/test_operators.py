@@ -107,26 +107,33 @@ def test_each_row_gets_its_first_reason(spark):
     assert set(rows_of(rows.drop("expected"))) == set(cases)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 1000])
-def test_components_of_a_chain_a_hub_and_a_loop(spark, edges_per_task):
+def test_components_of_a_chain_a_hub_and_a_loop(spark):
     chain = Random(1).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((100, leaf) for leaf in range(101, 160)), (200, 200)]
-    found = graphs.connected_components(spark.createDataFrame(edges, ["a", "b"]), edges_per_task)
+    found = graphs.connected_components(spark.createDataFrame(edges, ["a", "b"]))
     groups = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(groups.drop("component")) == [(0, 39, 40), (100, 159, 60), (200, 200, 1)]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 1000])
-def test_pagerank_solves_its_equations(spark, edges_per_task):
+def test_pagerank_solves_its_equations(spark):
     links = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (1, 0, 1)]
     passes = np.array([[0, 0.75, 0.25, 0], [0.5, 0, 0.5, 0], [0.25] * 4, [0.25] * 4])
     exact = np.linalg.solve(np.eye(4) - 0.85 * passes.T, np.full(4, 0.15 / 4))
     edges = spark.createDataFrame(links, ["source", "target", "weight"])
     nodes = spark.range(4).toDF("node")
-    ranks = graphs.pagerank(nodes, edges, tolerance=1e-3, edges_per_task=edges_per_task)
+    ranks = graphs.pagerank(nodes, edges, tolerance=1e-3)
     assert [rank for _, rank in rows_of(ranks)] == pytest.approx(exact, rel=1e-3)
 
 
+def test_pagerank_converges_where_rank_circles(spark):
+    links = [(0, 1, 1), (1, 2, 1), (2, 0, 1), (3, 0, 1)]
+    passes = np.eye(4)[[1, 2, 0, 0]]
+    exact = np.linalg.solve(np.eye(4) - 0.5 * passes.T, np.full(4, 0.5 / 4))
+    edges = spark.createDataFrame(links, ["source", "target", "weight"])
+    ranks = graphs.pagerank(spark.range(4).toDF("node"), edges, damping=0.5, tolerance=1e-2)
+    assert [rank for _, rank in rows_of(ranks)] == pytest.approx(exact, rel=1e-2)
+
+
 def test_too_many_parameters_fail_instead_of_being_cut(spark):
     assert len(collect_parameters(spark.range(5), limit=5)) == 5
     with pytest.raises(ValueError):
