@@ -40,6 +40,10 @@ class Settings(NamedTuple):
     block_documents: int = 1024
     block_grams: int = 2**19
 
+    def banding(self) -> Banding:
+        """The numbers of bands and rows."""
+        return Banding.reaching(self.recall, self.threshold, self.max_hashes)
+
 
 def jaccard_join(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for each document.
@@ -55,7 +59,8 @@ def jaccard_join(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row for each class of :func:`jaccard_join`: that with the smallest ``doc_id``."""
-    return once_each(docs, row_key(), _classes(docs, settings).where("row.doc_id = class_id"))
+    firsts = _classes(docs, settings).where("row.doc_id = class_id")
+    return once_each(docs, row_key(), firsts).select("doc.*")
 
 
 def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -70,7 +75,7 @@ def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
                 F.first("buckets").alias("buckets"),
             )
         )
-        candidates = scratch.stage(_candidates(distinct, scratch))
+        candidates = scratch.stage(_candidates(distinct, settings.banding().bands, scratch))
         dealt = _dealt_texts(docs, candidates, settings, scratch)
         linked = _with_class(scratch.stage(_verified(dealt, settings)), scratch)
         texts = lookup(distinct, linked, "node").select(
@@ -83,7 +88,7 @@ def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
 
 def _sketches(docs: DataFrame, settings: Settings) -> DataFrame:
     """For each document its ``row``, the ``digest`` of its text, its ``grams`` and ``buckets``."""
-    banding = Banding.reaching(settings.recall, settings.threshold, settings.max_hashes)
+    banding = settings.banding()
 
     def sketch(texts: pa.Array) -> tuple:
         grams, sizes = word_grams(texts, settings.n)
@@ -100,17 +105,17 @@ def _sketches(docs: DataFrame, settings: Settings) -> DataFrame:
     return one_per_id.select("row", "digest", "sketch.*")
 
 
-def _candidates(distinct: DataFrame, scratch: Scratch) -> DataFrame:
+def _candidates(distinct: DataFrame, bands: int, scratch: Scratch) -> DataFrame:
     """The representatives that share a bucket, with the ``anchors`` of their buckets by band."""
     entries = distinct.select("node", F.posexplode("buckets").alias("band", "bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
     shared = scratch.stage(ends.where("anchor < last").drop("last"))
     met = (
-        lookup(entries, shared, "bucket", "inner", spread_by="node")
+        lookup(entries, shared, "bucket", "inner", spread_by="node", may_broadcast=False)
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("met"))
     )
-    anchors = F.transform("buckets", lambda _, band: F.coalesce(F.col("met")[band], "node"))
+    anchors = F.transform(indices(F.lit(bands)), lambda band: F.coalesce(F.col("met")[band], "node"))
     groups = F.array_distinct(F.map_values("met"))
     return distinct.join(met, "node").select(
         "row", "node", "copies", "grams", anchors.alias("anchors"), groups.alias("groups")
@@ -128,8 +133,9 @@ def _dealt_texts(
     sizes = candidates.select("grams", anchor).groupBy("anchor")
     sizes = sizes.agg(F.least(F.ceil(needed), F.count("*")).cast("int").alias("blocks"))
     texts = once_each(docs.select("doc_id", "text"), row_key(), candidates)
-    texts = texts.select(F.col("doc_id").alias("node"), arrow_text().alias("text"))
-    members = candidates.join(texts, "node").select("node", "copies", "anchors", "text", anchor)
+    members = texts.join(candidates.hint("shuffle_hash"), "row").select(
+        "node", "copies", "anchors", arrow_text("doc.text").alias("text"), anchor
+    )
     large = scratch.stage(sizes.where("blocks > 1"))
     members = lookup(members, large, "anchor", spread_by="node").fillna(1, ["blocks"])
     return (

@@ -1,4 +1,8 @@
-"""Putting results onto a caller's rows, whatever other columns they have."""
+"""Putting results onto a caller's rows, whatever other columns they have.
+
+Results per document grow with the corpus, so they are never broadcast. They meet the documents in
+a shuffled hash join, which spares the texts a sort.
+"""
 
 from collections.abc import Callable
 from itertools import count
@@ -7,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.llm.expressions import whole_text
-from hemicycle.operators.joins import lookup
 
 
 def row_key(*others: Column) -> Column:
@@ -42,25 +45,26 @@ def with_notes(
     keyed = docs.withColumn(name, key)
     note = _unused_name(keyed)
     packed = notes.select("row", F.struct(*notes.drop("row").columns)).toDF(name, note)
-    return with_fields(lookup(keyed, packed, name, how), fields(F.col(note))).drop(name, note)
+    joined = keyed.join(packed.hint("shuffle_hash"), name, how)
+    return with_fields(joined, fields(F.col(note))).drop(name, note)
 
 
 def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The ``docs`` whose ``key`` is no ``row`` of ``unwanted``."""
     name = _unused_name(docs)
-    return docs.join(unwanted.select(F.col("row").alias(name)), key == F.col(name), "left_anti")
+    keys = unwanted.select(F.col("row").alias(name)).hint("shuffle_hash")
+    return docs.join(keys, key == F.col(name), "left_anti")
 
 
 def once_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One of the ``docs`` for each ``row`` of ``wanted`` that equals some ``key``.
+    """Each ``row`` of ``wanted`` that is a ``key`` of ``docs``, with one such row as ``doc``.
 
     Among rows with the same key, the choice follows from their content.
     """
-    name = _unused_name(docs)
-    keyed = docs.select(key.alias(name), F.struct("*").alias("doc"))
-    found = keyed.join(wanted.select(F.col("row").alias(name)), name, "left_semi")
+    keyed = docs.select(key.alias("row"), F.struct("*").alias("doc"))
+    found = keyed.join(wanted.select("row").hint("shuffle_hash"), "row", "left_semi")
     chosen = F.min_by("doc", F.xxhash64(F.col("doc").withField("text", F.lit("")).cast("string")))
-    return found.groupBy(name).agg(chosen.alias("doc")).select("doc.*")
+    return found.groupBy("row").agg(chosen.alias("doc"))
 
 
 def _unused_name(docs: DataFrame) -> str:
