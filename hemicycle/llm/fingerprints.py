@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm.expressions import bind, indices, uniform, whole_text, window_hashes, words_of
 
-SAMPLES = 64
+SAMPLES = 32
 TERM_WORDS = 2
 
 _SAMPLE_DIGITS = 8
@@ -27,19 +27,19 @@ def fingerprint(
 ) -> DataFrame:
     """``keys`` and the ``fingerprint`` of the ``text``, as eight hex digits per sample.
 
-    Terms are runs of ``term_words`` lower-cased words, and a shorter text is one term. Null, empty
+    Terms are runs of ``term_words`` words, and a shorter text is one term. Null, empty
     and blank texts share a fingerprint that is unlike all others. Rows that are equal in keys
     (nulls too) and text give one row. Only fingerprints are shuffled, never terms.
     """
     kept = [F.col(key).alias(f"key_{number}") for number, key in enumerate(keys)]
     groups = [f"key_{number}" for number in range(len(keys))]
-    terms = docs.select(
-        *kept,
-        F.xxhash64(whole_text()).alias("content"),
-        F.inline(weighted_terms(whole_text(), term_words)),
+    terms = docs.select(*kept, F.xxhash64(whole_text()).alias("content"), "text").select(
+        *groups, "content", F.inline(_terms(whole_text(), term_words, samples, seed))
+    )
+    winners = (
+        F.max(F.coalesce(F.get("priorities", sample), _draw(F.col("term"), F.lit(sample), 0)))
+        for sample in range(samples)
     )
-    first = seed * samples
-    winners = (F.max(_priority(sample)) for sample in range(first, first + samples))
     sampled = terms.groupBy(*groups, "content").agg(F.array(*winners).alias("winners"))
     digits = F.transform("winners", _digits)
     return sampled.select(*groups, F.lower(F.array_join(digits, ""))).toDF(*keys, "fingerprint")
@@ -55,41 +55,53 @@ def likeness(left: Column, right: Column) -> Column:
     return bind(agreements, lambda equal: F.size(F.array_remove(equal, False)) / F.size(equal))
 
 
-def weighted_terms(text: Column, term_words: int) -> Column:
-    """The hash of each distinct ``term`` and its ``weight``. No words give the one term 0."""
+def _terms(text: Column, term_words: int, samples: int, seed: int) -> Column:
+    """The hash of each distinct ``term``, and its ``priorities`` unless its weight is 1.
+
+    A text without words has one term, the same for all such texts.
+    """
+
+    def entry(term: Column, weight: Column) -> Column:
+        priorities = F.transform(indices(F.lit(samples)), lambda n: _priority(term, weight, n))
+        return F.struct(term.alias("term"), F.when(weight > 1, priorities).alias("priorities"))
 
     def counted(terms: Column) -> Column:
-        def weigh(firsts: Column) -> Column:
-            def term(first: Column, number: Column) -> Column:
-                weight = F.coalesce(F.get(firsts, number + 1), F.size(terms)) - first
-                return F.struct(terms[first].alias("term"), weight.cast("double").alias("weight"))
+        def weighed(firsts: Column) -> Column:
+            ends = F.slice(firsts, 2, F.size(firsts))
+            return F.zip_with(firsts, ends, lambda first, end: entry(*run(first, end)))
 
-            return F.transform(firsts, term)
+        def run(first: Column, end: Column) -> tuple[Column, Column]:
+            term = F.zeroifnull(F.get(terms, first)).bitwiseXOR(seed)
+            return term, F.coalesce(end, F.size(terms)) - first
 
         def is_first(at: Column) -> Column:
-            return ~terms[at].eqNullSafe(F.get(terms, at - 1))
+            return F.coalesce(F.get(terms, at) != F.get(terms, at - 1), F.lit(True))
 
-        nothing = F.struct(F.lit(0).cast("long").alias("term"), F.lit(1.0).alias("weight"))
-        weighted = bind(F.filter(indices(F.size(terms)), is_first), weigh)
-        return F.when(F.size(terms) > 0, weighted).otherwise(F.array(nothing))
+        return bind(F.filter(indices(F.greatest(F.size(terms), F.lit(1))), is_first), weighed)
 
-    words = F.transform(words_of(text), lambda word: F.xxhash64(F.lower(word)))
+    words = F.transform(words_of(text), lambda word: F.xxhash64(word))
     return bind(F.sort_array(window_hashes(words, term_words)), counted)
 
 
-def _priority(sample: int) -> Column:
+def _priority(term: Column, weight: Column, sample: Column) -> Column:
     """``exp(-a)`` for Ioffe's ``a``; the term with the highest is sampled.
 
     The method draws ``r`` and ``c`` from Gamma(2, 1) and a uniform ``beta``, and sets
     ``level = floor(ln(weight) / r + beta)`` and ``a = c / exp(r * (level - beta + 1))``. Here these
     come from three exponential draws: ``c = e1 + e2``, ``r = ln(c / e1) + e3``, ``beta = e3 / r``.
-    They have the same joint distribution, and ``a`` becomes ``e1 / exp(r * level)``. A weight of 1
-    always has level 0, so most terms need no logarithm. The value identifies term and level.
+    They have the same joint distribution, and ``a`` becomes ``e1 / exp(r * level)``, which
+    identifies term and level. A weight of 1 always has level 0, so its priority is the first draw.
     """
-    u1, u2, u3 = (uniform(F.lit(3 * sample + draw), "term") for draw in range(3))
-    r = F.log((1 + F.log(u2) / F.log(u1)) / u3)
-    level = F.floor(F.log(F.col("weight") / u3) / r)
-    return F.when(F.col("weight") == 1, u1).otherwise(F.pow(u1, F.exp(-r * level)))
+    u1, u2, u3 = (_draw(term, sample, number) for number in range(3))
+
+    def at_level(r: Column) -> Column:
+        return F.pow(u1, F.exp(-r * F.floor(F.log(weight / u3) / r)))
+
+    return bind(F.log((1 + F.log(u2) / F.log(u1)) / u3), at_level)
+
+
+def _draw(term: Column, sample: Column, number: int) -> Column:
+    return uniform(3 * sample + number, term)
 
 
 def _digits(priority: Column) -> Column:

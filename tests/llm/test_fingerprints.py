@@ -32,7 +32,7 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b"), (1, None), (2, " \n"), (3, "A\tb"), (3, "A\tb"), (4, "b a"), (5, "a")]
+    rows = [(None, "a b"), (1, None), (2, " \n"), (3, "a\tb"), (3, "a\tb"), (4, "b a"), (5, "a")]
     docs = with_clashes(documents(spark, rows), "term", "fingerprint")
     found = dict(rows_of(fingerprint(docs, ["doc_id", "weight"], 4), "doc_id", "fingerprint"))
     assert found[None] == found[3] and found[1] == found[2]
