@@ -115,7 +115,7 @@ def _candidates(distinct: DataFrame, bands: int, scratch: Scratch) -> DataFrame:
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("met"))
     )
-    anchors = F.transform(indices(F.lit(bands)), lambda band: F.coalesce(F.col("met")[band], "node"))
+    anchors = F.transform(indices(F.lit(bands)), lambda n: F.coalesce(F.col("met")[n], "node"))
     groups = F.array_distinct(F.map_values("met"))
     return distinct.join(met, "node").select(
         "row", "node", "copies", "grams", anchors.alias("anchors"), groups.alias("groups")

@@ -104,8 +104,10 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataF
     """
     drawn = with_notes(docs, _row(), plan_mix(docs, weights, recipe).draws, "inner")
     lot = F.xxhash64(F.lit(recipe.seed), "shard", "epoch", _row())
-    shuffled = Window.partitionBy("shard").orderBy(lot)
-    return drawn.withColumn("position", F.row_number().over(shuffled))
+    # The window alone would be optimised away, and the shuffle with it, if nobody reads position.
+    shuffled = drawn.repartition("shard").sortWithinPartitions("shard", lot)
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(lot))
+    return shuffled.withColumn("position", position)
 
 
 def repeating_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:

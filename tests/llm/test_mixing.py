@@ -74,6 +74,8 @@ def test_the_mix_is_shuffled_and_repeatable(spark):
         assert [row[1] for row in own] == list(range(1, len(own) + 1)) and 30 <= len(own) <= 45
     switches = sum((one[2] < 150) != (other[2] < 150) for one, other in zip(mixed, mixed[1:]))
     assert switches > 60
+    stored = mix(docs, even, SMALL).select("shard", "doc_id").collect()
+    assert sorted(stored, key=lambda row: row.shard) == [(row[0], row[2]) for row in mixed]
 
 
 def test_repeated_rows_missing_ids_and_odd_weights(spark):
