@@ -99,7 +99,9 @@ def score_held_out(examples: DataFrame, key: str, prior: float) -> DataFrame:
     if positive in (0, size):
         base_rate = F.lit((positive + 1) / (size + 2))
         return held_out.select(key, "label", base_rate.alias("probability"))
-    learner = LogisticRegression(regParam=prior / size, standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(regParam=prior / size, standardization=False, tol=1e-4)
+    # Only the tolerance is to end the fit.
+    learner.setMaxIter(2**31 - 1)
     scored = learner.fit(training).transform(held_out)
     # Later digits depend on the order in which the tasks' gradients were added.
     probability = F.round(vector_to_array("probability")[1], 6)

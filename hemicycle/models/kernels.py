@@ -8,8 +8,6 @@ from hemicycle.operators.arrow import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_MEMBERS = 20_000
-
 # The precision of the normal prior that keeps a unanimous roll call's coefficients finite.
 _RIDGE = 0.1
 _NEWTON_STEPS = 8
@@ -24,16 +22,15 @@ def unpack(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The members who voted, and a roll call by member matrix of +1 (Yea), -1 (Nay) and 0."""
     flat = words.flatten()
     numbers, column = np.unique(flat.field("word").to_numpy(), return_inverse=True)
-    if 64 * len(numbers) > MAX_MEMBERS:
-        raise ValueError(f"dense matrices allow at most {MAX_MEMBERS} members on one roster")
+    packed = (flat.field(side).to_numpy().astype("<i8").view(np.uint8) for side in ("yea", "nay"))
+    yea, nay = (np.unpackbits(side, bitorder="little").view(np.int8) for side in packed)
+    entry, bit = np.divmod(np.flatnonzero(yea - nay), 64)
+    slots = 64 * column[entry] + bit
+    voted = np.bincount(slots, minlength=64 * len(numbers)) > 0
     row = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
-    votes = np.zeros((len(words), 64 * len(numbers)), np.int8)
-    for side, sign in (("yea", 1), ("nay", -1)):
-        packed = np.zeros((len(words), len(numbers)), "<i8")
-        packed[row, column] = flat.field(side).to_numpy()
-        votes += sign * np.unpackbits(packed.view(np.uint8), 1, bitorder="little").view(np.int8)
-    voted = votes.any(axis=0)
-    return (64 * numbers[:, None] + np.arange(64)).ravel()[voted], votes[:, voted]
+    votes = np.zeros((len(words), voted.sum()), np.int8)
+    votes[row[entry], np.cumsum(voted)[slots] - 1] = (yea - nay)[64 * entry + bit]
+    return (64 * numbers[:, None] + np.arange(64)).ravel()[voted], votes
 
 
 def pair_statistics(_, piece: pa.RecordBatch) -> dict:

@@ -9,6 +9,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 
+_MAJOR_PARTIES = ["D", "R"]
 _MIN_BRIDGES = 8
 _TRIMMINGS = 4
 
@@ -26,8 +27,9 @@ def _attach(placed: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
     """Map ``seats`` onto the scale of ``placed``, and add them to it.
 
     The map is set by the people who are in both, less those who clearly moved. Where too few are,
-    as between the chambers, both groups as a whole get the same mean and spread, and the states'
-    party delegations settle the rotation.
+    as between the chambers, the parties are matched instead: each counts equally on both sides,
+    whoever has the majority, and the states' delegations settle the rotation. The uncertainty of
+    the map's shift is added to the seats' own.
     """
     here, there = _common_means(seats, placed.drop_duplicates("person", keep="last"), ["person"])
     if len(here) >= _MIN_BRIDGES:
@@ -37,11 +39,35 @@ def _attach(placed: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
             linear, shift = _matching_map(bridges, bridges)
             moved = np.linalg.norm(here @ linear + shift - there, axis=1)
             steady = moved <= 2.5 * np.median(moved)
+        doubt = _doubt_of_mean((here @ linear - there)[steady])
     else:
         levels = [_common_means(seats, placed, key) for key in (["party"], ["party", "state"])]
-        clouds = [np.stack(seats["place"]), np.stack(placed["place"])]
+        ours, theirs = _common_parties(seats, placed)
+        clouds = [_balanced(ours), _balanced(theirs)]
         linear, shift = _matching_map(clouds, [np.concatenate(side) for side in zip(*levels)])
-    return pd.concat([placed, _mapped(seats, linear, shift)])
+        doubt = sum(map(_doubt_of_mean, [*(party @ linear for party in ours), *theirs])) / len(ours)
+    seats = _mapped(seats, linear, shift)
+    return pd.concat([placed, seats.assign(covariance=list(np.stack(seats["covariance"]) + doubt))])
+
+
+def _common_parties(*sides: pd.DataFrame) -> list[list[np.ndarray]]:
+    """Each side's places by major party, or all in one group unless both sides have both."""
+    if all(set(_MAJOR_PARTIES) <= set(side["party"]) for side in sides):
+        return [
+            [np.stack(side["place"][side["party"] == party]) for party in _MAJOR_PARTIES]
+            for side in sides
+        ]
+    return [[np.stack(side["place"])] for side in sides]
+
+
+def _balanced(groups: list[np.ndarray]) -> np.ndarray:
+    """Four points per group that have its mean and spread, so that its size no longer counts."""
+    steps = np.sqrt(2) * np.vstack([np.eye(2), -np.eye(2)])
+    return np.vstack([group.mean(axis=0) + steps @ _spread(group) for group in groups])
+
+
+def _doubt_of_mean(points: np.ndarray) -> np.ndarray:
+    return np.cov(points.T, bias=True) / len(points)
 
 
 def _matching_map(clouds: list[np.ndarray], bridges: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -62,7 +88,7 @@ def _orient(seats: pd.DataFrame) -> pd.DataFrame:
     places = np.stack(seats["place"])
     whiten = np.linalg.inv(_spread(places))
     seats = _mapped(seats, whiten, -places.mean(axis=0) @ whiten)
-    centres = _mean_places(seats, ["party"]).reindex(["D", "R"]).fillna(0).to_numpy()
+    centres = _mean_places(seats, ["party"]).reindex(_MAJOR_PARTIES).fillna(0).to_numpy()
     angle = np.arctan2(*(centres[1] - centres[0])[::-1])
     turn = np.array([[np.cos(angle), -np.sin(angle)], [np.sin(angle), np.cos(angle)]])
     # Nothing names the ends of the second dimension; its longer tail is made the positive one.

@@ -1,5 +1,7 @@
 """Members' positions on two dimensions, on one scale for all congresses and both chambers."""
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,18 +30,23 @@ _SEATS = Table(
     | {"votes_cast": "bigint", "place": "array<double>", "covariance": "array<double>"},
 )
 _DERIVATIVES = ["score_1", "score_2", "info_11", "info_12", "info_21", "info_22"]
+# A member with few ballots can make full Newton steps swing, so their reach shrinks by the pass.
+_FIRST_REACH = 0.5
+_REACH_DECAY = 0.9
+_SETTLED_ERRORS = 0.2
 
 
-def ideal_points_over_time(spark: SparkSession, location: str, passes: int = 3) -> DataFrame:
+def ideal_points_over_time(spark: SparkSession, location: str) -> DataFrame:
     """A two-dimensional logistic item-response model of every member in every congress.
 
-    Each chamber of each congress is fitted on its own, in ``passes`` over the ballots. The fits are
-    mapped onto one scale, and each career is then smoothed so that noise does not pass for drift.
+    Each chamber of each congress is fitted on its own, in passes over the ballots until nobody
+    moves by more than a fifth of their error. The fits are mapped onto one scale, and each career
+    is then smoothed so that noise does not pass for drift.
 
     ``dim1`` runs from party D to party R and ``dim2`` across it; both have about unit variance. The
-    errors are standard errors given the roll calls' lines. ``drift`` is the distance moved since
-    the member's previous congress. ``polarisation`` is the gap between the parties on ``dim1`` in
-    that chamber, in standard deviations within the parties.
+    errors are standard errors given the roll calls' lines, with the error of the mapping added.
+    ``drift`` is the distance moved since the member's previous congress. ``polarisation`` is the
+    gap between the parties on ``dim1`` in that chamber, in standard deviations within the parties.
     """
     database = Database.open(spark, location)
     matrix = BallotMatrix.of(database.read(BALLOTS))
@@ -48,8 +55,10 @@ def ideal_points_over_time(spark: SparkSession, location: str, passes: int = 3)
     seats = collect_parameters(start.withColumn("person", F.coalesce("person", "legislator_id")))
     if seats.empty:
         return _with_trends(no_rows(spark, _SEATS.schema))
-    for _ in range(passes):
-        seats = _improve(matrix, seats)
+    for number in count():
+        before, seats = seats, _improve(matrix, seats, _FIRST_REACH * _REACH_DECAY**number)
+        if _largest_move(before, seats) <= _SETTLED_ERRORS:
+            break
     seats = on_one_scale(seats)
     seats = seats.assign(covariance=seats["covariance"].map(np.ravel))[_SEATS.columns]
     fitted = spark.createDataFrame(pa.Table.from_pandas(seats, preserve_index=False), _SEATS.schema)
@@ -65,7 +74,7 @@ def _people(database: Database) -> DataFrame:
     return best.select("legislator_id", "best.*")
 
 
-def _improve(matrix: BallotMatrix, seats: pd.DataFrame) -> pd.DataFrame:
+def _improve(matrix: BallotMatrix, seats: pd.DataFrame, reach: float) -> pd.DataFrame:
     """One pass over the ballots: refit every roll call's line, then move every member."""
     shared = broadcast_places(matrix.rows.sparkSession, seats)
 
@@ -87,11 +96,21 @@ def _improve(matrix: BallotMatrix, seats: pd.DataFrame) -> pd.DataFrame:
     sums = seats[key].merge(sums, how="left", on=key)[_DERIVATIVES].to_numpy()
     score, information = sums[:, :2], sums[:, 2:].reshape(-1, 2, 2)
     places = np.stack(seats["place"])
-    # A member with few ballots can make a full Newton step overshoot.
-    places += np.clip(newton_step(places, score, information, prior=1), -0.5, 0.5)
+    places += np.clip(newton_step(places, score, information, prior=1), -reach, reach)
     return seats.assign(place=list(places), covariance=list(np.linalg.inv(information + np.eye(2))))
 
 
+def _largest_move(before: pd.DataFrame, after: pd.DataFrame) -> float:
+    """In standard errors, and apart from an affine map of each chamber, which changes no result."""
+    moves = []
+    for rows in after.groupby(SITTING).indices.values():
+        old = np.c_[np.stack(before["place"].iloc[rows]), np.ones(len(rows))]
+        new = np.stack(after["place"].iloc[rows])
+        errors = np.sqrt(np.einsum("sii->si", np.stack(after["covariance"].iloc[rows])))
+        moves.append(np.abs((new - old @ np.linalg.lstsq(old, new)[0]) / errors).max())
+    return max(moves)
+
+
 def _with_trends(seats: DataFrame) -> DataFrame:
     place, covariance = F.col("place"), F.col("covariance")
     career = Window.partitionBy("person").orderBy(F.length("congress"), *SITTING, "legislator_id")

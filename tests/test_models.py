@@ -1,13 +1,16 @@
 """Estimates and models, against brute force, planted structure and held-out accuracy."""
 
 from datetime import datetime
+from itertools import product
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from hemicycle.models import forecasts, networks, similarity, spatial, topics, trajectories
+from hemicycle.models.kernels import unpack
 from hemicycle.reports import audits, estimates
 from tests.support import connect, query, rows_of, write_tables
 
@@ -261,3 +264,43 @@ def test_constraint_audit_counts_each_fault(spark, tmp_path):
         ("vote_meta", "not null", 1),
         ("vote_meta", "unique vote_id", 4),
     ]
+
+
+def test_chambers_with_opposite_majorities_share_a_scale(spark, tmp_path):
+    random, members, vote_meta, ballots = np.random.default_rng(1), [], [], []
+    for chamber, parties in (("h", "DDDR" * 15), ("s", "DRRR" * 15)):
+        ids = [f"{chamber}{number}" for number in range(60)]
+        members += [{"id": m, "bioguide_id": m, "party": p} for m, p in zip(ids, parties)]
+        places = random.normal(0, [0.3, 0.8], (60, 2))
+        places[:, 0] += [1 if party == "R" else -1 for party in parties]
+        for number in range(200):
+            vote_meta.append(roll_call(f"{chamber}{number}-99.1"))
+            says_yea = random.normal() + places @ random.normal(0, 2, 2) > random.logistic(size=60)
+            ballots += [ballot(vote_meta[-1]["vote_id"], *pair) for pair in zip(ids, says_yea)]
+    folder = write_tables(tmp_path, legislators=members, vote_meta=vote_meta, ballots=ballots)
+    fitted = trajectories.ideal_points_over_time(spark, folder).toPandas()
+    means = fitted.pivot_table("dim1", "party", "chamber")
+    assert ((means["h"] - means["s"]).abs() < fitted["dim1_error"].median()).all()
+
+
+def test_rare_themes_are_found_among_many_words_and_no_ballot_is_lost(spark, tmp_path):
+    random, bills, vote_meta, ballots = Random(0), [], [roll_call("h")], [ballot("h", "0", True)]
+    vocabulary = ["".join(letters) + "word" for letters in product("abcdefghijklmno", repeat=3)]
+    for theme, count in enumerate([1500, 1500, 1500, 700]):
+        own = vocabulary[750 * theme : 750 * (theme + 1)]
+        for name in (f"h{theme}-{number}" for number in range(count)):
+            bills.append({"bill_id": name, "title": " ".join(random.sample(own, 10))})
+            vote_meta.append(roll_call(name, bill_id=name))
+            ballots.append(ballot(name, str(theme), True))
+    folder = write_tables(tmp_path, bills=bills, vote_meta=vote_meta, ballots=ballots)
+    profiles = topics.member_topic_profiles(spark, folder, topics=4)
+    found = rows_of(profiles, "legislator_id", "votes_cast", "topic")
+    assert [cast for _, cast, _ in found] == [1, 1500, 1500, 1500, 700]
+    assert sorted(topic for *_, topic in found) == [topics.NO_TOPIC, 0, 1, 2, 3]
+
+
+def test_a_small_chamber_within_a_long_roster_is_unpacked():
+    row = [{"word": 100 * word, "yea": 1, "nay": -(2**63)} for word in range(400)]
+    members, votes = unpack(pa.array([row, row[:1]]))
+    assert members[:4].tolist() == [0, 63, 6400, 6463]
+    assert votes.tolist() == [[1, -1] * 400, [1, -1] + [0] * 798]
