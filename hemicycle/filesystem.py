@@ -1,6 +1,8 @@
 """Path operations on any file system that Spark can read."""
 
 import re
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,56 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(target) or [])
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.getFileStatus(target).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    filesystem, target = resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    filesystem, target = resolve(spark, path)
+    milliseconds = filesystem.getFileStatus(target).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    filesystem, target = resolve(spark, path)
+    stream = filesystem.open(target)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def hidden_files(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The files below ``pattern`` with a name or folder that starts with ``_`` or ``.``."""
+
+    def files_at(path: str) -> Iterator[str]:
+        if not is_folder(spark, path):
+            yield path
+        for child in glob(spark, path, "*"):
+            yield from files_at(child)
+
+    found = set()
+    while _matches_anything(spark, f"{literal(folder)}/{pattern}/*"):
+        found.update(*map(files_at, glob(spark, folder, f"{pattern}/[_.]*")))
+        pattern += "/*"
+    return found
+
+
+def _matches_anything(spark: SparkSession, pattern: str) -> bool:
+    filesystem, target = resolve(spark, pattern)
+    return bool(filesystem.globStatus(target))
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes stored at or below ``path``."""
     filesystem, target = resolve(spark, path)

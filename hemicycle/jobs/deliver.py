@@ -13,9 +13,9 @@ from hemicycle.jobs.publish import VIEWS
 from hemicycle.operators.constraints import accepted, require_parent
 from hemicycle.operators.joins import measured
 from hemicycle.plans.verdicts import quarantine_rows
-from hemicycle.scratch import Scratch
+from hemicycle.scratch import Scratch, stage
 from hemicycle.sources.database import Database
-from hemicycle.sources.jdbc import EmbeddedDatabase, RelationalDatabase
+from hemicycle.sources.jdbc import WRITERS, EmbeddedDatabase, RelationalDatabase
 from hemicycle.tables import (
     ALL_TABLES,
     ENRICHED_VOTE_META,
@@ -33,7 +33,9 @@ WITHHELD = quarantine_of(Table("delivery", {}))
 _ATTEMPTS = 3
 
 
-def export_database(spark: SparkSession, location: str, url: str | None = None) -> DataFrame:
+def export_database(
+    spark: SparkSession, location: str, url: str | None = None, writers: int = WRITERS
+) -> DataFrame:
     """Replace the contents of a relational database with the seven tables, and reconcile them.
 
     A row whose parent is not delivered is withheld and listed in ``delivery_rejects``. Returns per
@@ -41,16 +43,18 @@ def export_database(spark: SparkSession, location: str, url: str | None = None)
     defaults to the setting ``spark.hemicycle.jdbc.url``. Without either, this is a trial run
     against a database inside the job's own process.
     """
-    with _destination(spark, location, url) as (database, target):
+    with _destination(spark, location, url, writers) as (database, target):
         return deliver(database, target)
 
 
-def export_views(spark: SparkSession, location: str, url: str | None = None) -> DataFrame:
+def export_views(
+    spark: SparkSession, location: str, url: str | None = None, writers: int = WRITERS
+) -> DataFrame:
     """Deliver the rows of the two views as tables of the same names."""
     report = []
-    with _destination(spark, location, url) as (database, target):
+    with _destination(spark, location, url, writers) as (database, target):
         for table in (LATEST_VOTE_IDS, ENRICHED_VOTE_META):
-            rows = VIEWS[table.name](database)
+            rows = stage(VIEWS[table.name](database))
             target.create_if_absent(table)
             target.empty(table)
             report.append((table.name, _fill(target, table, rows, rows.count())))
@@ -77,14 +81,14 @@ def deliver(database: Database, target: RelationalDatabase) -> DataFrame:
 
 @contextmanager
 def _destination(
-    spark: SparkSession, location: str, url: str | None
+    spark: SparkSession, location: str, url: str | None, writers: int
 ) -> Iterator[tuple[Database, RelationalDatabase]]:
     database = Database.open(spark, location)
     if url := url or spark.conf.get(URL_SETTING, None):
-        with RelationalDatabase(spark, url) as target:
+        with RelationalDatabase(spark, url, writers) as target:
             yield database, target
     else:
-        with Scratch(spark) as scratch, EmbeddedDatabase(spark, scratch) as target:
+        with Scratch(spark) as scratch, EmbeddedDatabase(spark, scratch, writers=writers) as target:
             yield database.branch(), target
 
 
@@ -98,6 +102,7 @@ def _withhold_orphans(database: Database) -> tuple[dict[Table, DataFrame], DataF
             # The seats of a chamber bound the ballots of a roll call; any other parent may be hot.
             spread_by = None if key.parent is VOTE_META else table.key[0]
             rows = require_parent(rows, key.column, parents, key.parent_column, spread_by)
+        rows = stage(rows) if table.foreign_keys else rows
         deliverable[table] = accepted(rows)
         if table.foreign_keys:
             if "source_filename" not in table.columns:

@@ -1,35 +1,38 @@
 """Connects the loading rules to one download and one database."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.jobs.publish import republish
 from hemicycle.operators.constraints import REASON, accepted
 from hemicycle.operators.joins import among
 from hemicycle.operators.merge import diff, keep_last
 from hemicycle.plans import amendments, ballots, bills, legislators, roll_calls, sessions
-from hemicycle.plans.verdicts import quarantine_rows
+from hemicycle.plans.verdicts import UNREADABLE, quarantine_rows
 from hemicycle.scratch import Scratch
 from hemicycle.session import concurrently
 from hemicycle.sources.database import Database
-from hemicycle.sources.download import Download, open_download
+from hemicycle.sources.download import ROSTER_FILE, SESSIONS_FILE, Download, open_download
 from hemicycle.tables import (
     AMENDMENTS,
     BALLOTS,
     BILLS,
     CHAMBER_SESSIONS,
-    DATA_TABLES,
     LEGISLATORS,
     VOTE_META,
     Table,
     quarantine_of,
 )
 
+logger = logging.getLogger(__name__)
+
 # Of several accepted files with one id, that with the greatest path wins.
 _FILE_ORDER = ["source_filename"]
 
@@ -93,6 +96,8 @@ class Loader:
 
     def legislators(self) -> Batch:
         """People who left too early are filtered out, not refused."""
+        if unreadable := self.download.unreadable_lists(ROSTER_FILE):
+            return self._as_stored(LEGISLATORS, unreadable)
         people = self.stage(legislators.roster_people(self.download.roster()))
         judged = legislators.judge_people(people)
         faulty = judged.where(F.col(REASON) != legislators.LEFT_EARLY)
@@ -137,12 +142,15 @@ class Loader:
 
     def ballots(self) -> Batch:
         """Its rows also carry ``source_filename``, which the table does not store."""
-        judged = self.judged_ballots()
+        judged = self.stage(self.judged_ballots())
         winners = ballots.winning_ballots(judged, _FILE_ORDER)
         rows = winners.select(*BALLOTS.columns, "source_filename")
-        return Batch(BALLOTS, rows, quarantine_rows(judged, BALLOTS), self.judged_votes)
+        rejects = quarantine_rows(judged, BALLOTS, *BALLOTS.columns)
+        return Batch(BALLOTS, rows, rejects, self.judged_votes)
 
     def sessions(self) -> Batch:
+        if unreadable := self.download.unreadable_lists(SESSIONS_FILE):
+            return self._as_stored(CHAMBER_SESSIONS, unreadable)
         judged = sessions.judge_sessions(self.download.session_entries())
         return _batch(CHAMBER_SESSIONS, accepted(judged), judged)
 
@@ -169,17 +177,21 @@ class Loader:
         write_rows = partial(write, batch.table, batch.rows, tag)
         return concurrently(self.database.spark, write_rows, quarantine)[0]
 
+    def _as_stored(self, table: Table, unreadable: list[str]) -> Batch:
+        """A batch that refuses the ``unreadable`` files and leaves the table as it is."""
+        logger.warning("%s stays as it is: cannot read %s", table.name, ", ".join(unreadable))
+        refusals = [(table.name, path, None, UNREADABLE) for path in unreadable]
+        rejects = self.database.spark.createDataFrame(refusals, quarantine_of(table).schema)
+        stored = self.database.read(table)
+        return Batch(table, stored, rejects, stored)
+
 
 @contextmanager
 def loading(data_dir: str, database: Database, **options) -> Iterator[Loader]:
-    """A loader whose intermediate tables are removed after the ``with`` block."""
+    """A loader. After the ``with`` block its scratch space goes, and published names follow."""
     with Scratch(database.spark) as scratch:
         yield Loader(open_download(database.spark, data_dir), database, scratch.stage, **options)
-
-
-def quarantined(database: Database, tables: tuple[Table, ...] = DATA_TABLES) -> DataFrame:
-    """What the latest load of each of ``tables`` refused."""
-    return reduce(DataFrame.unionByName, (database.read(quarantine_of(t)) for t in tables))
+    republish(database)
 
 
 def _batch(table: Table, rows: DataFrame, judged: DataFrame, ids: DataFrame | None = None) -> Batch:

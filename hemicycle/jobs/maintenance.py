@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemicycle.jobs.publish import republish
 from hemicycle.jobs.refresh import count_rows
 from hemicycle.sources.database import Database
 from hemicycle.tables import ALL_TABLES, DATA_TABLES
@@ -16,6 +17,7 @@ def reset_tables(spark: SparkSession, data_dir: str, location: str | None = None
     held = count_rows({table.name: database.read(table) for table in DATA_TABLES})
     for table in reversed(DATA_TABLES):
         database.truncate(table)
+    republish(database)
     return held
 
 
@@ -24,4 +26,5 @@ def compact_tables(spark: SparkSession, location: str) -> DataFrame:
     database = Database.open(spark, location)
     for table in ALL_TABLES:
         database.compact(table)
+    republish(database)
     return spark.createDataFrame([(path,) for path in database.superseded()], "superseded string")

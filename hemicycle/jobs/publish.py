@@ -1,11 +1,53 @@
-"""Make the tables and views available to ``spark.sql`` by name."""
+"""Make the tables and views available to ``spark.sql`` by name.
+
+A session remembers which database each name was published from, and every job that changes that
+database in the session publishes the name again.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemicycle.jobs.loader import quarantined
+from hemicycle import filesystem
 from hemicycle.plans.views import enrich_roll_calls, latest_per_subject
+from hemicycle.scratch import Scratch
 from hemicycle.sources.database import Database
-from hemicycle.tables import ALL_TABLES, AMENDMENTS, BILLS, CHAMBER_SESSIONS, LEGISLATORS, VOTE_META
+from hemicycle.tables import (
+    ALL_TABLES,
+    AMENDMENTS,
+    BALLOTS,
+    BILLS,
+    CHAMBER_SESSIONS,
+    DATA_TABLES,
+    LEGISLATORS,
+    REJECT_COLUMNS,
+    SITE_META,
+    VOTE_META,
+    quarantine_of,
+)
+
+PARTY_VOTES_BY_SESSION = """
+WITH sittings AS (
+    SELECT vote_id, congress, held.chamber, session
+    FROM vote_meta JOIN congress AS held ON held.chamber = vote_meta.chamber
+        AND date BETWEEN start_date AND coalesce(end_date, TIMESTAMP_NTZ '9999-12-31')
+), by_member AS (
+    SELECT congress, chamber, session, legislator_id, position, count(*) AS cast_by_member
+    FROM votes JOIN sittings USING (vote_id) GROUP BY ALL
+)
+SELECT congress, chamber, session, coalesce(party, 'unknown') AS member_party, position,
+    sum(cast_by_member) AS ballot_count, count(*) AS members
+FROM by_member LEFT JOIN legislators ON id = legislator_id GROUP BY ALL
+"""
+
+_HISTORY = "site_meta.site_meta"
+_PUBLISHED_FROM = "spark.hemicycle.published.{}"
+
+
+def quarantined(database: Database, tables: tuple = DATA_TABLES) -> DataFrame:
+    """What the latest load of each of ``tables`` refused."""
+    rejects = (database.read(quarantine_of(table)).select(REJECT_COLUMNS) for table in tables)
+    return reduce(DataFrame.union, rejects)
 
 
 def latest_view(database: Database) -> DataFrame:
@@ -26,29 +68,56 @@ def enrich_from(database: Database, roll_calls: DataFrame) -> DataFrame:
 
 
 VIEWS = {"latest_vote_ids": latest_view, "enriched_vote_meta": enriched_view}
+_TABLES = {table.name: table for table in ALL_TABLES}
+_TABLES |= {"votes": BALLOTS, "congress": CHAMBER_SESSIONS}
+_RELATIONS = {name: partial(Database.read, table=table) for name, table in _TABLES.items()}
+_RELATIONS |= VIEWS | {"rejects": quarantined}
 
 
 def publish_view(database: Database, name: str) -> DataFrame:
-    """Publish one of ``VIEWS`` in this session, replacing an earlier one, and query it."""
-    VIEWS[name](database).createOrReplaceTempView(name)
+    """Publish a table or view in this session, replacing an earlier one, and query it."""
+    if name == _HISTORY:
+        _publish_history(database)
+    else:
+        _RELATIONS[name](database).createOrReplaceTempView(name)
+    database.spark.conf.set(_PUBLISHED_FROM.format(name), database.location)
     return database.spark.table(name)
 
 
-def publish_all(database: Database) -> None:
-    """Publish the tables, the views and ``rejects`` as they are now."""
-    for table in ALL_TABLES:
-        database.read(table).createOrReplaceTempView(table.name)
-    for name in VIEWS:
-        publish_view(database, name)
-    quarantined(database).createOrReplaceTempView("rejects")
+def republish(database: Database) -> None:
+    """Bring up to date whatever this session has published from ``database``."""
+    for name in (*_RELATIONS, _HISTORY):
+        if database.spark.conf.get(_PUBLISHED_FROM.format(name), None) == database.location:
+            publish_view(database, name)
+
 
+def sql_over_tables(
+    spark: SparkSession, location: str, statement: str = PARTY_VOTES_BY_SESSION
+) -> DataFrame:
+    """Publish the whole database and answer a Spark SQL statement over it.
 
-def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
-    """Answer a Spark SQL statement over the tables, the two views and ``rejects``."""
-    publish_all(Database.open(spark, location))
+    Besides the tables, the two views and ``rejects``, there are the names that existing SQL uses:
+    ``votes`` for the ballots, ``congress`` for the sessions and ``site_meta.site_meta``. The
+    default statement counts how each party voted in each session.
+    """
+    database = Database.open(spark, location)
+    for name in (*_RELATIONS, _HISTORY):
+        publish_view(database, name)
     return spark.sql(statement)
 
 
+def _publish_history(database: Database) -> None:
+    """A name with a schema cannot be temporary, so this view enters the session's catalog."""
+    paths = (filesystem.literal(path) for path in database.live_paths(SITE_META)[0])
+    sources = [f"parquet.`{path.replace('`', '``')}`" for path in paths]
+    sources = sources or ["VALUES (NULL, NULL) AS nothing(last_update, tz) WHERE false"]
+    columns = "CAST(last_update AS timestamp_ntz) AS last_update, CAST(tz AS string) AS tz"
+    rows = " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+    spark = database.spark
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS site_meta LOCATION {Scratch(spark).new_path()!r}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_HISTORY} AS {rows}")
+
+
 def latest_vote_ids(spark: SparkSession, location: str) -> DataFrame:
     """Publish and return the most recent roll calls on each bill or nomination."""
     return publish_view(Database.open(spark, location), "latest_vote_ids")

@@ -37,7 +37,12 @@ def quality_report(
     without any entry every congress of the download is checked.
     """
     database = Database.open(spark, location or data_dir)
-    report = stage(run_checks(open_download(spark, data_dir), database, congresses))
+    return check_download(open_download(spark, data_dir), database, congresses)
+
+
+def check_download(download: Download, database: Database, congresses: str = "") -> DataFrame:
+    """Run all checks, warn of those that fail, and return their rows."""
+    report = stage(run_checks(download, database, congresses))
     warn_of_failures(report)
     return report
 
@@ -48,7 +53,7 @@ def run_checks(download: Download, database: Database, congresses: str = "") ->
     if named:
         wanted = database.spark.range(1).select(F.explode(F.lit(named)).alias("congress"))
     else:
-        wanted = checks.congresses_of(download.all_files())
+        wanted = download.congresses()
     votes = checks.check_vote_counts(wanted, download.files("vote"), database.read(VOTE_META))
     sessions = checks.check_session_counts(wanted, database.read(CHAMBER_SESSIONS))
     return checks.check_roster_size(database.read(LEGISLATORS)).union(votes).union(sessions)

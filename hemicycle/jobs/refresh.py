@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.jobs.loader import Loader, loading, quarantined
-from hemicycle.jobs.publish import VIEWS, publish_view
+from hemicycle.jobs.loader import Loader, loading
+from hemicycle.jobs.publish import VIEWS, publish_view, quarantined
 from hemicycle.jobs.quality import QUALITY_CHECKS, run_checks, warn_of_failures
 from hemicycle.jobs.stamp import stamp
 from hemicycle.sources.database import Database
@@ -52,8 +52,8 @@ def full_refresh(
 
     Only the refresh history survives. Refusals cascade: a refused sponsor costs the bill, its
     amendments, their roll calls and those ballots. A stopped run can simply be started again; with
-    the same ``run_id`` it skips the tables that it had finished. With ``strict``, any refusal
-    raises :class:`RefusedRecords` before the database is touched.
+    the same ``run_id`` it skips the tables that it had finished; the id of a finished run is
+    refused. With ``strict``, any refusal raises :class:`RefusedRecords` before anything is written.
     """
     database = Database.for_writing(spark, location, data_dir)
     if strict:
@@ -68,6 +68,8 @@ def refresh(
     data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
 ) -> dict[str, DataFrame]:
     """Run the steps of :func:`full_refresh` and return the views. An early stop leaves no stamp."""
+    if database.has(QUALITY_CHECKS, run_id):
+        raise ValueError(f"the run {run_id!r} has finished; a new run needs an id of its own")
     download = rebuild_tables(data_dir, database, run_id=run_id, stop_after=stop_after)
     views = {name: publish_view(database, name) for name in VIEWS}
     if stop_after is None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.times import timestamp_literal
+from hemicycle.jobs.publish import republish
 from hemicycle.sources.database import Database
 from hemicycle.tables import SITE_META
 
@@ -35,3 +36,4 @@ def stamp(database: Database, now: datetime | None = None, tag: str | None = Non
             last_update.alias("last_update"), F.lit(STAMP_ZONE).alias("tz")
         )
         database.append(SITE_META, row, tag)
+        republish(database)

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.identifiers import in_congress
+from hemicycle.jobs.load import load_amendments
 from hemicycle.jobs.loader import Batch, Loader, loading
+from hemicycle.jobs.publish import VIEWS, publish_view
 from hemicycle.operators.merge import CHANGE, INSERT, UPDATE, diff
-from hemicycle.sources.database import Database
+from hemicycle.sources.database import Database, Location
 from hemicycle.tables import AMENDMENTS, BALLOTS, VOTE_META, quarantine_of
 
-CURRENT_CONGRESS = "119"
+# The congress that a rehearsal reloads. A real reload must name its own.
+TRIAL_CONGRESS = "119"
 
 
-def incremental_refresh(
-    spark: SparkSession, data_dir: str, location: str | None = None
-) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, location: Location = None) -> DataFrame:
     """Merge a download into bills, amendments, roll calls and ballots, deleting nothing.
 
     Returns per table how many rows were ``inserted``, ``updated`` and left ``unchanged``. Each
@@ -49,17 +50,14 @@ def _merge(loader: Loader, batch: Batch) -> DataFrame:
 
 
 def reload_congress(
-    spark: SparkSession,
-    data_dir: str,
-    location: str | None = None,
-    congress: str = CURRENT_CONGRESS,
+    spark: SparkSession, data_dir: str, location: Location = None, congress: str | None = None
 ) -> DataFrame:
     """Make the roll calls and ballots of one congress exactly those of its vote files.
 
     Returns every stored roll call with its ``ballot_count``. Each table changes in one commit, and
     a rerun after a stop ends with the same rows.
     """
-    congress = str(congress)
+    congress = str(congress if location else congress or TRIAL_CONGRESS)
     if not re.fullmatch("[0-9]+", congress):
         raise ValueError(f"a congress is a number, not {congress!r}")
     database = Database.for_writing(spark, location, data_dir)
@@ -80,3 +78,32 @@ def _replace_congress(loader: Loader, batch: Batch, congress: str) -> None:
     changes = changes.withColumn(CHANGE, F.when(replaced, F.col(CHANGE)).otherwise(UPDATE))
     others = database.read(quarantine_of(table)).where(~F.col("path").startswith(f"{congress}/"))
     loader.store(batch._replace(rows=changes, rejects=others.union(batch.rejects)), database.apply)
+
+
+def views_stay_current(
+    spark: SparkSession, data_dir: str, location: str | None = None, congress: str = TRIAL_CONGRESS
+) -> DataFrame:
+    """Rehearse a load, a merge and a reload, and show what readers of the views see after each.
+
+    The views are published once, on a branch of the database, which itself stays as it is.
+    """
+    database = Database.open(spark, location or data_dir).branch()
+    for name in VIEWS:
+        publish_view(database, name)
+    seen = [_seen_by_readers(spark, "stored")]
+    load_amendments(spark, data_dir, database)
+    seen.append(_seen_by_readers(spark, "loaded"))
+    incremental_refresh(spark, data_dir, database)
+    seen.append(_seen_by_readers(spark, "merged"))
+    reload_congress(spark, data_dir, database, congress)
+    seen.append(_seen_by_readers(spark, "reloaded"))
+    return reduce(DataFrame.union, seen)
+
+
+def _seen_by_readers(spark: SparkSession, stage: str) -> DataFrame:
+    """The views as they are now. Their files never change, so later loads leave this alone."""
+    statement = """
+        SELECT :stage AS stage, vote_id, enriched.date, enriched.result, sponsor_name,
+            sponsor_party, unique_matching_field IS NOT NULL AS is_latest
+        FROM enriched_vote_meta AS enriched LEFT JOIN latest_vote_ids USING (vote_id)"""
+    return spark.sql(statement, {"stage": stage})

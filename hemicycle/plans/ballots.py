@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.votes import CHAMBERS, normalize_position
 from hemicycle.operators.constraints import accepted, refuse, require_parent, require_values
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import lookup, measured
 from hemicycle.operators.merge import keep_last
 
 UNKNOWN_CHAMBER = "unknown_chamber"
@@ -17,13 +17,19 @@ def documents_to_unnest(documents: DataFrame, loaded: DataFrame) -> DataFrame:
     """The vote ``documents`` whose files are among ``loaded``, with the flag ``has_rivals``.
 
     Ballots can have rivals for their key only if several files claim the roll call, or its file
-    lists a voter twice. That is worked out per file, before there is a row per voter.
+    lists a voter twice. That is worked out per file, before there is a row per voter. Only the
+    exceptions are joined to the documents, so a mostly clean download shuffles no voters.
     """
-    has_rivals = (F.count("*") > 1) | (F.count("response_order") > 0)
-    disputed = loaded.groupBy("vote_id").agg(has_rivals.alias("has_rivals")).where("has_rivals")
-    flagged = lookup(loaded, disputed, "vote_id", spread_by="source_filename")
-    flags = flagged.select("source_filename", F.isnotnull("has_rivals").alias("has_rivals"))
-    return documents.join(flags, "source_filename")
+    files = accepted(documents).select("source_filename")
+    orphaned = files.join(loaded, "source_filename", "left_anti")
+    claims = loaded.groupBy("vote_id").count().where(F.col("count") > 1)
+    disputed = lookup(loaded, claims, "vote_id", "inner", spread_by="source_filename")
+    exceptions = orphaned.withColumn("is_loaded", F.lit(False)).union(
+        disputed.select("source_filename", F.lit(True))
+    )
+    flagged = lookup(accepted(documents), measured(exceptions), "source_filename")
+    has_rivals = F.isnotnull("is_loaded") | F.isnotnull("response_order")
+    return flagged.where("is_loaded IS NOT FALSE").withColumn("has_rivals", has_rivals)
 
 
 def unnest_voters(documents: DataFrame, *carry: str) -> DataFrame:

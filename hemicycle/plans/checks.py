@@ -14,11 +14,6 @@ MINIMUM_ROSTER = 535
 SESSIONS_PER_CONGRESS = (2, 4)
 
 
-def congresses_of(files: DataFrame) -> DataFrame:
-    """The distinct all-digit top folders, as ``congress``."""
-    return files.select(congress_folder(F.col("path")).alias("congress")).dropna().distinct()
-
-
 def count_vote_files(vote_files: DataFrame) -> DataFrame:
     """``count`` per ``congress`` of the vote documents at any depth, whatever they hold."""
     documents = vote_files.where(is_counted_vote(F.col("path")))

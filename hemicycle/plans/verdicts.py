@@ -34,7 +34,7 @@ def project_documents(
     return require_values(rows, table.required)
 
 
-def quarantine_rows(judged: DataFrame, table: Table) -> DataFrame:
+def quarantine_rows(judged: DataFrame, table: Table, *carry: str) -> DataFrame:
     """The refused rows, each with its source, what is known of its key, and the reason."""
     key = [F.col(column).cast("string") for column in table.key]
     return refused(judged).select(
@@ -42,4 +42,5 @@ def quarantine_rows(judged: DataFrame, table: Table) -> DataFrame:
         F.col("source_filename").alias("path"),
         F.when(F.coalesce(*key).isNotNull(), F.concat_ws("/", *key)).alias("record_key"),
         REASON,
+        *carry,
     )

@@ -6,7 +6,6 @@ One bill can hold a large share of all roll calls, so nothing here sorts a bill
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemicycle import filesystem
 from hemicycle.functions.times import seconds_between, timestamp_literal, whole_seconds_between
 from hemicycle.functions.votes import PASSAGE_CATEGORIES, carried
 from hemicycle.operators.joins import lookup
@@ -18,22 +17,20 @@ from hemicycle.operators.sequences import (
     with_running,
 )
 from hemicycle.plans.views import with_sponsor
-from hemicycle.sources.database import Database
+from hemicycle.sources.database import IS_IMPORTED, Database
 from hemicycle.tables import BALLOTS, BILLS, LEGISLATORS, VOTE_META
 
 
 def ballots_on_bills(database: Database) -> DataFrame:
     """The ballots that concern a bill, with its ``bill_id``.
 
-    An imported ballots table may carry that column, which saves joining it to the roll calls.
+    An imported ballot may carry that column. One that a load inserted has its roll call's bill.
     """
-    settled, pending = database.live_paths(BALLOTS)
-    if len(settled) == 1 and not pending:
-        stored = database.spark.read.parquet(filesystem.literal(settled[0]))
-        if "bill_id" in stored.columns:
-            return stored.where(F.isnotnull("bill_id"))
-    bill_ids = database.read(VOTE_META).select("vote_id", "bill_id").dropna()
-    return database.read(BALLOTS).join(bill_ids, "vote_id")
+    ballots = database.read_with_imported(BALLOTS)
+    bill_ids = database.read(VOTE_META).select("vote_id", "bill_id")
+    loaded = ballots.where(~F.col(IS_IMPORTED)).drop("bill_id").join(bill_ids, "vote_id")
+    on_bills = ballots.where(IS_IMPORTED).unionByName(loaded).where(F.isnotnull("bill_id"))
+    return on_bills.drop(IS_IMPORTED)
 
 
 def bill_progress(spark: SparkSession, location: str) -> DataFrame:

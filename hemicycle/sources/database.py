@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle import filesystem
+from hemicycle.operators.joins import among
 from hemicycle.operators.merge import CHANGE, UPDATE, apply_changes
 from hemicycle.scratch import Scratch
 from hemicycle.sources.parquet import no_rows, read_parquet
@@ -29,10 +30,13 @@ from hemicycle.tables import Table
 
 logger = logging.getLogger(__name__)
 
+IS_IMPORTED = "_is_imported"
+
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|changes|appended)(?:-([\w.-]+))?")
 _WRITES_BETWEEN_COMPACTIONS = 16
 _GROWTH_BETWEEN_COMPACTIONS = 0.25
+_MOST_RECENT_FOLDERS = 64
 
 
 class _Version(NamedTuple):
@@ -62,13 +66,20 @@ class Database:
         return cls(spark, location)
 
     @classmethod
-    def for_writing(cls, spark: SparkSession, location: str | None, trial_base: str) -> Database:
+    def for_writing(cls, spark: SparkSession, location: Location, trial_base: str) -> Database:
         """The database at ``location`` or, without one, a branch of that at ``trial_base``."""
+        if isinstance(location, Database):
+            return location
         if location:
             return cls(spark, location)
         logger.info("no location is given, so this is a trial run and nothing stored changes")
         return cls.open(spark, trial_base).branch()
 
+    @staticmethod
+    def is_version(folder: str) -> bool:
+        """Whether a folder has the name of one write to a table."""
+        return bool(_FOLDER_NAME.fullmatch(folder.rsplit("/")[-1]))
+
     def branch(self) -> Database:
         """A database in scratch space that starts with these tables, without copying them."""
         return Database(self.spark, Scratch(self.spark).new_path(), base=self)
@@ -79,10 +90,30 @@ class Database:
         rows = read_parquet(self.spark, table.schema, *settled)
         if not pending:
             return rows
-        schema = f"{table.schema}, {CHANGE} string, {_VERSION} int"
-        changes = read_parquet(self.spark, schema, *pending)
+        changes = self._changes(table, pending)
         return apply_changes(rows, changes, table.key, _VERSION if len(pending) > 1 else None)
 
+    def read_with_imported(self, table: Table) -> DataFrame:
+        """The current rows with the table's ``imported`` columns, valid where ``IS_IMPORTED``.
+
+        An imported row keeps those values through updates and compactions.
+        """
+        settled, pending = self.live_paths(table)
+        first = settled and self.spark.read.parquet(filesystem.literal(settled[0])).columns
+        if not set(table.imported) <= set(first):
+            absent = dict.fromkeys(table.imported, F.lit(None).cast("string"))
+            return self.read(table).withColumns(absent | {IS_IMPORTED: F.lit(False)})
+        extras = "".join(f", {column} string" for column in table.imported)
+        rows = read_parquet(self.spark, f"{table.schema}{extras}, {IS_IMPORTED} boolean", *settled)
+        if IS_IMPORTED not in first:
+            rows = rows.withColumn(IS_IMPORTED, F.lit(True))
+        if not pending:
+            return rows
+        changes = self._changes(table, pending)
+        before = among(rows, changes, table.key[0]).select(*table.key, *table.imported, IS_IMPORTED)
+        changes = changes.join(before.hint("merge"), list(table.key), "left")
+        return apply_changes(rows, changes.fillna(False, [IS_IMPORTED]), table.key, _VERSION)
+
     def read_unmerged(self, table: Table) -> DataFrame:
         """The current rows and some that they replaced, as a plain scan that filters can prune."""
         settled, pending = self.live_paths(table)
@@ -118,7 +149,12 @@ class Database:
         """Fold everything since the last snapshot into a new one, so that reads are plain scans."""
         settled, pending = self.live_paths(table)
         if pending or len(settled) > 1:
-            self.replace(table, self.read(table))
+            rows = self.read_with_imported(table) if table.imported else self.read(table)
+            self._commit(table, "snapshot", rows, None)
+
+    def was_written(self, table: Table) -> bool:
+        """Whether a job has written to the table here."""
+        return bool(self._versions(table))
 
     def has(self, table: Table, tag: str | None) -> bool:
         """Whether a write with this tag has been committed."""
@@ -146,13 +182,17 @@ class Database:
             hidden += [v.path for v in written if v.number < max(snapshots, default=0)]
         return hidden
 
+    def _changes(self, table: Table, paths: list[str]) -> DataFrame:
+        return read_parquet(self.spark, f"{table.schema}, {CHANGE} string, {_VERSION} int", *paths)
+
     def _compact_if_due(self, table: Table) -> None:
-        """Rewrite only once the table has grown by a share, so the cost follows the writes."""
+        """Rewrite once the table has grown by a share, or has too many folders to read well."""
         settled, pending = self.live_paths(table)
         base, *recent = settled + pending
         if recent and len(recent) % _WRITES_BETWEEN_COMPACTIONS == 0:
             growth = sum(filesystem.size(self.spark, path) for path in recent)
-            if growth >= _GROWTH_BETWEEN_COMPACTIONS * filesystem.size(self.spark, base):
+            has_grown = growth >= _GROWTH_BETWEEN_COMPACTIONS * filesystem.size(self.spark, base)
+            if has_grown or len(recent) >= _MOST_RECENT_FOLDERS:
                 self.compact(table)
 
     def _commit(self, table: Table, kind: str, rows: DataFrame, tag: str | None) -> _Version:
@@ -189,3 +229,7 @@ class Database:
         names = (_FOLDER_NAME.fullmatch(path[len(folder) + 1 :].split("/")[0]) for path in paths)
         versions = (_Version(int(n[1]), n[2], n[3], f"{folder}/{n[0]}") for n in names if n)
         return sorted(versions, key=lambda version: version.number)
+
+
+# Where a job writes: a path, an open database such as a branch, or nowhere for a trial run.
+Location = str | Database | None

@@ -1,5 +1,7 @@
 """The declared schemas of the downloaded JSON documents, and strict parsing into them."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ VOTE = """struct<
 # A vote without its voters, of which only the shape of "votes" is checked.
 VOTE_HEADER = VOTE.replace("map<string, array<struct<id: string>>>", "struct<_: string>")
 
+_END_MARK = uuid.uuid4().hex
+
 
 def parse_documents(rows: DataFrame, schema: str) -> DataFrame:
     """Add ``is_json`` and ``doc``: whether ``body`` is one JSON value, and that value as typed.
@@ -40,13 +44,12 @@ def parse_documents(rows: DataFrame, schema: str) -> DataFrame:
 
     The text goes through the variant parser because ``from_json`` forgives some syntax errors and
     drops a whole list for one odd entry. Both stop reading after the first value, so the body is
-    parsed inside an envelope whose end is reached only if nothing trails it.
+    parsed as the first element of a list, and a mark that it cannot know must come second.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"_values":['), "body", F.lit('],"_end":true}')))
-    typed = F.try_variant_get(envelope, "$", f"struct<_values: array<{schema}>, _end: boolean>")
-    is_json = F.col("_end").isNotNull() & (F.size("_values") == 1)
+    envelope = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+    is_json = F.try_variant_get("_envelope", "$[1]", "string").eqNullSafe(_END_MARK)
+    doc = F.when(is_json, F.try_variant_get("_envelope", "$[0]", schema))
     # Filters are not pushed below a generator, where each would parse the body again.
-    parsed = rows.select("*", F.inline_outer(F.array(typed)))
-    return parsed.select(
-        *rows.columns, is_json.alias("is_json"), F.when(is_json, F.get("_values", 0)).alias("doc")
-    )
+    parsed = rows.withColumn("_envelope", F.explode(F.array(envelope)))
+    typed = F.struct(is_json.alias("is_json"), doc.alias("doc"))
+    return parsed.select(*rows.columns, F.inline(F.array(typed)))

@@ -1,19 +1,29 @@
 """The download: a tree of JSON files, or the same files packed into Parquet tables."""
 
+import re
 from abc import ABC, abstractmethod
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle import filesystem
+from hemicycle.functions.paths import congress_folder
 from hemicycle.functions.text import whole_number
 from hemicycle.functions.times import utc_wall_clock
 from hemicycle.sources.documents import SESSION, parse_documents
-from hemicycle.sources.parquet import FILE_STREAM_OPTIONS, no_rows, read_parquet, stream_parquet
+from hemicycle.sources.parquet import (
+    BINARY_SCHEMA,
+    no_rows,
+    read_parquet,
+    stream_files,
+    stream_parquet,
+)
 
 KINDS = ("bill", "amendment", "vote")
 ROSTER_FILE = "legislators.json"
+LATER_ROSTERS = "rosters"
 ROSTER_LISTS = ("current", "historical")
 SESSIONS_FILE = "congress.json"
 
@@ -57,6 +67,23 @@ class Download(ABC):
         """The rows of :meth:`roster` that come from one of ``ROSTER_LISTS``."""
         return self.roster().where(F.col("list_name").isin(*ROSTER_LISTS))
 
+    def unreadable_lists(self, file: str) -> list[str]:
+        """The files behind ``ROSTER_FILE`` or ``SESSIONS_FILE`` that hold no JSON array."""
+        return []
+
+    def congress_folders(self) -> list[str]:
+        """The all-digit folders at the top, even empty ones."""
+        paths = filesystem.glob(self.spark, self.folder, "[0-9]*")
+        names = (path.rsplit("/")[-1] for path in paths if filesystem.is_folder(self.spark, path))
+        return [name for name in names if re.fullmatch("[0-9]+", name)]
+
+    def congresses(self) -> DataFrame:
+        """Each ``congress`` that has a folder or a file."""
+        names = F.lit(self.congress_folders()).cast("array<string>")
+        named = self.spark.range(1).select(F.explode(names).alias("congress"))
+        filed = self.all_files().select(congress_folder(F.col("path")))
+        return named.union(filed).dropna().distinct()
+
     def all_files(self) -> DataFrame:
         """The files of every kind, with a ``kind`` column."""
         parts = (self.files(kind).withColumn("kind", F.lit(kind)) for kind in KINDS)
@@ -87,12 +114,11 @@ class PackedDownload(Download):
 class TreeDownload(Download):
     """Multi-line JSON files as the scraper leaves them, such as ``119/bills/hr/hr7/data.json``.
 
-    Spark does not see empty files, nor names that start with ``_`` or ``.``. Each folder is listed
-    once, so all steps of a job see the same files. A query that leaves out ``body`` opens none.
+    Each folder is listed once, so all steps of a job see the same files. A query that leaves out
+    ``body`` opens none. Spark's readers skip empty files and names that start with ``_`` or ``.``;
+    batch jobs fetch those one by one, and streams do not see them.
     """
 
-    _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._listed: dict[str, DataFrame] = {}
@@ -101,15 +127,20 @@ class TreeDownload(Download):
         return self._read(f"{congress or '*'}/{kind}s")
 
     def file_stream(self, kind: str) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").schema(self._BINARY_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
-        return self._relative(reader.load(f"{filesystem.literal(self.folder)}/*/{kind}s"))
+        pattern = f"{filesystem.literal(self.folder)}/*/{kind}s"
+        return self._relative(stream_files(self.spark, pattern))
 
     def roster(self) -> DataFrame:
-        """The merged roster file or, without one, the lists that it would be made from."""
-        if filesystem.exists(self.spark, f"{self.folder}/{ROSTER_FILE}"):
-            return self._roster_list("merged", ROSTER_FILE)
-        return self.roster_lists()
+        """The newest merged roster file or, without one, the lists that it would be made from."""
+        merged = self._merged_roster()
+        return self._roster_list("merged", merged) if merged else self.roster_lists()
+
+    def unreadable_lists(self, file: str) -> list[str]:
+        names = [file]
+        if file == ROSTER_FILE:
+            merged = self._merged_roster()
+            names = [merged] if merged else [f"legislators-{name}.json" for name in ROSTER_LISTS]
+        return [name for name in names if self._read(name).where(F.isnull(_elements())).count()]
 
     def roster_lists(self) -> DataFrame:
         lists = (self._roster_list(name, f"legislators-{name}.json") for name in ROSTER_LISTS)
@@ -122,24 +153,39 @@ class TreeDownload(Download):
     def _roster_list(self, name: str, file: str) -> DataFrame:
         return self._array_elements(file).select(F.lit(name).alias("list_name"), "body")
 
+    def _merged_roster(self) -> str | None:
+        patterns = ROSTER_FILE, f"{LATER_ROSTERS}/*/{ROSTER_FILE}"
+        paths = [path for one in patterns for path in filesystem.glob(self.spark, self.folder, one)]
+        paths.sort(key=lambda path: filesystem.modified_at(self.spark, path))
+        return paths[-1][len(self.folder) + 1 :] if paths else None
+
     def _array_elements(self, file: str) -> DataFrame:
-        """The JSON text of each element. A file that holds no array gives one ``null``."""
-        exact = F.transform(
-            F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"),
-            lambda element: F.to_json(element),
-        )
-        # The variant parser refuses the whole array if one of its objects repeats a key.
-        elements = F.coalesce(exact, F.from_json("body", "array<string>"), F.array(F.lit("null")))
-        return self._read(file).select(F.explode(elements).alias("body")).fillna("null")
+        """The JSON text of each element. A file that holds no array gives none."""
+        return self._read(file).select(F.explode(_elements()).alias("body")).fillna("null")
 
     def _read(self, pattern: str) -> DataFrame:
         if pattern not in self._listed:
             paths = list(map(filesystem.literal, filesystem.glob(self.spark, self.folder, pattern)))
             reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            files = reader.load(paths) if paths else no_rows(self.spark, self._BINARY_SCHEMA)
+            files = reader.load(paths) if paths else no_rows(self.spark, BINARY_SCHEMA)
+            if paths and (skipped := self._skipped(files, pattern)):
+                files = files.union(self.spark.createDataFrame(skipped, BINARY_SCHEMA))
             self._listed[pattern] = self._relative(files)
         return self._listed[pattern]
 
+    def _skipped(self, files: DataFrame, pattern: str) -> list[tuple]:
+        """The rows that the scan ``files`` lacks: those of hidden and of empty files."""
+        paths = filesystem.hidden_files(self.spark, self.folder, pattern)
+        if len(listed := files.inputFiles()) > files.count():
+            plain = [(unquote(address).replace(":///", ":/", 1),) for address in listed]
+            empty = self.spark.createDataFrame(plain, ["path"]).join(files, "path", "left_anti")
+            paths.update(path for (path,) in empty.toLocalIterator())
+        contents = ((path, filesystem.read_bytes(self.spark, path)) for path in sorted(paths))
+        return [
+            (path, filesystem.modified_at(self.spark, path), len(content), content)
+            for path, content in contents
+        ]
+
     def _relative(self, files: DataFrame) -> DataFrame:
         return files.select(
             F.substr("path", F.lit(len(self.folder) + 2)).alias("path"),
@@ -148,6 +194,14 @@ class TreeDownload(Download):
         )
 
 
+def _elements() -> Column:
+    """The JSON texts of the array in ``body``; null if it holds none."""
+    variants = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    exact = F.transform(variants, lambda element: F.to_json(element))
+    # The variant parser refuses the whole array if one of its objects repeats a key.
+    return F.coalesce(exact, F.from_json("body", "array<string>"))
+
+
 def open_download(spark: SparkSession, folder: str) -> Download:
     """The download in ``folder``, in whichever form it has."""
     folder = str(folder)

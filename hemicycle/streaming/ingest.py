@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.functions.times import timestamp_literal
-from hemicycle.operators.constraints import accepted
+from hemicycle.jobs.publish import republish
+from hemicycle.operators.constraints import REASON, accepted
 from hemicycle.operators.joins import among, lookup
 from hemicycle.operators.merge import keep_last
 from hemicycle.plans import amendments, ballots, bills, roll_calls
@@ -62,6 +63,7 @@ def follow_roll_calls(
                 partial(database.upsert, VOTE_ARRIVALS, fresh),
                 partial(database.append, quarantine_of(VOTE_META), rejects, tag),
             )
+        republish(database)
 
     return start(vote_files, database, "roll_calls", handle, every)
 
@@ -73,9 +75,9 @@ def follow_ballots(
 
     def handle(files: DataFrame, tag: str) -> None:
         with Scratch(database.spark) as scratch:
-            documents = scratch.stage(roll_calls.vote_documents(files))
+            documents = scratch.stage(roll_calls.vote_documents(files).drop(REASON))
             unnested = ballots.documents_to_unnest(documents, loaded=documents)
-            judged = ballots.judge_ballots(unnested, database.read(LEGISLATORS))
+            judged = scratch.stage(ballots.judge_ballots(unnested, database.read(LEGISLATORS)))
             winners = ballots.winning_ballots(judged, _ARRIVAL_ORDER)
             fresh = _unless_outdated(winners, documents, database, LIVE_BALLOTS)
             rejects = quarantine_rows(judged, LIVE_BALLOTS)
@@ -107,6 +109,7 @@ def follow_placeholders(
                 partial(database.upsert, AMENDMENTS, resolved),
                 partial(database.append, quarantine_of(AMENDMENTS), rejects, tag),
             )
+        republish(database)
 
     return start(amendment_files, database, "placeholders", handle, every)
 
@@ -139,10 +142,12 @@ def _unless_outdated(
     """The ``rows`` of a batch of ``documents``, less those that ``table`` has from a newer file.
 
     Only stored rows as new as the batch's oldest file can matter. Files arrive roughly in order,
-    so that filter lets Parquet skip nearly all of the table.
+    so that filter lets Parquet skip nearly all of the table. Of the rest, only the rows of the
+    batch's own roll calls are shuffled.
     """
     oldest = documents.agg(F.min("modified_at").cast("string")).first()[0]
     rivals = database.read_unmerged(table).where(F.col("modified_at") >= timestamp_literal(oldest))
+    rivals = among(rivals, documents, "vote_id")
     rivals = rivals.select(F.struct(*table.key).alias("key"), F.struct(*_ARRIVAL).alias("arrival"))
     newer = (F.col("key") == F.struct(*table.key)) & (F.col("arrival") > F.struct(*_ARRIVAL))
     return rows if rivals.isEmpty() else rows.join(rivals.hint("merge"), newer, "left_anti")

@@ -24,6 +24,8 @@ class Table:
     optional: tuple[str, ...] = ()
     also_unique: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    # Text columns that an imported table may have as well. No load reads or writes them.
+    imported: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -134,6 +136,7 @@ BALLOTS = Table(
         ForeignKey("vote_id", VOTE_META, "vote_id"),
         ForeignKey("legislator_id", LEGISLATORS, "id"),
     ),
+    imported=("bill_id",),
 )
 
 CHAMBER_SESSIONS = Table(
@@ -173,10 +176,11 @@ ENRICHED_VOTE_META = Table(
 )
 
 
+REJECT_COLUMNS = ["table_name", "path", "record_key", "reason"]
+
+
 def quarantine_of(table: Table) -> Table:
-    """The table that holds the records refused on their way into ``table``."""
-    return Table(
-        f"{table.name}_rejects",
-        {"table_name": "string", "path": "string", "record_key": "string", "reason": "string"},
-        optional=("record_key",),
-    )
+    """The records refused on their way into ``table``. Ballots are kept whole, for a retry."""
+    values = table.columns if table is BALLOTS else []
+    types = dict.fromkeys(REJECT_COLUMNS + values, "string")
+    return Table(f"{table.name}_rejects", types, optional=("record_key", *values))

@@ -34,6 +34,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A realistic download and database."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

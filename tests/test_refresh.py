@@ -7,9 +7,8 @@ import pytest
 
 from hemicycle.jobs import load
 from hemicycle.jobs.export import pack_download
-from hemicycle.jobs.loader import quarantined
 from hemicycle.jobs.maintenance import compact_tables, reset_tables
-from hemicycle.jobs.publish import enriched_vote_meta, latest_vote_ids, run_sql
+from hemicycle.jobs.publish import enriched_vote_meta, latest_vote_ids, quarantined, sql_over_tables
 from hemicycle.jobs.quality import QUALITY_CHECKS, quality_report
 from hemicycle.jobs.refresh import RefusedRecords, full_refresh, refresh
 from hemicycle.jobs.stamp import append_refresh_stamp
@@ -123,7 +122,7 @@ def test_enriched_view(spark, refreshed):
 
 def test_tables_answer_sql(spark, refreshed):
     statement = "SELECT count(*) FROM ballots JOIN latest_vote_ids USING (vote_id)"
-    assert rows_of(run_sql(spark, refreshed.location, statement)) == [(3,)]
+    assert rows_of(sql_over_tables(spark, refreshed.location, statement)) == [(3,)]
 
 
 def test_reports_find_the_bills_of_loaded_ballots(spark, refreshed):
