@@ -1,0 +1,102 @@
+"""Following tables that loading jobs write, in which a row can be revised or removed.
+
+The stream carries the names of newly written files. Each batch derives the affected rows again from
+the tables as they stand and stores the difference, so a revision or a replay counts nothing twice.
+"""
+
+import time
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from hemicycle import filesystem
+from hemicycle.operators.joins import among
+from hemicycle.operators.merge import diff
+from hemicycle.scratch import Scratch
+from hemicycle.sources.database import Database
+from hemicycle.sources.parquet import read_parquet, stream_files
+from hemicycle.streaming.runner import start, table_stream
+from hemicycle.tables import Table
+
+_COMMIT_SECONDS = 600
+
+
+class Derived(NamedTuple):
+    """A ``table`` whose ``rows`` follow from ``sources``, perhaps each from one roll call alone."""
+
+    table: Table
+    sources: tuple[Table, ...]
+    rows: Callable[..., DataFrame]
+    by_roll_call: bool = False
+
+
+def catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None,
+    follow_rows: Callable[..., StreamingQuery],
+    derived: Derived,
+) -> DataFrame:
+    """Bring a derived table up to date with the tables in ``data_dir``, and return it.
+
+    Plain Parquet tables only grow, so ``follow_rows`` can just add what arrives in them.
+    """
+    source = Database.open(spark, data_dir)
+    database = Database.for_writing(spark, location, data_dir)
+    if any(map(source.was_written, derived.sources)):
+        query = follow_commits(source, database, derived)
+    else:
+        streams = (table_stream(spark, data_dir, table) for table in derived.sources)
+        query = follow_rows(*streams, database)
+    query.awaitTermination()
+    return database.read(derived.table)
+
+
+def follow_commits(
+    source: Database, database: Database, derived: Derived, every: str | None = None
+) -> StreamingQuery:
+    """Keep a derived table in ``database`` equal to what the tables of ``source`` give."""
+    spark, table = database.spark, derived.table
+
+    def handle(files: DataFrame, _) -> None:
+        parents = files.select(F.regexp_replace("path", "/[^/]*$", "")).distinct()
+        folders = [folder for (folder,) in parents.collect()]
+        _await_commits(spark, folders)
+        with Scratch(spark) as scratch:
+            frames = [database.read(table), *map(source.read, derived.sources)]
+            if derived.by_roll_call and _are_changes(source, derived.sources, folders):
+                touched = scratch.stage(read_parquet(spark, "vote_id string", *folders).distinct())
+                frames = [among(frame, touched, "vote_id") for frame in frames]
+            held, inputs = frames[0].select(table.columns), frames[1:]
+            wanted = scratch.stage(derived.rows(*inputs).select(table.columns))
+            _store_difference(database, table, held, wanted)
+
+    places = ",".join(f"{one.name}.parquet,{one.name}/*/part-*" for one in derived.sources)
+    files = stream_files(spark, f"{filesystem.literal(source.location)}/{{{places}}}")
+    return start(files.select("path"), database, f"{table.name}.commits", handle, every)
+
+
+def _are_changes(source: Database, tables: tuple[Table, ...], folders: list[str]) -> bool:
+    return set(folders) <= {path for table in tables for path in source.live_paths(table)[1]}
+
+
+def _await_commits(spark: SparkSession, folders: list[str]) -> None:
+    """A write shows its files just before its marker. One that stays unmarked has failed."""
+    for folder in (one for one in folders if Database.is_version(one)):
+        deadline = filesystem.modified_at(spark, folder).timestamp() + _COMMIT_SECONDS
+        while not filesystem.exists(spark, f"{folder}/_SUCCESS") and time.time() < deadline:
+            time.sleep(0.5)
+
+
+def _store_difference(database: Database, table: Table, held: DataFrame, wanted: DataFrame) -> None:
+    """Put ``wanted`` in the place of ``held``. A table without a key is rewritten if rows go."""
+    if table.key:
+        database.apply(table, diff(held, wanted, table.key, delete_missing=True))
+    elif held.exceptAll(wanted).isEmpty():
+        database.append(table, wanted.exceptAll(held))
+    else:
+        others = database.read(table).join(held.select("vote_id"), "vote_id", "left_anti")
+        database.replace(table, others.unionByName(wanted))

@@ -1,4 +1,6 @@
-"""Tables derived from streams in which each roll call and each ballot arrives once."""
+"""Tables derived from roll calls and ballots. In a ``follow_*`` stream each arrives once."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from hemicycle.plans.tallies import tally
 from hemicycle.plans.views import SUBJECT, latest_per_subject
 from hemicycle.scratch import Scratch
 from hemicycle.sources.database import Database
-from hemicycle.streaming.runner import start, table_stream
+from hemicycle.streaming.commits import Derived, catch_up
+from hemicycle.streaming.runner import start
 from hemicycle.tables import BALLOTS, ENRICHED_VOTE_META, VOTE_META, Table
 
 LATEST_VOTES = Table(
@@ -65,51 +68,59 @@ def follow_tallies(
     batch adds its counts to the stored ones, and its tag keeps a replay from adding them twice.
     """
 
-    def combined(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("vote_id").agg(
-            *(F.max(name).alias(name) for name in ("chamber", "result")),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
-        )
-
     def handle(batch: DataFrame, tag: str) -> None:
-        counts = tally(batch, "vote_id", "chamber", "result")
-        is_ballot = F.isnull("chamber")
-        other = F.when(is_ballot, F.col("ballot_count") - F.col("yea") - F.col("nay"))
         with Scratch(database.spark) as scratch:
-            arrived = scratch.stage(counts.withColumn("other", other).select(LIVE_TALLIES.columns))
+            arrived = scratch.stage(_partial_tallies(batch))
             held = among(database.read(LIVE_TALLIES), arrived, "vote_id")
-            database.upsert(LIVE_TALLIES, combined(arrived.unionByName(held)), tag)
+            database.upsert(LIVE_TALLIES, _combined(arrived.unionByName(held)), tag)
+
+    return start(_events(roll_calls, ballots), database, LIVE_TALLIES.name, handle, every)
 
-    events = roll_calls.select("vote_id", "chamber", "result").unionByName(
+
+def _events(roll_calls: DataFrame, ballots: DataFrame) -> DataFrame:
+    return roll_calls.select("vote_id", "chamber", "result").unionByName(
         ballots.select("vote_id", "position"), allowMissingColumns=True
     )
-    return start(events, database, LIVE_TALLIES.name, handle, every)
+
+
+def _partial_tallies(events: DataFrame) -> DataFrame:
+    is_ballot = F.isnull("chamber")
+    other = F.when(is_ballot, F.col("ballot_count") - F.col("yea") - F.col("nay"))
+    counts = tally(events, "vote_id", "chamber", "result")
+    return counts.withColumn("other", other).select(LIVE_TALLIES.columns)
+
+
+def _combined(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("vote_id").agg(
+        *(F.max(name).alias(name) for name in ("chamber", "result")),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
+    )
 
 
 def stream_latest_votes(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Catch up :func:`follow_latest_votes`, and return its table."""
-    database = Database.for_writing(spark, location, data_dir)
-    follow_latest_votes(table_stream(spark, data_dir, VOTE_META), database).awaitTermination()
-    return database.read(LATEST_VOTES)
+    """Catch up ``latest_votes`` with the roll calls in ``data_dir``, and return it."""
+    derived = Derived(LATEST_VOTES, (VOTE_META,), latest_per_subject)
+    return catch_up(spark, data_dir, location, follow_latest_votes, derived)
 
 
 def stream_enriched_roll_calls(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Catch up :func:`follow_enriched_roll_calls`, and return its feed."""
-    database = Database.for_writing(spark, location, data_dir)
-    roll_calls = table_stream(spark, data_dir, VOTE_META)
-    follow_enriched_roll_calls(roll_calls, database).awaitTermination()
-    return database.read(ENRICHED_FEED)
+    """Catch up ``enriched_feed`` with the roll calls in ``data_dir``, and return it."""
+    enrich = partial(enrich_from, Database.open(spark, data_dir))
+    derived = Derived(ENRICHED_FEED, (VOTE_META,), enrich, by_roll_call=True)
+    return catch_up(spark, data_dir, location, follow_enriched_roll_calls, derived)
 
 
 def stream_live_tallies(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Catch up :func:`follow_tallies`, and return its table."""
-    database = Database.for_writing(spark, location, data_dir)
-    streams = (table_stream(spark, data_dir, table) for table in (VOTE_META, BALLOTS))
-    follow_tallies(*streams, database).awaitTermination()
-    return database.read(LIVE_TALLIES)
+    """Catch up ``live_tallies`` with the roll calls and ballots in ``data_dir``, and return it."""
+
+    def recount(roll_calls: DataFrame, ballots: DataFrame) -> DataFrame:
+        return _combined(_partial_tallies(_events(roll_calls, ballots)))
+
+    derived = Derived(LIVE_TALLIES, (VOTE_META, BALLOTS), recount, by_roll_call=True)
+    return catch_up(spark, data_dir, location, follow_tallies, derived)

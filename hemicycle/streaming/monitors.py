@@ -10,7 +10,8 @@ from hemicycle.functions.votes import carried
 from hemicycle.sources.database import Database
 from hemicycle.sources.documents import parse_documents
 from hemicycle.sources.download import open_download
-from hemicycle.streaming.runner import start, table_stream
+from hemicycle.streaming.commits import Derived, catch_up
+from hemicycle.streaming.runner import start
 from hemicycle.tables import VOTE_META, Table
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -33,13 +34,16 @@ def follow_weekly_activity(
     roll_calls: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Count in ``weekly_activity`` each chamber's roll calls in the week from each midnight."""
+    return _keep_current(_weekly_counts(roll_calls), database, WEEKLY_ACTIVITY, every)
+
+
+def _weekly_counts(roll_calls: DataFrame) -> DataFrame:
     periods = roll_calls.groupBy("chamber", F.window("date", "7 days", "1 day")).agg(
         F.count("*").alias("roll_calls"),
         F.count("amendment_id").alias("amendment_votes"),
         F.count_if(carried(F.col("result"))).alias("carried"),
     )
-    counts = periods.withColumn("period_start", F.col("window.start"))
-    return _keep_current(counts, database, WEEKLY_ACTIVITY, every)
+    return periods.withColumn("period_start", F.col("window.start"))
 
 
 def follow_arrivals(
@@ -70,10 +74,9 @@ def _keep_current(
 def stream_weekly_activity(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Catch up :func:`follow_weekly_activity`, and return its table."""
-    database = Database.for_writing(spark, location, data_dir)
-    follow_weekly_activity(table_stream(spark, data_dir, VOTE_META), database).awaitTermination()
-    return database.read(WEEKLY_ACTIVITY)
+    """Catch up ``weekly_activity`` with the roll calls in ``data_dir``, and return it."""
+    derived = Derived(WEEKLY_ACTIVITY, (VOTE_META,), _weekly_counts)
+    return catch_up(spark, data_dir, location, follow_weekly_activity, derived)
 
 
 def stream_arrival_monitor(
