@@ -34,11 +34,11 @@ class Derived(NamedTuple):
 
 
 def catch_up(
+    derived: Derived,
+    follow_rows: Callable[..., StreamingQuery],
     spark: SparkSession,
     data_dir: str,
     location: str | None,
-    follow_rows: Callable[..., StreamingQuery],
-    derived: Derived,
 ) -> DataFrame:
     """Bring a derived table up to date with the tables in ``data_dir``, and return it.
 

@@ -102,7 +102,7 @@ def stream_latest_votes(
 ) -> DataFrame:
     """Catch up ``latest_votes`` with the roll calls in ``data_dir``, and return it."""
     derived = Derived(LATEST_VOTES, (VOTE_META,), latest_per_subject)
-    return catch_up(spark, data_dir, location, follow_latest_votes, derived)
+    return catch_up(derived, follow_latest_votes, spark, data_dir, location)
 
 
 def stream_enriched_roll_calls(
@@ -111,7 +111,7 @@ def stream_enriched_roll_calls(
     """Catch up ``enriched_feed`` with the roll calls in ``data_dir``, and return it."""
     enrich = partial(enrich_from, Database.open(spark, data_dir))
     derived = Derived(ENRICHED_FEED, (VOTE_META,), enrich, by_roll_call=True)
-    return catch_up(spark, data_dir, location, follow_enriched_roll_calls, derived)
+    return catch_up(derived, follow_enriched_roll_calls, spark, data_dir, location)
 
 
 def stream_live_tallies(
@@ -123,4 +123,4 @@ def stream_live_tallies(
         return _combined(_partial_tallies(_events(roll_calls, ballots)))
 
     derived = Derived(LIVE_TALLIES, (VOTE_META, BALLOTS), recount, by_roll_call=True)
-    return catch_up(spark, data_dir, location, follow_tallies, derived)
+    return catch_up(derived, follow_tallies, spark, data_dir, location)

@@ -76,7 +76,7 @@ def stream_weekly_activity(
 ) -> DataFrame:
     """Catch up ``weekly_activity`` with the roll calls in ``data_dir``, and return it."""
     derived = Derived(WEEKLY_ACTIVITY, (VOTE_META,), _weekly_counts)
-    return catch_up(spark, data_dir, location, follow_weekly_activity, derived)
+    return catch_up(derived, follow_weekly_activity, spark, data_dir, location)
 
 
 def stream_arrival_monitor(
