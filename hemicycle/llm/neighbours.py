@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm.expressions import whole_text
 
-_ARCS_PER_PARTITION = 8
+_ARCS_PER_PARTITION = 32
 _LOWEST_ID = -(2**63)
 
 
