@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm.expressions import bind, indices, uniform, whole_text, window_hashes, words_of
 
-SAMPLES = 32
+SAMPLES = 64
 TERM_WORDS = 2
 
 _SAMPLE_DIGITS = 8
@@ -97,7 +97,9 @@ def _priority(term: Column, weight: Column, sample: Column) -> Column:
     def at_level(r: Column) -> Column:
         return F.pow(u1, F.exp(-r * F.floor(F.log(weight / u3) / r)))
 
-    return bind(F.log((1 + F.log(u2) / F.log(u1)) / u3), at_level)
+    # The level is 0 if u2 < u1 ** (weight - 1), which Bernoulli's inequality shows without a power.
+    is_lowest = 1 - u2 > (weight - 1) * (1 - u1)
+    return F.when(is_lowest, u1).otherwise(bind(F.log((1 + F.log(u2) / F.log(u1)) / u3), at_level))
 
 
 def _draw(term: Column, sample: Column, number: int) -> Column:
