@@ -37,7 +37,7 @@ def fingerprint(
         *groups, "content", F.inline(_terms(whole_text(), term_words, samples, seed))
     )
     winners = (
-        F.max(F.coalesce(F.get("priorities", sample), _draw(F.col("term"), F.lit(sample), 0)))
+        F.max(F.coalesce(F.get("priorities", sample), uniform(F.lit(sample), "term")))
         for sample in range(samples)
     )
     sampled = terms.groupBy(*groups, "content").agg(F.array(*winners).alias("winners"))
@@ -62,7 +62,8 @@ def _terms(text: Column, term_words: int, samples: int, seed: int) -> Column:
     """
 
     def entry(term: Column, weight: Column) -> Column:
-        priorities = F.transform(indices(F.lit(samples)), lambda n: _priority(term, weight, n))
+        draws = F.transform(indices(F.lit(samples)), lambda sample: uniform(sample, term))
+        priorities = bind(draws, lambda first_draws: _priorities(first_draws, weight))
         return F.struct(term.alias("term"), F.when(weight > 1, priorities).alias("priorities"))
 
     def counted(terms: Column) -> Column:
@@ -83,8 +84,8 @@ def _terms(text: Column, term_words: int, samples: int, seed: int) -> Column:
     return bind(F.sort_array(window_hashes(words, term_words)), counted)
 
 
-def _priority(term: Column, weight: Column, sample: Column) -> Column:
-    """``exp(-a)`` for Ioffe's ``a``; the term with the highest is sampled.
+def _priorities(first_draws: Column, weight: Column) -> Column:
+    """Per sample, ``exp(-a)`` for Ioffe's ``a``. The term with the highest is sampled.
 
     The method draws ``r`` and ``c`` from Gamma(2, 1) and a uniform ``beta``, and sets
     ``level = floor(ln(weight) / r + beta)`` and ``a = c / exp(r * (level - beta + 1))``. Here these
@@ -92,18 +93,17 @@ def _priority(term: Column, weight: Column, sample: Column) -> Column:
     They have the same joint distribution, and ``a`` becomes ``e1 / exp(r * level)``, which
     identifies term and level. A weight of 1 always has level 0, so its priority is the first draw.
     """
-    u1, u2, u3 = (_draw(term, sample, number) for number in range(3))
 
-    def at_level(r: Column) -> Column:
-        return F.pow(u1, F.exp(-r * F.floor(F.log(weight / u3) / r)))
+    def priority(u1: Column, u2: Column) -> Column:
+        def at_level(u3: Column) -> Column:
+            step = F.log((1 + F.log(u2) / F.log(u1)) / u3)
+            return bind(step, lambda r: F.pow(u1, F.exp(-r * F.floor(F.log(weight / u3) / r))))
 
-    # The level is 0 if u2 < u1 ** (weight - 1), which Bernoulli's inequality shows without a power.
-    is_lowest = 1 - u2 > (weight - 1) * (1 - u1)
-    return F.when(is_lowest, u1).otherwise(bind(F.log((1 + F.log(u2) / F.log(u1)) / u3), at_level))
+        # The level is 0 if u2 < u1 ** (weight - 1). Bernoulli's inequality often shows it cheaply.
+        is_lowest = 1 - u2 > (weight - 1) * (1 - u1)
+        return F.when(is_lowest, u1).otherwise(bind(uniform(u2), at_level))
 
-
-def _draw(term: Column, sample: Column, number: int) -> Column:
-    return uniform(3 * sample + number, term)
+    return F.zip_with(first_draws, F.transform(first_draws, lambda u1: uniform(u1)), priority)
 
 
 def _digits(priority: Column) -> Column:
