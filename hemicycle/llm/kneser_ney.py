@@ -34,6 +34,7 @@ from hemicycle.scratch import Scratch, stage
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 3.0
 
+_MEASURES = ("uses", *CLASSES)
 _TOKEN = re.compile(r"[^\W_]{1,6}")
 _ROTATION = 23
 _COUNTED_BYTES = 2**23
@@ -61,6 +62,13 @@ class Terms(NamedTuple):
     table: DataFrame
 
 
+class Estimates(NamedTuple):
+    """Terms from the ``whole`` input, and for a ``trial`` on the rows set aside, without those."""
+
+    whole: Terms
+    trial: Terms
+
+
 def tokenise(texts: pa.Array) -> Tokens:
     """Cut each distinct word once, and lay out the tokens of all."""
     words = split_words(pc.utf8_lower(texts))
@@ -82,12 +90,23 @@ def term_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.column_stack([tokens, ~contexts, rotated ^ tokens])
 
 
-def estimate(labelled: DataFrame, discount: float = DISCOUNT) -> Terms:
-    """The terms of both models, from the ``text`` and ``label`` of every row."""
+def estimate(labelled: DataFrame, discount: float = DISCOUNT) -> Estimates:
+    """The terms of both models, from one pass over each row's ``text``, ``label`` and ``aside``."""
     with Scratch(labelled.sparkSession) as scratch:
         counts = scratch.stage(_marginals(_pair_counts(labelled), discount))
+
+        def terms_of(part: str) -> Terms:
+            own = (F.col(f"{part}_{name}").alias(name) for name in _MEASURES)
+            return _terms(counts.select("context", "token", *own).where("uses > 0"), discount)
+
+        return Estimates(*map(terms_of, Estimates._fields))
+
+
+def _terms(counts: DataFrame, discount: float) -> Terms:
+    with Scratch(counts.sparkSession) as scratch:
         constants, tokens = _token_terms(counts.where(F.isnull("context")), discount)
-        pairs = counts.dropna().withColumns({name: _kept(name, discount) for name in CLASSES})
+        pairs = counts.dropna().where(F.col("toxic") > discount)
+        pairs = pairs.withColumns({name: _kept(name, discount) for name in CLASSES})
 
         spent = pairs.groupBy("context").agg(F.struct(*map(_total, CLASSES)).alias("spent"))
         reserve = _by_class(lambda name: F.col(name) + 1 - F.col("spent")[name]).alias("reserve")
@@ -138,32 +157,41 @@ def _pair_counts(labelled: DataFrame) -> DataFrame:
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], _COUNTED_BYTES):
-                yield count(batch["text"][rows], batch["label"][rows].to_numpy())
+                for aside in batch["aside"][rows].unique():
+                    own = batch[rows].filter(pc.equal(batch["aside"][rows], aside))
+                    counted = count(own["text"], own["label"].to_numpy())
+                    yield counted.append_column("aside", pa.repeat(aside, len(counted)))
 
     schema = "shard long, context array<long>, token array<long>, "
-    schema += ", ".join(f"{name} array<int>" for name in CLASSES)
-    packed = labelled.select(arrow_text().alias("text"), "label").mapInArrow(count_all, schema)
-    unpacked = packed.repartition("shard").select("shard", F.inline(F.arrays_zip(*names)))
-    return unpacked.groupBy("shard", "context", "token").agg(*map(_total, CLASSES))
+    schema += "".join(f"{name} array<int>, " for name in CLASSES) + "aside boolean"
+    texts = labelled.select(arrow_text().alias("text"), "label", "aside")
+    packed = texts.mapInArrow(count_all, schema).repartition("shard")
+    unpacked = packed.select("shard", "aside", F.inline(F.arrays_zip(*names)))
+    in_trial = (~F.col("aside")).cast("int")
+    return unpacked.groupBy("shard", "context", "token").agg(
+        *(F.sum(name).alias(f"whole_{name}") for name in CLASSES),
+        *(F.sum(F.col(name) * in_trial).alias(f"trial_{name}") for name in CLASSES),
+    )
 
 
 def _marginals(pairs: DataFrame, discount: float) -> DataFrame:
-    """In one pass: continuations by token, uses by context, and pairs that keep their counts."""
+    """In one pass: continuations by token, uses by context, and pairs that may keep a count."""
     context, token, nothing = F.col("context"), F.col("token"), F.lit(None)
-
-    def entry(context_: Column, token_: Column, counts: list[Column], uses: Column) -> Column:
-        values = zip([context_, token_, uses, *counts], ["context", "token", "uses", *CLASSES])
-        return F.struct(*(value.cast("long").alias(name) for value, name in values))
-
-    counts = [F.col(name) for name in CLASSES]
-    always = (
-        entry(nothing, token, [count > 0 for count in counts], F.lit(1)),
-        entry(context, nothing, counts, sum(counts)),
+    pairs = pairs.withColumns(
+        {f"{part}_uses": F.expr(f"{part}_ordinary + {part}_toxic") for part in Estimates._fields}
     )
-    with_own = F.array(*always, entry(context, token, counts, sum(counts)))
-    entries = F.when(F.col("toxic") > discount, with_own).otherwise(F.array(*always))
-    grouped = pairs.select(F.inline(entries)).groupBy("context", "token")
-    return grouped.agg(*map(_total, ["uses", *CLASSES]))
+    names = [f"{part}_{name}" for part in Estimates._fields for name in _MEASURES]
+    counts = [F.col(name) for name in names]
+
+    def entry(*values: Column) -> Column:
+        named = zip(values, ["context", "token", *names])
+        return F.struct(*(value.cast("long").alias(name) for value, name in named))
+
+    continuation = entry(nothing, token, *(count > 0 for count in counts))
+    always = continuation, entry(context, nothing, *counts)
+    with_own = F.array(*always, entry(context, token, *counts))
+    entries = F.when(F.col("whole_toxic") > discount, with_own).otherwise(F.array(*always))
+    return pairs.select(F.inline(entries)).groupBy("context", "token").agg(*map(_total, names))
 
 
 def _token_terms(continuations: DataFrame, discount: float) -> tuple[tuple[float, ...], DataFrame]:

@@ -65,25 +65,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all documents with a usable label, where 1 means toxic.
 
-    A fifth of them, but at most ``calibration_rows``, calibrate the score, and all others are
-    counted. Without toxic examples, every text scores below 0.5.
+    All of them are counted. A fifth, but at most ``calibration_rows``, also calibrate the score,
+    under trial models that leave them out. Without toxic examples, every text scores below 0.5.
     """
     labels = stage(usable_labels(labels))
     is_aside = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_ONE_IN)) == 0
     aside = stage(sample_labels(docs, labels.where(is_aside), settings.calibration_rows))
-    counted = labels.join(F.broadcast(aside), "doc_id", "left_anti")
+    marks = F.broadcast(aside.select("doc_id", F.lit(True).alias("aside")))
+    counted = labels.join(marks, "doc_id", "left").fillna(False, ["aside"])
     counted = counted.hint("broadcast" if labels.count() <= BROADCAST_LABELS else "merge")
     texts = docs.select("doc_id", "text")
     terms = estimate(texts.join(counted, "doc_id"), settings.discount)
-    likelihoods = likelihood_function(terms, settings)
 
-    unseen = likelihoods(texts.join(F.broadcast(aside), "doc_id"))
+    unseen = likelihood_function(terms.trial, settings)(texts.join(F.broadcast(aside), "doc_id"))
     unseen = unseen.join(F.broadcast(aside), "doc_id").select(_difference(), "label", "doc_id")
     rows = first_by_hash(unseen.toDF("gap", "label", "doc_id"), settings.calibration_rows).collect()
     # Two imagined documents keep the score sensible where labels are few.
     gaps, known = np.array([(0, 0), (4, 1), *(row[:2] for row in rows)], float).T
     (slope,), intercept = fit_logistic(gaps[:, None], known, penalty=0.01)
-    return ToxicityModel(likelihoods, float(slope), intercept)
+    return ToxicityModel(likelihood_function(terms.whole, settings), float(slope), intercept)
 
 
 def _difference() -> Column:

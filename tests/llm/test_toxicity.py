@@ -67,14 +67,16 @@ def test_likelihoods_equal_the_formulas_wherever_the_terms_lie(spark, as_if_larg
 
     scored = [(None, "no id"), (-2, None), (-1, "Quimp, QUIMP_an!")]
     scored += sorted(corpus(10, seed=2) * 2)
-    expected = []
-    for _, text in scored:
-        chances = [[probability(label, *pair) for label in (0, 1)] for pair in pairs_of(text)]
-        logs = [(log(plain), log(0.98 * plain + 0.02 * toxic)) for plain, toxic in chances]
-        expected.append(np.mean(logs, axis=0))
-    label = (F.col("doc_id") % 4 == 0).cast("int")
-    terms = estimate(documents(spark, rows).withColumn("label", label), discount=1.5)
-    for in_tasks in (40, 10**6):
+    label, aside = (F.col("doc_id") % 4 == 0).cast("int"), F.col("doc_id") >= 150
+    labelled = documents(spark, rows).withColumns({"label": label, "aside": aside})
+    whole, trial = estimate(labelled, discount=1.5)
+    cases = [(whole, rows, 40), (whole, rows, 10**6), (trial, rows[:150], 10**6)]
+    for terms, counted, in_tasks in cases:
+        probability, expected = textbook_model(counted, discount=1.5)[0], []
+        for _, text in scored:
+            chances = [[probability(label, *pair) for label in (0, 1)] for pair in pairs_of(text)]
+            logs = [(log(plain), log(0.98 * plain + 0.02 * toxic)) for plain, toxic in chances]
+            expected.append(np.mean(logs, axis=0))
         likelihoods = likelihood_function(terms, Settings(broadcast_terms=in_tasks))
         found = rows_of(likelihoods(documents(spark, scored)), "doc_id", "ordinary", "toxic")
         assert np.array([row[1:] for row in found]) == pytest.approx(np.array(expected))
