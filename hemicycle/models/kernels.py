@@ -33,21 +33,28 @@ def unpack(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return (64 * numbers[:, None] + np.arange(64)).ravel()[voted], votes
 
 
-def pair_statistics(_, piece: pa.RecordBatch) -> dict:
-    """Per pair ``a <= b``: roll calls shared and agreed, and the product of their centred votes."""
+def pair_agreements(_, piece: pa.RecordBatch) -> dict:
+    """Per pair ``a <= b``: on how many roll calls both voted, and on how many they ``agreed``."""
     members, votes = unpack(piece["words"])
     votes = votes.astype(float)
-    voted = np.abs(votes)
+    pairs, cells = _pairs_that_met(members, np.abs(votes))
+    return pairs | {"agreed": (pairs["shared"] + (votes.T @ votes)[cells].astype(np.int64)) // 2}
+
+
+def pair_products(_, piece: pa.RecordBatch) -> dict:
+    """Per pair ``a <= b``: the roll calls shared, and the ``product`` of their centred votes."""
+    members, votes = unpack(piece["words"])
+    voted = np.abs(votes).astype(float)
     centred = votes - voted * (votes.sum(axis=1) / voted.sum(axis=1))[:, None]
+    pairs, cells = _pairs_that_met(members, voted)
+    return pairs | {"product": (centred.T @ centred)[cells]}
+
+
+def _pairs_that_met(members: np.ndarray, voted: np.ndarray) -> tuple[dict, tuple]:
+    """The columns ``a``, ``b`` and ``shared``, and the pairs' cells in a matrix of members."""
     shared = voted.T @ voted
     a, b = np.nonzero(np.triu(shared))
-    return {
-        "a": members[a],
-        "b": members[b],
-        "shared": shared[a, b].astype(np.int64),
-        "agreed": (shared + votes.T @ votes)[a, b].astype(np.int64) // 2,
-        "product": (centred.T @ centred)[a, b],
-    }
+    return {"a": members[a], "b": members[b], "shared": shared[a, b].astype(np.int64)}, (a, b)
 
 
 def leading_axes(pairs: pd.DataFrame, dimensions: int) -> pd.DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.bitmaps import bitmap, word_of
 from hemicycle.functions.votes import YEA
-from hemicycle.models.kernels import leading_axes, pair_statistics
+from hemicycle.models.kernels import leading_axes, pair_agreements, pair_products
 from hemicycle.operators.arrow import map_pieces
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import fits_broadcast, lookup
 from hemicycle.plans.tallies import sided, with_congress
 from hemicycle.scratch import stage
 
@@ -64,23 +64,27 @@ class BallotMatrix:
         """Computed once, for models that pass over it repeatedly."""
         return replace(self, rows=stage(self.rows))
 
-    def pairs(self) -> DataFrame:
-        """``shared``, ``agreed`` and ``product`` per group and pair of members ``a <= b``.
+    def pairs(self, kernel: Callable[..., dict], measure: str, kind: str) -> DataFrame:
+        """``shared`` and the kernel's ``measure`` per group and pair of members ``a <= b``.
 
         Each task multiplies its piece of the matrix by itself, and Spark adds up the products. So
         no row is ever made for a pair of ballots.
         """
         # An id starts with its chamber, and pieces from one chamber hold fewer members.
         rows = self.rows.select(*self.groups, F.left("vote_id", F.lit(1)).alias("piece"), "words")
-        schema = "a bigint, b bigint, shared bigint, agreed bigint, product double"
-        partial = map_pieces(rows, [*self.groups, "piece"], pair_statistics, schema)
-        sums = (F.sum(name).alias(name) for name in ("shared", "agreed", "product"))
+        schema = f"a bigint, b bigint, shared bigint, {measure} {kind}"
+        partial = map_pieces(rows, [*self.groups, "piece"], kernel, schema)
+        sums = (F.sum(name).alias(name) for name in ("shared", measure))
         return partial.groupBy(*self.groups, "a", "b").agg(*sums)
 
     def named_pairs(self) -> DataFrame:
-        """:meth:`pairs` with the ids ``member_a <= member_b``."""
-        pairs = lookup(self.pairs(), self.members.toDF("member_a", "a"), "a", spread_by="b")
-        return lookup(pairs, self.members.toDF("member_b", "b"), "b", spread_by="a")
+        """:meth:`pairs` with the roll calls ``agreed`` on, and the ids ``member_a <= member_b``."""
+        pairs = self.pairs(pair_agreements, "agreed", "bigint")
+        for end, other in ("ab", "ba"):
+            # A join that is not broadcast reads its input twice, to find hot keys first.
+            pairs = pairs if fits_broadcast(self.members) else stage(pairs)
+            pairs = lookup(pairs, self.members.toDF(f"member_{end}", end), end, spread_by=other)
+        return pairs
 
     def principal_axes(self, dimensions: int) -> DataFrame:
         """Per group and member: ``votes_cast``, and their entries in the leading ``axes``.
@@ -91,7 +95,7 @@ class BallotMatrix:
         columns = [*self.groups, "member", "votes_cast", "axes"]
         groups = self.rows.select(*self.groups).schema.toDDL()
         axes = (
-            self.pairs()
+            self.pairs(pair_products, "product", "double")
             .groupBy(*self.groups)
             .applyInPandas(
                 lambda pairs: leading_axes(pairs, dimensions)[columns],
