@@ -48,6 +48,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(target)
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    filesystem, target = resolve(spark, path)
+    filesystem.createNewFile(target)
+
+
 def modified_at(spark: SparkSession, path: str) -> datetime:
     """When a file was last written."""
     filesystem, target = resolve(spark, path)

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 # How many characters of its title identify a nomination.
 NOMINATION_KEY_LENGTH = 10
 
+# The part of a stored table for ids that do not plainly name one congress.
+OTHER_PART = 0
+
 _CONGRESS_IN_VOTE_ID = r"-([0-9]+)\."
+_SOLE_CONGRESS = r"^[^-]*-([0-9]{1,4})(?:\.[^-]*)?$"
 
 
 def compose_bill_id(bill: Column) -> Column:
@@ -34,6 +38,12 @@ def in_congress(vote_id: Column, congress: str) -> Column:
     return vote_id.contains(f"-{congress}.")
 
 
+def congress_part(identifier: Column) -> Column:
+    """Where the id of a vote or bill is stored: its congress, below 10,000, or ``OTHER_PART``."""
+    congress = F.regexp_extract(identifier, _SOLE_CONGRESS, 1)
+    return F.coalesce(congress.try_cast("int"), F.lit(OTHER_PART))
+
+
 def subject_key(
     bill_id: Column, nomination_title: Column, length: int = NOMINATION_KEY_LENGTH
 ) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hemicycle.jobs.publish import republish
 from hemicycle.operators.constraints import REASON, accepted
-from hemicycle.operators.joins import among
 from hemicycle.operators.merge import diff, keep_last
 from hemicycle.plans import amendments, ballots, bills, legislators, roll_calls, sessions
 from hemicycle.plans.verdicts import UNREADABLE, quarantine_rows
@@ -157,9 +156,10 @@ class Loader:
     def stored_counterparts(self, batch: Batch) -> DataFrame:
         """The stored rows that a batch could replace.
 
-        A small download is thus compared with a large table without shuffling the table.
+        A small download is thus compared with a large table without shuffling the table, or reading
+        other congresses.
         """
-        return among(self.database.read(batch.table), batch.ids, batch.table.key[0])
+        return self.database.read_among(batch.table, batch.ids, batch.table.key[0])
 
     def merge(self, batch: Batch) -> DataFrame:
         """Upsert the batch, writing only the rows that differ, and return those changes."""

@@ -73,7 +73,8 @@ def reload_congress(
 def _replace_congress(loader: Loader, batch: Batch, congress: str) -> None:
     database, table = loader.database, batch.table
     replaced = in_congress(F.col("vote_id"), congress)
-    changes = diff(database.read(table).where(replaced), batch.rows, table.key, delete_missing=True)
+    stored = database.read(table, [int(congress)]).where(replaced)
+    changes = diff(stored, batch.rows, table.key, delete_missing=True)
     # A misfiled document of another congress was not compared with its stored rows, if it has any.
     changes = changes.withColumn(CHANGE, F.when(replaced, F.col(CHANGE)).otherwise(UPDATE))
     others = database.read(quarantine_of(table)).where(~F.col("path").startswith(f"{congress}/"))

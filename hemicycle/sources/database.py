@@ -7,7 +7,9 @@
     <location>/bills/000002-changes/      rows inserted, updated or deleted since
     <location>/site_meta/000001-appended/ rows added to a table that only grows
 
-A folder counts once Spark has marked it with ``_SUCCESS``. So a failed write leaves the table as
+The snapshots of the largest tables are partitioned by congress, so an update reads only its own.
+
+A folder counts once it has been marked with ``_SUCCESS``. So a failed write leaves the table as
 it was, a DataFrame that is being read stays valid, and an upsert writes only its own rows. A table
 has one writer at a time. Nothing is ever deleted here; see :meth:`Database.superseded`.
 """
@@ -16,12 +18,14 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle import filesystem
+from hemicycle.functions.identifiers import OTHER_PART, congress_part
 from hemicycle.operators.joins import among
 from hemicycle.operators.merge import CHANGE, UPDATE, apply_changes
 from hemicycle.scratch import Scratch
@@ -31,7 +35,9 @@ from hemicycle.tables import Table
 logger = logging.getLogger(__name__)
 
 IS_IMPORTED = "_is_imported"
+PART = "congress_part"
 
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|changes|appended)(?:-([\w.-]+))?")
 _WRITES_BETWEEN_COMPACTIONS = 16
@@ -84,15 +90,29 @@ class Database:
         """A database in scratch space that starts with these tables, without copying them."""
         return Database(self.spark, Scratch(self.spark).new_path(), base=self)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written."""
+    def read(self, table: Table, congresses: Iterable[int] | None = None) -> DataFrame:
+        """The table's current rows; none if it was never written.
+
+        With ``congresses``, partitions that cannot hold them are skipped. Other rows may remain.
+        """
         settled, pending = self.live_paths(table)
         rows = read_parquet(self.spark, table.schema, *settled)
+        if congresses is not None and PART in rows.columns:
+            rows = rows.where(F.col(PART).isin(OTHER_PART, *congresses))
+        rows = rows.drop(PART)
         if not pending:
             return rows
         changes = self._changes(table, pending)
         return apply_changes(rows, changes, table.key, _VERSION if len(pending) > 1 else None)
 
+    def read_among(self, table: Table, others: DataFrame, on: str) -> DataFrame:
+        """The current rows whose ``on`` occurs in ``others``, which should be cheap to read."""
+        congresses = None
+        if on == table.parted_by and any(map(self._has_parts, self.live_paths(table)[0])):
+            parts = others.select(congress_part(F.col(on))).distinct()
+            congresses = [part for (part,) in parts.collect()]
+        return among(self.read(table, congresses), others, on)
+
     def read_with_imported(self, table: Table) -> DataFrame:
         """The current rows with the table's ``imported`` columns, valid where ``IS_IMPORTED``.
 
@@ -104,7 +124,8 @@ class Database:
             absent = dict.fromkeys(table.imported, F.lit(None).cast("string"))
             return self.read(table).withColumns(absent | {IS_IMPORTED: F.lit(False)})
         extras = "".join(f", {column} string" for column in table.imported)
-        rows = read_parquet(self.spark, f"{table.schema}{extras}, {IS_IMPORTED} boolean", *settled)
+        schema = f"{table.schema}{extras}, {IS_IMPORTED} boolean"
+        rows = read_parquet(self.spark, schema, *settled).drop(PART)
         if IS_IMPORTED not in first:
             rows = rows.withColumn(IS_IMPORTED, F.lit(True))
         if not pending:
@@ -116,8 +137,8 @@ class Database:
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """The current rows and some that they replaced, as a plain scan that filters can prune."""
-        settled, pending = self.live_paths(table)
-        return read_parquet(self.spark, table.schema, *settled, *pending)
+        rows, changes = (read_parquet(self.spark, table.schema, *p) for p in self.live_paths(table))
+        return rows.drop(PART).union(changes)
 
     def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -206,9 +227,23 @@ class Database:
         if kind == "changes":
             rows = rows.withColumn(_VERSION, F.lit(number))
         path = f"{self.location}/{table.name}/{name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        if kind == "snapshot" and table.parted_by:
+            self._write_parts(rows, table.parted_by, path)
+        else:
+            rows.write.option(_MARKS_SUCCESS, True).parquet(path)
         return _Version(number, kind, tag, path)
 
+    def _write_parts(self, rows: DataFrame, column: str, path: str) -> None:
+        parted = rows.withColumn(PART, congress_part(F.col(column)))
+        parted.write.option(_MARKS_SUCCESS, False).parquet(path, partitionBy=PART)
+        if not self._has_parts(path):
+            # Readers need a file to learn the columns from, and streams one to notice.
+            rows.limit(0).write.parquet(path, mode="append")
+        filesystem.make_file(self.spark, f"{path}/_SUCCESS")
+
+    def _has_parts(self, path: str) -> bool:
+        return bool(filesystem.glob(self.spark, path, f"{PART}=*"))
+
     def _tagged(self, table: Table, tag: str | None) -> _Version | None:
         committed = self._versions(table) if tag else []
         return next((version for version in committed if version.tag == tag), None)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle import filesystem
-from hemicycle.operators.joins import among
 from hemicycle.operators.merge import diff
 from hemicycle.scratch import Scratch
-from hemicycle.sources.database import Database
+from hemicycle.sources.database import PART, Database
 from hemicycle.sources.parquet import read_parquet, stream_files
 from hemicycle.streaming.runner import start, table_stream
 from hemicycle.tables import Table
@@ -62,19 +61,22 @@ def follow_commits(
     spark, table = database.spark, derived.table
 
     def handle(files: DataFrame, _) -> None:
-        parents = files.select(F.regexp_replace("path", "/[^/]*$", "")).distinct()
+        parents = files.select(F.regexp_replace("path", f"(/{PART}=[0-9]+)?/[^/]*$", "")).distinct()
         folders = [folder for (folder,) in parents.collect()]
         _await_commits(spark, folders)
         with Scratch(spark) as scratch:
-            frames = [database.read(table), *map(source.read, derived.sources)]
+            tables = [(database, table), *((source, one) for one in derived.sources)]
             if derived.by_roll_call and _are_changes(source, derived.sources, folders):
                 touched = scratch.stage(read_parquet(spark, "vote_id string", *folders).distinct())
-                frames = [among(frame, touched, "vote_id") for frame in frames]
+                frames = [home.read_among(one, touched, "vote_id") for home, one in tables]
+            else:
+                frames = [home.read(one) for home, one in tables]
             held, inputs = frames[0].select(table.columns), frames[1:]
             wanted = scratch.stage(derived.rows(*inputs).select(table.columns))
             _store_difference(database, table, held, wanted)
 
-    places = ",".join(f"{one.name}.parquet,{one.name}/*/part-*" for one in derived.sources)
+    layouts = ".parquet", "/*/part-*", f"/*/{PART}=*/part-*"
+    places = ",".join(one.name + layout for one in derived.sources for layout in layouts)
     files = stream_files(spark, f"{filesystem.literal(source.location)}/{{{places}}}")
     return start(files.select("path"), database, f"{table.name}.commits", handle, every)
 

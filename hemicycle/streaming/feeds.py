@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.jobs.publish import enrich_from
-from hemicycle.operators.joins import among
 from hemicycle.operators.merge import diff, keep_latest_with_ties
 from hemicycle.plans.tallies import tally
 from hemicycle.plans.views import SUBJECT, latest_per_subject
@@ -21,6 +20,7 @@ LATEST_VOTES = Table(
     "latest_votes",
     {"vote_id": "string", SUBJECT: "string", "date": "timestamp_ntz", "result": "string"},
     key=("vote_id",),
+    parted_by=SUBJECT,
 )
 ENRICHED_FEED = Table("enriched_feed", ENRICHED_VOTE_META.types)
 _COUNTS = ("yea", "nay", "other")
@@ -29,6 +29,7 @@ LIVE_TALLIES = Table(
     {"vote_id": "string", "chamber": "string", "result": "string"}
     | dict.fromkeys(_COUNTS, "bigint"),
     key=("vote_id",),
+    parted_by="vote_id",
 )
 
 
@@ -40,7 +41,7 @@ def follow_latest_votes(
     def handle(batch: DataFrame, _) -> None:
         with Scratch(database.spark) as scratch:
             arrived = scratch.stage(latest_per_subject(batch).select(LATEST_VOTES.columns))
-            held = among(database.read(LATEST_VOTES), arrived, SUBJECT)
+            held = database.read_among(LATEST_VOTES, arrived, SUBJECT)
             contenders = arrived.unionByName(held).distinct()
             latest = keep_latest_with_ties(contenders, SUBJECT, "date", spread_by="vote_id")
             database.apply(LATEST_VOTES, diff(held, latest, LATEST_VOTES.key, delete_missing=True))
@@ -71,7 +72,7 @@ def follow_tallies(
     def handle(batch: DataFrame, tag: str) -> None:
         with Scratch(database.spark) as scratch:
             arrived = scratch.stage(_partial_tallies(batch))
-            held = among(database.read(LIVE_TALLIES), arrived, "vote_id")
+            held = database.read_among(LIVE_TALLIES, arrived, "vote_id")
             database.upsert(LIVE_TALLIES, _combined(arrived.unionByName(held)), tag)
 
     return start(_events(roll_calls, ballots), database, LIVE_TALLIES.name, handle, every)

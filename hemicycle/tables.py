@@ -26,6 +26,8 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     # Text columns that an imported table may have as well. No load reads or writes them.
     imported: tuple[str, ...] = ()
+    # An id by whose congress the table is partitioned. Such a table is never appended to.
+    parted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -121,6 +123,7 @@ VOTE_META = Table(
     key=("vote_id",),
     optional=("bill_id", "nomination_title", "amendment_id"),
     foreign_keys=(ForeignKey("amendment_id", AMENDMENTS, "amendment_id"),),
+    parted_by="vote_id",
 )
 
 BALLOTS = Table(
@@ -137,6 +140,7 @@ BALLOTS = Table(
         ForeignKey("legislator_id", LEGISLATORS, "id"),
     ),
     imported=("bill_id",),
+    parted_by="vote_id",
 )
 
 CHAMBER_SESSIONS = Table(
