@@ -26,6 +26,11 @@ AS_IF_LARGE = {
 }
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows by name, from the space-separated ``columns`` and their values."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file with the columns of ``table``; absent values are null."""
     fields = (field.replace("`", "").split() for field in SCHEMAS[table].split(","))

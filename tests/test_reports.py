@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from hemicycle.reports import attendance, bills, eligibility, parties, sponsors
-from tests.support import rows_of, write_tables
+from tests.support import records, rows_of, write_tables
 
 START = datetime(2025, 3, 1, 23, 30)
 AN_HOUR_ON = START + timedelta(hours=1)
@@ -28,10 +28,6 @@ ROLL_CALLS = {
 }
 
 
-def records(columns: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row)) for row in rows]
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     terms = {
