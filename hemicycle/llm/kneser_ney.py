@@ -15,7 +15,7 @@ In logarithms, a token's probability is a constant plus three terms, for the tok
 the pair. The model is the table of these terms, and an absent one is 0.
 """
 
-import re
+import sys
 from collections.abc import Callable, Iterator
 from math import log
 from typing import NamedTuple
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.llm.batches import arrow_text, as_lists, ranges, slices, split_words, string_hashes
+from hemicycle.llm.batches import arrow_text, as_lists, ranges, scramble, slices
 from hemicycle.operators.joins import lookup
 from hemicycle.scratch import Scratch, stage
 
@@ -35,7 +35,10 @@ CLASSES = ("ordinary", "toxic")
 DISCOUNT = 3.0
 
 _MEASURES = ("uses", *CLASSES)
-_TOKEN = re.compile(r"[^\W_]{1,6}")
+_TOKEN_CHARS = 6
+_IS_LETTER_OR_DIGIT = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
+_ODD = 0x9E3779B97F4A7C15
+_BOUNDARY = 1
 _ROTATION = 23
 _COUNTED_BYTES = 2**23
 _ROWS_PER_PARTITION = 16
@@ -51,7 +54,7 @@ class Tokens(NamedTuple):
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context and token of each distinct pair, and for each token which pair it ends."""
-        distinct, which = np.unique(np.roll(self.codes, 1) << 32 | self.codes, return_inverse=True)
+        distinct, which = _distinct(np.roll(self.codes, 1) << 32 | self.codes)
         return distinct >> 32, distinct % 2**32, which
 
 
@@ -70,24 +73,25 @@ class Estimates(NamedTuple):
 
 
 def tokenise(texts: pa.Array) -> Tokens:
-    """Cut each distinct word once, and lay out the tokens of all."""
-    words = split_words(pc.utf8_lower(texts))
-    cut = pa.array([*map(_TOKEN.findall, words.distinct.to_pylist()), [""]])
-    encoded = cut.flatten().dictionary_encode()
-    places, sizes = encoded.indices.to_numpy(), cut.value_lengths().to_numpy()[words.codes]
-    owners = np.repeat(words.owners, sizes)
-    codes = np.full(len(owners) + len(texts), places[-1], np.int64)
-    starts = cut.offsets.to_numpy()[words.codes]
-    codes[np.arange(len(owners)) + owners] = places[ranges(starts, sizes)]
-    owners = np.repeat(np.arange(len(texts)), np.bincount(owners, minlength=len(texts)) + 1)
-    return Tokens(string_hashes(encoded.dictionary).view(np.int64), codes, owners)
-
-
-def term_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of the three terms for each pair of hashes."""
+    """Cut and hash the tokens of all texts at once, on one array of their code points."""
+    lowered = pc.utf8_lower(texts)
+    joined = " ".join([*lowered.to_pylist(), " " * _TOKEN_CHARS])
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    starts, room = _token_starts(points)
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(_TOKEN_CHARS):
+        hashes *= _ODD
+        hashes += points[at:][starts] * (room > at)
+    ends = np.searchsorted(starts, np.cumsum(pc.utf8_length(lowered).to_numpy() + 1))
+    bounded = scramble(np.insert(hashes, ends, _BOUNDARY)).view(np.int64)
+    owners = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0) + 1)
+    return Tokens(*_distinct(bounded), owners)
+
+
+def pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The key of each pair's term. A token's key is its hash, and a context's the complement."""
     bits = contexts.view(np.uint64)
-    rotated = (bits << _ROTATION | bits >> (64 - _ROTATION)).view(np.int64)
-    return np.column_stack([tokens, ~contexts, rotated ^ tokens])
+    return (bits << _ROTATION | bits >> (64 - _ROTATION)).view(np.int64) ^ tokens
 
 
 def estimate(labelled: DataFrame, discount: float = DISCOUNT) -> Estimates:
@@ -102,6 +106,21 @@ def estimate(labelled: DataFrame, discount: float = DISCOUNT) -> Estimates:
         return Estimates(*map(terms_of, Estimates._fields))
 
 
+def _token_starts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token starts, and how many letters and digits follow from there on."""
+    edges = np.flatnonzero(np.diff(_IS_LETTER_OR_DIGIT[points], prepend=False))
+    runs, ends = edges[::2], edges[1::2]
+    cuts = (ends - runs - 1) // _TOKEN_CHARS + 1
+    starts = np.repeat(runs, cuts) + _TOKEN_CHARS * ranges(np.zeros_like(cuts), cuts)
+    return starts, np.repeat(ends, cuts) - starts
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
 def _terms(counts: DataFrame, discount: float) -> Terms:
     with Scratch(counts.sparkSession) as scratch:
         constants, tokens = _token_terms(counts.where(F.isnull("context")), discount)

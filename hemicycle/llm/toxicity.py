@@ -11,12 +11,13 @@ from math import log
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.llm.batches import arrow_text, as_lists, batch_function
-from hemicycle.llm.kneser_ney import CLASSES, DISCOUNT, Terms, estimate, term_keys, tokenise
+from hemicycle.llm.kneser_ney import CLASSES, DISCOUNT, Terms, Tokens, estimate, pair_keys, tokenise
 from hemicycle.llm.labels import first_by_hash, sample_labels, usable_labels
 from hemicycle.llm.logistic import fit_logistic, sigmoid
 from hemicycle.llm.rows import row_key
@@ -60,6 +61,39 @@ class ToxicityModel(NamedTuple):
         return self.likelihoods(docs).withColumn("score", sigmoid(log_odds))
 
 
+class _LocalTerms(NamedTuple):
+    """A task's ``keys``, their ``values`` by class with a final 0, and the others' bit set."""
+
+    keys: pd.Index
+    values: np.ndarray
+    bits: np.ndarray
+
+    def look_up(self, found: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: the sum of its local terms, its three keys, and which of them may be remote.
+
+        Each distinct token is looked up once. Only a context with a term has pairs with one.
+        """
+        hashes, contexts, tokens = found.hashes, np.roll(found.codes, 1), found.codes
+        token_places, token_is_remote = self._find(hashes)
+        context_places, context_is_remote = self._find(~hashes)
+        keys = pair_keys(hashes[contexts], hashes[tokens])
+        asked = ((context_places >= 0) | context_is_remote)[contexts]
+        places, is_remote = np.full(len(keys), -1), np.zeros(len(keys), bool)
+        places[asked], is_remote[asked] = self._find(keys[asked])
+        terms = token_places[tokens], context_places[contexts], places
+        return (
+            sum(self.values.take(own, axis=1) for own in terms),
+            np.stack([hashes[tokens], ~hashes[contexts], keys]).T,
+            np.stack([token_is_remote[tokens], context_is_remote[contexts], is_remote]).T,
+        )
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place, or -1, and whether it may be among the remote terms."""
+        places = self.keys.get_indexer(keys)
+        marks = self.bits[(keys >> 6) % len(self.bits)] >> (keys & 63) & 1
+        return places, (places < 0) & (marks == 1)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
 ) -> ToxicityModel:
@@ -125,36 +159,26 @@ def _local_sums(
 
     Those have the sum of their terms so far, and the ``keys`` that a bit set says may be remote.
     """
-    local = terms.table.where(F.col("uses") >= least_uses).toArrow().sort_by("key")
-    table = remote.sparkSession.sparkContext.broadcast(
-        (
-            np.append(local["key"], np.iinfo(np.int64).max),
-            np.array([np.append(local[name], 0) for name in CLASSES]),
-            _bit_set(remote),
-        )
-    )
+    local = terms.table.where(F.col("uses") >= least_uses).toArrow()
+    values = np.array([np.append(local[name], 0) for name in CLASSES])
+    table = _LocalTerms(pd.Index(local["key"].to_numpy()), values, _bit_set(remote))
+    shared = remote.sparkSession.sparkContext.broadcast(table)
     constants = np.array(terms.constants)[:, None]
 
     def sum_up(texts: pa.Array) -> tuple:
-        known_keys, known_terms, bits = table.value
         found = tokenise(texts)
-        contexts, tokens, which = found.pairs()
-        keys = term_keys(found.hashes[contexts], found.hashes[tokens])
-        places = np.searchsorted(known_keys, keys)
-        is_known = known_keys[places] == keys
-        marks = bits[(keys >> 6) % len(bits)] >> (keys & 63) & 1
-        is_remote = ~is_known & (marks == 1)
-        ordinary, toxic = constants + (known_terms[:, places] * is_known).sum(axis=2)
+        local_sums, keys, is_remote = shared.value.look_up(found)
+        ordinary, toxic = constants + local_sums
         mixed = np.logaddexp(toxic + log(toxic_weight), ordinary + log(1 - toxic_weight))
 
-        waits = is_remote.any(axis=1)[which]
-        late = which[waits]
+        waits = is_remote.any(axis=1)
+        late = np.flatnonzero(waits)
         late_keys = as_lists(keys[late][is_remote[late]], is_remote[late].sum(axis=1))
         deferred = [ordinary[late], toxic[late], late_keys]
         deferred = pa.StructArray.from_arrays(deferred, names=[*CLASSES, "keys"])
         return (
             np.bincount(found.owners),
-            *(np.bincount(found.owners, sums[which] * ~waits) for sums in (ordinary, mixed)),
+            *(np.bincount(found.owners, sums * ~waits) for sums in (ordinary, mixed)),
             as_lists(deferred, np.bincount(found.owners[waits], minlength=len(texts))),
         )
 

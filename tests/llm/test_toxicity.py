@@ -4,10 +4,11 @@ from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hemicycle.llm.kneser_ney import estimate
+from hemicycle.llm.kneser_ney import estimate, tokenise
 from hemicycle.llm.toxicity import Settings, fit_toxicity, likelihood_function
 from tests.llm.support import documents, labels, prose, with_clashes
 from tests.support import rows_of
@@ -59,6 +60,19 @@ def textbook_model(rows: list[tuple], discount: float):
     return probability, [*follows[2], "unseen"]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_tokens_are_those_of_the_pattern_in_any_script(seed):
+    random = Random(seed)
+    alphabet = "aaaabBÉß7²語𝒳😀_- \n\0"
+    texts = ["", "abcdef abcdefa", "!"]
+    texts += ["".join(random.choices(alphabet, k=random.randrange(60))) for _ in range(200)]
+    expected = [(owner, token) for owner, text in enumerate(texts) for _, token in pairs_of(text)]
+    found = tokenise(pa.array(texts))
+    assert found.owners.tolist() == [owner for owner, _ in expected]
+    spellings = {(code, token) for code, (_, token) in zip(found.codes, expected)}
+    assert len(spellings) == len(found.hashes) == len({token for _, token in expected})
+
+
 def test_likelihoods_equal_the_formulas_wherever_the_terms_lie(spark, as_if_large):
     rows = corpus(200, seed=1)
     probability, tokens = textbook_model(rows, discount=1.5)
