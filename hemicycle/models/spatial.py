@@ -1,9 +1,8 @@
 """Spatial models: members are points, and each roll call is a line that divides them."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +10,14 @@ from hemicycle.functions.identifiers import congress_of
 from hemicycle.functions.votes import NAY, YEA
 from hemicycle.models.kernels import fit_roll_calls, unpack
 from hemicycle.models.matrix import SITTING, BallotMatrix
-from hemicycle.operators.arrow import collect_parameters, map_pieces
 from hemicycle.operators.joins import lookup
 from hemicycle.plans.tallies import sided, with_congress, with_roll_call
 from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META
 
+_BLOCK_ROLL_CALLS = 4096
+
 
 def ideal_points(spark: SparkSession, location: str) -> DataFrame:
     """Members' ``score`` on the main dimension of voting in each congress and chamber.
@@ -59,19 +59,11 @@ def impute_ballots(wanted: DataFrame, known: BallotMatrix, dimensions: int = 2)
     """
     matrix = known.staged()
     places = stage(spectral_places(matrix, dimensions))
-    shared = broadcast_places(wanted.sparkSession, collect_parameters(places))
-
-    def dividing_lines(sitting: tuple, piece: pa.RecordBatch) -> dict:
-        members, votes = unpack(piece["words"])
-        lines = fit_roll_calls(votes, shared.value[sitting].loc[members].to_numpy())
-        return {"vote_id": piece["vote_id"], "line": list(lines)}
-
-    lines = map_pieces(matrix.rows, SITTING, dividing_lines, "vote_id string, line array<double>")
     seat = [*SITTING, "legislator_id"]
     placed = lookup(wanted, places.select(*seat, "place"), seat, spread_by="vote_id")
     line, place = F.col("line"), F.col("place")
     log_odds = line[0] + sum(line[d + 1] * F.zeroifnull(place[d]) for d in range(dimensions))
-    return lookup(placed, stage(lines.drop(*SITTING)), "vote_id").select(
+    return lookup(placed, stage(_dividing_lines(matrix, places)), "vote_id").select(
         *wanted.columns, F.when(log_odds < 0, NAY).otherwise(YEA).alias("predicted")
     )
 
@@ -84,11 +76,22 @@ def spectral_places(matrix: BallotMatrix, dimensions: int) -> DataFrame:
     return sized.withColumn("place", place).drop("axes", "seats")
 
 
-def broadcast_places(spark: SparkSession, places: pd.DataFrame) -> Broadcast:
-    """Give every task, per congress and chamber, a table of places indexed by ``member``."""
-    return spark.sparkContext.broadcast(
-        {
-            sitting: pd.DataFrame(np.stack(seats["place"]), index=seats["member"])
-            for sitting, seats in places.groupby(SITTING)
-        }
-    )
+def _dividing_lines(matrix: BallotMatrix, places: DataFrame) -> DataFrame:
+    """Each roll call's ``line``. Each block of roll calls meets a copy of its chamber's places."""
+
+    def fit(roll_calls: pa.Table, seats: pa.Table) -> pa.Table:
+        lines = []
+        if len(roll_calls):
+            members, votes = unpack(roll_calls["words"].combine_chunks())
+            own = seats["place"].take(pc.index_in(pa.array(members), seats["member"]))
+            lines = list(fit_roll_calls(votes, np.stack(own.to_numpy())))
+        line = pa.array(lines, pa.list_(pa.float64()))
+        return roll_calls.select(["vote_id"]).append_column("line", line)
+
+    needed = F.ceil(F.count("*") / _BLOCK_ROLL_CALLS).cast("int").alias("blocks")
+    sizes = stage(matrix.rows.groupBy(SITTING).agg(needed))
+    one_block, each_block = F.pmod(F.hash("vote_id"), "blocks") + 1, F.sequence(F.lit(1), "blocks")
+    dealt = lookup(matrix.rows, sizes, SITTING, spread_by="vote_id").withColumn("block", one_block)
+    copies = stage(lookup(places, sizes, SITTING)).withColumn("block", F.explode(each_block))
+    blocks = dealt.groupBy(*SITTING, "block").cogroup(copies.groupBy(*SITTING, "block"))
+    return blocks.applyInArrow(fit, "vote_id string, line array<double>")

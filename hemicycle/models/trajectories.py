@@ -5,6 +5,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from hemicycle.models.kernels import (
 )
 from hemicycle.models.matrix import SITTING, BallotMatrix
 from hemicycle.models.scales import on_one_scale
-from hemicycle.models.spatial import broadcast_places, spectral_places
+from hemicycle.models.spatial import spectral_places
 from hemicycle.operators.arrow import collect_parameters, map_pieces
 from hemicycle.plans.tallies import with_congress
 from hemicycle.sources.database import Database
@@ -76,7 +77,7 @@ def _people(database: Database) -> DataFrame:
 
 def _improve(matrix: BallotMatrix, seats: pd.DataFrame, reach: float) -> pd.DataFrame:
     """One pass over the ballots: refit every roll call's line, then move every member."""
-    shared = broadcast_places(matrix.rows.sparkSession, seats)
+    shared = _broadcast_places(matrix.rows.sparkSession, seats)
 
     def derivatives(sitting: tuple, piece: pa.RecordBatch) -> dict:
         members, votes = unpack(piece["words"])
@@ -100,6 +101,16 @@ def _improve(matrix: BallotMatrix, seats: pd.DataFrame, reach: float) -> pd.Data
     return seats.assign(place=list(places), covariance=list(np.linalg.inv(information + np.eye(2))))
 
 
+def _broadcast_places(spark: SparkSession, places: pd.DataFrame) -> Broadcast:
+    """Give every task, per congress and chamber, a table of places indexed by ``member``."""
+    return spark.sparkContext.broadcast(
+        {
+            sitting: pd.DataFrame(np.stack(seats["place"]), index=seats["member"])
+            for sitting, seats in places.groupby(SITTING)
+        }
+    )
+
+
 def _largest_move(before: pd.DataFrame, after: pd.DataFrame) -> float:
     """In standard errors, and apart from an affine map of each chamber, which changes no result."""
     moves = []

@@ -164,6 +164,15 @@ def test_held_out_bills_do_not_leak(spark, odd, odd_rows, tmp_path):
     assert_unmoved(spark, job, folders, ["bill_id", "probability"], len(held_out))
 
 
+def test_imputed_ballots_do_not_depend_on_blocks(spark, sample, empty, monkeypatch):
+    columns = "vote_id", "legislator_id", "position", "predicted"
+    whole = rows_of(spatial.predict_missing_ballots(spark, sample), *columns)
+    assert sum(row[2] == row[3] for row in whole) >= 0.93 * len(whole) > 0
+    monkeypatch.setattr(spatial, "_BLOCK_ROLL_CALLS", 2)
+    assert rows_of(spatial.predict_missing_ballots(spark, sample), *columns) == whole
+    assert spatial.predict_missing_ballots(spark, empty).isEmpty()
+
+
 def test_hidden_ballots_do_not_leak(spark, odd, odd_rows, tmp_path):
     numbers = {row["vote_id"]: row["vote_number"] for row in odd_rows["vote_meta"]}
 
