@@ -40,6 +40,7 @@ _IS_LETTER_OR_DIGIT = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.
 _ODD = 0x9E3779B97F4A7C15
 _BOUNDARY = 1
 _ROTATION = 23
+_CUT_BYTES = 2**19
 _COUNTED_BYTES = 2**23
 _ROWS_PER_PARTITION = 16
 _CONTEXT_SALTS = 16
@@ -54,7 +55,7 @@ class Tokens(NamedTuple):
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context and token of each distinct pair, and for each token which pair it ends."""
-        distinct, which = _distinct(np.roll(self.codes, 1) << 32 | self.codes)
+        distinct, which = np.unique(np.roll(self.codes, 1) << 32 | self.codes, return_inverse=True)
         return distinct >> 32, distinct % 2**32, which
 
 
@@ -73,19 +74,12 @@ class Estimates(NamedTuple):
 
 
 def tokenise(texts: pa.Array) -> Tokens:
-    """Cut and hash the tokens of all texts at once, on one array of their code points."""
-    lowered = pc.utf8_lower(texts)
-    joined = " ".join([*lowered.to_pylist(), " " * _TOKEN_CHARS])
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    starts, room = _token_starts(points)
-    hashes = np.zeros(len(starts), np.uint64)
-    for at in range(_TOKEN_CHARS):
-        hashes *= _ODD
-        hashes += points[at:][starts] * (room > at)
-    ends = np.searchsorted(starts, np.cumsum(pc.utf8_length(lowered).to_numpy() + 1))
-    bounded = scramble(np.insert(hashes, ends, _BOUNDARY)).view(np.int64)
-    owners = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0) + 1)
-    return Tokens(*_distinct(bounded), owners)
+    """The tokens of one or more texts. They are cut in short runs of texts, which bounds memory."""
+    parts = (_token_hashes(texts[rows]) for rows in slices(texts, _CUT_BYTES))
+    hashes, sizes = map(np.concatenate, zip(*parts))
+    encoded = pa.array(hashes).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.int64)
+    return Tokens(encoded.dictionary.to_numpy(), codes, np.repeat(np.arange(len(texts)), sizes))
 
 
 def pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -106,6 +100,20 @@ def estimate(labelled: DataFrame, discount: float = DISCOUNT) -> Estimates:
         return Estimates(*map(terms_of, Estimates._fields))
 
 
+def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens' hashes, from one array of code points, and how many tokens each text has."""
+    lowered = pc.utf8_lower(texts)
+    joined = " ".join([*lowered.to_pylist(), " " * _TOKEN_CHARS])
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    starts, room = _token_starts(points)
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(_TOKEN_CHARS):
+        hashes *= _ODD
+        hashes += points[at:][starts] * (room > at)
+    ends = np.searchsorted(starts, np.cumsum(pc.utf8_length(lowered).to_numpy() + 1))
+    return scramble(np.insert(hashes, ends, _BOUNDARY)).view(np.int64), np.diff(ends, prepend=0) + 1
+
+
 def _token_starts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each token starts, and how many letters and digits follow from there on."""
     edges = np.flatnonzero(np.diff(_IS_LETTER_OR_DIGIT[points], prepend=False))
@@ -115,12 +123,6 @@ def _token_starts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.repeat(ends, cuts) - starts
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, and each value's place among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
-
-
 def _terms(counts: DataFrame, discount: float) -> Terms:
     with Scratch(counts.sparkSession) as scratch:
         constants, tokens = _token_terms(counts.where(F.isnull("context")), discount)
