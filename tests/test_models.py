@@ -308,6 +308,25 @@ def test_rare_themes_are_found_among_many_words_and_no_ballot_is_lost(spark, tmp
     assert sorted(topic for *_, topic in found) == [topics.NO_TOPIC, 0, 1, 2, 3]
 
 
+def test_themes_are_found_among_twenty_thousand_equally_rare_words(spark):
+    # Made up for the test: words that are only runs of letters.
+    random, texts = Random(0), []
+    vocabulary = ["".join(letters) + "word" for letters in product("abcdefghijkl", repeat=4)]
+    themes = [vocabulary[:10_000], vocabulary[10_000:20_000]]
+    for own in themes * 4:
+        dealt = random.sample(own, len(own))
+        texts += [(" ".join(dealt[start : start + 5]),) for start in range(0, len(own), 5)]
+    weights = topics.learn_topics(spark.createDataFrame(texts, "text string"), 2).toPandas()
+    assert sorted(sorted(own) for _, own in weights.groupby("topic")["word"]) == themes
+
+
+def test_fewer_words_than_topics_or_none(spark):
+    texts = [(f"oaks elms {place}",) for place in ("north", "south", "east", "west")]
+    texts = spark.createDataFrame([*texts, (None,)], "text string")
+    assert {row.word for row in topics.learn_topics(texts, 3).collect()} == {"oaks", "elms"}
+    assert topics.learn_topics(texts.limit(0), 3).isEmpty()
+
+
 def test_a_small_chamber_within_a_long_roster_is_unpacked():
     row = [{"word": 100 * word, "yea": 1, "nay": -(2**63)} for word in range(400)]
     members, votes = unpack(pa.array([row, row[:1]]))
