@@ -8,8 +8,9 @@ word share their first token. For a class, with the discount D,
 
 where a token's continuations are the distinct contexts that it follows, each reserve is the count
 that discounting freed, plus one, and ``shared`` is the continuation distribution of both classes
-together. Pairs count once per document, and only those that the toxic class has more than D times
-keep a count of their own. What is rare thus gets nearly the same probability from both models.
+together. Pairs count once per document, and each class keeps them by its own counts. The discount
+leaves nothing of a count up to D, so what is that rare in both classes gives no evidence: most rare
+words of a toxic text are ordinary ones.
 
 In logarithms, a token's probability is a constant plus three terms, for the token, its context and
 the pair. The model is the table of these terms, and an absent one is 0.
@@ -126,7 +127,7 @@ def _token_starts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _terms(counts: DataFrame, discount: float) -> Terms:
     with Scratch(counts.sparkSession) as scratch:
         constants, tokens = _token_terms(counts.where(F.isnull("context")), discount)
-        pairs = counts.dropna().where(F.col("toxic") > discount)
+        pairs = counts.dropna().where(F.greatest(*CLASSES) > discount)
         pairs = pairs.withColumns({name: _kept(name, discount) for name in CLASSES})
 
         spent = pairs.groupBy("context").agg(F.struct(*map(_total, CLASSES)).alias("spent"))
@@ -211,7 +212,8 @@ def _marginals(pairs: DataFrame, discount: float) -> DataFrame:
     continuation = entry(nothing, token, *(count > 0 for count in counts))
     always = continuation, entry(context, nothing, *counts)
     with_own = F.array(*always, entry(context, token, *counts))
-    entries = F.when(F.col("whole_toxic") > discount, with_own).otherwise(F.array(*always))
+    keeps_count = F.greatest(*(f"whole_{name}" for name in CLASSES)) > discount
+    entries = F.when(keeps_count, with_own).otherwise(F.array(*always))
     return pairs.select(F.inline(entries)).groupBy("context", "token").agg(*map(_total, names))
 
 

@@ -46,7 +46,7 @@ def textbook_model(rows: list[tuple], discount: float):
     kept, uses, spent = Counter(), Counter(), Counter()
     for label, own in enumerate(counts):
         for pair, count in own.items():
-            kept[label, pair] = max(count - discount, 0) * (counts[1][pair] > discount)
+            kept[label, pair] = max(count - discount, 0)
             uses[label, pair[0]] += count
             spent[label, pair[0]] += kept[label, pair]
 
@@ -96,6 +96,15 @@ def test_likelihoods_equal_the_formulas_wherever_the_terms_lie(spark, as_if_larg
         assert np.array([row[1:] for row in found]) == pytest.approx(np.array(expected))
 
 
+def test_the_ordinary_model_keeps_pairs_that_no_toxic_text_has(spark):
+    rows = list(enumerate(["quimp", "fox red", *["red fox"] * 20]))
+    columns = {"label": (F.col("doc_id") == 0).cast("int"), "aside": F.lit(False)}
+    terms = estimate(documents(spark, rows).withColumns(columns)).whole
+    found = likelihood_function(terms, Settings())(documents(spark, rows[1:3]))
+    (_, rare), (_, common) = rows_of(found, "doc_id", "ordinary")
+    assert rare < log(0.5) < common
+
+
 def test_held_out_documents_and_odd_rows(spark):
     rows, filler = corpus(600, seed=3), prose(Random(4), 100_000)
     odd = [(601, None), (602, ""), (603, filler), (604, f"{filler} {'nittle ' * 4000}")]
