@@ -27,7 +27,7 @@ def fingerprint(
 ) -> DataFrame:
     """``keys`` and the ``fingerprint`` of the ``text``, as eight hex digits per sample.
 
-    Terms are runs of ``term_words`` words, and a shorter text is one term. Null, empty
+    Terms are runs of ``term_words`` lower-cased words, and a shorter text is one term. Null, empty
     and blank texts share a fingerprint that is unlike all others. Rows that are equal in keys
     (nulls too) and text give one row. Only fingerprints are shuffled, never terms.
     """
@@ -80,7 +80,7 @@ def _terms(text: Column, term_words: int, samples: int, seed: int) -> Column:
 
         return bind(F.filter(indices(F.greatest(F.size(terms), F.lit(1))), is_first), weighed)
 
-    words = F.transform(words_of(text), lambda word: F.xxhash64(word))
+    words = F.transform(words_of(F.lower(text)), lambda word: F.xxhash64(word))
     return bind(F.sort_array(window_hashes(words, term_words)), counted)
 
 

@@ -32,7 +32,7 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b"), (1, None), (2, " \n"), (3, "a\tb"), (3, "a\tb"), (4, "b a"), (5, "a")]
+    rows = [(None, "a b"), (1, None), (2, " \n"), (3, "A\tb"), (3, "A\tb"), (4, "b a"), (5, "a")]
     docs = with_clashes(documents(spark, rows), "term", "fingerprint")
     found = dict(rows_of(fingerprint(docs, ["doc_id", "weight"], 4), "doc_id", "fingerprint"))
     assert found[None] == found[3] and found[1] == found[2]
@@ -41,6 +41,13 @@ def test_odd_rows(spark):
     assert fingerprint(documents(spark, []), samples=4).count() == 0
 
 
+def test_copies_that_differ_in_case_share_a_fingerprint(spark):
+    text = "the café by the river opens at noon"
+    docs = documents(spark, list(enumerate([text, text.upper(), text.title()])))
+    lower, upper, title = rows_of(fingerprint(docs, samples=4), "fingerprint")
+    assert lower == upper == title
+
+
 def test_an_edit_is_nearer_than_the_next_document(spark, tmp_path):
     random = Random(1)
     texts = [prose(random, random.randint(60, 300)) for _ in range(150)]
