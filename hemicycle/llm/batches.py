@@ -69,6 +69,27 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), owners)
 
 
+def translate_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """Replace each byte by its entry in ``table``, which may change ASCII characters only."""
+    *layout, data = pa.concat_arrays([texts]).buffers()
+    translated = pa.py_buffer(data.to_pybytes().translate(table))
+    return pa.Array.from_buffers(texts.type, len(texts), [*layout, translated])
+
+
+def keeping_only(characters: str) -> bytes:
+    """A table that lower-cases A-Z, and makes a blank of any other ASCII but these characters."""
+    kept = bytes(code if code > 127 or chr(code) in characters else 32 for code in range(256))
+    return kept.lower()
+
+
+def count_pairs(
+    first: np.ndarray, second: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2**31, sorted, and the count of each."""
+    pairs, counts = np.unique(first.astype(np.int64) << 32 | second, return_counts=True)
+    return pairs >> 32, pairs % 2**32, counts
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

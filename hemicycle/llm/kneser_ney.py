@@ -1,69 +1,95 @@
-"""Two interpolated Kneser-Ney bigram models, one per class, over a shared backoff.
+"""Modified Kneser-Ney models of how words are spelt, one per class, over shared backoff counts.
 
-Tokens are lower-cased runs of letters and digits, cut after every sixth, so that the forms of a
-word share their first token. For a class, with the discount D,
+Words are lower-cased runs of letters and digits. Each character of a word, and its end, is
+predicted from the five before it, so that a rare word profits from the stems that it shares:
 
-    P(token | context) = (max(pairs - D, 0) + reserve(context) * P(token)) / (uses(context) + 1)
-    P(token) = (max(continuations - D, 0) + reserve * shared(token)) / (all continuations + 1)
+    P(symbol | context) = (kept(context + symbol) + reserve(context) * P(symbol | shorter context))
+                          / (kept(context + anything) + reserve(context))
 
-where a token's continuations are the distinct contexts that it follows, each reserve is the count
-that discounting freed, plus one, and ``shared`` is the continuation distribution of both classes
-together. Pairs count once per document, and each class keeps them by its own counts. The discount
-leaves nothing of a count up to D, so what is that rare in both classes gives no evidence: most rare
-words of a toxic text are ordinary ones.
+A count of 1, 2 or more loses the discount for its size, which is less than the count: every n-gram
+that was seen keeps some weight, and none is pruned. The reserve is what the discounts freed, plus
+one. The longest n-grams are counted by class, each word once per document. All shorter ones have
+continuation counts, the number of distinct symbols before them, from both classes together.
 
-In logarithms, a token's probability is a constant plus three terms, for the token, its context and
-the pair. The model is the table of these terms, and an absent one is 0.
+Most words of a toxic text are ordinary, so the toxic model adds a share of the toxic counts to the
+ordinary ones (count merging; Bacchiani and Roark, 2003).
+
+In logarithms, a word's probability is a sum with one term for each n-gram in it, of any length. A
+model is the table of these terms, and an absent one is 0.
 """
 
+import string
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemicycle.llm.batches import arrow_text, as_lists, ranges, scramble, slices
-from hemicycle.operators.joins import lookup
+from hemicycle.llm.batches import (
+    arrow_text,
+    batch_function,
+    count_pairs,
+    keeping_only,
+    scramble,
+    slices,
+    split_words,
+    translate_bytes,
+)
 from hemicycle.scratch import Scratch, stage
 
 # In the order of their labels.
 CLASSES = ("ordinary", "toxic")
-DISCOUNT = 3.0
+ORDER = 6
+START, END = "^", "$"
+SYMBOLS = sys.maxunicode + 1
+
+_PADDING = START * (ORDER - 1)
+_WORD_BYTES = keeping_only(string.ascii_letters + string.digits)
+_FACTORS = scramble(np.arange(1, ORDER + 1, dtype=np.uint64)) | 1
+_COUNTED_BYTES = 2**22
+
 
-_MEASURES = ("uses", *CLASSES)
-_TOKEN_CHARS = 6
-_IS_LETTER_OR_DIGIT = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-_ODD = 0x9E3779B97F4A7C15
-_BOUNDARY = 1
-_ROTATION = 23
-_CUT_BYTES = 2**19
-_COUNTED_BYTES = 2**23
-_ROWS_PER_PARTITION = 16
-_CONTEXT_SALTS = 16
+class Smoothing(NamedTuple):
+    """The ``discounts`` of the counts 1, 2 and above, and the share of the toxic counts."""
 
+    discounts: tuple[float, float, float] = (0.75, 1.25, 1.75)
+    toxic_weight: float = 0.02
 
-class Tokens(NamedTuple):
-    """The tokens of some texts, as places in ``hashes``. Each text ends with a boundary token."""
 
-    hashes: np.ndarray
-    codes: np.ndarray
+class Spellings(NamedTuple):
+    """Some texts as two sparse tables, so that each distinct word is spelt out only once.
+
+    Text ``owners`` hold ``words``, so many ``times``. The words ``spelt`` contain the ``grams``,
+    which are rows of ``symbols``. A gram that ends in ``START`` marks where a word begins.
+    """
+
     owners: np.ndarray
+    words: np.ndarray
+    times: np.ndarray
+    spelt: np.ndarray
+    grams: np.ndarray
+    symbols: np.ndarray
+
+    def sum_by_word(self, gram_values: np.ndarray) -> np.ndarray:
+        """For each distinct word, the sum of a value of its grams."""
+        return np.bincount(self.spelt, gram_values[self.grams], self.words.max(initial=0) + 1)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context and token of each distinct pair, and for each token which pair it ends."""
-        distinct, which = np.unique(np.roll(self.codes, 1) << 32 | self.codes, return_inverse=True)
-        return distinct >> 32, distinct % 2**32, which
+    def sum_by_text(self, gram_values: np.ndarray, texts: int) -> np.ndarray:
+        """For each text, the sum of a value over all occurrences of its grams."""
+        by_word = self.sum_by_word(gram_values)
+        return np.bincount(self.owners, by_word[self.words] * self.times, texts)
 
 
 class Terms(NamedTuple):
-    """The ``constants`` by class, and a ``table`` of ``key``, ``uses`` and a term per class."""
+    """The term ``per_symbol``, and a ``table`` of each gram's ``key``, ``uses`` and class terms."""
 
-    constants: tuple[float, ...]
+    per_symbol: float
     table: DataFrame
 
 
@@ -74,178 +100,166 @@ class Estimates(NamedTuple):
     trial: Terms
 
 
-def tokenise(texts: pa.Array) -> Tokens:
-    """The tokens of one or more texts. They are cut in short runs of texts, which bounds memory."""
-    parts = (_token_hashes(texts[rows]) for rows in slices(texts, _CUT_BYTES))
-    hashes, sizes = map(np.concatenate, zip(*parts))
-    encoded = pa.array(hashes).dictionary_encode()
-    codes = encoded.indices.to_numpy().astype(np.int64)
-    return Tokens(encoded.dictionary.to_numpy(), codes, np.repeat(np.arange(len(texts)), sizes))
+def spell(texts: pa.Array) -> Spellings:
+    """The words of some texts, and the longest n-gram that ends at each of their symbols."""
+    words = split_words(translate_bytes(texts, _WORD_BYTES))
+    # Punctuation beyond ASCII is rare, so it is looked for in the distinct words only.
+    cleaned = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pN]+", " ")
+    parts = split_words(cleaned)
+    in_order = parts.distinct.take(parts.codes)
+    padded = (END + _PADDING).join(["", *in_order.to_pylist(), ""])
+    points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+    is_predicted = points[ORDER - 1 :] != ord(START)
+    windows = np.lib.stride_tricks.sliding_window_view(points, ORDER)
+    windows = windows[is_predicted | np.roll(is_predicted, -1)]
+    encoded = pa.array(windows @ _FACTORS).dictionary_encode()
+    grams = encoded.indices.to_numpy()
+    examples = np.zeros(len(encoded.dictionary), np.int64)
+    examples[grams] = np.arange(len(grams))
+    spelt = np.repeat(parts.owners, pc.utf8_length(in_order).to_numpy() + 2)
+    return Spellings(*count_pairs(words.owners, words.codes), spelt, grams, windows[examples])
 
 
-def pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The key of each pair's term. A token's key is its hash, and a context's the complement."""
-    bits = contexts.view(np.uint64)
-    return (bits << _ROTATION | bits >> (64 - _ROTATION)).view(np.int64) ^ tokens
+def suffix_keys(symbols: np.ndarray) -> np.ndarray:
+    """For each row of symbols, the 64-bit keys of its last symbol, its last two, and so on."""
+    return scramble(np.cumsum(symbols[:, ::-1] * _FACTORS, axis=1)).view(np.int64)
 
 
-def estimate(labelled: DataFrame, discount: float = DISCOUNT) -> Estimates:
-    """The terms of both models, from one pass over each row's ``text``, ``label`` and ``aside``."""
+def estimate(labelled: DataFrame, smoothing: Smoothing = Smoothing()) -> Estimates:
+    """The terms of both models, from one pass over each row's ``text``, ``label`` and ``aside``.
+
+    No key is hot: a context or a suffix has at most one n-gram for each symbol of the alphabet.
+    """
     with Scratch(labelled.sparkSession) as scratch:
-        counts = scratch.stage(_marginals(_pair_counts(labelled), discount))
-
-        def terms_of(part: str) -> Terms:
-            own = (F.col(f"{part}_{name}").alias(name) for name in _MEASURES)
-            return _terms(counts.select("context", "token", *own).where("uses > 0"), discount)
-
-        return Estimates(*map(terms_of, Estimates._fields))
-
-
-def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens' hashes, from one array of code points, and how many tokens each text has."""
-    lowered = pc.utf8_lower(texts)
-    joined = " ".join([*lowered.to_pylist(), " " * _TOKEN_CHARS])
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    starts, room = _token_starts(points)
-    hashes = np.zeros(len(starts), np.uint64)
-    for at in range(_TOKEN_CHARS):
-        hashes *= _ODD
-        hashes += points[at:][starts] * (room > at)
-    ends = np.searchsorted(starts, np.cumsum(pc.utf8_length(lowered).to_numpy() + 1))
-    return scramble(np.insert(hashes, ends, _BOUNDARY)).view(np.int64), np.diff(ends, prepend=0) + 1
-
-
-def _token_starts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each token starts, and how many letters and digits follow from there on."""
-    edges = np.flatnonzero(np.diff(_IS_LETTER_OR_DIGIT[points], prepend=False))
-    runs, ends = edges[::2], edges[1::2]
-    cuts = (ends - runs - 1) // _TOKEN_CHARS + 1
-    starts = np.repeat(runs, cuts) + _TOKEN_CHARS * ranges(np.zeros_like(cuts), cuts)
-    return starts, np.repeat(ends, cuts) - starts
-
-
-def _terms(counts: DataFrame, discount: float) -> Terms:
-    with Scratch(counts.sparkSession) as scratch:
-        constants, tokens = _token_terms(counts.where(F.isnull("context")), discount)
-        pairs = counts.dropna().where(F.greatest(*CLASSES) > discount)
-        pairs = pairs.withColumns({name: _kept(name, discount) for name in CLASSES})
-
-        spent = pairs.groupBy("context").agg(F.struct(*map(_total, CLASSES)).alias("spent"))
-        reserve = _by_class(lambda name: F.col(name) + 1 - F.col("spent")[name]).alias("reserve")
-        contexts = counts.where(F.isnull("token")).join(spent, "context")
-        contexts = scratch.stage(contexts.select("context", "uses", *CLASSES, reserve))
-        context_terms = _by_class(lambda name: F.log(F.col("reserve")[name] / (F.col(name) + 1)))
-
-        def pair_term(name: str) -> Column:
-            lower = F.exp(constants[CLASSES.index(name)] + F.zeroifnull(F.col("terms")[name]))
-            return F.log1p(F.col(name) / (F.col("reserve")[name] * lower))
-
-        pairs = lookup(pairs, contexts.select("context", "reserve"), "context", spread_by="token")
-        pairs = lookup(scratch.stage(pairs), tokens.drop("uses"), "token", spread_by="context")
-        rotated = F.shiftleft("context", _ROTATION)
-        rotated += F.shiftrightunsigned("context", 64 - _ROTATION)
-        table = (
-            tokens.withColumnRenamed("token", "key")
-            .union(contexts.select(F.bitwise_not("context"), "uses", context_terms))
-            .union(pairs.select(rotated.bitwiseXOR(F.col("token")), "uses", _by_class(pair_term)))
+        longest = scratch.stage(_class_counts(labelled))
+        counts = _by_part(longest).union(_continuation_counts(longest))
+        weights = scratch.stage(_weights(counts, smoothing))
+        contexts = weights.where("is_first").select(
+            "part",
+            F.col("context").alias("gram"),
+            F.col("context_uses").alias("uses"),
+            *_by_class(lambda name: F.log(F.col(name)["backoff"])),
         )
-        return Terms(constants, stage(table.select("key", "uses", "terms.*")))
+        terms = _gram_terms(weights, scratch).union(contexts).groupBy("part", "gram")
+        terms = terms.agg(F.max("uses").alias("uses"), *_by_class(F.sum))
+        key = batch_function(_gram_keys, "key long")("gram")["key"].alias("key")
+        table = stage(terms.where("gram <> ''").select("part", key, "uses", *CLASSES))
+        of_no_context = dict(contexts.where("gram = ''").select("part", CLASSES[0]).collect())
 
+    def terms_of(part: str) -> Terms:
+        own = table.where(F.col("part") == part).drop("part")
+        return Terms(of_no_context.get(part, 0.0) - log(SYMBOLS), own)
 
-def _pair_counts(labelled: DataFrame) -> DataFrame:
-    """In how many documents of each class a ``token`` follows a ``context``.
+    return Estimates(*map(terms_of, Estimates._fields))
 
-    Tasks count first, and send their pairs as a few long arrays, which shuffle far better than
-    rows.
-    """
-    partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = _ROWS_PER_PARTITION * partitions
-    names = ("context", "token", *CLASSES)
-
-    def count(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-        found = tokenise(texts)
-        contexts, tokens, which = found.pairs()
-        contexts, tokens = found.hashes[contexts], found.hashes[tokens]
-        uses = np.sort(which << 32 | found.owners)
-        uses = uses[np.diff(uses, prepend=-1) > 0]
-        counts = np.bincount((uses >> 32) * 2 + labels[uses % 2**32], minlength=2 * len(tokens))
-        shard = (contexts % shards + tokens % _CONTEXT_SALTS) % shards
-        order = np.argsort(shard, kind="stable")
-        filled, sizes = np.unique(shard, return_counts=True)
-        columns = contexts, tokens, *counts.astype(np.int32).reshape(-1, 2).T
-        packed = (as_lists(column[order], sizes) for column in columns)
-        return pa.record_batch([filled, *packed], names=["shard", *names])
-
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _class_counts(labelled: DataFrame) -> DataFrame:
+    """Each longest ``gram``, with its counts by class in the ``whole`` and in the ``trial``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], _COUNTED_BYTES):
-                for aside in batch["aside"][rows].unique():
-                    own = batch[rows].filter(pc.equal(batch["aside"][rows], aside))
-                    counted = count(own["text"], own["label"].to_numpy())
-                    yield counted.append_column("aside", pa.repeat(aside, len(counted)))
-
-    schema = "shard long, context array<long>, token array<long>, "
-    schema += "".join(f"{name} array<int>, " for name in CLASSES) + "aside boolean"
-    texts = labelled.select(arrow_text().alias("text"), "label", "aside")
-    packed = texts.mapInArrow(count_all, schema).repartition("shard")
-    unpacked = packed.select("shard", "aside", F.inline(F.arrays_zip(*names)))
-    in_trial = (~F.col("aside")).cast("int")
-    return unpacked.groupBy("shard", "context", "token").agg(
-        *(F.sum(name).alias(f"whole_{name}") for name in CLASSES),
-        *(F.sum(F.col(name) * in_trial).alias(f"trial_{name}") for name in CLASSES),
+                found = spell(batch["text"][rows])
+                grams = pa.array(found.symbols.view(f"U{ORDER}").ravel(), pa.string())
+                columns = {"gram": grams}
+                for name in names:
+                    counted = batch[name][rows].to_numpy()[found.owners]
+                    by_word = np.bincount(found.words, counted)[found.spelt]
+                    columns[name] = np.bincount(found.grams, by_word).astype(np.int64)
+                is_predicted = pa.array(found.symbols[:, -1] != ord(START))
+                yield from pa.table(columns).filter(is_predicted).to_batches()
+
+    counted = {
+        f"{part}_{name}": ((F.col("label") == label) & takes_part).cast("int")
+        for part, takes_part in zip(Estimates._fields, (F.lit(True), ~F.col("aside")))
+        for label, name in enumerate(CLASSES)
+    }
+    names = list(counted)
+    texts = labelled.withColumns(counted).select(arrow_text().alias("text"), *names)
+    counts = texts.mapInArrow(count, "gram string" + "".join(f", {name} long" for name in names))
+    return counts.groupBy("gram").agg(
+        *(
+            F.struct(*(F.sum(f"{part}_{name}").alias(name) for name in CLASSES)).alias(part)
+            for part in Estimates._fields
+        )
     )
 
 
-def _marginals(pairs: DataFrame, discount: float) -> DataFrame:
-    """In one pass: continuations by token, uses by context, and pairs that may keep a count."""
-    context, token, nothing = F.col("context"), F.col("token"), F.lit(None)
-    pairs = pairs.withColumns(
-        {f"{part}_uses": F.expr(f"{part}_ordinary + {part}_toxic") for part in Estimates._fields}
-    )
-    names = [f"{part}_{name}" for part in Estimates._fields for name in _MEASURES]
-    counts = [F.col(name) for name in names]
+def _by_part(counts: DataFrame) -> DataFrame:
+    parts = counts.unpivot("gram", list(Estimates._fields), "part", "counts")
+    return parts.select("part", "gram", "counts.*").where(F.greatest(*CLASSES) > 0)
 
-    def entry(*values: Column) -> Column:
-        named = zip(values, ["context", "token", *names])
-        return F.struct(*(value.cast("long").alias(name) for value, name in named))
-
-    continuation = entry(nothing, token, *(count > 0 for count in counts))
-    always = continuation, entry(context, nothing, *counts)
-    with_own = F.array(*always, entry(context, token, *counts))
-    keeps_count = F.greatest(*(f"whole_{name}" for name in CLASSES)) > discount
-    entries = F.when(keeps_count, with_own).otherwise(F.array(*always))
-    return pairs.select(F.inline(entries)).groupBy("context", "token").agg(*map(_total, names))
 
+def _continuation_counts(longest: DataFrame) -> DataFrame:
+    """The counts of all shorter grams. They are filed as ordinary, which both models include."""
+    suffixes = F.array(*(F.right("gram", F.lit(size)) for size in range(2, ORDER + 1)))
+    in_trial = (F.greatest(*(f"trial.{name}" for name in CLASSES)) > 0).alias("in_trial")
+    seen = longest.select(F.explode(suffixes).alias("gram"), in_trial)
+    seen = seen.groupBy("gram").agg(F.bool_or("in_trial").alias("in_trial"))
+    sizes = zip(Estimates._fields, (F.count("*"), F.count_if("in_trial")))
+    shared = (
+        F.struct(size.alias("ordinary"), F.lit(0).alias("toxic")).alias(part)
+        for part, size in sizes
+    )
+    return _by_part(seen.groupBy(_shorter().alias("gram")).agg(*shared))
+
+
+def _weights(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Per gram and class: its ``own`` probability, and the ``backoff`` weight of its context."""
+    in_context = Window.partitionBy("part", "context")
+    shares = dict(zip(CLASSES, (0.0, smoothing.toxic_weight)))
+
+    def discount(name: str) -> Column:
+        count, (one, two, more) = F.col(name), smoothing.discounts
+        return F.when(count > 2, more).when(count == 2, two).otherwise(count * one)
+
+    def weights(name: str) -> Column:
+        count = F.col("ordinary") + shares[name] * F.col("toxic")
+        freed = discount("ordinary") + shares[name] * discount("toxic")
+        total, reserve = (F.sum(value).over(in_context) + 1 for value in (count, freed))
+        return F.struct(((count - freed) / total).alias("own"), (reserve / total).alias("backoff"))
+
+    uses = F.col("ordinary") + F.col("toxic")
+    return counts.withColumn("context", F.left("gram", F.length("gram") - 1)).select(
+        "part",
+        "gram",
+        "context",
+        uses.alias("uses"),
+        F.sum(uses).over(in_context).alias("context_uses"),
+        (F.col("gram") == F.min("gram").over(in_context)).alias("is_first"),
+        *_by_class(weights),
+    )
 
-def _token_terms(continuations: DataFrame, discount: float) -> tuple[tuple[float, ...], DataFrame]:
-    """The log-probability of a rare token by class, and the other tokens' ``terms`` above it.
 
-    Rare tokens split their shared counts evenly, with one more part for any unseen token.
-    """
-    is_rare = F.greatest(*CLASSES) <= discount
-    sums = {"uses": F.col("uses"), "rare_uses": F.when(is_rare, F.col("uses"))}
-    sums |= {"rare": is_rare.cast("int")} | {name: F.col(name) for name in CLASSES}
-    sums |= {f"{name}_reserve": F.least(name, F.lit(discount)) for name in CLASSES}
-    totals = continuations.agg(*(F.zeroifnull(F.sum(value)) + 1 for value in sums.values())).first()
-    total = dict(zip(sums, totals))
-    rare_share = total["rare_uses"] / total["rare"] / total["uses"]
+def _gram_terms(weights: DataFrame, scratch: Scratch) -> DataFrame:
+    """By how much, in logarithms, each gram is likelier than backing off would make it."""
 
-    def term(name: str) -> Column:
-        own = _kept(name, discount) / total[f"{name}_reserve"]
-        return F.log((own + F.col("uses") / total["uses"]) / rare_share)
+    def backed_off(name: str) -> Column:
+        return F.col(name)["backoff"] * F.col("lower")
 
-    constants = tuple(log(total[f"{name}_reserve"] * rare_share / total[name]) for name in CLASSES)
-    known = continuations.where(~is_rare)
-    return constants, known.select("token", "uses", _by_class(term).alias("terms"))
+    chance = (F.col("ordinary.own") + backed_off("ordinary")).alias("chance")
+    terms = _by_class(lambda name: F.log1p(F.col(name)["own"] / backed_off(name)))
+    levels = []
+    for size in range(1, ORDER + 1):
+        grams = weights.where(F.length("gram") == size).withColumn("shorter", _shorter())
+        if levels:
+            lower = levels[-1].select("part", "gram", "chance").toDF("part", "shorter", "lower")
+            grams = grams.join(lower.hint("merge"), ["part", "shorter"])
+        else:
+            grams = grams.withColumn("lower", F.lit(1 / SYMBOLS))
+        level = grams.select("part", "gram", "uses", *terms, chance)
+        levels.append(scratch.stage(level) if size < ORDER else level)
+    return reduce(DataFrame.union, levels).drop("chance")
 
 
-def _kept(name: str, discount: float) -> Column:
-    return F.greatest(F.col(name) - discount, F.lit(0.0))
+def _gram_keys(grams: pa.Array) -> tuple[np.ndarray]:
+    backwards = np.array(pc.utf8_reverse(grams).to_pylist(), f"U{ORDER}")
+    return (suffix_keys(backwards.view("<u4").reshape(-1, ORDER)[:, ::-1])[:, -1],)
 
 
-def _total(name: str) -> Column:
-    return F.sum(name).alias(name)
+def _shorter() -> Column:
+    return F.substr("gram", F.lit(2))
 
 
-def _by_class(value: Callable[[str], Column]) -> Column:
-    return F.struct(*(value(name).alias(name) for name in CLASSES))
+def _by_class(value: Callable[[str], Column]) -> list[Column]:
+    return [value(name).alias(name) for name in CLASSES]

@@ -1,26 +1,31 @@
 """Toxicity as the ratio of a text's likelihood under a toxic and an ordinary language model.
 
-Most tokens of a toxic text are ordinary, so the toxic model is interpolated with the ordinary one.
-The two log-likelihoods are divided by the number of tokens, and their difference is calibrated to a
+The two log-likelihoods are divided by the number of words, and their difference is calibrated to a
 probability on labelled documents that the models have not seen.
 """
 
 from collections.abc import Callable
-from itertools import accumulate
-from math import log
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.llm.batches import arrow_text, as_lists, batch_function
-from hemicycle.llm.kneser_ney import CLASSES, DISCOUNT, Terms, Tokens, estimate, pair_keys, tokenise
+from hemicycle.llm.batches import arrow_text, as_lists, batch_function, offsets_of, ranges
+from hemicycle.llm.expressions import uniform
+from hemicycle.llm.kneser_ney import (
+    CLASSES,
+    START,
+    Smoothing,
+    Spellings,
+    Terms,
+    estimate,
+    spell,
+    suffix_keys,
+)
 from hemicycle.llm.labels import first_by_hash, sample_labels, usable_labels
 from hemicycle.llm.logistic import fit_logistic, sigmoid
-from hemicycle.llm.rows import row_key
 from hemicycle.operators.joins import lookup
 from hemicycle.scratch import stage
 
@@ -28,17 +33,16 @@ BROADCAST_LABELS = 2_000_000
 
 _CALIBRATION_ONE_IN = 5
 _FILTER_WORDS = 2**21
-# Differences per token are calibrated on a scale that is linear below this and logarithmic above.
+# Differences per word are calibrated on a scale that is linear below this and logarithmic above.
 _DIFFERENCE_UNIT = 0.005
-# The mean of a few tokens is noisy, so each text is padded with this many neutral ones.
-_NEUTRAL_TOKENS = 30
+# The mean of a few words is noisy, so each text is padded with this many neutral ones.
+_NEUTRAL_WORDS = 30
 
 
 class Settings(NamedTuple):
-    """``toxic_weight`` is the toxic counts' share in the toxic model."""
+    """About ``broadcast_terms`` of the most used terms go to every task; a join serves the rest."""
 
-    discount: float = DISCOUNT
-    toxic_weight: float = 0.02
+    smoothing: Smoothing = Smoothing()
     calibration_rows: int = 5_000
     broadcast_terms: int = 1_000_000
 
@@ -51,56 +55,24 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id``, ``score``, ``n_tokens``, and ``ordinary`` and ``toxic``.
+        """For each row ``doc_id``, ``score``, ``n_words``, and ``ordinary`` and ``toxic``.
 
         The score, from 0 to 1, follows from the whole text alone. The last two columns are its
-        log-likelihoods per token. A null or empty text is just a boundary token, and gets the low
-        score of a text without evidence.
+        log-likelihoods per word. They are 0 for a text that is null or has no words, which gets
+        the low score of a text without evidence.
         """
         log_odds = self.slope * _difference() + self.intercept
         return self.likelihoods(docs).withColumn("score", sigmoid(log_odds))
 
 
-class _LocalTerms(NamedTuple):
-    """A task's ``keys``, their ``values`` by class with a final 0, and the others' bit set."""
-
-    keys: pd.Index
-    values: np.ndarray
-    bits: np.ndarray
-
-    def look_up(self, found: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: the sum of its local terms, its three keys, and which of them may be remote.
-
-        Each distinct token is looked up once. Only a context with a term has pairs with one.
-        """
-        hashes, contexts, tokens = found.hashes, np.roll(found.codes, 1), found.codes
-        token_places, token_is_remote = self._find(hashes)
-        context_places, context_is_remote = self._find(~hashes)
-        keys = pair_keys(hashes[contexts], hashes[tokens])
-        asked = ((context_places >= 0) | context_is_remote)[contexts]
-        places, is_remote = np.full(len(keys), -1), np.zeros(len(keys), bool)
-        places[asked], is_remote[asked] = self._find(keys[asked])
-        terms = token_places[tokens], context_places[contexts], places
-        return (
-            sum(self.values.take(own, axis=1) for own in terms),
-            np.stack([hashes[tokens], ~hashes[contexts], keys]).T,
-            np.stack([token_is_remote[tokens], context_is_remote[contexts], is_remote]).T,
-        )
-
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's place, or -1, and whether it may be among the remote terms."""
-        places = self.keys.get_indexer(keys)
-        marks = self.bits[(keys >> 6) % len(self.bits)] >> (keys & 63) & 1
-        return places, (places < 0) & (marks == 1)
-
-
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
 ) -> ToxicityModel:
     """Learn from all documents with a usable label, where 1 means toxic.
 
-    All of them are counted. A fifth, but at most ``calibration_rows``, also calibrate the score,
-    under trial models that leave them out. Without toxic examples, every text scores below 0.5.
+    All of them are counted, a repeated row as often as it occurs. A fifth, but at most
+    ``calibration_rows``, also calibrate the score, under trial models that leave them out. Without
+    toxic examples, every text scores below 0.5.
     """
     labels = stage(usable_labels(labels))
     is_aside = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_ONE_IN)) == 0
@@ -109,82 +81,99 @@ def fit_toxicity(
     counted = labels.join(marks, "doc_id", "left").fillna(False, ["aside"])
     counted = counted.hint("broadcast" if labels.count() <= BROADCAST_LABELS else "merge")
     texts = docs.select("doc_id", "text")
-    terms = estimate(texts.join(counted, "doc_id"), settings.discount)
+    terms = estimate(texts.join(counted, "doc_id"), settings.smoothing)
 
-    unseen = likelihood_function(terms.trial, settings)(texts.join(F.broadcast(aside), "doc_id"))
+    on_trial = likelihood_function(terms.trial, settings.broadcast_terms)
+    unseen = on_trial(texts.join(F.broadcast(aside), "doc_id"))
     unseen = unseen.join(F.broadcast(aside), "doc_id").select(_difference(), "label", "doc_id")
     rows = first_by_hash(unseen.toDF("gap", "label", "doc_id"), settings.calibration_rows).collect()
     # Two imagined documents keep the score sensible where labels are few.
     gaps, known = np.array([(0, 0), (4, 1), *(row[:2] for row in rows)], float).T
     (slope,), intercept = fit_logistic(gaps[:, None], known, penalty=0.01)
-    return ToxicityModel(likelihood_function(terms.whole, settings), float(slope), intercept)
-
-
-def _difference() -> Column:
-    own_tokens = F.col("n_tokens") - 1
-    per_token = (F.col("toxic") - F.col("ordinary")) * own_tokens / (own_tokens + _NEUTRAL_TOKENS)
-    return F.asinh(per_token / _DIFFERENCE_UNIT)
+    likelihoods = likelihood_function(terms.whole, settings.broadcast_terms)
+    return ToxicityModel(likelihoods, float(slope), intercept)
 
 
-def likelihood_function(terms: Terms, settings: Settings) -> Callable[[DataFrame], DataFrame]:
-    """Tasks hold the most used terms. A token that may need another is finished by a join."""
-    least_uses = _least_broadcast_uses(terms.table, settings.broadcast_terms)
-    remote = terms.table.where(F.col("uses") < least_uses).drop("uses")
-    sum_locally = _local_sums(terms, least_uses, remote, settings.toxic_weight)
+def likelihood_function(terms: Terms, broadcast_terms: int) -> Callable[[DataFrame], DataFrame]:
+    """Tasks add up the terms that they hold, and ask for each other one once per document."""
+    is_local = _among_most_used(terms.table, broadcast_terms)
+    remote = terms.table.where(~is_local).drop("uses")
+    sum_locally = _local_sums(terms._replace(table=terms.table.where(is_local)), _bit_set(remote))
 
     def likelihoods(docs: DataFrame) -> DataFrame:
-        sums = docs.select(row_key(), sum_locally(arrow_text()).alias("sums"))
-        sums = stage(sums.select("row", "sums.*"))
-        rest = stage(_deferred_sums(sums, remote, settings.toxic_weight))
+        sums = docs.select("doc_id", sum_locally(arrow_text()).alias("sums"))
+        sums = stage(sums.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
+        asked = sums.select("row", F.inline("asked"))
+        answers = lookup(asked, remote, "key", "inner", spread_by="row", may_broadcast=False)
+        parts = (F.sum(F.col("times") * F.col(name)).alias(name) for name in CLASSES)
+        rest = stage(answers.groupBy("row").agg(F.struct(*parts).alias("rest")))
         totals = (F.col(name) + F.zeroifnull(F.col("rest")[name]) for name in CLASSES)
-        means = lookup(sums.drop("deferred"), rest, "row").select(
-            "row.doc_id", "n_tokens", *(total / F.col("n_tokens") for total in totals)
-        )
-        return means.toDF("doc_id", "n_tokens", *CLASSES)
+        means = (total / F.greatest("n_words", F.lit(1)) for total in totals)
+        whole = lookup(sums.drop("asked"), rest, "row")
+        return whole.select("doc_id", "n_words", *means).toDF("doc_id", "n_words", *CLASSES)
 
     return likelihoods
 
 
-def _least_broadcast_uses(table: DataFrame, limit: int) -> int:
-    """The lowest power of two such that at most ``limit`` terms are used that often."""
-    levels = sorted(table.groupBy(F.length(F.bin("uses"))).count().collect(), reverse=True)
-    running = zip(levels, accumulate(count for _, count in levels))
-    return next((2**bits for (bits, _), total in running if total > limit), 0)
+def _difference() -> Column:
+    words = F.col("n_words")
+    per_word = (F.col("toxic") - F.col("ordinary")) * words / (words + _NEUTRAL_WORDS)
+    return F.asinh(per_word / _DIFFERENCE_UNIT)
 
 
-def _local_sums(
-    terms: Terms, least_uses: int, remote: DataFrame, toxic_weight: float
-) -> Callable[[Column], Column]:
-    """A column function for a text's log-likelihoods, without its ``deferred`` tokens.
+def _among_most_used(table: DataFrame, room: int) -> Column:
+    """True for about ``room`` terms: by powers of two of their uses, and within the last by lot."""
+    level = F.length(F.bin("uses"))
+    for last, size in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if size > room:
+            return (level > last) | ((level == last) & (uniform("key") < room / size))
+        room -= size
+    return F.lit(True)
 
-    Those have the sum of their terms so far, and the ``keys`` that a bit set says may be remote.
-    """
-    local = terms.table.where(F.col("uses") >= least_uses).toArrow()
-    values = np.array([np.append(local[name], 0) for name in CLASSES])
-    table = _LocalTerms(pd.Index(local["key"].to_numpy()), values, _bit_set(remote))
-    shared = remote.sparkSession.sparkContext.broadcast(table)
-    constants = np.array(terms.constants)[:, None]
+
+def _local_sums(local: Terms, remote_bits: np.ndarray) -> Callable[[Column], Column]:
+    """A column function for a text's sums of ``local`` terms, and the keys ``asked`` of others."""
+    table, per_symbol = local.table.drop("uses").toArrow().sort_by("key"), local.per_symbol
+    # An absent key is looked up in a last entry that adds nothing.
+    arrays = [np.append(table[name].to_numpy(), 0) for name in ("key", *CLASSES)]
+    shared = local.table.sparkSession.sparkContext.broadcast([remote_bits, *arrays])
 
     def sum_up(texts: pa.Array) -> tuple:
-        found = tokenise(texts)
-        local_sums, keys, is_remote = shared.value.look_up(found)
-        ordinary, toxic = constants + local_sums
-        mixed = np.logaddexp(toxic + log(toxic_weight), ordinary + log(1 - toxic_weight))
-
-        waits = is_remote.any(axis=1)
-        late = np.flatnonzero(waits)
-        late_keys = as_lists(keys[late][is_remote[late]], is_remote[late].sum(axis=1))
-        deferred = [ordinary[late], toxic[late], late_keys]
-        deferred = pa.StructArray.from_arrays(deferred, names=[*CLASSES, "keys"])
+        bits, held, *values = shared.value
+        found = spell(texts)
+        keys = suffix_keys(found.symbols)
+        distinct, which = np.unique(keys, return_inverse=True)
+        places = np.searchsorted(held[:-1], distinct)
+        places = np.where(held[places] == distinct, places, -1)[which]
+        may_be_remote = (places < 0) & (bits[(keys >> 6) % len(bits)] >> (keys & 63) & 1 == 1)
+        starts_word = found.symbols[:, -1] == ord(START)
+        sums = (own[places].sum(axis=1) + per_symbol * ~starts_word for own in values)
         return (
-            np.bincount(found.owners),
-            *(np.bincount(found.owners, sums * ~waits) for sums in (ordinary, mixed)),
-            as_lists(deferred, np.bincount(found.owners[waits], minlength=len(texts))),
+            found.sum_by_text(starts_word, len(texts)).astype(np.int64),
+            *(found.sum_by_text(own, len(texts)) for own in sums),
+            _asked(found, keys, may_be_remote, len(texts)),
         )
 
-    sums = "ordinary double, toxic double"
-    schema = f"n_tokens long, {sums}, deferred array<struct<{sums}, keys array<long>>>"
-    return batch_function(sum_up, schema)
+    asked = "asked array<struct<key long, times long>>"
+    return batch_function(sum_up, f"n_words long, ordinary double, toxic double, {asked}")
+
+
+def _asked(found: Spellings, keys: np.ndarray, is_asked: np.ndarray, texts: int) -> pa.Array:
+    """For each text, the distinct ``keys`` that are asked for, and how many times it has each."""
+    per_gram = is_asked.sum(axis=1)
+    word_keys = keys[is_asked][ranges(offsets_of(per_gram)[found.grams], per_gram[found.grams])]
+    per_word = found.sum_by_word(per_gram).astype(np.int64)
+    sizes = per_word[found.words]
+    entries = {
+        "owner": np.repeat(found.owners, sizes),
+        "key": word_keys[ranges(offsets_of(per_word)[found.words], sizes)],
+        "times": np.repeat(found.times, sizes),
+    }
+    groups = pa.table(entries).group_by(["owner", "key"], use_threads=False)
+    sums = groups.aggregate([("times", "sum")]).sort_by("owner")
+    owners, *fields = (sums[name].to_numpy() for name in ("owner", "key", "times_sum"))
+    asked = pa.StructArray.from_arrays(fields, names=["key", "times"])
+    return as_lists(asked, np.bincount(owners, minlength=texts))
 
 
 def _bit_set(terms: DataFrame) -> np.ndarray:
@@ -194,20 +183,3 @@ def _bit_set(terms: DataFrame) -> np.ndarray:
     filled = terms.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow()
     bits[filled[0].to_numpy()] = filled[1].to_numpy()
     return bits
-
-
-def _deferred_sums(sums: DataFrame, remote: DataFrame, toxic_weight: float) -> DataFrame:
-    """``rest``: the log-likelihoods of each row's deferred tokens."""
-    waiting = sums.where(F.size("deferred") > 0).select("row", "deferred").dropDuplicates(["row"])
-    tokens = waiting.select("row", F.posexplode("deferred").alias("place", "token"))
-    own = F.col("token").dropFields("keys").alias("own")
-    asked = tokens.select("row", "place", own, F.explode("token.keys").alias("key"))
-    ordinary, toxic = (F.first(f"own.{name}") + F.zeroifnull(F.sum(name)) for name in CLASSES)
-    mixed = F.log(toxic_weight * F.exp(toxic) + (1 - toxic_weight) * F.exp(ordinary))
-    return (
-        lookup(asked, remote, "key", spread_by="row")
-        .groupBy("row", "place")
-        .agg(ordinary.alias("ordinary"), mixed.alias("toxic"))
-        .groupBy("row")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in CLASSES)).alias("rest"))
-    )

@@ -1,16 +1,19 @@
 import re
+import zlib
 from collections import Counter
 from math import log
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hemicycle.llm.kneser_ney import estimate, tokenise
-from hemicycle.llm.toxicity import Settings, fit_toxicity, likelihood_function
-from tests.llm.support import documents, labels, prose, with_clashes
+from hemicycle.llm.kneser_ney import ORDER, SYMBOLS, Smoothing, estimate, spell
+from hemicycle.llm.queries import toxicity_scores
+from hemicycle.llm.toxicity import fit_toxicity, likelihood_function
+from tests.llm.support import documents, labels, prose, with_clashes, write_documents
 from tests.support import rows_of
 
 # Made up for the test: these stand in for insults.
@@ -28,81 +31,94 @@ def corpus(count: int, seed: int) -> list[tuple]:
     return rows
 
 
-def pairs_of(text: str | None) -> list[tuple]:
-    tokens = re.findall(r"[^\W_]{1,6}", (text or "").lower())
-    return list(zip(["", *tokens], [*tokens, ""]))
+def grams_of(text: str | None) -> list[str]:
+    padded = (f"^^^^^{word}$" for word in re.findall(r"[^\W_]+", (text or "").lower()))
+    return [word[end - ORDER : end] for word in padded for end in range(ORDER, len(word) + 1)]
 
 
-def textbook_model(rows: list[tuple], discount: float):
-    """The probability of a token after a context, by label, and every token with one unseen."""
+def textbook_model(rows: list[tuple], smoothing: Smoothing):
+    """The probability of a gram's last symbol after the others, by label."""
     counts = [Counter(), Counter()]
     for doc_id, text in rows:
-        counts[doc_id % 4 == 0].update(set(pairs_of(text)))
-    follows = [Counter(token for _, token in own) for own in (*counts, counts[0] + counts[1])]
-    rare = {token for token in follows[2] if max(follows[0][token], follows[1][token]) <= discount}
-    rare_count = (sum(follows[2][token] for token in rare) + 1) / (len(rare) + 1)
-    totals = [own.total() + 1 for own in follows]
-    reserves = [sum(min(count, discount) for count in own.values()) + 1 for own in follows]
-    kept, uses, spent = Counter(), Counter(), Counter()
-    for label, own in enumerate(counts):
-        for pair, count in own.items():
-            kept[label, pair] = max(count - discount, 0)
-            uses[label, pair[0]] += count
-            spent[label, pair[0]] += kept[label, pair]
-
-    def probability(label: int, context: str, token: str) -> float:
-        shared = (rare_count if token in rare else follows[2][token] or rare_count) / totals[2]
-        discounted = max(follows[label][token] - discount, 0)
-        lower = (discounted + reserves[label] * shared) / totals[label]
-        total = uses[label, context] + 1
-        return (kept[label, (context, token)] + (total - spent[label, context]) * lower) / total
-
-    return probability, [*follows[2], "unseen"]
+        counts[doc_id % 4 == 0].update(grams_of(" ".join(set(text.split()))))
+    longer = counts[0] + counts[1]
+    for _ in range(ORDER - 1):
+        longer = Counter(gram[1:] for gram in longer)
+        counts[0] += longer
+    kept, total, reserve = Counter(), Counter(), Counter()
+    for label, own, weight in [(0, 0, 1), (1, 0, 1), (1, 1, smoothing.toxic_weight)]:
+        for gram, count in counts[own].items():
+            discount = smoothing.discounts[min(count, 3) - 1]
+            kept[label, gram] += weight * (count - discount)
+            total[label, gram[:-1]] += weight * count
+            reserve[label, gram[:-1]] += weight * discount
+
+    def probability(label: int, gram: str) -> float:
+        if not gram:
+            return 1 / SYMBOLS
+        backed_off = (reserve[label, gram[:-1]] + 1) * probability(label, gram[1:])
+        return (kept[label, gram] + backed_off) / (total[label, gram[:-1]] + 1)
+
+    return probability
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_tokens_are_those_of_the_pattern_in_any_script(seed):
+def test_grams_are_those_of_the_pattern_in_any_script(seed):
     random = Random(seed)
-    alphabet = "aaaabBÉß7²語𝒳😀_- \n\0"
+    alphabet = "aaaabBÉß7²語𝒳😀_-^$ \n\0"
     texts = ["", "abcdef abcdefa", "!"]
     texts += ["".join(random.choices(alphabet, k=random.randrange(60))) for _ in range(200)]
-    expected = [(owner, token) for owner, text in enumerate(texts) for _, token in pairs_of(text)]
-    found = tokenise(pa.array(texts))
-    assert found.owners.tolist() == [owner for owner, _ in expected]
-    spellings = {(code, token) for code, (_, token) in zip(found.codes, expected)}
-    assert len(spellings) == len(found.hashes) == len({token for _, token in expected})
+    found, counts = spell(pa.array(["cut off", *texts])[1:]), Counter()
+    for owner, word, times in zip(found.owners, found.words, found.times):
+        for symbols in found.symbols[found.grams[found.spelt == word]]:
+            counts[owner, "".join(map(chr, symbols))] += times * (symbols[-1] != ord("^"))
+    assert counts == Counter((n, gram) for n, text in enumerate(texts) for gram in grams_of(text))
 
 
 def test_likelihoods_equal_the_formulas_wherever_the_terms_lie(spark, as_if_large):
-    rows = corpus(200, seed=1)
-    probability, tokens = textbook_model(rows, discount=1.5)
-    for label, context in [(0, "an"), (1, "an"), (1, "grawli"), (0, "unseen")]:
-        assert sum(probability(label, context, token) for token in tokens) == pytest.approx(1)
+    rows, smoothing = corpus(200, seed=1), Smoothing((0.5, 1.0, 1.5), toxic_weight=0.3)
+    rows.insert(0, rows[4])
+    probability = textbook_model(rows, smoothing)
+    seen = {gram[-1] for _, text in rows for gram in grams_of(text)}
+    for label, context in [(0, "^^^an"), (1, "^^^an"), (1, "rawli"), (0, "xxxxx")]:
+        unseen = (SYMBOLS - len(seen)) * probability(label, f"{context}語")
+        assert sum(probability(label, context + one) for one in seen) + unseen == pytest.approx(1)
 
     scored = [(None, "no id"), (-2, None), (-1, "Quimp, QUIMP_an!")]
     scored += sorted(corpus(10, seed=2) * 2)
     label, aside = (F.col("doc_id") % 4 == 0).cast("int"), F.col("doc_id") >= 150
     labelled = documents(spark, rows).withColumns({"label": label, "aside": aside})
-    whole, trial = estimate(labelled, discount=1.5)
-    cases = [(whole, rows, 40), (whole, rows, 10**6), (trial, rows[:150], 10**6)]
+    whole, trial = estimate(labelled, smoothing)
+    cases = [(whole, rows, 40), (whole, rows, 10**6), (trial, rows[:151], 10**6)]
     for terms, counted, in_tasks in cases:
-        probability, expected = textbook_model(counted, discount=1.5)[0], []
-        for _, text in scored:
-            chances = [[probability(label, *pair) for label in (0, 1)] for pair in pairs_of(text)]
-            logs = [(log(plain), log(0.98 * plain + 0.02 * toxic)) for plain, toxic in chances]
-            expected.append(np.mean(logs, axis=0))
-        likelihoods = likelihood_function(terms, Settings(broadcast_terms=in_tasks))
+        probability, expected = textbook_model(counted, smoothing), []
+        for grams in (grams_of(text) for _, text in scored):
+            words = max(sum(gram.endswith("$") for gram in grams), 1)
+            expected.append([sum(log(probability(c, g)) for g in grams) / words for c in (0, 1)])
+        likelihoods = likelihood_function(terms, in_tasks)
         found = rows_of(likelihoods(documents(spark, scored)), "doc_id", "ordinary", "toxic")
         assert np.array([row[1:] for row in found]) == pytest.approx(np.array(expected))
 
 
-def test_the_ordinary_model_keeps_pairs_that_no_toxic_text_has(spark):
-    rows = list(enumerate(["quimp", "fox red", *["red fox"] * 20]))
-    columns = {"label": (F.col("doc_id") == 0).cast("int"), "aside": F.lit(False)}
-    terms = estimate(documents(spark, rows).withColumns(columns)).whole
-    found = likelihood_function(terms, Settings())(documents(spark, rows[1:3]))
-    (_, rare), (_, common) = rows_of(found, "doc_id", "ordinary")
-    assert rare < log(0.5) < common
+def test_a_word_from_one_two_or_three_toxic_texts_scores_above_an_unseen_one(spark):
+    rare = ["xyyx", "xyzzy", "xyplugh", "xyfrotz"]
+    rows = corpus(200, seed=5) + [(200 + 4 * n, " ".join(rare[n:])) for n in (1, 2, 3)]
+    known = labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows])
+    model = fit_toxicity(documents(spark, rows), known)
+    scores = rows_of(model.score(documents(spark, list(enumerate(rare)))), "doc_id", "score")
+    assert scores[0][1] < scores[1][1] < scores[2][1] < scores[3][1]
+
+
+def test_held_out_labels_cannot_change_a_score(spark, tmp_path):
+    folder, results = write_documents(tmp_path, corpus(120, seed=6)), []
+    for flipped in (False, True):
+        held_out = [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(120)]
+        toxic = [int((n % 4 == 0) != (flipped and held_out[n])) for n in range(120)]
+        table = pa.table({"doc_id": list(range(120)), "toxic": toxic})
+        pq.write_table(table, tmp_path / "labels.parquet")
+        results.append(rows_of(toxicity_scores(spark, folder), "doc_id", "held_out", "score"))
+    assert [row[1] for row in results[0]] == held_out
+    assert np.array(results[0]) == pytest.approx(np.array(results[1]))
 
 
 def test_held_out_documents_and_odd_rows(spark):
