@@ -7,6 +7,8 @@ runs or two corpora can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.llm import near_dedup
+from hemicycle.llm.divergence import audit_sources
 from hemicycle.llm.fingerprints import fingerprint, likeness
 from hemicycle.llm.jaccard_join import jaccard_join
 from hemicycle.llm.line_dedup import deduplicate_lines
@@ -43,6 +45,77 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged GROUP BY doc_id
 """
 
+# What source_divergence returns, for DuckDB. It compares all kept terms of all pairs.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER in_source AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 2)
+            // (sum(n) OVER (PARTITION BY lang) + 2 * count(*) OVER in_source) AS q
+    FROM counts WINDOW in_source AS (PARTITION BY lang, source)
+), items AS (
+    SELECT one.lang, one.source, 'pair' AS part, other.source AS item,
+        coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+    FROM sources one JOIN sources other ON one.lang = other.lang AND one.source <> other.source
+    LEFT JOIN shares a ON a.lang = one.lang AND a.source = one.source
+    LEFT JOIN shares b ON b.lang = one.lang AND b.source = other.source AND b.term = a.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+# What near_duplicate_verdicts returns, for DuckDB. It compares all texts that share a shingle.
+NEAR_DUPLICATE_VERDICTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+    FROM split
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS run
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 3, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(run) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), overlap AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (run) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM overlap JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 80 * (a.n + b.n - common)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses as common, and a digest of what stays."""
@@ -153,3 +226,17 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of each language: its distance to every other, and its most typical terms."""
+    audit = audit_sources(read_documents(spark, folder))
+    pairs = audit.distances().withColumn("part", F.lit("pair"))
+    terms = audit.typical_terms().withColumn("part", F.lit("term"))
+    return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
+def near_duplicate_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of near duplicates, by shingles of four words, and if it stays."""
+    settings = near_dedup.Settings(shingle_words=4)
+    return near_dedup.near_duplicate_components(read_documents(spark, folder), settings)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hemicycle.sources.parquet import read_parquet
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+EMBEDDINGS = "vec_id long, embedding array<double>, label long"
 LABELS = "doc_id long, quality long, toxic long"
 PAGES = "page_id long, url string, html string"
 
@@ -23,3 +24,8 @@ def read_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw web pages."""
     return read_parquet(spark, PAGES, f"{folder}/pages.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled vectors."""
+    return read_parquet(spark, EMBEDDINGS, f"{folder}/embeddings.parquet")

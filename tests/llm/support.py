@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -50,5 +51,12 @@ def write_documents(folder: Path, rows: list[tuple]) -> str:
     return str(folder)
 
 
+def over_documents(folder: str, statement: str) -> list[tuple]:
+    """The sorted rows of a DuckDB statement over the documents in ``folder``."""
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    return sorted(connection.execute(statement).fetchall())
+
+
 def _table(rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(_FIELDS, row)) for row in rows], pa.schema(_FIELDS))
