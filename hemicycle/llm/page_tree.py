@@ -32,10 +32,13 @@ _ENDED_BY = {
 _LANDMARKS = {"h1", "article", "main", "form", "input", "button"}
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name like "has-sidebar" says what else is on the page, and not what its element is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S*|\S*[-_](?:open|closed)(?!\S))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _NEAR_ANCESTORS = 6
+_BRIEF_CHARS = 400
 _SHARES = (0.02, 0.1, 0.3, 0.5, 0.75, 0.95)
 
 
@@ -99,7 +102,10 @@ def describe(nodes: list[Node]) -> Tree:
             own += [f"holds {landmark}" for landmark in sorted(holds[number])]
             own.append(f"near prose {bisect(_SHARES, near_prose[number] / prose)}")
             own.append(f"{node.marks[0]} twins {min(twins[parent, node.marks], 3)}")
-            inside = [f"in {mark}" for mark in node.marks]
+            own += [f"{mark} brief" for mark in node.marks if chars[number] < _BRIEF_CHARS]
+            # The name of an element around the article says little about the text in it.
+            is_frame = (holds[number] - node.landmarks) & {"h1", "article", "main"}
+            inside = [f"{'framed by' if is_frame else 'in'} {mark}" for mark in node.marks]
             around[number] = (inside, *around[parent][: _NEAR_ANCESTORS - 1])
         if "h1" in holds[number]:
             headlines += node.marks[0] == "h1"
@@ -110,9 +116,13 @@ def describe(nodes: list[Node]) -> Tree:
 
 
 class _Open(NamedTuple):
-    """An open element, the node that its text goes to, and how that text counts."""
+    """An open element, the node that its text goes to, and how that text counts.
+
+    ``block`` is the nearest block element, even a hidden one, that a start tag here could end.
+    """
 
     tag: str
+    block: str
     node: int
     in_link: bool
     unread: bool
@@ -122,7 +132,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [Node(-1, 0, ("page",))]
-        self._open = [_Open("", 0, False, False)]
+        self._open = [_Open("", "", 0, False, False)]
         self._places = defaultdict(list)
         self._parts, self._link_chars, self._after_break = [], 0, False
 
@@ -135,17 +145,18 @@ class _TreeBuilder(HTMLParser):
             self._break(tag)
             return
         is_block = tag not in _INLINE and tag not in _UNREAD
-        if is_block and not self._open[-1].unread:
+        while is_block and (last := self._open[-1].block) in ("p", *_ENDED_BY.get(tag, ())):
+            self._close_from(self._places[last][-1])
+        _, block, node, in_link, unread = self._open[-1]
+        if is_block and not unread:
             self.end_block()
-            while (last := self._block_tag()) == "p" or last in _ENDED_BY.get(tag, ()):
-                self._close_from(self._places[last][-1])
-        _, node, in_link, unread = self._open[-1]
+        block = block if tag in _INLINE else tag
         unread = unread or tag in _UNREAD or any(map(_hides, attrs))
         if is_block and not unread:
             landmarks = frozenset(_LANDMARKS.intersection([tag]))
             node = self._add(Node(node, 0, (tag, *_name_words(attrs)), landmarks=landmarks))
         self._places[tag].append(len(self._open))
-        self._open.append(_Open(tag, node, in_link or tag == "a", unread))
+        self._open.append(_Open(tag, block, node, in_link or tag == "a", unread))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -185,9 +196,6 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
 
-    def _block_tag(self) -> str:
-        return self.nodes[self._open[-1].node].marks[0]
-
     def _add(self, node: Node) -> int:
         node.depth = self.nodes[node.parent].depth + 1
         self.nodes.append(node)
@@ -207,4 +215,4 @@ def _hides(attribute: tuple[str, str | None]) -> bool:
 
 def _name_words(attributes: list) -> list[str]:
     names = " ".join(value for name, value in attributes if value and name in _NAMING_ATTRIBUTES)
-    return sorted({f".{word.lower()}" for word in _NAME_WORD.findall(names)})
+    return sorted({f".{word.lower()}" for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm import near_dedup
 from hemicycle.llm.divergence import audit_sources
+from hemicycle.llm.extraction import extract_main_text, fit_extractor
 from hemicycle.llm.fingerprints import fingerprint, likeness
 from hemicycle.llm.jaccard_join import jaccard_join
 from hemicycle.llm.line_dedup import deduplicate_lines
@@ -18,7 +19,7 @@ from hemicycle.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from hemicycle.llm.pieces import encode, load_vocabulary
 from hemicycle.llm.quality_classifier import Site, score_quality
 from hemicycle.llm.quality_rules import apply_rules, learn_rules
-from hemicycle.llm.tables import read_documents, read_labels
+from hemicycle.llm.tables import read_documents, read_labels, read_pages
 from hemicycle.llm.toxicity import fit_toxicity
 
 # What deduplicated_lines returns, for DuckDB.
@@ -117,6 +118,12 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
 
+def main_texts(spark: SparkSession, folder: str, labelled_pages: DataFrame) -> DataFrame:
+    """The main text of every page, by a model fitted to some ``html`` and its ``main_text``."""
+    extracted = extract_main_text(read_pages(spark, folder), fit_extractor(labelled_pages))
+    return extracted.select("page_id", "url", "text", "n_chars", "confidence")
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses as common, and a digest of what stays."""
     cleaned = deduplicate_lines(read_documents(spark, folder))
@@ -186,6 +193,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
@@ -200,7 +208,8 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and its likeness to an edited copy and to the next document.
 
     The edit replaces the last quarter of the text by the start of the next document. Good
-    fingerprints stay close under it and are far from the next document's.
+    fingerprints stay close under it and are far from the next document's. Every row counts by
+    itself: those without an id come first, and those that share one follow each other by text.
     """
     quarter = F.shiftright(F.length("text"), 2)
     patch = F.left(F.lead("text").over(along_arc()), quarter)

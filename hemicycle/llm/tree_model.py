@@ -5,7 +5,6 @@ table, which is the sum of one learned table for each feature of the child. A ro
 imagined parent in state 0. Many trees are handled at once, level by level.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -19,7 +18,6 @@ TOLERANCE = 0.05
 _TREES_PER_STEP = 16
 _STEP_SIZE = 0.15
 _DECAY = 1e-3
-_MIN_FEATURE_NODES = 3
 
 
 class Tree(NamedTuple):
@@ -94,9 +92,8 @@ def fit_trees(
 
     It stops when a pass improves the log-likelihood by less than ``tolerance`` per tree.
     """
-    seen = Counter(name for tree in trees for names in tree.features for name in names)
-    frequent = sorted(name for name, nodes in seen.items() if nodes >= _MIN_FEATURE_NODES)
-    feature_ids = {name: number for number, name in enumerate(frequent, 1)}
+    seen = {name for tree in trees for names in tree.features for name in names}
+    feature_ids = {name: number for number, name in enumerate(sorted(seen), 1)}
     steps = []
     for first in range(0, len(trees), _TREES_PER_STEP):
         forest = Forest(trees[first : first + _TREES_PER_STEP], feature_ids)

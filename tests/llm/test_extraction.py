@@ -6,6 +6,7 @@ import pytest
 
 from hemicycle.llm.extraction import extract_main_text, fit_extractor
 from hemicycle.llm.page_tree import parse_page
+from hemicycle.llm.queries import main_texts
 from hemicycle.llm.tree_model import Forest, Tree
 from tests.llm.support import prose, with_clashes
 from tests.support import rows_of
@@ -24,7 +25,12 @@ def made_up_page(seed: int) -> tuple[str, str]:
         f"<div class='story'><p>{'<p>'.join(story)}<div class='ad'>{prose(random, 9)}</div></div>",
         f"<div class='comments'><p>{'<p>'.join(paragraphs())}</div>",
     ]
-    return "".join(random.sample(parts, 3)), "\n\n".join(story)
+    if seed % 2:
+        name = random.choice(["", "post", "post comments-open"])
+        parts[1] = f"<article class='{name}'><p>{'<p>'.join(story)}</article>"
+    frame = random.choice(["{}", "<form>{}</form>", "<div class='layout has-sidebar'>{}</div>"])
+    body = "".join(random.sample(parts, 3)) if seed % 5 else parts[1]
+    return frame.format(body), "\n\n".join(story)
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +66,10 @@ def test_message_passing_equals_summing_over_all_labellings():
         ("<ul><li>a<ul><li>b</ul><li>c</ul></div></p>d &am", ["a", "b", "c", "d &am"]),
         ("<b><p>a</b> b</p><table><tr><td>c<td>d<tr><th>e</table>", ["a b", "c", "d", "e"]),
         (f"\N{ZERO WIDTH NO-BREAK SPACE}<![odd[ x ]]>a < b &#{'9' * 5000};<a href='", ["a < b �"]),
+        ("<p hidden>x<p>a<p>b<span hidden>y<p>c<button><p>z</button>d", ["a", "b", "cd"]),
+        ("<ul><li hidden>x<ul><li>y</ul><li>a<li hidden><p>z<li>b</ul>", ["a", "b"]),
     ],
-    ids=["text", "not_text", "hidden", "lists", "misnested", "broken"],
+    ids="text not_text hidden lists misnested broken hidden_paragraphs hidden_items".split(),
 )
 def test_blocks_of_text(html, blocks):
     assert [node.text for node in parse_page(html) if node.text] == blocks
@@ -77,6 +85,22 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
     assert extracted(spark, model, pages) == [(n, text, len(text)) for n, text in enumerate(texts)]
 
 
+def test_the_query_keeps_articles_whatever_surrounds_them(spark, tmp_path):
+    paragraphs = "<p>The first paragraph.</p><p>And the second.</p>"
+    pages = [
+        f"<form><article>{paragraphs}</article></form>",
+        f"<div class='layout has-sidebar'><article class='post comments-open'>{paragraphs}",
+        f"<article><p hidden>x{paragraphs}</article>",
+        "<article><p>Hello world.</p></article>",
+    ]
+    rows = spark.createDataFrame(enumerate(pages), "page_id long, html string")
+    rows.write.parquet(str(tmp_path / "pages.parquet"))
+    labelled = spark.createDataFrame(map(made_up_page, range(80)), ["html", "main_text"])
+    found = rows_of(main_texts(spark, str(tmp_path), labelled), "page_id", "text")
+    both = "The first paragraph.\n\nAnd the second."
+    assert found == list(enumerate([both, both, both, "Hello world."]))
+
+
 def test_empty_long_and_deep_pages(spark, model):
     story = [f"paragraph {number} 🦜" for number in range(20_000)]
     long = f"<div class='story'><p>{'<p>'.join(story)}"
