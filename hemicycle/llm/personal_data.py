@@ -19,6 +19,27 @@ CUE_BONUS = 0.3
 DOUBT_PENALTY = 0.2
 # Words that suggest a number which identifies a thing and not a person.
 DOUBTS = "version release build order invoice isbn serial tracking sku sample dummy"
+# The countries whose international account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 class Recognizer(NamedTuple):
@@ -69,6 +90,16 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _iban_pattern() -> str:
+    """A known country's length ends the number, so that a following word is not taken for it."""
+    by_length = (
+        f"(?<=(?:{'|'.join(countries.split())})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    any_length = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(by_length)}|{any_length})(?!\w)"
+
+
 def _is_iban(match: Column) -> Column:
     account = F.replace(match, F.lit(" "))
     return F.when(F.length(account).between(15, 34), passes_mod_97(account))
@@ -102,12 +133,15 @@ CORE_RECOGNIZERS = (
 )
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
+    Recognizer("iban", _iban_pattern(), 0.9, "iban account bank transfer", _is_iban),
+    # Where an expiry date or a security code follows, the plain pattern runs on into it.
     Recognizer(
-        "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-        0.9,
-        "iban account bank transfer",
-        _is_iban,
+        "card_with_details",
+        r"[0-9](?<![0-9].)[0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
+        r"(?= (?:[01]?[0-9][/-][0-9]{2}|[0-9]{3}(?![ -]?[0-9])))",
+        0.8,
+        "card credit debit visa mastercard amex exp expires cvv cvc",
+        _is_card,
     ),
     Recognizer(
         "ssn",
