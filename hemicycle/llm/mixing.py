@@ -1,9 +1,9 @@
 """Mixing sources to target weights, into shuffled shards.
 
 Each source is laid out as a stream of words: its documents in a random order, again in a new order
-for each further epoch, up to its target. The stream is cut into blocks of equal length, a splitting
-tree deals the blocks to shards, and each shard is shuffled by itself. All of this is planned on
-word counts; the texts move only at the end.
+for each further epoch, up to its target. The stream is cut into blocks of equal length. A splitting
+tree gives each shard a range of every source's blocks, in a keyed permutation of them, and each
+shard is shuffled by itself. All of this is planned on word counts; the texts move only at the end.
 """
 
 from math import ceil
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm.expressions import indices, whole_text, words_of
 from hemicycle.llm.rows import group_key, row_key, with_notes
-from hemicycle.llm.splitting_tree import deal_quotas
+from hemicycle.llm.splitting_tree import deal_quotas, permuted
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.sequences import (
     running_sum,
@@ -89,8 +89,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     blocks = F.floor(F.col("target") / recipe.block_words) + 1
     quotas = sources.where("target > 0").select("source", blocks.alias("blocks"))
     shards = max(recipe.min_shards, ceil(words / recipe.shard_words))
-    numbers = F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1)).alias("block")
-    homes = deal_quotas(quotas, shards, recipe.seed).select("source", "shard", numbers)
+    numbers = F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1)).alias("number")
+    dealt = stage(deal_quotas(quotas, shards, recipe.seed)).select("source", "shard", numbers)
+    drawn = permuted(F.col("number"), F.col("blocks"), F.lit(recipe.seed), F.col("source"))
+    homes = lookup(dealt, quotas, "source", spread_by="shard")
+    homes = homes.select("source", "shard", drawn.alias("block"))
     block = F.floor(F.col("start") / recipe.block_words)
     taken = _streams(sizes, sources, recipe.seed).withColumn("block", block)
     draws = taken.join(stage(homes), ["source", "block"]).select("row", "epoch", "shard")

@@ -2,36 +2,66 @@
 
 A node of the tree stands for a range of shards and holds, for each source, a range of its blocks.
 Its left half gets exactly the number of blocks that those shards hold, and how many of them each
-source supplies is a draw from the multivariate hypergeometric distribution. Every draw follows from
-a hash of the seed and the node, so a retried task repeats it.
+source supplies is a draw from the multivariate hypergeometric distribution. That draw is made first
+among groups of sources and then within each, so every group goes down the tree in rows of its own.
+Every draw follows from a hash of the seed and the node, so all groups, and a retried task, agree.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.llm.expressions import bind, scan, uniform
+from hemicycle.scratch import stage
+
+SOURCES_PER_GROUP = 1024
 
 _LEVELS_PER_STAGE = 6
+_SHUFFLE_ROUNDS = 64
 
 
-def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def deal_quotas(
+    quotas: DataFrame, shards: int, seed: int, sources_per_group: int = SOURCES_PER_GROUP
+) -> DataFrame:
     """Split the ``blocks`` of each ``source`` into ranges: ``shard``, ``first`` and ``blocks``.
 
     A source's ranges are disjoint and add up to its quota, and shards differ by one block at most.
-    A node is one row with an entry for each source that has blocks in it.
+    A row is one group's part of a node: the ``entries`` of its sources, and the ``totals`` of all
+    groups.
     """
-    entry = _entry(F.col("source"), F.lit(0), F.col("blocks"))
-    root = quotas.where("blocks > 0").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    nodes = root.withColumns({"low": F.lit(0), "high": F.lit(shards)})
+    quotas = quotas.where("blocks > 0")
+    groups = max(ceil(quotas.count() / sources_per_group), 1)
+    group = F.pmod(F.xxhash64("source"), F.lit(groups)).alias("group")
+    parts = quotas.groupBy(group).agg(_listed("source").alias("entries"), F.sum("blocks"))
+    parts = stage(parts.toDF("group", "entries", "blocks"))
+    totals = parts.agg(_listed("group").alias("totals"))
+    roots = parts.join(totals.withColumn("group", F.explode("totals.source")), "group")
+    nodes = roots.repartition(groups).withColumns({"low": F.lit(0), "high": F.lit(shards)})
+    children = F.inline(_children(seed))
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("low")
-        nodes = nodes.select(F.inline(_children(seed)))
+            nodes = nodes.repartition("group", "low")
+        nodes = nodes.select("group", children)
     return nodes.select(F.col("low").alias("shard"), F.inline("entries"))
 
 
+def permuted(number: Column, size: Column, *keys: Column) -> Column:
+    """Where a keyed permutation of the numbers below ``size`` takes ``number``.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which fits any size.
+    """
+
+    def swap_or_not(place: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*keys, turn), size) - place, size)
+        swaps = F.xxhash64(*keys, turn, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
+
+    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    return F.aggregate(turns, number.cast("long"), swap_or_not)
+
+
 def hypergeometric(marked: Column, total: Column, drawn: Column, *keys: Column) -> Column:
     """How many of ``drawn`` items out of ``total`` are among the ``marked`` ones.
 
@@ -57,37 +87,57 @@ def hypergeometric(marked: Column, total: Column, drawn: Column, *keys: Column)
 
 
 def _children(seed: int) -> Column:
-    """The halves of a node that hold blocks. A single shard has an empty left half."""
-    low, high, entries = F.col("low"), F.col("high"), F.col("entries")
-    middle = F.shiftright(low + high, 1)
-    held = F.aggregate(entries, F.lit(0).cast("long"), lambda total, one: total + one["blocks"])
-    room = F.call_function("div", held * (middle - low), high - low)
+    """The halves of a node in which the group has blocks. A single shard has an empty left half."""
+    low, high, entries, totals = map(F.col, ("low", "high", "entries", "totals"))
+    middle, keys = F.shiftright(low + high, 1), (F.lit(seed), low, high)
+    room = F.call_function("div", _blocks_in(totals) * (middle - low), high - low)
+
+    def leading(entry: Column, count: Column) -> Column:
+        return _entry(entry["source"], entry["first"], count)
 
-    def urn(total: Column, wanted: Column, taken: Column) -> Column:
-        return F.struct(total.alias("total"), wanted.alias("wanted"), taken.alias("taken"))
+    def trailing(entry: Column, count: Column) -> Column:
+        return _entry(entry["source"], entry["first"] + count, entry["blocks"] - count)
+
+    def halves(of_groups: Column, of_sources: Column) -> Column:
+        def node(start: Column, end: Column, part: Callable[..., Column]) -> Column:
+            lists = (
+                F.filter(F.zip_with(name, taken, part), lambda one: one["blocks"] > 0).alias(name)
+                for name, taken in (("totals", of_groups), ("entries", of_sources))
+            )
+            return F.struct(start.alias("low"), end.alias("high"), *lists)
+
+        both = F.array(node(low, middle, leading), node(middle, high, trailing))
+        return F.filter(both, lambda half: F.size(half["entries"]) > 0)
+
+    def within_group(of_groups: Column) -> Column:
+        place = F.array_position(totals["source"], F.col("group")).cast("int")
+        of_sources = _draw(entries, F.element_at(of_groups, place), *keys)
+        return bind(of_sources, lambda taken: halves(of_groups, taken))
+
+    return bind(_draw(totals, room, *keys, F.lit("groups")), within_group)
+
+
+def _draw(entries: Column, wanted: Column, *keys: Column) -> Column:
+    """How many of ``wanted`` blocks, drawn at random from all ``entries``, each supplies."""
+
+    def urn(total: Column, lacking: Column, taken: Column) -> Column:
+        return F.struct(total.alias("total"), lacking.alias("lacking"), taken.alias("taken"))
 
     def draw(left: Column, entry: Column) -> Column:
-        keys = F.lit(seed), low, high, entry["source"]
         return bind(
-            hypergeometric(entry["blocks"], left["total"], left["wanted"], *keys),
-            lambda taken: urn(left["total"] - entry["blocks"], left["wanted"] - taken, taken),
+            hypergeometric(entry["blocks"], left["total"], left["lacking"], *keys, entry["source"]),
+            lambda taken: urn(left["total"] - entry["blocks"], left["lacking"] - taken, taken),
         )
 
-    def halves(taken: Column) -> Column:
-        def node(start: Column, end: Column, part: Callable[..., Column]) -> Column:
-            own = F.filter(F.zip_with(entries, taken, part), lambda one: one["blocks"] > 0)
-            return F.struct(start.alias("low"), end.alias("high"), own.alias("entries"))
+    return scan(entries, urn(_blocks_in(entries), wanted, F.lit(0).cast("long")), draw)["taken"]
 
-        def leading(entry: Column, count: Column) -> Column:
-            return _entry(entry["source"], entry["first"], count)
 
-        def trailing(entry: Column, count: Column) -> Column:
-            return _entry(entry["source"], entry["first"] + count, entry["blocks"] - count)
+def _blocks_in(entries: Column) -> Column:
+    return F.aggregate(entries, F.lit(0).cast("long"), lambda total, one: total + one["blocks"])
 
-        both = F.array(node(low, middle, leading), node(middle, high, trailing))
-        return F.filter(both, lambda half: F.size(half["entries"]) > 0)
 
-    return bind(scan(entries, urn(held, room, F.lit(0).cast("long")), draw)["taken"], halves)
+def _listed(owner: str) -> Column:
+    return F.sort_array(F.collect_list(_entry(F.col(owner), F.lit(0), F.col("blocks"))))
 
 
 def _entry(source: Column, first: Column, blocks: Column) -> Column:

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from math import comb
+from math import ceil, comb
 from random import Random
 
 import numpy as np
@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemicycle.llm.mixing import Recipe, mix, plan_mix, repeating_weights
-from hemicycle.llm.splitting_tree import deal_quotas, hypergeometric
+from hemicycle.llm.rows import row_key
+from hemicycle.llm.splitting_tree import deal_quotas, hypergeometric, permuted
 from tests.llm.support import documents, with_clashes
 from tests.support import rows_of
 
@@ -25,9 +26,11 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     assert dict(rows_of(draws)) == pytest.approx(exact, abs=200)
 
 
-def test_the_tree_partitions_quotas_exactly_and_as_a_shuffle_would(spark):
+@pytest.mark.parametrize("sources_per_group", [1024, 16])
+def test_the_tree_partitions_quotas_exactly_and_as_a_shuffle_would(spark, sources_per_group):
     quotas, shards = {1: 30_000, 2: 69_000, 3: 1, 4: 0} | dict.fromkeys(range(5, 205), 5), 300
-    dealt = deal_quotas(spark.createDataFrame(quotas.items(), ["source", "blocks"]), shards, seed=0)
+    rows = spark.createDataFrame(quotas.items(), ["source", "blocks"])
+    dealt = deal_quotas(rows, shards, 0, sources_per_group)
     ends, held, of_first = Counter(), Counter(), []
     for source, first, blocks, shard in rows_of(dealt, "source", "first", "blocks", "shard"):
         assert first == ends[source]
@@ -39,6 +42,50 @@ def test_the_tree_partitions_quotas_exactly_and_as_a_shuffle_would(spark):
     assert np.var(of_first) == pytest.approx(333.3 * 0.3 * 0.7, rel=0.25)
 
 
+def test_many_sources_go_down_the_tree_in_many_tasks(spark):
+    quotas = spark.range(100_000).select(F.col("id").alias("source"), F.lit(1).alias("blocks"))
+    dealt = deal_quotas(quotas, 4, seed=0).groupBy(F.spark_partition_id(), "shard").sum("blocks")
+    by_task, by_shard = Counter(), Counter()
+    for task, shard, blocks in rows_of(dealt):
+        by_task[task] += blocks
+        by_shard[shard] += blocks
+    assert by_shard == dict.fromkeys(range(4), 25_000)
+    assert max(by_task.values()) < 10_000
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 1000])
+def test_blocks_are_permuted(spark, size):
+    places = spark.range(size).select("id", permuted(F.col("id"), F.lit(size), F.lit("key")))
+    _, moved = zip(*rows_of(places))
+    assert sorted(moved) == list(range(size))
+    assert size < 1000 or abs(np.corrcoef(range(size), moved)[0, 1]) < 0.1
+
+
+def test_every_shard_holds_every_epoch(spark):
+    docs = documents(spark, [(n, "w " * 25, "thrice") for n in range(200)])
+    mixed = mix(docs, weights(spark, [("thrice", 1)]), SMALL._replace(share=3))
+    counts = rows_of(mixed.groupBy("shard", "epoch").count(), "count")
+    assert len(counts) == 5 * 3 and min(counts) > (20,)
+
+
+def test_the_selection_is_that_of_a_plain_walk_through_each_source(spark):
+    random = Random(2)
+    docs = documents(spark, [(n, "w " * random.randint(1, 90), "aab"[n % 3]) for n in range(150)])
+    plan = plan_mix(docs, weights(spark, [("a", 1), ("b", 3)]), SMALL)
+    lots = (F.xxhash64(F.lit(0), F.lit(epoch), row_key(F.col("source"))) for epoch in range(3))
+    rows = docs.select("doc_id", "source", F.array(*lots).alias("lots"))
+    rows, expected = rows.join(plan.usage(), "doc_id").collect(), []
+    for own in ([row for row in rows if row.source == source] for source in "ab"):
+        gap, epochs = own[0].target, range(ceil(own[0].target / own[0].source_size))
+        queue = sorted((n, row.lots[n], row.doc_id, row.size) for row in own for n in epochs)
+        while queue[0][3] <= gap:
+            gap -= queue[0][3]
+            expected.append(queue.pop(0))
+        closest = min(queue, key=lambda offer: (abs(offer[3] - gap), offer[2]))
+        expected += [closest] * (closest[3] < 2 * gap)
+    assert rows_of(plan.draws, "epoch", "row.doc_id") == sorted(offer[::2] for offer in expected)
+
+
 def test_targets_are_capped_reshared_and_met(spark, as_if_large):
     random = Random(1)
     counts = {"B": 300, "a": 4, "b": 25, "é": 60, None: 40}
