@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hemicycle.llm.cuckoo import CuckooFilter
 from hemicycle.llm.expressions import WHITE_SPACE, bind, indices, whole_text
 from hemicycle.llm.rows import row_key, with_notes
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import among, lookup
 from hemicycle.scratch import stage
 from hemicycle.sources.parquet import no_rows, read_parquet
 
@@ -36,11 +36,17 @@ _TABLES = {
 
 
 class Settings(NamedTuple):
-    """Lines of at least ``min_chars`` that at least ``min_documents`` hold are common."""
+    """Lines of at least ``min_chars`` that at least ``min_documents`` hold are common.
+
+    The shards double whenever they hold more than ``lines_per_shard`` common lines on average.
+    """
 
     min_chars: int = 40
     min_documents: int = 5
-    shards: int = 256
+    lines_per_shard: int = 2**16
+
+
+_SIZES = ", ".join(f"{name} long" for name in (*Settings._fields, "shards", "common"))
 
 
 @dataclass(frozen=True)
@@ -49,13 +55,16 @@ class LineIndex:
 
     Lines are compared without the ASCII white space around them and with A-Z in lower case.
     ``references`` says which documents hold which line, ``counts`` has their number and the
-    largest ``doc_id`` among them, and ``filters`` has one row per shard.
+    largest ``doc_id`` among them, and ``filters`` has the ``common`` lines in ``shards``. An
+    update writes only the counts and filters that it touches; :meth:`save` folds them together.
     """
 
     settings: Settings
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int = 1
+    common: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, settings: Settings = Settings()) -> "LineIndex":
@@ -65,17 +74,16 @@ class LineIndex:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
         """The index that :meth:`save` wrote."""
-        schema = ", ".join(f"{name} long" for name in Settings._fields)
-        settings = Settings(*read_parquet(spark, schema, f"{folder}/settings").first())
+        *settings, shards, common = read_parquet(spark, _SIZES, f"{folder}/settings").first()
         tables = (read_parquet(spark, kind, f"{folder}/{name}") for name, kind in _TABLES.items())
-        return cls(settings, *tables)
+        return cls(Settings(*settings), *tables, shards, common)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. An unsaved index ends with the application."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = self.counts.sparkSession.createDataFrame([self.settings])
-        settings.write.parquet(f"{folder}/settings")
+        sizes = [(*self.settings, self.shards, self.common)]
+        self.counts.sparkSession.createDataFrame(sizes, _SIZES).write.parquet(f"{folder}/settings")
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents. One that the index already holds is replaced."""
@@ -83,15 +91,14 @@ class LineIndex:
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Remove the documents with these ``doc_id`` values; unknown ones are ignored."""
-        ids = docs.select("doc_id").distinct()
+        ids = stage(docs.select("doc_id").distinct())
         touched = stage(self.references.join(ids, "doc_id", "left_semi").select(_LINE).distinct())
         if touched.isEmpty():
             return self
-        remaining = stage(self.references.join(ids, "doc_id", "left_anti"))
+        remaining = self.references.join(ids, "doc_id", "left_anti")
         stale = self.counts.join(touched, _LINE, "left_semi")
         return self._recount(
             remaining,
-            self.counts.join(touched, _LINE, "left_anti").withColumn("before", F.col("documents")),
             stale.select(*_LINE, F.col("documents").alias("before")),
             _as_counts(lookup(remaining, touched, _LINE, "inner", spread_by="doc_id")),
         )
@@ -106,7 +113,8 @@ class LineIndex:
 
     def _add(self, lines: DataFrame) -> "LineIndex":
         added = stage(lines.select(*_LINE, "row.doc_id").dropna().distinct())
-        known = self.counts.withColumn("before", F.col("documents"))
+        known = self.counts.join(added.select(_LINE).distinct(), _LINE, "left_semi")
+        known = known.withColumn("before", F.col("documents"))
         return self._recount(self.references.unionByName(added), known, _as_counts(added))
 
     def _recount(self, references: DataFrame, terms: DataFrame, *more: DataFrame) -> "LineIndex":
@@ -114,23 +122,26 @@ class LineIndex:
         for other in more:
             terms = terms.unionByName(other, allowMissingColumns=True)
         totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("documents", "before"))
-        counts = stage(terms.groupBy(_LINE).agg(*totals, F.max("keeper").alias("keeper")))
+        fresh = stage(terms.groupBy(_LINE).agg(*totals, F.max("keeper").alias("keeper")))
+        untouched = self.counts.join(fresh, _LINE, "left_anti")
+        counts = untouched.unionByName(fresh.where("documents > 0").drop("before"))
         is_common = F.col("documents") >= self.settings.min_documents
-        was_common = F.col("before") >= self.settings.min_documents
-        keys = self._shard(), "probe", is_common.alias("is_common")
-
-        changes = counts.where(is_common != was_common).select(*keys).groupBy("shard")
-        updated = changes.cogroup(self.filters.groupBy("shard"))
-        updated = stage(updated.applyInArrow(_update_filter, _TABLES["filters"]))
-        outgrown = F.broadcast(updated.where(F.isnull("content")).select("shard"))
-        members = counts.where(is_common).select(*keys).join(outgrown, "shard")
+        crossed = fresh.where(is_common != (F.col("before") >= self.settings.min_documents))
+        common = self.common + crossed.agg(2 * F.count_if(is_common) - F.count("*")).first()[0]
+        shards = max(self.shards, 1 << (common // self.settings.lines_per_shard).bit_length())
+        index = replace(self, references=references, counts=counts, shards=shards, common=common)
+
+        keys = index._shard(), "probe", is_common.alias("is_common")
+        members, kept = counts.where(is_common).select(*keys), self.filters.limit(0)
+        if self.common and shards == self.shards:
+            changes = crossed.select(*keys)
+            groups = changes.groupBy("shard")
+            groups = groups.cogroup(stage(among(self.filters, changes, "shard")).groupBy("shard"))
+            updated = stage(groups.applyInArrow(_update_filter, _TABLES["filters"]))
+            members = among(members, updated.where(F.isnull("content")), "shard")
+            kept = self.filters.join(updated, "shard", "left_anti").unionByName(updated.dropna())
         rebuilt = stage(members.groupBy("shard").applyInArrow(_build_filter, _TABLES["filters"]))
-        return replace(
-            self,
-            references=references,
-            counts=counts.where("documents > 0").drop("before"),
-            filters=updated.dropna().unionByName(rebuilt),
-        )
+        return replace(index, filters=kept.unionByName(rebuilt))
 
     def _clean(self, docs: DataFrame, lines: DataFrame, broadcast_bytes: int) -> DataFrame:
         lines = lines.select("*", self._shard())
@@ -147,7 +158,7 @@ class LineIndex:
         return with_notes(docs, row_key(), stage(dropped), "left", _without_lines)
 
     def _shard(self) -> Column:
-        return F.pmod("route", F.lit(self.settings.shards)).cast("int").alias("shard")
+        return F.pmod("route", F.lit(self.shards)).cast("int").alias("shard")
 
 
 def deduplicate_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -216,9 +227,9 @@ def _probe_at_shards(lines: DataFrame, filters: DataFrame) -> DataFrame:
         return group.filter(_read_filter(stored).contains(group["probe"].to_numpy()))
 
     parts = F.ceil(F.count("*") / LINES_PER_GROUP).cast("int").alias("parts")
-    parts = F.broadcast(stage(lines.groupBy("shard").agg(parts)))
+    parts = stage(lines.groupBy("shard").agg(parts))
     one_part, all_parts = F.pmod(F.hash("row", "position"), "parts"), indices(F.col("parts"))
-    dealt = lines.join(parts, "shard").withColumn("part", one_part)
+    dealt = lookup(lines, parts, "shard", spread_by="row").withColumn("part", one_part)
     copies = stage(filters.join(parts, "shard").withColumn("part", F.explode(all_parts)))
     groups = dealt.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
     return groups.applyInArrow(passing, dealt.schema)

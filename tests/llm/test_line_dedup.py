@@ -93,9 +93,11 @@ def test_the_index_follows_insertions_replacements_and_deletions(spark, tmp_path
     monkeypatch.setattr(line_dedup, "LINES_PER_GROUP", 50)
     first, second = corpus(range(20), pool=30), corpus(range(15, 120), pool=120)
     both = first[:15] + second
-    index = LineIndex.empty(spark, Settings(shards=3)).insert(documents(spark, first))
+    index = LineIndex.empty(spark, Settings(lines_per_shard=8)).insert(documents(spark, first))
     index.insert(documents(spark, second)).save(str(tmp_path))
-    index = LineIndex.load(spark, str(tmp_path))
+    earlier, index = index, LineIndex.load(spark, str(tmp_path))
+    assert index.common == index.counts.where("documents >= 5").count()
+    assert earlier.shards < index.shards and 4 <= index.common / index.shards < 8
     assert rows_of(index.clean(documents(spark, both)), *RESULT) == brute_force(both, both)
 
     restored = index.delete(documents(spark, both[60:])).clean(documents(spark, both), 0)
@@ -105,6 +107,15 @@ def test_the_index_follows_insertions_replacements_and_deletions(spark, tmp_path
     assert not any(any(content) for _, content in rows_of(emptied.filters))
 
 
+def test_an_update_writes_only_the_counts_and_filters_that_it_touches(spark):
+    index = LineIndex.empty(spark, Settings(lines_per_shard=8))
+    index = index.insert(documents(spark, corpus(range(100), pool=40)))
+    later = index.insert(documents(spark, [(n, LINE) for n in range(100, 105)]))
+    for name in ("counts", "filters"):
+        files = set(getattr(later, name).inputFiles()) - set(getattr(index, name).inputFiles())
+        assert spark.read.parquet(*files).dropna().count() == 1 < getattr(later, name).count()
+
+
 @pytest.mark.parametrize("holders, dropped", [(4, 0), (5, 4)])
 def test_the_counts_overrule_a_filter(spark, holders, dropped):
     docs = documents(spark, [(n, LINE) for n in range(holders)])
