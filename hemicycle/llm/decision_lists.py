@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_SUPPORT = 3
-THRESHOLDS_PER_STATISTIC = 256
 
 
 class Condition(NamedTuple):
@@ -158,13 +157,11 @@ def _cuts(values: Sequence[float], labels: Sequence[bool]) -> Iterator[tuple[flo
     for row, value in enumerate(values):
         rows_with.setdefault(value, []).append(row)
     ordered = sorted(rows_with)
-    borders = [
-        (low, high)
+    next_above = {
+        low: high
         for low, high in zip(ordered, ordered[1:])
         if len({labels[row] for row in rows_with[low] + rows_with[high]}) > 1
-    ]
-    # The outermost borders separate best, so they stay when the others are thinned.
-    next_above = dict(borders[:: len(borders) // THRESHOLDS_PER_STATISTIC + 1] + borders[-1:])
+    }
     below = 0
     for value in ordered:
         below |= sum(1 << row for row in rows_with[value])
