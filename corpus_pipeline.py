@@ -4,6 +4,7 @@ Each stage takes what the one before it kept. All but the last return the column
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +18,51 @@ from hemicycle.llm.queries import document_site
 from hemicycle.llm.tables import read_documents, read_labels
 from hemicycle.scratch import stage
 
+_vocabulary = cache(load_vocabulary)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    return keep_good_documents(docs, read_labels(spark, sf_dir, "quality"), document_site())
+    """Drop the documents that the quality classifier rejects, and those without words.
+
+    Repeated rows stay or go together, and one without an id is judged like any other.
+    """
+    site = document_site() if "lang" in docs.columns else document_site()._replace(path=F.lit(""))
+    return keep_good_documents(docs, read_labels(spark, sf_dir, "quality"), site)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each common line in one document only. Every document stays, even if emptied."""
+    """Leave each common line in one document only. Every row stays, even if emptied.
+
+    A null text becomes empty. Repeated rows count as one document, and one without an id as none.
+    """
     cleaned = _in_same_columns(docs, deduplicate_lines)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates. Null and blank texts are one class.
+
+    An id names one document: of rows that share it one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources weigh 1, 2 and 3 in turn, and shuffle."""
+    """Repeat or leave out documents until the sources weigh 1, 2 and 3 in turn, and shuffle.
+
+    Null is a source like any other, a null text has no words, and repeated rows are taken together.
+    """
     return _in_same_columns(docs, lambda rows: mix(rows, repeating_weights(rows)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its tokens under merge dropout, and check that they decode to it."""
-    encoded = encode(docs, load_vocabulary())
+    """Replace each text by its tokens under merge dropout, and check that they decode to it.
+
+    A null or empty text has no tokens, and repeated rows get the same.
+    """
+    encoded = encode(docs, _vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
@@ -56,6 +77,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, writing each result to the shared folder."""
+    # A missing tokenizer should stop the run before its first stage, and not before its last.
+    _vocabulary()
     docs = read_documents(spark, sf_dir)
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
@@ -65,6 +88,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _in_same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator, and leave out the columns that it adds, whatever their names."""
     read = "doc_id", "text", "source"
-    others = F.struct("*").dropFields(*read)
-    result = operator(docs.select(*read, others.alias("others")))
-    return result.select(*read, "others.*").to(docs.schema.toNullable())
+    # A struct needs a field, so the id travels with the other columns even if there are none.
+    result = operator(docs.select(*read, F.struct("*").dropFields(*read[1:]).alias("others")))
+    return result.select(*read[1:], "others.*").to(docs.schema.toNullable())
