@@ -64,6 +64,8 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
 
     Only the process that calls this needs the file.
     """
+    if not (model_path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"name a model, or set TOKENIZER_DIR to the folder that has {MODEL_NAME}")
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_NAME)
     model = SentencePieceProcessor(model_file=path)
     of_byte = model.piece_to_id([f"<0x{value:02X}>" for value in range(256)])

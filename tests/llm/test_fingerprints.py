@@ -1,10 +1,13 @@
 from collections import Counter
 from hashlib import sha256
+from itertools import product
+from math import exp, floor, log
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from hemicycle.llm.expressions import uniform
 from hemicycle.llm.fingerprints import fingerprint, likeness
 from hemicycle.llm.queries import fingerprint_stability
 from tests.llm.support import documents, prose, with_clashes, write_documents
@@ -70,3 +73,37 @@ def test_a_ring_of_one_document_or_none(spark, tmp_path):
     (row,) = fingerprint_stability(spark, write_documents(tmp_path, [(7, "abcdefgh")])).collect()
     assert (row.edited_sha256, row.near_next) == (sha256(b"abcdefab").hexdigest(), 1)
     assert fingerprint_stability(spark, write_documents(tmp_path, [])).count() == 0
+
+
+def test_samples_agree_where_those_of_the_published_sampler_do(spark):
+    random, terms, samples = Random(3), "abcdef", 24
+    weights = [1, 1, 2, 5, 30]
+    bags = [{term: random.choice(weights) for term in random.sample(terms, 4)} for _ in range(30)]
+    cells = spark.createDataFrame(product(range(samples), terms), "sample int, term string")
+    first = uniform("sample", F.xxhash64(F.xxhash64("term")))
+    rows = rows_of(cells.select("*", first, uniform(first), uniform(uniform(first))))
+    draws = {row[:2]: [-log(value) for value in row[2:]] for row in rows}
+
+    def published(bag: dict, sample: int) -> tuple:
+        offers = []
+        for term, weight in bag.items():
+            e1, e2, e3 = draws[sample, term]
+            c, r = e1 + e2, log((e1 + e2) / e1) + e3
+            level = floor(log(weight) / r + e3 / r)
+            offers.append((c / exp(r * (level - e3 / r + 1)), term, level))
+        return min(offers)[1:]
+
+    docs = documents(spark, [(n, " ".join(Counter(bag).elements())) for n, bag in enumerate(bags)])
+    prints = dict(rows_of(fingerprint(docs, samples=samples, term_words=1)))
+    for sample in range(samples):
+        picks = [published(bag, sample) for bag in bags]
+        digits = [prints[n][8 * sample : 8 * sample + 8] for n in range(len(bags))]
+        assert [*map(digits.index, digits)] == [*map(picks.index, picks)]
+
+
+def test_rows_without_an_id_come_first_and_repeated_ids_go_by_text(spark, tmp_path):
+    rows = [(None, "aaaa"), (None, "bbbb"), (1, "dddd"), (1, "cccc"), (1, "cccc"), (2, "eeee")]
+    found = fingerprint_stability(spark, write_documents(tmp_path, rows))
+    edits = ["aaab", "bbbc", "cccc", "cccd", "ddde", "eeea"]
+    digests = sorted((sha256(text.encode()).hexdigest(),) for text in edits)
+    assert rows_of(found, "edited_sha256") == digests

@@ -2,9 +2,11 @@ import os
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hemicycle.llm import pieces
+from hemicycle.llm.batches import scramble
 from hemicycle.llm.pieces import MODEL_NAME, decode, encode, load_vocabulary
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import physical_plan, rows_of
@@ -84,3 +86,30 @@ def test_decoding_ids_that_stand_for_no_text(spark, vocabulary, model):
     encoded = spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>")
     decoded = decode(encoded, vocabulary)
     assert rows_of(decoded, "n", "text") == list(enumerate(["", "word", "�" * 4, "�"]))
+
+
+def test_dropout_agrees_with_a_plain_agenda_on_strings(spark, vocabulary, model):
+    def plainly(text: str, key: int) -> list[int]:
+        symbols, skipped = list(enumerate(f" {text}".replace(" ", "▁"))), set()
+        while True:
+            joined = (model.piece_to_id(a[1] + b[1]) for a, b in zip(symbols, symbols[1:]))
+            offers = [(symbols[n][0], piece, n) for n, piece in enumerate(joined) if piece]
+            if not (offers := [offer for offer in offers if offer[:2] not in skipped]):
+                return [model.piece_to_id(symbol) for _, symbol in symbols]
+            place, piece, n = min(offers, key=lambda offer: -model.get_score(offer[1]))
+            if scramble((key + place + (piece << 32)) % 2**64) < 0.3 * 2**64:
+                skipped.add((place, piece))
+            else:
+                symbols[n : n + 2] = [(place, model.id_to_piece(piece))]
+
+    texts = [TEXTS[2], "internationalisation" * 5, prose(Random(2), 60), "a" * 70 + "   b"]
+    docs = documents(spark, list(enumerate(texts)))
+    encoded = encode(docs, vocabulary, dropout=0.3, seed=5)
+    for text, key, ids in rows_of(encoded, "text", F.xxhash64(F.lit(5), "doc_id"), "token_ids"):
+        assert ids == plainly(text, key) != model.encode(text)
+
+
+def test_a_missing_model_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        load_vocabulary()

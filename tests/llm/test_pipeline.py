@@ -48,6 +48,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert rows_of(decoded, "doc_id", "text") == rows_of(mixed, "doc_id", "text")
 
 
+def test_every_stage_accepts_a_table_of_three_columns(spark, tmp_path):
+    random = Random(2)
+    folder = write_documents(tmp_path, [(n, prose(random, 50), "a") for n in range(10)])
+    write_labels(tmp_path, [1] * 10)
+    docs = read_documents(spark, folder).select("source", "doc_id", "text")
+    for _, apply_stage in corpus_pipeline.STAGES:
+        assert docs.columns == ["source", "doc_id", "text"]
+        docs = stage(apply_stage(spark, docs, folder))
+    assert rows_of(docs, "doc_id") == [(n,) for n in range(10)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_labels(tmp_path, [])
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).count() == 0

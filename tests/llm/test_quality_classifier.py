@@ -49,6 +49,36 @@ def test_sites_decide_between_equal_texts_and_sparse_ones_shrink(spark, as_if_la
     assert own.score == pytest.approx(overall, abs=0.01)
 
 
+def test_priors_and_scores_equal_a_plain_computation(spark):
+    random = Random(2)
+    rates = {(h, p): random.betavariate(1 + n, 3) for n, h in enumerate("abcdefg") for p in "xyz"}
+    sites = [site for site in rates for _ in range(random.randint(1, 40))]
+    known = [int(random.random() < rates[site]) for site in sites]
+
+    def votes(*group: str) -> list[int]:
+        return [label for site, label in zip(sites, known) if site[: len(group)] == group]
+
+    def concentration(priors: dict[tuple, float]) -> float:
+        groups = [(len(votes(*group)), sum(votes(*group)), p) for group, p in priors.items()]
+        excess = sum((k - n * p) ** 2 / (n * p * (1 - p)) - 1 for n, k, p in groups if n > 1)
+        return sum(n - 1 for n, *_ in groups) / excess - 1
+
+    def posterior(group: tuple, prior: float, pull: float, *own: int) -> float:
+        good, count = sum(votes(*group)) - sum(own), len(votes(*group)) - len(own)
+        return (good + pull * prior) / (count + pull)
+
+    overall = (sum(known) + 1) / (len(known) + 2)
+    host_pull = concentration({site[:1]: overall for site in rates})
+    path_pull = concentration({site: posterior(site[:1], overall, host_pull) for site in rates})
+    docs = documents(spark, [(n, prose(random, 9), *site) for n, site in enumerate(sites)])
+    for row in score_quality(docs, labels(spark, [*enumerate(known)]), document_site()).collect():
+        site, own = sites[row.doc_id], known[row.doc_id]
+        host = posterior(site[:1], overall, host_pull, own)
+        path = posterior(site, host, path_pull, own)
+        score = path / (path + (1 - path) * np.exp(-row.evidence))
+        assert (row.host_prior, row.path_prior, row.score) == pytest.approx((host, path, score))
+
+
 def test_rejected_rows_go_and_the_others_stay_as_they_are(spark):
     random = Random(1)
     rows = [(n, (prose if n % 3 else junk)(random, 80), "site") for n in range(120)]
