@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from hemicycle.session import build_session
 
 _PACKAGES = ("jobs", "reports", "models", "streaming")
-_PARSER_OF_TYPE = {str: str, int: int, datetime: datetime.fromisoformat}
+_PARSER_OF_TYPE = {str: str, int: int, dict: json.loads, datetime: datetime.fromisoformat}
 _HELP = {"data_dir": "the download", "location": "the database", "output": "where to export"}
 _WITHOUT = {"location": "the tables in DATA_DIR, which stay unchanged", "output": "scratch space"}
 

@@ -1,8 +1,7 @@
 """Path operations on any file system that Spark can read."""
 
 import re
-from collections.abc import Iterator
-from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +23,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def from_uri(address: str) -> str:
+    """The :func:`literal` path of a file that a DataFrame names among its inputs."""
+    return literal(unquote(address))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, target = resolve(spark, path)
@@ -48,56 +52,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(target)
 
 
-def make_file(spark: SparkSession, path: str) -> None:
-    """Make an empty file, unless there is one."""
-    filesystem, target = resolve(spark, path)
-    filesystem.createNewFile(target)
-
-
-def modified_at(spark: SparkSession, path: str) -> datetime:
-    """When a file was last written."""
-    filesystem, target = resolve(spark, path)
-    milliseconds = filesystem.getFileStatus(target).getModificationTime()
-    return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
-
-
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of one small file."""
-    filesystem, target = resolve(spark, path)
-    stream = filesystem.open(target)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
-def hidden_files(spark: SparkSession, folder: str, pattern: str) -> set[str]:
-    """The files below ``pattern`` with a name or folder that starts with ``_`` or ``.``."""
-
-    def files_at(path: str) -> Iterator[str]:
-        if not is_folder(spark, path):
-            yield path
-        for child in glob(spark, path, "*"):
-            yield from files_at(child)
-
-    found = set()
-    while _matches_anything(spark, f"{literal(folder)}/{pattern}/*"):
-        found.update(*map(files_at, glob(spark, folder, f"{pattern}/[_.]*")))
-        pattern += "/*"
-    return found
-
-
-def _matches_anything(spark: SparkSession, pattern: str) -> bool:
-    filesystem, target = resolve(spark, pattern)
-    return bool(filesystem.globStatus(target))
-
-
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes stored at or below ``path``."""
-    filesystem, target = resolve(spark, path)
-    return filesystem.getContentSummary(target).getLength()
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not taken yet."""
     filesystem, source = resolve(spark, path)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hemicycle.functions.identifiers import OTHER_PART
+
 # The files that each loader reads. Only amendments may lie under a top folder that is no number.
 LOADED_PATHS = {
     "bill": r"(?s)\A[0-9]+/bills/.*\.json\z",
@@ -28,6 +30,12 @@ def congress_folder(path: Column) -> Column:
     return F.nullif(F.regexp_extract(path, r"\A([0-9]+)/", 1), F.lit(""))
 
 
+def folder_part(path: Column) -> Column:
+    """Where a row about this path is stored: its congress, below 10,000, or ``OTHER_PART``."""
+    congress = F.regexp_extract(path, r"\A([0-9]{1,4})/", 1)
+    return F.coalesce(congress.try_cast("int"), F.lit(OTHER_PART))
+
+
 def bill_path(congress: Column, bill: Column) -> Column:
     """Where a ``{type, number}`` bill lies in a congress, null if a piece is missing."""
     folder = F.concat(bill["type"], F.lit("/"), bill["type"], bill["number"])

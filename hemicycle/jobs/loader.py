@@ -3,16 +3,18 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.functions.paths import is_loaded
+from hemicycle.jobs.ledger import Ledger
 from hemicycle.jobs.publish import republish
 from hemicycle.operators.constraints import REASON, accepted
-from hemicycle.operators.merge import diff, keep_last
+from hemicycle.operators.merge import BEATEN, keep_last_counting
 from hemicycle.plans import amendments, ballots, bills, legislators, roll_calls, sessions
 from hemicycle.plans.verdicts import UNREADABLE, quarantine_rows
 from hemicycle.scratch import Scratch
@@ -39,7 +41,8 @@ _FILE_ORDER = ["source_filename"]
 class Batch(NamedTuple):
     """What a download offers for one table: ``rows`` that are unique by key, and ``rejects``.
 
-    ``ids`` holds at least the rows' values of the first key column, and is cheap to read.
+    Each row says how many rivals it has ``BEATEN``. ``ids`` holds at least the rows' values of the
+    first key column, and is cheap to read.
     """
 
     table: Table
@@ -62,18 +65,23 @@ class Loader:
     stage: Callable[[DataFrame], DataFrame]
     congress: str | None = None
     with_voters: bool = True
+    ledger: Ledger | None = None
 
     @cached_property
     def bill_documents(self) -> DataFrame:
-        return self.stage(bills.bill_documents(self.download.files("bill")))
+        return self.stage(bills.bill_documents(self._files(BILLS, "bill")))
 
     @cached_property
     def amendment_documents(self) -> DataFrame:
-        return self.stage(amendments.amendment_documents(self.download.files("amendment")))
+        return self.stage(amendments.amendment_documents(self._files(AMENDMENTS, "amendment")))
+
+    @cached_property
+    def amendment_paths(self) -> DataFrame:
+        return self.download.files("amendment").select("path")
 
     @cached_property
     def vote_documents(self) -> DataFrame:
-        files = self.download.files("vote", self.congress)
+        files = self._files(VOTE_META, "vote", self.congress)
         return self.stage(roll_calls.vote_documents(files, self.with_voters))
 
     @cached_property
@@ -82,11 +90,22 @@ class Loader:
         ordinals = bills.amendment_ordinals(self.bill_documents)
         return self.stage(roll_calls.resolve_amendments(self.vote_documents, ordinals))
 
+    @cached_property
+    def known_amendments(self) -> DataFrame:
+        return self.database.read(AMENDMENTS)
+
     @cached_property
     def judged_votes(self) -> DataFrame:
         """The final verdict on each vote file, which roll calls and ballots share."""
-        parents = self.database.read(AMENDMENTS)
-        return self.stage(roll_calls.judge_roll_calls(self.resolved_votes, parents))
+        judged = roll_calls.judge_roll_calls(self.resolved_votes, self.known_amendments)
+        read, strays = (F.sum(F.when(F.isnull(REASON), F.col(n))) for n in ("entries", "strays"))
+        return self.stage(self._watch(BALLOTS, judged, records_read=read, filtered=strays))
+
+    def given(self, **known: DataFrame) -> "Loader":
+        """A new loader that takes these of the above as they are, instead of reading files."""
+        loader = replace(self)
+        vars(loader).update(known)
+        return loader
 
     def parse_ahead(self, *kinds: str) -> None:
         """Parse these kinds of files side by side, instead of each when it is first needed."""
@@ -97,8 +116,10 @@ class Loader:
         """People who left too early are filtered out, not refused."""
         if unreadable := self.download.unreadable_lists(ROSTER_FILE):
             return self._as_stored(LEGISLATORS, unreadable)
-        people = self.stage(legislators.roster_people(self.download.roster()))
-        judged = legislators.judge_people(people)
+        people = legislators.roster_people(self.download.roster())
+        left_early = F.count_if(F.col(REASON) == legislators.LEFT_EARLY)
+        people = self._watch(LEGISLATORS, people, records_read=F.count("*"), filtered=left_early)
+        judged = legislators.judge_people(self.stage(people))
         faulty = judged.where(F.col(REASON) != legislators.LEFT_EARLY)
         return _batch(LEGISLATORS, legislators.legislator_rows(judged), faulty)
 
@@ -109,7 +130,7 @@ class Loader:
     def amendments(self) -> Batch:
         read, documents = self.database.read, self.amendment_documents
         judged = amendments.judge_amendments(documents, read(BILLS), read(LEGISLATORS))
-        winners = keep_last(accepted(judged), AMENDMENTS.key, _FILE_ORDER)
+        winners = keep_last_counting(accepted(judged), AMENDMENTS.key, _FILE_ORDER)
         return _batch(AMENDMENTS, winners, judged, documents)
 
     def missing_amendments(self) -> DataFrame:
@@ -124,14 +145,14 @@ class Loader:
     def amendments_and_placeholders(self, kept: DataFrame | None = None) -> Batch:
         """Both in one batch, to be stored beside the ``kept`` rows of the table."""
         batch = self.amendments()
-        known = batch.rows if kept is None else batch.rows.unionByName(kept)
+        known = batch.rows if kept is None else batch.rows.drop(BEATEN).unionByName(kept)
         return batch._replace(
-            rows=batch.rows.unionByName(self.placeholders(known)),
+            rows=batch.rows.unionByName(self.placeholders(known), allowMissingColumns=True),
             ids=batch.ids.union(self.resolved_votes.select("amendment_id")),
         )
 
     def roll_calls(self) -> Batch:
-        winners = keep_last(accepted(self.judged_votes), VOTE_META.key, _FILE_ORDER)
+        winners = keep_last_counting(accepted(self.judged_votes), VOTE_META.key, _FILE_ORDER)
         return _batch(VOTE_META, winners, self.judged_votes, self.judged_votes)
 
     def judged_ballots(self) -> DataFrame:
@@ -140,50 +161,92 @@ class Loader:
         return ballots.judge_ballots(documents, self.database.read(LEGISLATORS))
 
     def ballots(self) -> Batch:
-        """Its rows also carry ``source_filename``, which the table does not store."""
-        judged = self.stage(self.judged_ballots())
-        winners = ballots.winning_ballots(judged, _FILE_ORDER)
-        rows = winners.select(*BALLOTS.columns, "source_filename")
-        rejects = quarantine_rows(judged, BALLOTS, *BALLOTS.columns)
+        """Its rows also carry ``source_filename``, which the table does not store.
+
+        Only the ballots that are refused or have rivals are staged.
+        """
+        judged = self.judged_ballots()
+        unusual = self.stage(judged.where(F.col("has_rivals") | F.isnotnull(REASON)))
+        contenders = judged.where(~F.col("has_rivals")).withColumn("has_rivals", F.lit(False))
+        contenders = contenders.union(unusual.where("has_rivals"))
+        winners = ballots.winning_ballots(contenders, _FILE_ORDER)
+        rows = winners.select(*BALLOTS.columns, "source_filename", BEATEN)
+        rejects = quarantine_rows(unusual, BALLOTS, *BALLOTS.columns)
         return Batch(BALLOTS, rows, rejects, self.judged_votes)
 
     def sessions(self) -> Batch:
         if unreadable := self.download.unreadable_lists(SESSIONS_FILE):
             return self._as_stored(CHAMBER_SESSIONS, unreadable)
-        judged = sessions.judge_sessions(self.download.session_entries())
+        entries = self.download.session_entries()
+        if self.ledger:
+            entries = self.stage(self._watch(CHAMBER_SESSIONS, entries, records_read=F.count("*")))
+        judged = sessions.judge_sessions(entries)
         return _batch(CHAMBER_SESSIONS, accepted(judged), judged)
 
     def stored_counterparts(self, batch: Batch) -> DataFrame:
-        """The stored rows that a batch could replace.
-
-        A small download is thus compared with a large table without shuffling the table, or reading
-        other congresses.
-        """
+        """The stored rows that a batch could replace. Other congresses are not read."""
         return self.database.read_among(batch.table, batch.ids, batch.table.key[0])
 
     def merge(self, batch: Batch) -> DataFrame:
-        """Upsert the batch, writing only the rows that differ, and return those changes."""
-        changes = diff(self.stored_counterparts(batch), batch.rows, batch.table.key)
-        return self.store(batch._replace(rows=changes), self.database.apply)
+        """Upsert the batch, and return what that changed."""
+        return self.change(batch, self.database.compare(batch.table, batch.rows, batch.ids))
+
+    def align(self, batch: Batch, ids: DataFrame | None = None) -> DataFrame:
+        """Make the batch the whole table, or all its rows with ``ids``; return the changes."""
+        changes = self.database.compare(batch.table, batch.rows, ids, delete_missing=True)
+        return self.change(batch, changes)
+
+    def change(self, batch: Batch, changes: DataFrame) -> DataFrame:
+        """Apply ``changes`` to the batch's table, and return them as written."""
+        return self._store(batch, partial(self.database.apply, batch.table, changes))
+
+    def overwrite(self, batch: Batch) -> None:
+        """Make the batch the whole table, without looking at what it held."""
+        is_stand_in = {
+            LEGISLATORS: F.col("id") == legislators.PLACEHOLDER_ID,
+            AMENDMENTS: amendments.is_placeholder(),
+        }.get(batch.table, F.lit(False))
+        counts = {
+            "superseded": F.sum(BEATEN),
+            "loaded": F.count_if(~is_stand_in),
+            "placeholders": F.count_if(is_stand_in),
+            "row_count": F.count("*"),
+        }
+        watch = partial(self._watch, batch.table, **counts)
+        self._store(batch, partial(self.database.replace, batch.table, batch.rows, watch=watch))
 
     def merge_placeholders(self) -> None:
         """Upsert the placeholder amendments that the download's roll calls need."""
         self.parse_ahead("vote", "bill")
         self.database.upsert(AMENDMENTS, self.placeholders(self.database.read(AMENDMENTS)))
 
-    def store(self, batch: Batch, write: Callable, tag: str | None = None):
-        """Write the rows with a method of the database; the refusals replace the earlier ones."""
-        quarantine = partial(self.database.replace, quarantine_of(batch.table), batch.rejects, tag)
-        write_rows = partial(write, batch.table, batch.rows, tag)
+    def assume_placeholders(self) -> None:
+        """Judge the roll calls as if :meth:`merge_placeholders` had run, but write nothing."""
+        self.parse_ahead("vote", "bill")
+        stored = self.database.read(AMENDMENTS)
+        self.known_amendments = stored.unionByName(self.stage(self.placeholders(stored)))
+
+    def _store(self, batch: Batch, write_rows: Callable):
+        """The refusals replace the earlier ones."""
+        rejects = self._watch(batch.table, batch.rejects, refused=F.count("*"))
+        quarantine = partial(self.database.replace, quarantine_of(batch.table), rejects)
         return concurrently(self.database.spark, write_rows, quarantine)[0]
 
+    def _files(self, table: Table, kind: str, congress: str | None = None) -> DataFrame:
+        files = self.download.files(kind, congress)
+        ignored = F.count_if(~is_loaded(F.col("path"), kind))
+        return self._watch(table, files, records_read=F.count("*"), filtered=ignored)
+
+    def _watch(self, table: Table, rows: DataFrame, **counts: Column) -> DataFrame:
+        return self.ledger.watch(table, rows, **counts) if self.ledger else rows
+
     def _as_stored(self, table: Table, unreadable: list[str]) -> Batch:
         """A batch that refuses the ``unreadable`` files and leaves the table as it is."""
         logger.warning("%s stays as it is: cannot read %s", table.name, ", ".join(unreadable))
         refusals = [(table.name, path, None, UNREADABLE) for path in unreadable]
         rejects = self.database.spark.createDataFrame(refusals, quarantine_of(table).schema)
         stored = self.database.read(table)
-        return Batch(table, stored, rejects, stored)
+        return Batch(table, stored.withColumn(BEATEN, F.lit(0)), rejects, stored)
 
 
 @contextmanager
@@ -196,4 +259,5 @@ def loading(data_dir: str, database: Database, **options) -> Iterator[Loader]:
 
 def _batch(table: Table, rows: DataFrame, judged: DataFrame, ids: DataFrame | None = None) -> Batch:
     ids = (rows if ids is None else ids).select(table.key[0])
-    return Batch(table, rows.select(table.columns), quarantine_rows(judged, table), ids)
+    rows = rows if BEATEN in rows.columns else rows.withColumn(BEATEN, F.lit(0))
+    return Batch(table, rows.select(*table.columns, BEATEN), quarantine_rows(judged, table), ids)

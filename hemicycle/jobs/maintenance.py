@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemicycle.jobs.ledger import REFRESH_LEDGER
 from hemicycle.jobs.publish import republish
 from hemicycle.jobs.refresh import count_rows
 from hemicycle.sources.database import Database
@@ -22,9 +23,12 @@ def reset_tables(spark: SparkSession, data_dir: str, location: str | None = None
 
 
 def compact_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Fold pending changes into new snapshots, and list the folders that may now be expired."""
+    """Gather appended folders, bucket adopted tables, and list the folders that may be expired."""
     database = Database.open(spark, location)
-    for table in ALL_TABLES:
-        database.compact(table)
+    tables = *ALL_TABLES, *map(quarantine_of, DATA_TABLES), REFRESH_LEDGER
+    for table in tables:
+        if database.folders(table):
+            database.compact(table)
     republish(database)
-    return spark.createDataFrame([(path,) for path in database.superseded()], "superseded string")
+    hidden = [(path,) for table in tables for path in database.superseded(table)]
+    return spark.createDataFrame(hidden, "superseded string")

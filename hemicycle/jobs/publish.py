@@ -1,7 +1,8 @@
 """Make the tables and views available to ``spark.sql`` by name.
 
 A session remembers which database each name was published from, and every job that changes that
-database in the session publishes the name again.
+database in the session publishes the name again. For names that all sessions see, there is
+:mod:`hemicycle.jobs.sharing`.
 """
 
 from functools import partial, reduce
@@ -9,19 +10,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle import filesystem
+from hemicycle.jobs.sharing import reshare
 from hemicycle.plans.views import enrich_roll_calls, latest_per_subject
 from hemicycle.scratch import Scratch
 from hemicycle.sources.database import Database
 from hemicycle.tables import (
-    ALL_TABLES,
     AMENDMENTS,
-    BALLOTS,
     BILLS,
     CHAMBER_SESSIONS,
     DATA_TABLES,
     LEGISLATORS,
     REJECT_COLUMNS,
     SITE_META,
+    TABLES_BY_NAME,
     VOTE_META,
     quarantine_of,
 )
@@ -68,9 +69,7 @@ def enrich_from(database: Database, roll_calls: DataFrame) -> DataFrame:
 
 
 VIEWS = {"latest_vote_ids": latest_view, "enriched_vote_meta": enriched_view}
-_TABLES = {table.name: table for table in ALL_TABLES}
-_TABLES |= {"votes": BALLOTS, "congress": CHAMBER_SESSIONS}
-_RELATIONS = {name: partial(Database.read, table=table) for name, table in _TABLES.items()}
+_RELATIONS = {name: partial(Database.read, table=table) for name, table in TABLES_BY_NAME.items()}
 _RELATIONS |= VIEWS | {"rejects": quarantined}
 
 
@@ -85,7 +84,8 @@ def publish_view(database: Database, name: str) -> DataFrame:
 
 
 def republish(database: Database) -> None:
-    """Bring up to date whatever this session has published from ``database``."""
+    """Bring up to date whatever this session has published from ``database``, or any shared."""
+    reshare(database)
     for name in (*_RELATIONS, _HISTORY):
         if database.spark.conf.get(_PUBLISHED_FROM.format(name), None) == database.location:
             publish_view(database, name)
@@ -108,7 +108,7 @@ def sql_over_tables(
 
 def _publish_history(database: Database) -> None:
     """A name with a schema cannot be temporary, so this view enters the session's catalog."""
-    paths = (filesystem.literal(path) for path in database.live_paths(SITE_META)[0])
+    paths = (filesystem.literal(path) for path in database.folders(SITE_META))
     sources = [f"parquet.`{path.replace('`', '``')}`" for path in paths]
     sources = sources or ["VALUES (NULL, NULL) AS nothing(last_update, tz) WHERE false"]
     columns = "CAST(last_update AS timestamp_ntz) AS last_update, CAST(tz AS string) AS tz"

@@ -1,17 +1,22 @@
 """The full refresh: every table rebuilt from the download."""
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.jobs.ledger import COUNTS, REFRESH_LEDGER, Ledger
 from hemicycle.jobs.loader import Loader, loading
 from hemicycle.jobs.publish import VIEWS, publish_view, quarantined
 from hemicycle.jobs.quality import QUALITY_CHECKS, run_checks, warn_of_failures
+from hemicycle.jobs.sharing import share
 from hemicycle.jobs.stamp import stamp
-from hemicycle.sources.database import Database
+from hemicycle.scratch import Scratch
+from hemicycle.sources.database import Database, Location
 from hemicycle.sources.download import KINDS, Download
+from hemicycle.sources.parquet import read_parquet
 from hemicycle.tables import (
     ALL_TABLES,
     AMENDMENTS,
@@ -21,7 +26,6 @@ from hemicycle.tables import (
     DATA_TABLES,
     LEGISLATORS,
     VOTE_META,
-    quarantine_of,
 )
 
 logger = logging.getLogger(__name__)
@@ -34,6 +38,13 @@ _BATCH_OF = {
     BALLOTS: Loader.ballots,
     CHAMBER_SESSIONS: Loader.sessions,
 }
+_READERS_STATEMENT = """
+    SELECT :stage AS stage, vote_id, unique_matching_field, enriched.result, sponsor_name,
+        sponsor_party, zeroifnull(ballot_count) AS ballot_count,
+        (SELECT count(*) FROM {0}.site_meta) AS refreshes
+    FROM {0}.enriched_vote_meta AS enriched JOIN {0}.latest_vote_ids USING (vote_id)
+    LEFT JOIN (SELECT vote_id, count(*) AS ballot_count FROM {0}.ballots GROUP BY ALL)
+        USING (vote_id)"""
 
 
 class RefusedRecords(ValueError):
@@ -43,14 +54,14 @@ class RefusedRecords(ValueError):
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
-    location: str | None = None,
+    location: Location = None,
     *,
     run_id: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild all tables, publish the views, stamp and check the run; return the enriched view.
 
-    Only the refresh history survives. Refusals cascade: a refused sponsor costs the bill, its
+    Only the history and the ledger survive. Refusals cascade: a refused sponsor costs the bill, its
     amendments, their roll calls and those ballots. A stopped run can simply be started again; with
     the same ``run_id`` it skips the tables that it had finished; the id of a finished run is
     refused. With ``strict``, any refusal raises :class:`RefusedRecords` before anything is written.
@@ -82,19 +93,40 @@ def refresh(
 def rebuild_tables(
     data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
 ) -> Download:
-    """Replace the data tables and their quarantines, parents first. Returns what was read."""
+    """Replace the data tables and their quarantines, parents first. Returns what was read.
+
+    A run with an id enters each table in the ledger at once, and a restart skips those entered.
+    """
     names = [table.name for table in DATA_TABLES]
     tables = DATA_TABLES[: names.index(stop_after) + 1] if stop_after else DATA_TABLES
-    with loading(data_dir, database, with_voters=BALLOTS in tables) as loader:
-        if not database.has(AMENDMENTS, run_id):
+    ledger = Ledger(database, run_id or uuid.uuid4().hex)
+    tables = [table for table in tables if not (run_id and ledger.has(table))]
+    with loading(data_dir, database, ledger=ledger) as loader:
+        if AMENDMENTS in tables:
             loader.parse_ahead(*KINDS)
         for table in tables:
-            if not (database.has(table, run_id) and database.has(quarantine_of(table), run_id)):
-                logger.info("rebuilding %s", table.name)
-                loader.store(_BATCH_OF[table](loader), database.replace, run_id)
+            logger.info("rebuilding %s", table.name)
+            loader.overwrite(_BATCH_OF[table](loader))
+            if run_id:
+                ledger.record(table)
+        if not run_id:
+            ledger.record(*tables)
     return loader.download
 
 
+def refresh_ledger(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Run a full refresh, and return its rows of the ledger: what became of every record read.
+
+    A record is ``filtered`` (a stray file or list entry, or a person who left too early),
+    ``refused``, ``superseded`` by another with its key, or ``loaded``. Ballots count only in the
+    vote files that are accepted. A table whose counts do not add up is warned of.
+    """
+    database, run_id = Database.for_writing(spark, location, data_dir), uuid.uuid4().hex
+    refresh(data_dir, database, run_id=run_id)
+    entries = database.read(REFRESH_LEDGER).where(F.col("run_id") == run_id)
+    return entries.select("table_name", *COUNTS)
+
+
 def refresh_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a full refresh and list the bill, amendment and vote files that it refuses."""
     rehearsal = Database.open(spark, data_dir).branch()
@@ -115,6 +147,30 @@ def refresh_after_stop(
     return count_rows({table.name: database.read(table) for table in ALL_TABLES} | views)
 
 
+def publish_for_readers(
+    spark: SparkSession, data_dir: str, location: str | None = None, schema: str = "roll_calls"
+) -> DataFrame:
+    """Publish the database in ``schema`` for all sessions, refresh it, and show what readers see.
+
+    A session of its own reads the latest roll calls ``before`` and ``after`` the refresh, and then
+    a ``newcomer`` does. They know nothing but the names. A trial run takes a schema of its own.
+    """
+    database = Database.for_writing(spark, location, data_dir)
+    schema = schema if location else f"{schema}_{uuid.uuid4().hex}"
+
+    def seen_by(reader: SparkSession, moment: str) -> DataFrame:
+        path = Scratch(spark).new_path()
+        answer = reader.sql(_READERS_STATEMENT.format(schema), {"stage": moment})
+        answer.write.parquet(path)
+        return read_parquet(spark, answer.schema.toDDL(), path)
+
+    share(database, schema)
+    reader = spark.newSession()
+    before = seen_by(reader, "before")
+    full_refresh(spark, data_dir, database)
+    return before.union(seen_by(reader, "after")).union(seen_by(spark.newSession(), "newcomer"))
+
+
 def count_rows(relations: dict[str, DataFrame]) -> DataFrame:
     """``relation_name`` and ``row_count`` of each relation."""
     counts = (

@@ -1,4 +1,4 @@
-"""Jobs that bring stored tables up to date. They write only the rows that change."""
+"""Jobs that bring stored tables up to date. They write only the congresses that change."""
 
 import re
 from functools import reduce
@@ -10,7 +10,7 @@ from hemicycle.functions.identifiers import in_congress
 from hemicycle.jobs.load import load_amendments
 from hemicycle.jobs.loader import Batch, Loader, loading
 from hemicycle.jobs.publish import VIEWS, publish_view
-from hemicycle.operators.merge import CHANGE, INSERT, UPDATE, diff
+from hemicycle.operators.merge import CHANGE, DELETE, INSERT, UPDATE
 from hemicycle.sources.database import Database, Location
 from hemicycle.tables import AMENDMENTS, BALLOTS, VOTE_META, quarantine_of
 
@@ -73,12 +73,13 @@ def reload_congress(
 def _replace_congress(loader: Loader, batch: Batch, congress: str) -> None:
     database, table = loader.database, batch.table
     replaced = in_congress(F.col("vote_id"), congress)
-    stored = database.read(table, [int(congress)]).where(replaced)
-    changes = diff(stored, batch.rows, table.key, delete_missing=True)
-    # A misfiled document of another congress was not compared with its stored rows, if it has any.
-    changes = changes.withColumn(CHANGE, F.when(replaced, F.col(CHANGE)).otherwise(UPDATE))
+    stored = database.read(table, [int(congress)]).where(replaced).select("vote_id").distinct()
+    ids = loader.stage(stored.union(batch.ids.select("vote_id")))
+    changes = database.compare(table, batch.rows, ids, delete_missing=True)
     others = database.read(quarantine_of(table)).where(~F.col("path").startswith(f"{congress}/"))
-    loader.store(batch._replace(rows=changes, rejects=others.union(batch.rejects)), database.apply)
+    # A misfiled document of another congress is only upserted.
+    changes = changes.where(replaced | (F.col(CHANGE) != DELETE))
+    loader.change(batch._replace(rejects=others.union(batch.rejects)), changes)
 
 
 def views_stay_current(

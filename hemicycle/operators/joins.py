@@ -6,21 +6,22 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.functions.times import timestamp_literal
 from hemicycle.scratch import stage
 
-# Where a period without an end is taken to end.
-OPEN_END = "9999-12-31"
-
 _SALT = "_salt"
 _BUCKETS_PER_TASK = 32
 _PARTS_PER_TASK = 8
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -64,26 +65,6 @@ def among(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     return rows.join(others.select(on).distinct(), on, "left_semi")
 
 
-def lookup_periods(
-    rows: DataFrame,
-    periods: DataFrame,
-    on: str | Sequence[str],
-    *,
-    at: str,
-    start: str,
-    end: str,
-    spread_by: str,
-    how: str = "left",
-) -> DataFrame:
-    """Join each row to every period of its key that holds ``at``, both bounds included.
-
-    A period without an end is still open.
-    """
-    last = F.coalesce(F.col(end), timestamp_literal(OPEN_END))
-    within = F.col(at).between(F.col(start), last)
-    return lookup(rows, periods, on, how, spread_by=spread_by, where=within)
-
-
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
     """Into how many parts to split a key, so that each is a fraction of a task; None if no need.
 

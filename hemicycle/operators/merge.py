@@ -1,17 +1,17 @@
 """Choosing among versions of a row, and turning new rows into changes of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup
 
-CHANGE = "_change"
+BEATEN = "_beaten"
 BEFORE = "_before"
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
-
-BROADCAST_KEYS = 200_000
+CHANGE = "_change"
+DELTA = "delta"
+INSERT, UPDATE, DELETE, REPLACE = "insert", "update", "delete", "replace"
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,6 +24,14 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
+def keep_last_counting(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`keep_last`, with the number of rows that each winner has ``BEATEN``."""
+    others = F.struct(*(column for column in rows.columns if column not in key))
+    winner = F.max_by(others, F.struct(*order)).alias("_winner")
+    winners = rows.groupBy(*key).agg(winner, (F.count("*") - 1).alias(BEATEN))
+    return winners.select(*key, "_winner.*", BEATEN)
+
+
 def keep_latest_with_ties(rows: DataFrame, key: str, at: str, *, spread_by: str) -> DataFrame:
     """Every row that has the greatest ``at`` of its key. Rows without a key are left out."""
     keyed = rows.where(F.col(key).isNotNull())
@@ -32,51 +40,75 @@ def keep_latest_with_ties(rows: DataFrame, key: str, at: str, *, spread_by: str)
 
 
 def diff(
-    current: DataFrame, rows: DataFrame, key: Sequence[str], *, delete_missing: bool = False
+    current: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    *,
+    delete_missing: bool = False,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The changes that bring ``rows`` into ``current``. Both are unique by ``key``.
 
     Returns those of ``rows`` that are new or differ in a column of ``current``, with the kind of
     change in ``CHANGE`` and the stored values in ``BEFORE``. With ``delete_missing``, a key that
-    ``rows`` lacks gives a deletion.
+    ``rows`` lacks gives a deletion. Sides that are ``bucketed`` by the first key column, of which
+    no value has many rows, are not shuffled.
     """
     values = F.struct(*(column for column in current.columns if column not in key))
-    # Repetitive rows compress so well that Spark would take millions of them for a small table.
-    stored = current.select(*key, values.alias(BEFORE)).hint("merge")
+    stored = current.select(*key, values.alias(BEFORE))
     offered = rows.withColumn("_offered", F.lit(True))
     change = (
         F.when(F.col(BEFORE).isNull(), INSERT)
         .when(F.col("_offered").isNull(), DELETE)
         .when(~F.col(BEFORE).eqNullSafe(values), UPDATE)
     )
-    paired = offered.join(stored, list(key), "full" if delete_missing else "left")
+    paired = _paired(offered, stored, key, "full" if delete_missing else "left", bucketed)
     return paired.withColumn(CHANGE, change).where(F.col(CHANGE).isNotNull()).drop("_offered")
 
 
+def change_schema(types: Mapping[str, str], key: Sequence[str]) -> str:
+    """The schema of what :func:`diff` returns for a table with columns of these ``types``."""
+    fields = {column: f"`{column}` {kind}" for column, kind in types.items()}
+    values = ", ".join(field for column, field in fields.items() if column not in key)
+    return ", ".join([*fields.values(), f"{CHANGE} string", f"{BEFORE} struct<{values}>"])
+
+
 def apply_changes(
-    current: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    version: str | None = None,
-    broadcast_keys: int = BROADCAST_KEYS,
+    current: DataFrame, changes: DataFrame, key: Sequence[str], bucketed: bool = False
 ) -> DataFrame:
-    """``current`` after ``changes``. If a key can change twice, the greatest ``version`` counts.
+    """``current`` after ``changes``. Columns that those lack stay, and are null in a new row."""
+    values = [column for column in current.columns if column in changes.columns]
+    values = [column for column in values if column not in key]
+    offered = changes.select(*key, F.struct(CHANGE, *values).alias("_new"))
+    paired = _paired(offered, current, key, "full", bucketed)
+    new = F.col("_new")
+    merged = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
+    kept = paired.where(~new[CHANGE].eqNullSafe(DELETE))
+    return kept.withColumns(merged).select(current.columns)
 
-    Inserts displace nothing. The other changes are counted: a few keys are broadcast, and for many
-    only the rows that share their first key column with one of them are compared in full.
-    """
-    key = list(key)
-    displaced = changes.where(F.col(CHANGE) != INSERT).select(key)
-    displaced_count = displaced.count()
-    if displaced_count == 0:
-        kept = current
-    elif displaced_count <= broadcast_keys:
-        kept = current.join(F.broadcast(displaced), key, "left_anti")
-    elif len(key) == 1:
-        kept = current.join(displaced.hint("merge"), key, "left_anti")
-    else:
-        groups = displaced.select(key[0]).distinct()
-        near, far = (current.join(groups, key[0], how) for how in ("left_semi", "left_anti"))
-        kept = far.unionByName(near.join(displaced.hint("merge"), key, "left_anti"))
-    newest = keep_last(changes, key, [version]) if version else changes
-    return newest.where(F.col(CHANGE) != DELETE).select(current.columns).unionByName(kept)
+
+def versions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that changes add, with a ``DELTA`` of 1, and those they take away, with -1."""
+    added = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE, BEFORE)
+    removed = changes.where(F.col(CHANGE) != INSERT).select(*key, f"{BEFORE}.*")
+    return added.withColumn(DELTA, F.lit(1)).unionByName(removed.withColumn(DELTA, F.lit(-1)))
+
+
+def net_effect(signed: DataFrame, *columns: str) -> DataFrame:
+    """The values of ``columns`` whose ``DELTA`` does not cancel out, with its sum."""
+    return signed.groupBy(*columns).agg(F.sum(DELTA).alias(DELTA)).where(F.col(DELTA) != 0)
+
+
+def _paired(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str, bucketed: bool
+) -> DataFrame:
+    # Repetitive rows compress so well that Spark would take millions of them for a small table.
+    if not bucketed:
+        return rows.join(stored.hint("merge"), list(key), how)
+    twins = {column: f"_stored_{column}" for column in key}
+    (ours, theirs), *others = ((F.col(column), F.col(twin)) for column, twin in twins.items())
+    # Written as equalities, the other columns would make Spark shuffle both sides on them too.
+    same_key = [ours == theirs, *(column.between(twin, twin) for column, twin in others)]
+    paired = rows.join(stored.withColumnsRenamed(twins).hint("merge"), same_key, how)
+    united = {column: F.coalesce(column, twin) for column, twin in twins.items()}
+    return paired.withColumns(united).drop(*twins.values())

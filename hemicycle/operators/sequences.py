@@ -38,6 +38,11 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
+def running_max(value: Column) -> Running:
+    """The greatest non-null value so far."""
+    return Running(value, F.max, F.greatest)
+
+
 def with_ordinals(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Add ``ORDINAL``, which rises along ``order``: by one, except between sorted partitions.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.votes import CHAMBERS, normalize_position
 from hemicycle.operators.constraints import accepted, refuse, require_parent, require_values
 from hemicycle.operators.joins import lookup, measured
-from hemicycle.operators.merge import keep_last
+from hemicycle.operators.merge import BEATEN, keep_last_counting
 
 UNKNOWN_CHAMBER = "unknown_chamber"
 
@@ -69,5 +69,5 @@ def winning_ballots(judged: DataFrame, file_order: Sequence[str]) -> DataFrame:
     """
     ballots = accepted(judged)
     rivals = ballots.where(F.col("has_rivals"))
-    winners = keep_last(rivals, ["vote_id", "legislator_id"], [*file_order, "place"])
-    return ballots.where(~F.col("has_rivals")).unionByName(winners)
+    winners = keep_last_counting(rivals, ["vote_id", "legislator_id"], [*file_order, "place"])
+    return ballots.where(~F.col("has_rivals")).withColumn(BEATEN, F.lit(0)).unionByName(winners)

@@ -21,6 +21,7 @@ def vote_documents(files: DataFrame, with_voters: bool = True) -> DataFrame:
     """One row per file that the loader reads, with its voters still nested in ``votes``.
 
     ``amendment_id`` is null until :func:`resolve_amendments` where the file gives an ordinal.
+    ``entries`` counts what the lists of ``votes`` hold, and ``strays`` those that are no objects.
     """
     files = files.where(is_loaded(F.col("path"), "vote"))
     parsed = parse_documents(files, VOTE if with_voters else VOTE_HEADER)
@@ -43,17 +44,22 @@ def vote_documents(files: DataFrame, with_voters: bool = True) -> DataFrame:
     }
     if with_voters:
         votes = F.col("doc.votes")
-        columns |= {"votes": votes, "response_order": _response_order(votes, F.col("body"))}
+        entries = F.flatten(F.array_compact(F.map_values(votes)))
+        columns |= {
+            "votes": votes,
+            "response_order": _response_order(entries["id"], F.col("body")),
+            "entries": F.array_size(entries),
+            "strays": F.array_size(F.filter(entries, lambda entry: entry.isNull())),
+        }
     return project_documents(parsed, VOTE_META, ["votes"], columns)
 
 
-def _response_order(votes: Column, body: Column) -> Column:
+def _response_order(voters: Column, body: Column) -> Column:
     """The responses in written order if the file lists a voter twice, else null.
 
     Parsing sorts an object's keys. Their order decides only between the entries of one voter, so
     only such files are read a second time.
     """
-    voters = F.flatten(F.array_compact(F.map_values(votes)))["id"]
     has_repeat = F.size(F.array_distinct(voters)) < F.size(voters)
     return F.when(has_repeat, F.json_object_keys(F.get_json_object(body, "$.votes")))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.times import parse_timestamp
 from hemicycle.operators.constraints import MISSING_VALUE, refuse, require_unique, require_values
-from hemicycle.operators.joins import lookup_periods
+from hemicycle.operators.periods import lookup_periods
 from hemicycle.sources.download import SESSIONS_FILE
 from hemicycle.tables import CHAMBER_SESSIONS
 

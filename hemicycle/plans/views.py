@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.identifiers import NOMINATION_KEY_LENGTH, subject_key
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.merge import keep_latest_with_ties
+from hemicycle.operators.periods import OPEN_END
 from hemicycle.plans.sessions import with_sessions
 from hemicycle.tables import VOTE_META
 
@@ -14,6 +15,40 @@ SUBJECT = "unique_matching_field"
 # The categories of business that are credited to the party in control of the chamber.
 MAJORITY_CATEGORIES = ("nomination", "leadership", "quorum", "procedural")
 
+# Both views in Spark SQL, for the catalog. A name in braces stands for the rows of that table.
+VIEW_STATEMENTS = {
+    "latest_vote_ids": f"""
+        SELECT * EXCEPT (amendment_id, place)
+        FROM (
+            SELECT *, rank() OVER (PARTITION BY {SUBJECT} ORDER BY date DESC) AS place
+            FROM (
+                SELECT *, coalesce(bill_id, left(nomination_title, {NOMINATION_KEY_LENGTH}))
+                    AS {SUBJECT}
+                FROM {{vote_meta}}
+            )
+        )
+        WHERE place = 1 AND {SUBJECT} IS NOT NULL""",
+    "enriched_vote_meta": f"""
+        SELECT vote.*, member.name AS sponsor_name,
+            CASE
+                WHEN vote.amendment_id IS NOT NULL
+                    THEN if(measure.sponsor_id IS NULL, held.party, member.party)
+                WHEN category IN {MAJORITY_CATEGORIES} THEN held.party
+                WHEN category = 'cloture' AND nomination_title IS NOT NULL THEN held.party
+                ELSE member.party
+            END AS sponsor_party
+        FROM {{vote_meta}} AS vote
+        LEFT JOIN (
+            SELECT false AS is_amendment, bill_id AS id, sponsor_id FROM {{bills}}
+            UNION ALL SELECT true, amendment_id, sponsor_id FROM {{amendments}}
+        ) AS measure ON is_amendment = (vote.amendment_id IS NOT NULL)
+            AND measure.id = coalesce(vote.amendment_id, vote.bill_id)
+        LEFT JOIN {{legislators}} AS member ON member.bioguide_id = measure.sponsor_id
+        LEFT JOIN {{chamber_sessions}} AS held ON held.chamber = vote.chamber
+            AND date BETWEEN start_date AND coalesce(end_date, TIMESTAMP_NTZ '{OPEN_END}')
+        ORDER BY vote.chamber, vote_number, vote_id""",
+}
+
 
 def latest_per_subject(vote_meta: DataFrame, key_length: int = NOMINATION_KEY_LENGTH) -> DataFrame:
     """The most recent roll calls on each bill or nomination, ties included.

@@ -6,9 +6,11 @@ One bill can hold a large share of all roll calls, so nothing here sorts a bill
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hemicycle.functions.identifiers import congress_of
 from hemicycle.functions.times import seconds_between, timestamp_literal, whole_seconds_between
 from hemicycle.functions.votes import PASSAGE_CATEGORIES, carried
 from hemicycle.operators.joins import lookup
+from hemicycle.operators.periods import lookup_periods, with_period_count, without_overlap
 from hemicycle.operators.sequences import (
     running_min,
     running_sum,
@@ -17,9 +19,14 @@ from hemicycle.operators.sequences import (
     with_running,
 )
 from hemicycle.plans.views import with_sponsor
+from hemicycle.scratch import stage
+from hemicycle.session import concurrently
 from hemicycle.sources.database import IS_IMPORTED, Database
 from hemicycle.tables import BALLOTS, BILLS, LEGISLATORS, VOTE_META
 
+# The ids of resolutions that need only one chamber.
+ONE_CHAMBER = r"\A[hs]res"
+
 
 def ballots_on_bills(database: Database) -> DataFrame:
     """The ballots that concern a bill, with its ``bill_id``.
@@ -68,13 +75,62 @@ def bill_vote_timeline(spark: SparkSession, location: str) -> DataFrame:
 
 
 def second_chamber_wait(spark: SparkSession, location: str) -> DataFrame:
-    """How long each bill that passed a chamber waited for a passage vote in another.
+    """How long each bill that passed a chamber waited for a passage vote in another."""
+    return _passages_with_followers(_roll_calls_on_bills(spark, location)).select(
+        "vote_id",
+        "bill_id",
+        "chamber",
+        F.col("next.vote_id").alias("next_vote_id"),
+        F.col("next.result").alias("next_result"),
+        whole_seconds_between(F.col("date"), F.col("next.date")).alias("wait_seconds"),
+    )
+
+
+def chamber_backlog(spark: SparkSession, location: str) -> DataFrame:
+    """At every roll call: how many bills passed elsewhere await its chamber, and which longest.
+
+    A wait is a row of :func:`second_chamber_wait`, and counts within the congress of its passage.
+    Most never end, so pairing them with the roll calls would be quadratic. They are cut instead,
+    so that a bill waits only once at a time and only one bill at a time is the oldest.
+    """
+    venue, congress = ["congress", "chamber"], congress_of(F.col("vote_id"))
+    roll_calls = Database.open(spark, location).read(VOTE_META)
+    roll_calls = roll_calls.select("vote_id", "chamber", "date", F.nvl(congress, F.lit("")))
+    roll_calls = roll_calls.toDF("vote_id", "chamber", "date", "congress")
+    bicameral = _roll_calls_on_bills(spark, location).where(~F.col("bill_id").rlike(ONE_CHAMBER))
+    passages = _passages_with_followers(bicameral).select(
+        "bill_id",
+        F.col("vote_id").alias("passage"),
+        F.col("chamber").alias("origin"),
+        congress.alias("congress"),
+        F.col("date").alias("waiting_since"),
+        F.col("next.date").alias("end"),
+    )
+    venues, elsewhere = stage(roll_calls.select(venue).distinct()), F.expr("chamber <> origin")
+    passages = stage(passages)
+    waits = lookup(passages, venues, "congress", "inner", spread_by="passage", where=elsewhere)
+
+    def cut(*keys: str) -> DataFrame:
+        ties = ["bill_id", "passage"]
+        parts = without_overlap(waits, keys, start="waiting_since", end="end", ties=ties)
+        return stage(parts.drop("passage", "origin"))
+
+    per_bill, oldest = concurrently(spark, lambda: cut(*venue, "bill_id"), lambda: cut(*venue))
+    bounds = {"at": "date", "start": "own_start", "end": "end", "spread_by": "vote_id"}
+    dated = lookup_periods(roll_calls, oldest, venue, **bounds).drop("own_start", "end")
+    counted = with_period_count(stage(dated), per_bill, venue, "waiting_bills", **bounds)
+    backlog = "waiting_bills", "waiting_since", F.col("bill_id").alias("oldest_bill_id")
+    return counted.select("vote_id", "chamber", "date", *backlog)
+
+
+def _passages_with_followers(roll_calls: DataFrame) -> DataFrame:
+    """Each passage vote that carried, and the ``next`` passage vote on its bill elsewhere.
 
     This is an as-of join. Each passage is placed among the votes of the bill's other chambers,
     and a scan from the newest backwards hands it the earliest vote that follows it.
     """
     on_passage = F.col("category").isin(*PASSAGE_CATEGORIES)
-    votes = _roll_calls_on_bills(spark, location).where(on_passage)
+    votes = roll_calls.where(on_passage)
     own = ["vote_id", "bill_id", "chamber", "date"]
     venue = F.col("chamber").alias("venue")
     offers = votes.select(
@@ -92,15 +148,7 @@ def second_chamber_wait(spark: SparkSession, location: str) -> DataFrame:
     keys = ["bill_id", "venue"]
     mixed = with_ordinals(waiting.unionByName(offers, allowMissingColumns=True), *keys, *backwards)
     scanned = with_running(mixed, keys, {"next": running_min(F.col("offer"))})
-    followed = scanned.where(F.isnull("offer")).groupBy(own).agg(F.min("next").alias("next"))
-    return followed.select(
-        "vote_id",
-        "bill_id",
-        "chamber",
-        F.col("next.vote_id").alias("next_vote_id"),
-        F.col("next.result").alias("next_result"),
-        whole_seconds_between(F.col("date"), F.col("next.date")).alias("wait_seconds"),
-    )
+    return scanned.where(F.isnull("offer")).groupBy(own).agg(F.min("next").alias("next"))
 
 
 def vote_series(spark: SparkSession, location: str, gap_minutes: int = 60) -> DataFrame:

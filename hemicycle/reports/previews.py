@@ -70,7 +70,7 @@ def ballot_corrections(
 ) -> DataFrame:
     """The stored ballots whose position a load would change, and the file that changes it."""
     loader = _previewer(spark, data_dir, location)
-    loader.merge_placeholders()
+    loader.assume_placeholders()
     batch = loader.ballots()
     stored = loader.stored_counterparts(batch).drop("original_position")
     changed = diff(stored, batch.rows, BALLOTS.key).where(F.isnotnull(BEFORE))
@@ -85,11 +85,11 @@ def ballot_corrections(
 def refused_ballots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The ballots that a load would quarantine although their roll call loads, with the reason."""
     loader = _previewer(spark, data_dir, location)
-    loader.merge_placeholders()
+    loader.assume_placeholders()
     path = F.col("source_filename").alias("path")
     return refused(loader.judged_ballots()).select(path, *BALLOTS.key, "original_position", REASON)
 
 
 def _previewer(spark: SparkSession, data_dir: str, location: str | None, **options) -> Loader:
-    branch = Database.open(spark, location or data_dir).branch()
-    return Loader(open_download(spark, data_dir), branch, stage, **options)
+    database = Database.open(spark, location or data_dir)
+    return Loader(open_download(spark, data_dir), database, stage, **options)

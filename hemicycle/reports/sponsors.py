@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.members import party_code
 from hemicycle.functions.votes import carried
-from hemicycle.operators.joins import lookup, lookup_periods
+from hemicycle.operators.joins import lookup
+from hemicycle.operators.periods import lookup_periods
 from hemicycle.operators.merge import keep_last
 from hemicycle.plans.amendments import is_placeholder
 from hemicycle.plans.legislators import dated_terms

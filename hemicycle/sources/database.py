@@ -1,53 +1,59 @@
-"""The stored tables, as Parquet folders that are written once and never changed.
+"""The stored tables, as plain Parquet folders that are written once and never changed.
 
 ::
 
-    <location>/bills.parquet              optional: a plain table to start from
-    <location>/bills/000001-snapshot/     all rows; hides everything before it
-    <location>/bills/000002-changes/      rows inserted, updated or deleted since
-    <location>/site_meta/000001-appended/ rows added to a table that only grows
+    <location>/ballots.parquet                      optional: a plain table to start from
+    <location>/ballots/000001-snapshot.8/rows/      all rows, by congress and in 8 buckets
+    <location>/ballots/000002-congresses.8/rows/    all rows of the congresses that an update met
+    <location>/ballots/000003-appended.8/rows/      further rows
+    <location>/ballots/changes/000002/              what that write changed, for streams to follow
 
-The snapshots of the largest tables are partitioned by congress, so an update reads only its own.
-
-A folder counts once it has been marked with ``_SUCCESS``. So a failed write leaves the table as
-it was, a DataFrame that is being read stays valid, and an upsert writes only its own rows. A table
-has one writer at a time. Nothing is ever deleted here; see :meth:`Database.superseded`.
+A folder counts once Spark has marked it with ``_SUCCESS``. So a failed write leaves the table as it
+was, and a DataFrame that is being read stays valid. Every read is a plain scan of the newest
+folders. A table has one writer at a time. Nothing is deleted here; see :meth:`Database.superseded`.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle import filesystem
-from hemicycle.functions.identifiers import OTHER_PART, congress_part
-from hemicycle.operators.joins import among
-from hemicycle.operators.merge import CHANGE, UPDATE, apply_changes
+from hemicycle.functions.identifiers import OTHER_PART
+from hemicycle.operators.merge import (
+    BEFORE,
+    CHANGE,
+    INSERT,
+    REPLACE,
+    apply_changes,
+    change_schema,
+    diff,
+)
 from hemicycle.scratch import Scratch
-from hemicycle.sources.parquet import no_rows, read_parquet
-from hemicycle.tables import Table
+from hemicycle.sources import catalog
+from hemicycle.sources.parquet import FILE_STREAM_OPTIONS, no_rows, read_parquet
+from hemicycle.tables import DATA_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
+BUCKETS_SETTING = "spark.hemicycle.buckets"
 IS_IMPORTED = "_is_imported"
 PART = "congress_part"
 
 _MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_VERSION = "_version"
-_FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|changes|appended)(?:-([\w.-]+))?")
-_WRITES_BETWEEN_COMPACTIONS = 16
-_GROWTH_BETWEEN_COMPACTIONS = 0.25
-_MOST_RECENT_FOLDERS = 64
+_FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|congresses|appended)(?:\.([0-9]+))?(?:-([\w.-]+))?")
 
 
-class _Version(NamedTuple):
+class _Write(NamedTuple):
     number: int
     kind: str
+    buckets: int
     tag: str | None
     path: str
 
@@ -65,8 +71,10 @@ class Database:
         self._base = base
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> Database:
+    def open(cls, spark: SparkSession, location: str | Database) -> Database:
         """The database at a location that must exist."""
+        if isinstance(location, Database):
+            return location
         if not filesystem.exists(spark, str(location)):
             raise FileNotFoundError(f"no database at {location}")
         return cls(spark, location)
@@ -81,11 +89,6 @@ class Database:
         logger.info("no location is given, so this is a trial run and nothing stored changes")
         return cls.open(spark, trial_base).branch()
 
-    @staticmethod
-    def is_version(folder: str) -> bool:
-        """Whether a folder has the name of one write to a table."""
-        return bool(_FOLDER_NAME.fullmatch(folder.rsplit("/")[-1]))
-
     def branch(self) -> Database:
         """A database in scratch space that starts with these tables, without copying them."""
         return Database(self.spark, Scratch(self.spark).new_path(), base=self)
@@ -93,177 +96,275 @@ class Database:
     def read(self, table: Table, congresses: Iterable[int] | None = None) -> DataFrame:
         """The table's current rows; none if it was never written.
 
-        With ``congresses``, partitions that cannot hold them are skipped. Other rows may remain.
+        With ``congresses``, folders that cannot hold them are skipped. Other rows may remain.
         """
-        settled, pending = self.live_paths(table)
-        rows = read_parquet(self.spark, table.schema, *settled)
-        if congresses is not None and PART in rows.columns:
-            rows = rows.where(F.col(PART).isin(OTHER_PART, *congresses))
-        rows = rows.drop(PART)
-        if not pending:
-            return rows
-        changes = self._changes(table, pending)
-        return apply_changes(rows, changes, table.key, _VERSION if len(pending) > 1 else None)
+        parts = None if congresses is None else [OTHER_PART, *congresses]
+        return self._scan(table, table.schema, parts)
 
     def read_among(self, table: Table, others: DataFrame, on: str) -> DataFrame:
         """The current rows whose ``on`` occurs in ``others``, which should be cheap to read."""
-        congresses = None
-        if on == table.parted_by and any(map(self._has_parts, self.live_paths(table)[0])):
-            parts = others.select(congress_part(F.col(on))).distinct()
-            congresses = [part for (part,) in parts.collect()]
-        return among(self.read(table, congresses), others, on)
+        can_skip = on == table.parted_by and self._is_parted(table)
+        rows = self._scan(table, table.schema, _parts_of(table, others) if can_skip else None)
+        wanted = others.select(on).distinct()
+        wanted = _in_buckets(table, wanted, self.buckets(table)) if on in table.key[:1] else wanted
+        return rows.join(wanted, on, "left_semi")
 
     def read_with_imported(self, table: Table) -> DataFrame:
         """The current rows with the table's ``imported`` columns, valid where ``IS_IMPORTED``.
 
-        An imported row keeps those values through updates and compactions.
+        An imported row keeps those values through updates.
+        """
+        return _with_imported(table, self._scan_all_columns(table))
+
+    def follow(self, table: Table) -> DataFrame:
+        """A stream of the changes of each finished write. ``REPLACE`` stands for all rows."""
+        reader = self.spark.readStream.schema(change_schema(table.types, table.key))
+        pattern = f"{filesystem.literal(self.location)}/{table.name}/changes/*"
+        return reader.options(**FILE_STREAM_OPTIONS).parquet(pattern)
+
+    def compare(
+        self, table: Table, rows: DataFrame, ids: DataFrame | None, *, delete_missing: bool = False
+    ) -> DataFrame:
+        """The changes that bring ``rows`` into the table, or into its rows with one of ``ids``.
+
+        ``ids`` are values of the first key column. Bucketed rows are compared where they lie.
         """
-        settled, pending = self.live_paths(table)
-        first = settled and self.spark.read.parquet(filesystem.literal(settled[0])).columns
-        if not set(table.imported) <= set(first):
-            absent = dict.fromkeys(table.imported, F.lit(None).cast("string"))
-            return self.read(table).withColumns(absent | {IS_IMPORTED: F.lit(False)})
-        extras = "".join(f", {column} string" for column in table.imported)
-        schema = f"{table.schema}{extras}, {IS_IMPORTED} boolean"
-        rows = read_parquet(self.spark, schema, *settled).drop(PART)
-        if IS_IMPORTED not in first:
-            rows = rows.withColumn(IS_IMPORTED, F.lit(True))
-        if not pending:
-            return rows
-        changes = self._changes(table, pending)
-        before = among(rows, changes, table.key[0]).select(*table.key, *table.imported, IS_IMPORTED)
-        changes = changes.join(before.hint("merge"), list(table.key), "left")
-        return apply_changes(rows, changes.fillna(False, [IS_IMPORTED]), table.key, _VERSION)
-
-    def read_unmerged(self, table: Table) -> DataFrame:
-        """The current rows and some that they replaced, as a plain scan that filters can prune."""
-        rows, changes = (read_parquet(self.spark, table.schema, *p) for p in self.live_paths(table))
-        return rows.drop(PART).union(changes)
-
-    def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(table, "snapshot", rows.select(table.columns), tag)
+        buckets = self.buckets(table)
+        stored = self.read(table) if ids is None else self.read_among(table, ids, table.key[0])
+        rows = _in_buckets(table, rows, buckets)
+        return diff(stored, rows, table.key, delete_missing=delete_missing, bucketed=bool(buckets))
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        tag: str | None = None,
+        watch: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table. ``watch`` may observe them in the stage that writes."""
+        if not self.has(table, tag):
+            write = self._next(table, "snapshot", tag)
+            if table in DATA_TABLES:
+                notice = self.spark.range(0, 1, 1, 1).select(F.lit(REPLACE).alias(CHANGE))
+                notice.write.parquet(self._changes(table, write.number, "unannounced"))
+            self._write(table, write, rows, watch)
 
     def truncate(self, table: Table) -> None:
         """Leave the table in place, without rows."""
         self.replace(table, no_rows(self.spark, table.schema))
 
     def append(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows to a table that is never upserted."""
-        self._commit(table, "appended", rows.select(table.columns), tag)
-        self._compact_if_due(table)
+        """Add rows to a table that no stream follows."""
+        if not self.has(table, tag):
+            self._write(table, self._next(table, "appended", tag), rows)
 
     def upsert(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Insert ``rows``, which are unique by key, replacing every column of a stored key."""
-        self.apply(table, rows.withColumn(CHANGE, F.lit(UPDATE)), tag)
+        with Scratch(self.spark) as scratch:
+            rows = scratch.stage(rows.select(table.columns))
+            self.apply(table, self.compare(table, rows, rows), tag)
 
     def apply(self, table: Table, changes: DataFrame, tag: str | None = None) -> DataFrame:
-        """Commit the result of :func:`hemicycle.operators.merge.diff`, and return it as written.
+        """Store the result of :meth:`compare`, and return it as written.
 
-        A change may be marked as an insert only if the table does not hold its key.
+        Mere inserts are appended, with their ``imported`` columns if they are ``IS_IMPORTED``.
+        Otherwise the congresses with a change are written anew.
         """
-        version = self._commit(table, "changes", changes.select(*table.columns, CHANGE), tag)
-        self._compact_if_due(table)
-        return read_parquet(self.spark, f"{table.schema}, {CHANGE} string", version.path)
+        schema = change_schema(table.types, table.key)
+        if done := self._tagged(table, tag):
+            return read_parquet(self.spark, schema, self._changes(table, done.number))
+        write = self._next(table, "appended", tag)
+        held_back = self._changes(table, write.number, "unannounced")
+        extras = (one for one in (BEFORE, *table.imported, IS_IMPORTED) if one in changes.columns)
+        changes = changes.select(*table.columns, CHANGE, *extras)
+        changes.write.parquet(held_back)
+        changes = read_parquet(self.spark, changes.schema.toDDL(), held_back)
+        only_inserts = F.bool_and(F.col(CHANGE) == INSERT)
+        parts, only_inserts = changes.agg(F.collect_set(table.part()), only_inserts).first()
+        if not parts:
+            return no_rows(self.spark, schema)
+        if only_inserts and self._history(table):
+            carries = table.imported and IS_IMPORTED in self._scan_all_columns(table).columns
+            rows = _with_imported(table, changes) if carries else changes.drop(IS_IMPORTED)
+        else:
+            buckets = self.buckets(table)
+            write, stored = self._reopen(table, parts, tag, write.number)
+            changes = _in_buckets(table, changes.select(*table.columns, CHANGE), buckets)
+            rows = apply_changes(stored, changes, table.key, bool(buckets))
+        self._write(table, write, rows)
+        return read_parquet(self.spark, schema, self._changes(table, write.number))
+
+    def renew(self, table: Table, ids: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
+        """Put ``rows`` in the place of all rows with one of ``ids``, values of ``parted_by``."""
+        if not self.has(table, tag) and (parts := _parts_of(table, ids)):
+            write, stored = self._reopen(table, parts, tag)
+            kept = stored.join(ids.select(table.parted_by), table.parted_by, "left_anti")
+            self._write(table, write, kept.unionByName(rows.select(table.columns)))
 
     def compact(self, table: Table) -> None:
-        """Fold everything since the last snapshot into a new one, so that reads are plain scans."""
-        settled, pending = self.live_paths(table)
-        if pending or len(settled) > 1:
-            rows = self.read_with_imported(table) if table.imported else self.read(table)
-            self._commit(table, "snapshot", rows, None)
+        """Write a table anew that has been appended to, or is not in buckets as it should be."""
+        write = self._next(table, "snapshot", None)
+        is_scattered = any(earlier.kind == "appended" for earlier in self._history(table)[1:])
+        if is_scattered or self.buckets(table) != write.buckets:
+            self._write(table, write, self._scan_all_columns(table))
 
-    def was_written(self, table: Table) -> bool:
-        """Whether a job has written to the table here."""
-        return bool(self._versions(table))
+    def last_write(self, table: Table) -> int:
+        """The number of the latest write that a job has finished here, 0 if there is none."""
+        return max((write.number for write in self._writes(table)), default=0)
 
     def has(self, table: Table, tag: str | None) -> bool:
-        """Whether a write with this tag has been committed."""
+        """Whether a write with this tag has been finished."""
         return self._tagged(table, tag) is not None
 
-    def live_paths(self, table: Table) -> tuple[list[str], list[str]]:
-        """The paths that make up the table: those of plain rows, and those of pending changes."""
-        history = self._history(table)
-        start = max((n for n, v in enumerate(history) if v.kind == "snapshot"), default=0)
-        return (
-            [version.path for version in history[start:] if version.kind != "changes"],
-            [version.path for version in history[start:] if version.kind == "changes"],
-        )
-
-    def superseded(self) -> list[str]:
-        """The folders of all tables that a newer snapshot hides, failed writes included.
+    def buckets(self, table: Table) -> int:
+        """Into how many buckets the table is cut as it is stored, 0 if into none."""
+        return next((write.buckets for write in self._history(table)), 0) if table.bucketed else 0
+
+    def folders(self, table: Table, parts: Iterable[int] | None = None) -> list[str]:
+        """The paths that hold the table's rows, or at least those of some ``parts``."""
+        whole, by_part = [], {}
+        for write in self._history(table):
+            rows = f"{write.path}/rows" if write.number else write.path
+            if not (table.parted_by and write.number):
+                whole.append(rows)
+                continue
+            for path in filesystem.glob(self.spark, rows, f"{PART}=*"):
+                part = int(path.rpartition("=")[2])
+                by_part[part] = by_part.get(part, []) * (write.kind == "appended") + [path]
+        wanted = sorted(by_part.keys() if parts is None else by_part.keys() & parts)
+        return whole + [path for part in wanted for path in by_part[part]]
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of rows that newer ones hide, those of failed writes included.
 
         They may be expired once the readers and streams that were running have moved on.
         """
-        hidden = []
-        for folder in filesystem.glob(self.spark, self.location, "*"):
-            table = Table(folder.rsplit("/", 1)[1], {})
-            snapshots = [v.number for v in self._versions(table) if v.kind == "snapshot"]
-            written = self._versions(table, committed=False)
-            hidden += [v.path for v in written if v.number < max(snapshots, default=0)]
-        return hidden
-
-    def _changes(self, table: Table, paths: list[str]) -> DataFrame:
-        return read_parquet(self.spark, f"{table.schema}, {CHANGE} string, {_VERSION} int", *paths)
-
-    def _compact_if_due(self, table: Table) -> None:
-        """Rewrite once the table has grown by a share, or has too many folders to read well."""
-        settled, pending = self.live_paths(table)
-        base, *recent = settled + pending
-        if recent and len(recent) % _WRITES_BETWEEN_COMPACTIONS == 0:
-            growth = sum(filesystem.size(self.spark, path) for path in recent)
-            has_grown = growth >= _GROWTH_BETWEEN_COMPACTIONS * filesystem.size(self.spark, base)
-            if has_grown or len(recent) >= _MOST_RECENT_FOLDERS:
-                self.compact(table)
-
-    def _commit(self, table: Table, kind: str, rows: DataFrame, tag: str | None) -> _Version:
-        if committed := self._tagged(table, tag):
-            return committed
-        taken = self._history(table) + self._versions(table, committed=False)
-        number = 1 + max((version.number for version in taken), default=0)
-        name = f"{number:06d}-{kind}" + (f"-{tag}" if tag else "")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        if kind == "changes":
-            rows = rows.withColumn(_VERSION, F.lit(number))
-        path = f"{self.location}/{table.name}/{name}"
-        if kind == "snapshot" and table.parted_by:
-            self._write_parts(rows, table.parted_by, path)
+        pattern = f"rows/{PART}=*" if table.parted_by else "rows"
+        last, live = self.last_write(table), self.folders(table)
+        earlier = (write for write in self._writes(table, finished=False) if write.number < last)
+        paths = (filesystem.glob(self.spark, write.path, pattern) for write in earlier)
+        return [path for own in paths for path in own if path not in live]
+
+    def _scan(self, table: Table, schema: str, parts: Iterable[int] | None) -> DataFrame:
+        def with_buckets(location: str) -> DataFrame:
+            with catalog.declared(self.spark, schema, location, clause) as name:
+                return self.spark.table(name)
+
+        folders = self.folders(table, parts)
+        if folders and (clause := catalog.bucket_clause(table, self.buckets(table))):
+            return reduce(DataFrame.union, map(with_buckets, catalog.locations_of(folders)))
+        return read_parquet(self.spark, schema, *folders)
+
+    def _scan_all_columns(self, table: Table, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows with the ``imported`` columns too, if the stored files have them."""
+        files = self.read(table).inputFiles() if table.imported else []
+        found = self.spark.read.parquet(filesystem.from_uri(files[0])).columns if files else []
+        if not files or not set(table.imported) <= set(found):
+            return self._scan(table, table.schema, parts)
+        rows = self._scan(table, f"{table.imported_schema}, {IS_IMPORTED} boolean", parts)
+        is_untouched = not self._history(table)[-1].number
+        flag = F.lit(True) if is_untouched else F.coalesce(IS_IMPORTED, F.lit(True))
+        return rows.withColumn(IS_IMPORTED, flag)
+
+    def _reopen(
+        self, table: Table, parts: list[int], tag: str | None, number: int | None = None
+    ) -> tuple[_Write, DataFrame]:
+        """A write in place of some ``parts``, and their rows. An adopted table is one part."""
+        if not self._is_parted(table):
+            return self._next(table, "snapshot", tag, number), self._scan_all_columns(table)
+        write = self._next(table, "congresses", tag, number)
+        # A congress that loses all its rows must still hide its earlier folders.
+        for part in parts:
+            filesystem.make_folder(self.spark, f"{write.path}/rows/{PART}={part}")
+        return write, self._scan_all_columns(table, parts)
+
+    def _write(
+        self, table: Table, write: _Write, rows: DataFrame, watch: Callable | None = None
+    ) -> None:
+        path, columns = f"{write.path}/rows", table.columns
+        if IS_IMPORTED in rows.columns:
+            rows = rows.fillna(False, [IS_IMPORTED])
+            columns = [*columns, *table.imported, IS_IMPORTED]
+        if write.kind != "congresses":
+            rows = _in_buckets(table, rows, write.buckets)
+        rows = (watch(rows) if watch else rows).select(columns)
+        parted_by = [PART] if table.parted_by else []
+        rows = rows.withColumn(PART, table.part()) if parted_by else rows
+        if write.buckets:
+            clauses = f"PARTITIONED BY ({PART}) {catalog.bucket_clause(table, write.buckets)}"
+            clauses += f" OPTIONS ('{_MARKS_SUCCESS}' = 'true')"
+            with catalog.declared(rows.sparkSession, rows.schema.toDDL(), path, clauses) as name:
+                rows.write.insertInto(name)
         else:
-            rows.write.option(_MARKS_SUCCESS, True).parquet(path)
-        return _Version(number, kind, tag, path)
+            rows.write.option(_MARKS_SUCCESS, True).parquet(path, "append", parted_by)
+        self._announce(table)
 
-    def _write_parts(self, rows: DataFrame, column: str, path: str) -> None:
-        parted = rows.withColumn(PART, congress_part(F.col(column)))
-        parted.write.option(_MARKS_SUCCESS, False).parquet(path, partitionBy=PART)
-        if not self._has_parts(path):
-            # Readers need a file to learn the columns from, and streams one to notice.
-            rows.limit(0).write.parquet(path, mode="append")
-        filesystem.make_file(self.spark, f"{path}/_SUCCESS")
+    def _announce(self, table: Table) -> None:
+        """Show streams the changes of finished writes, also of one that was stopped just here."""
+        finished = {write.number for write in self._writes(table)}
+        for path in filesystem.glob(self.spark, f"{self.location}/{table.name}/unannounced", "*"):
+            if (number := int(path.rpartition("/")[2])) in finished:
+                filesystem.make_folder(self.spark, f"{self.location}/{table.name}/changes")
+                filesystem.rename(self.spark, path, self._changes(table, number))
 
-    def _has_parts(self, path: str) -> bool:
-        return bool(filesystem.glob(self.spark, path, f"{PART}=*"))
+    def _changes(self, table: Table, number: int, state: str = "changes") -> str:
+        return f"{self.location}/{table.name}/{state}/{number:06d}"
 
-    def _tagged(self, table: Table, tag: str | None) -> _Version | None:
-        committed = self._versions(table) if tag else []
-        return next((version for version in committed if version.tag == tag), None)
+    def _next(self, table: Table, kind: str, tag: str | None, number: int | None = None) -> _Write:
+        folder = f"{self.location}/{table.name}"
+        if number is None:
+            taken = filesystem.glob(self.spark, folder, "{unannounced/[0-9]*,[0-9]*}")
+            numbers = (int(path.rpartition("/")[2].partition("-")[0]) for path in taken)
+            number = 1 + max(numbers, default=0)
+        buckets = self.buckets(table)
+        if table.bucketed and kind == "snapshot":
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores))
+        name = f"{number:06d}-{kind}" + f".{buckets}" * bool(buckets) + f"-{tag}" * bool(tag)
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
+        return _Write(number, kind, buckets, tag, f"{folder}/{name}")
 
-    def _history(self, table: Table) -> list[_Version]:
-        plain = f"{self.location}/{table.name}.parquet"
-        if self._base:
-            start = self._base._history(table)
-        elif filesystem.exists(self.spark, plain):
-            start = [_Version(0, "snapshot", None, plain)]
-        else:
-            start = []
-        return start + self._versions(table)
+    def _is_parted(self, table: Table) -> bool:
+        history = self._history(table) if table.parted_by else []
+        return bool(history and history[0].number)
 
-    def _versions(self, table: Table, committed: bool = True) -> list[_Version]:
+    def _tagged(self, table: Table, tag: str | None) -> _Write | None:
+        finished = self._writes(table) if tag else []
+        return next((write for write in finished if write.tag == tag), None)
+
+    def _history(self, table: Table) -> list[_Write]:
+        """The latest snapshot, which has the number 0 if it is adopted, and the writes after it."""
+        plain = f"{self.location}/{table.name}.parquet"
+        history = self._base._history(table) if self._base else []
+        if not self._base and filesystem.exists(self.spark, plain):
+            history = [_Write(0, "snapshot", 0, None, plain)]
+        for write in self._writes(table):
+            history = [write] if write.kind == "snapshot" else [*history, write]
+        return history
+
+    def _writes(self, table: Table, finished: bool = True) -> list[_Write]:
         folder = f"{self.location}/{table.name}"
-        paths = filesystem.glob(self.spark, folder, "*/_SUCCESS" if committed else "*")
+        paths = filesystem.glob(self.spark, folder, "*/rows/_SUCCESS" if finished else "*")
         names = (_FOLDER_NAME.fullmatch(path[len(folder) + 1 :].split("/")[0]) for path in paths)
-        versions = (_Version(int(n[1]), n[2], n[3], f"{folder}/{n[0]}") for n in names if n)
-        return sorted(versions, key=lambda version: version.number)
+        return sorted(
+            _Write(int(name[1]), name[2], int(name[3] or 0), name[4], f"{folder}/{name[0]}")
+            for name in filter(None, names)
+        )
+
+
+def _parts_of(table: Table, rows: DataFrame) -> list[int]:
+    """The parts of the table that ``rows`` belong in. There are at most 10,000."""
+    return [part for (part,) in rows.select(table.part()).distinct().collect()]
+
+
+def _in_buckets(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.repartition(buckets, table.key[0]) if buckets else rows
+
+
+def _with_imported(table: Table, rows: DataFrame) -> DataFrame:
+    absent = dict.fromkeys(table.imported, F.lit(None).cast("string")) | {IS_IMPORTED: F.lit(False)}
+    return rows if IS_IMPORTED in rows.columns else rows.withColumns(absent)
 
 
 # Where a job writes: a path, an open database such as a branch, or nowhere for a trial run.

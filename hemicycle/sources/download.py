@@ -2,8 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
-from functools import reduce
-from urllib.parse import unquote
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +10,17 @@ from pyspark.sql import functions as F
 from hemicycle import filesystem
 from hemicycle.functions.paths import congress_folder
 from hemicycle.functions.text import whole_number
-from hemicycle.functions.times import utc_wall_clock
+from hemicycle.scratch import stage
 from hemicycle.sources.documents import SESSION, parse_documents
-from hemicycle.sources.parquet import (
-    BINARY_SCHEMA,
-    no_rows,
-    read_parquet,
-    stream_files,
-    stream_parquet,
-)
+from hemicycle.sources.parquet import no_rows, read_parquet, stream_parquet
+from hemicycle.sources.tree import file_body, follow_tree, list_tree
 
 KINDS = ("bill", "amendment", "vote")
 ROSTER_FILE = "legislators.json"
 LATER_ROSTERS = "rosters"
 ROSTER_LISTS = ("current", "historical")
 SESSIONS_FILE = "congress.json"
+FILE_TABLE = "files.parquet"
 
 FILE_SCHEMA = "path string, body string, modified_at timestamp_ntz"
 PACKED_SCHEMAS = {
@@ -53,7 +48,7 @@ class Download(ABC):
 
     @abstractmethod
     def file_stream(self, kind: str) -> DataFrame:
-        """The rows of :meth:`files` as they arrive. A revised file must have a new path."""
+        """The rows of :meth:`files` as they arrive."""
 
     @abstractmethod
     def roster(self) -> DataFrame:
@@ -63,6 +58,10 @@ class Download(ABC):
     def session_entries(self) -> DataFrame:
         """The entries of the session list, with their dates still as text."""
 
+    def files_at(self, kind: str, paths: DataFrame) -> DataFrame:
+        """The rows of :meth:`files` whose ``path`` is among ``paths``."""
+        return self.files(kind).join(paths, "path", "left_semi")
+
     def roster_lists(self) -> DataFrame:
         """The rows of :meth:`roster` that come from one of ``ROSTER_LISTS``."""
         return self.roster().where(F.col("list_name").isin(*ROSTER_LISTS))
@@ -91,7 +90,7 @@ class Download(ABC):
 
 
 class PackedDownload(Download):
-    """One Parquet row per file, which spares large downloads the cost of listing and opening."""
+    """A Parquet table for each kind of file, and two with the entries of the lists."""
 
     def files(self, kind: str, congress: str | None = None) -> DataFrame:
         files = self._table(f"{kind}_files")
@@ -111,27 +110,19 @@ class PackedDownload(Download):
         return read_parquet(self.spark, PACKED_SCHEMAS[name], *paths)
 
 
-class TreeDownload(Download):
-    """Multi-line JSON files as the scraper leaves them, such as ``119/bills/hr/hr7/data.json``.
-
-    Each folder is listed once, so all steps of a job see the same files. A query that leaves out
-    ``body`` opens none. Spark's readers skip empty files and names that start with ``_`` or ``.``;
-    batch jobs fetch those one by one, and streams do not see them.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._listed: dict[str, DataFrame] = {}
+class _FileDownload(Download):
+    """A download in which the roster and the session list are still files with a JSON array."""
 
-    def files(self, kind: str, congress: str | None = None) -> DataFrame:
-        return self._read(f"{congress or '*'}/{kind}s")
+    @abstractmethod
+    def _list_files(self) -> list[str]:
+        """At least the paths of the lists, at the top and below ``LATER_ROSTERS``."""
 
-    def file_stream(self, kind: str) -> DataFrame:
-        pattern = f"{filesystem.literal(self.folder)}/*/{kind}s"
-        return self._relative(stream_files(self.spark, pattern))
+    @abstractmethod
+    def _list_body(self, path: str) -> DataFrame:
+        """One row with the ``body`` of such a file."""
 
     def roster(self) -> DataFrame:
-        """The newest merged roster file or, without one, the lists that it would be made from."""
+        """The latest merged roster file or, without one, the lists that it would be made from."""
         merged = self._merged_roster()
         return self._roster_list("merged", merged) if merged else self.roster_lists()
 
@@ -140,7 +131,7 @@ class TreeDownload(Download):
         if file == ROSTER_FILE:
             merged = self._merged_roster()
             names = [merged] if merged else [f"legislators-{name}.json" for name in ROSTER_LISTS]
-        return [name for name in names if self._read(name).where(F.isnull(_elements())).count()]
+        return [name for name in names if self._body(name).where(F.isnull(_elements())).count()]
 
     def roster_lists(self) -> DataFrame:
         lists = (self._roster_list(name, f"legislators-{name}.json") for name in ROSTER_LISTS)
@@ -154,44 +145,88 @@ class TreeDownload(Download):
         return self._array_elements(file).select(F.lit(name).alias("list_name"), "body")
 
     def _merged_roster(self) -> str | None:
-        patterns = ROSTER_FILE, f"{LATER_ROSTERS}/*/{ROSTER_FILE}"
-        paths = [path for one in patterns for path in filesystem.glob(self.spark, self.folder, one)]
-        paths.sort(key=lambda path: filesystem.modified_at(self.spark, path))
-        return paths[-1][len(self.folder) + 1 :] if paths else None
+        """That in the highest numbered folder of ``LATER_ROSTERS``, or else that at the top."""
+        pattern = f"({LATER_ROSTERS}/[0-9]+/)?{re.escape(ROSTER_FILE)}"
+        merged = (path for path in self._list_files() if re.fullmatch(pattern, path))
+        return max(merged, key=lambda path: (len(path), path), default=None)
 
     def _array_elements(self, file: str) -> DataFrame:
         """The JSON text of each element. A file that holds no array gives none."""
-        return self._read(file).select(F.explode(_elements()).alias("body")).fillna("null")
-
-    def _read(self, pattern: str) -> DataFrame:
-        if pattern not in self._listed:
-            paths = list(map(filesystem.literal, filesystem.glob(self.spark, self.folder, pattern)))
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            files = reader.load(paths) if paths else no_rows(self.spark, BINARY_SCHEMA)
-            if paths and (skipped := self._skipped(files, pattern)):
-                files = files.union(self.spark.createDataFrame(skipped, BINARY_SCHEMA))
-            self._listed[pattern] = self._relative(files)
-        return self._listed[pattern]
-
-    def _skipped(self, files: DataFrame, pattern: str) -> list[tuple]:
-        """The rows that the scan ``files`` lacks: those of hidden and of empty files."""
-        paths = filesystem.hidden_files(self.spark, self.folder, pattern)
-        if len(listed := files.inputFiles()) > files.count():
-            plain = [(unquote(address).replace(":///", ":/", 1),) for address in listed]
-            empty = self.spark.createDataFrame(plain, ["path"]).join(files, "path", "left_anti")
-            paths.update(path for (path,) in empty.toLocalIterator())
-        contents = ((path, filesystem.read_bytes(self.spark, path)) for path in sorted(paths))
-        return [
-            (path, filesystem.modified_at(self.spark, path), len(content), content)
-            for path, content in contents
-        ]
-
-    def _relative(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            F.substr("path", F.lit(len(self.folder) + 2)).alias("path"),
-            F.col("content").cast("string").alias("body"),
-            utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-        )
+        return self._body(file).select(F.explode(_elements()).alias("body")).fillna("null")
+
+    def _body(self, file: str) -> DataFrame:
+        is_there = file in self._list_files()
+        return self._list_body(file) if is_there else no_rows(self.spark, "body string")
+
+
+class TreeDownload(_FileDownload):
+    """Multi-line JSON files as the scraper leaves them, such as ``119/bills/hr/hr7/data.json``.
+
+    The executors list the tree once, so all steps of a job see the same files, empty and hidden
+    ones too. A query that leaves out ``body`` opens none.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._listed: dict[tuple, DataFrame] = {}
+
+    def files(self, kind: str, congress: str | None = None) -> DataFrame:
+        return self._with_bodies(self._listing(congress, f"{kind}s"))
+
+    def files_at(self, kind: str, paths: DataFrame) -> DataFrame:
+        return self._with_bodies(self._listing(None, f"{kind}s").join(paths, "path", "left_semi"))
+
+    def file_stream(self, kind: str) -> DataFrame:
+        return self._with_bodies(follow_tree(self.spark, self.folder, [None, f"{kind}s"]))
+
+    def every_file(self) -> DataFrame:
+        """All files at any depth, with their ``kind``; it is ``other`` outside the known ones."""
+        kind = F.regexp_extract("path", rf"\A[^/]+/({'|'.join(KINDS)})s/", 1)
+        files = self._with_bodies(self._listing())
+        return files.withColumn("kind", F.when(kind == "", "other").otherwise(kind))
+
+    def _list_files(self) -> list[str]:
+        pattern = f"{{legislators*.json,{SESSIONS_FILE},{LATER_ROSTERS}/*/{ROSTER_FILE}}}"
+        paths = filesystem.glob(self.spark, self.folder, pattern)
+        return [path[len(self.folder) + 1 :] for path in paths]
+
+    def _list_body(self, path: str) -> DataFrame:
+        named = self.spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"))
+        return named.select(file_body(self.folder, F.col("path")).alias("body"))
+
+    def _listing(self, *within: str | None) -> DataFrame:
+        if within not in self._listed:
+            self._listed[within] = stage(list_tree(self.spark, self.folder, within))
+        return self._listed[within]
+
+    def _with_bodies(self, listing: DataFrame) -> DataFrame:
+        body = file_body(self.folder, F.col("path")).alias("body")
+        return listing.select("path", body, "modified_at")
+
+
+class PackedTree(_FileDownload):
+    """The table of :meth:`TreeDownload.every_file`, which spares jobs the listing and opening."""
+
+    def files(self, kind: str, congress: str | None = None) -> DataFrame:
+        paths = filesystem.glob(self.spark, f"{self.folder}/{FILE_TABLE}", f"kind={kind}")
+        files = read_parquet(self.spark, FILE_SCHEMA, *paths)
+        return files.where(F.col("path").startswith(f"{congress}/")) if congress else files
+
+    def file_stream(self, kind: str) -> DataFrame:
+        return stream_parquet(self.spark, FILE_SCHEMA, f"{self.folder}/{FILE_TABLE}/kind={kind}")
+
+    def _list_files(self) -> list[str]:
+        return self._lists
+
+    @cached_property
+    def _lists(self) -> list[str]:
+        names = "|".join(f"-{name}" for name in ROSTER_LISTS)
+        pattern = rf"\A(({LATER_ROSTERS}/[0-9]+/)?legislators({names})?|congress)\.json\z"
+        lists = self.files("other").where(F.col("path").rlike(pattern))
+        return [path for (path,) in lists.select("path").collect()]
+
+    def _list_body(self, path: str) -> DataFrame:
+        return self.files("other").where(F.col("path") == path).select("body")
 
 
 def _elements() -> Column:
@@ -207,5 +242,7 @@ def open_download(spark: SparkSession, folder: str) -> Download:
     folder = str(folder)
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"no download at {folder}")
+    if filesystem.exists(spark, f"{folder}/{FILE_TABLE}"):
+        return PackedTree(spark, folder)
     packed = filesystem.glob(spark, folder, "{" + ",".join(PACKED_SCHEMAS) + "}.parquet")
     return PackedDownload(spark, folder) if packed else TreeDownload(spark, folder)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle import filesystem
 
-BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_STREAM_OPTIONS = {
     # Keeps the micro-batches over a large backlog to a size that is cheap to retry.
     "maxBytesPerTrigger": 16 * 2**30,
@@ -30,9 +29,3 @@ def stream_parquet(spark: SparkSession, schema: str, path: str) -> DataFrame:
     # A file stream accepts a single file only if a pattern names it.
     pattern = f"{filesystem.literal(path[:-1])}[{path[-1]}]"
     return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)
-
-
-def stream_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """A row of ``BINARY_SCHEMA`` for each file that appears at or below ``pattern``."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
-    return reader.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS).load(pattern)

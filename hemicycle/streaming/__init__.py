@@ -8,8 +8,9 @@ Each ``stream_*`` function catches up with the files in ``data_dir`` and returns
 ``location`` it is a trial run that writes to scratch space.
 
 Where loading jobs have written the source tables, rows can be revised and removed as well, and the
-``stream_*`` functions follow them through :mod:`hemicycle.streaming.commits`.
+``stream_*`` functions follow them through :mod:`hemicycle.streaming.changes`.
 
 Documents arrive up to years late and all of them count, so no query has a watermark. Spark's state
-store holds only aggregates that the calendar bounds; anything kept per roll call lives in tables.
+store holds aggregates that the calendar bounds, and the paths seen in a folder tree; anything kept
+per roll call lives in tables.
 """

@@ -1,28 +1,28 @@
 """Tables derived from roll calls and ballots. In a ``follow_*`` stream each arrives once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hemicycle.functions.identifiers import subject_key
 from hemicycle.jobs.publish import enrich_from
+from hemicycle.operators.joins import among, lookup
 from hemicycle.operators.merge import diff, keep_latest_with_ties
 from hemicycle.plans.tallies import tally
 from hemicycle.plans.views import SUBJECT, latest_per_subject
 from hemicycle.scratch import Scratch
 from hemicycle.sources.database import Database
-from hemicycle.streaming.commits import Derived, catch_up
+from hemicycle.streaming.changes import Derived, Update, catch_up, of_roll_calls
 from hemicycle.streaming.runner import start
 from hemicycle.tables import BALLOTS, ENRICHED_VOTE_META, VOTE_META, Table
 
 LATEST_VOTES = Table(
     "latest_votes",
     {"vote_id": "string", SUBJECT: "string", "date": "timestamp_ntz", "result": "string"},
-    key=("vote_id",),
+    key=("vote_id", SUBJECT),
     parted_by=SUBJECT,
 )
-ENRICHED_FEED = Table("enriched_feed", ENRICHED_VOTE_META.types)
+ENRICHED_FEED = Table("enriched_feed", ENRICHED_VOTE_META.types, parted_by="vote_id")
 _COUNTS = ("yea", "nay", "other")
 LIVE_TALLIES = Table(
     "live_tallies",
@@ -98,11 +98,53 @@ def _combined(parts: DataFrame) -> DataFrame:
     )
 
 
+def _renew_latest_votes(update: Update) -> None:
+    """Changed roll calls challenge the held ones. Only a subject that loses one is searched."""
+    source, database, ids = update.source, update.database, update.roll_calls()
+    if ids is None:
+        latest = latest_per_subject(source.read(VOTE_META))
+        return update.store(LATEST_VOTES, database.read(LATEST_VOTES), latest)
+
+    def with_subject(roll_calls: DataFrame) -> DataFrame:
+        subject = subject_key(F.col("bill_id"), F.col("nomination_title"))
+        return roll_calls.withColumn(SUBJECT, subject).select(LATEST_VOTES.columns)
+
+    contenders = update.stage(with_subject(of_roll_calls(source, VOTE_META, ids)))
+    touched = contenders.union(with_subject(update.changed[VOTE_META]))
+    held = update.stage(database.read_among(LATEST_VOTES, touched, SUBJECT))
+    bereft = update.stage(among(held, ids, "vote_id").select(SUBJECT).distinct())
+    if not bereft.isEmpty():
+        stored = with_subject(source.read(VOTE_META))
+        contenders = contenders.union(lookup(stored, bereft, SUBJECT, "inner", spread_by="vote_id"))
+    contenders = contenders.unionByName(held.join(ids, "vote_id", "left_anti"))
+    contenders = update.stage(contenders.dropDuplicates(list(LATEST_VOTES.key)))
+    latest = keep_latest_with_ties(contenders, SUBJECT, "date", spread_by="vote_id")
+    update.store(LATEST_VOTES, held, latest)
+
+
+def _renew_feed(update: Update) -> None:
+    ids = update.roll_calls()
+    enriched = enrich_from(update.source, of_roll_calls(update.source, VOTE_META, ids))
+    if ids is None:
+        update.database.replace(ENRICHED_FEED, enriched)
+    elif of_roll_calls(update.database, ENRICHED_FEED, ids).isEmpty():
+        update.database.append(ENRICHED_FEED, enriched)
+    else:
+        update.database.renew(ENRICHED_FEED, ids, enriched)
+
+
+def _renew_tallies(update: Update) -> None:
+    ids = update.roll_calls()
+    events = _events(*(of_roll_calls(update.source, table, ids) for table in (VOTE_META, BALLOTS)))
+    held = of_roll_calls(update.database, LIVE_TALLIES, ids)
+    update.store(LIVE_TALLIES, held, _combined(_partial_tallies(events)))
+
+
 def stream_latest_votes(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Catch up ``latest_votes`` with the roll calls in ``data_dir``, and return it."""
-    derived = Derived(LATEST_VOTES, (VOTE_META,), latest_per_subject)
+    derived = Derived(LATEST_VOTES, (VOTE_META,), _renew_latest_votes)
     return catch_up(derived, follow_latest_votes, spark, data_dir, location)
 
 
@@ -110,8 +152,7 @@ def stream_enriched_roll_calls(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Catch up ``enriched_feed`` with the roll calls in ``data_dir``, and return it."""
-    enrich = partial(enrich_from, Database.open(spark, data_dir))
-    derived = Derived(ENRICHED_FEED, (VOTE_META,), enrich, by_roll_call=True)
+    derived = Derived(ENRICHED_FEED, (VOTE_META,), _renew_feed)
     return catch_up(derived, follow_enriched_roll_calls, spark, data_dir, location)
 
 
@@ -119,9 +160,5 @@ def stream_live_tallies(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Catch up ``live_tallies`` with the roll calls and ballots in ``data_dir``, and return it."""
-
-    def recount(roll_calls: DataFrame, ballots: DataFrame) -> DataFrame:
-        return _combined(_partial_tallies(_events(roll_calls, ballots)))
-
-    derived = Derived(LIVE_TALLIES, (VOTE_META, BALLOTS), recount, by_roll_call=True)
+    derived = Derived(LIVE_TALLIES, (VOTE_META, BALLOTS), _renew_tallies)
     return catch_up(derived, follow_tallies, spark, data_dir, location)

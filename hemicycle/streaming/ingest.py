@@ -32,8 +32,12 @@ _ARRIVAL = {"modified_at": "timestamp_ntz", "source_filename": "string"}
 _ARRIVAL_ORDER = list(_ARRIVAL)
 
 # Which file each streamed row of vote_meta came from, and when it arrived.
-VOTE_ARRIVALS = Table("vote_arrivals", {"vote_id": "string"} | _ARRIVAL, VOTE_META.key)
-LIVE_BALLOTS = Table("live_ballots", BALLOTS.types | _ARRIVAL, BALLOTS.key)
+VOTE_ARRIVALS = Table(
+    "vote_arrivals", {"vote_id": "string"} | _ARRIVAL, VOTE_META.key, parted_by="vote_id"
+)
+LIVE_BALLOTS = Table(
+    "live_ballots", BALLOTS.types | _ARRIVAL, BALLOTS.key, parted_by="vote_id", bucketed=True
+)
 RESOLVED_PLACEHOLDERS = Table(
     "resolved_placeholders",
     AMENDMENTS.types | _ARRIVAL | {"resolved_at": "timestamp_ntz"},
@@ -146,8 +150,8 @@ def _unless_outdated(
     batch's own roll calls are shuffled.
     """
     oldest = documents.agg(F.min("modified_at").cast("string")).first()[0]
-    rivals = database.read_unmerged(table).where(F.col("modified_at") >= timestamp_literal(oldest))
-    rivals = among(rivals, documents, "vote_id")
+    rivals = database.read_among(table, documents, "vote_id")
+    rivals = rivals.where(F.col("modified_at") >= timestamp_literal(oldest))
     rivals = rivals.select(F.struct(*table.key).alias("key"), F.struct(*_ARRIVAL).alias("arrival"))
     newer = (F.col("key") == F.struct(*table.key)) & (F.col("arrival") > F.struct(*_ARRIVAL))
     return rows if rivals.isEmpty() else rows.join(rivals.hint("merge"), newer, "left_anti")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.functions.paths import is_loaded
-from hemicycle.functions.times import parse_timestamp, seconds_between
+from hemicycle.functions.times import parse_timestamp, seconds_between, timestamp_literal
 from hemicycle.functions.votes import carried
 from hemicycle.sources.database import Database
 from hemicycle.sources.documents import parse_documents
 from hemicycle.sources.download import open_download
-from hemicycle.streaming.commits import Derived, catch_up
+from hemicycle.streaming.changes import Derived, Update, catch_up
 from hemicycle.streaming.runner import start
 from hemicycle.tables import VOTE_META, Table
 
@@ -46,6 +46,18 @@ def _weekly_counts(roll_calls: DataFrame) -> DataFrame:
     return periods.withColumn("period_start", F.col("window.start"))
 
 
+def _renew_weeks(update: Update) -> None:
+    """Count the weeks again that a changed roll call lay or lies in. Only their span is read."""
+    held, roll_calls = update.database.read(WEEKLY_ACTIVITY), update.source.read(VOTE_META)
+    if update.changed is None:
+        return update.store(WEEKLY_ACTIVITY, held, _weekly_counts(roll_calls))
+    key = list(WEEKLY_ACTIVITY.key)
+    weeks = update.stage(_weekly_counts(update.changed[VOTE_META]).select(*key, "window.end"))
+    span = weeks.agg(F.min("period_start").cast("string"), F.max("end").cast("string")).first()
+    counts = _weekly_counts(roll_calls.where(F.col("date").between(*map(timestamp_literal, span))))
+    update.store(WEEKLY_ACTIVITY, *(rows.join(weeks, key, "left_semi") for rows in (held, counts)))
+
+
 def follow_arrivals(
     vote_files: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
@@ -75,7 +87,7 @@ def stream_weekly_activity(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Catch up ``weekly_activity`` with the roll calls in ``data_dir``, and return it."""
-    derived = Derived(WEEKLY_ACTIVITY, (VOTE_META,), _weekly_counts)
+    derived = Derived(WEEKLY_ACTIVITY, (VOTE_META,), _renew_weeks)
     return catch_up(derived, follow_weekly_activity, spark, data_dir, location)
 
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hemicycle.functions.identifiers import OTHER_PART, congress_part
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -26,8 +32,15 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     # Text columns that an imported table may have as well. No load reads or writes them.
     imported: tuple[str, ...] = ()
-    # An id by whose congress the table is partitioned. Such a table is never appended to.
+    # A column of the key by whose congress the table is partitioned, and how to tell the congress.
     parted_by: str | None = None
+    part_of: Callable[[Column], Column] = congress_part
+    # Whether each partition is bucketed by the first key column, and sorted by the key.
+    bucketed: bool = False
+
+    def part(self) -> Column:
+        """The partition that a row belongs in."""
+        return self.part_of(F.col(self.parted_by)) if self.parted_by else F.lit(OTHER_PART)
 
     @property
     def columns(self) -> list[str]:
@@ -45,6 +58,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    @property
+    def imported_schema(self) -> str:
+        return self.schema + "".join(f", {column} string" for column in self.imported)
+
 
 LEGISLATORS = Table(
     "legislators",
@@ -84,6 +101,7 @@ BILLS = Table(
     key=("bill_id",),
     optional=("short_title", "sponsor_id"),
     foreign_keys=(ForeignKey("sponsor_id", LEGISLATORS, "bioguide_id"),),
+    parted_by="bill_id",
 )
 
 AMENDMENTS = Table(
@@ -103,6 +121,7 @@ AMENDMENTS = Table(
         ForeignKey("bill_id", BILLS, "bill_id"),
         ForeignKey("sponsor_id", LEGISLATORS, "bioguide_id"),
     ),
+    parted_by="amendment_id",
 )
 
 # bill_id is no foreign key: a roll call may concern a bill that was never downloaded.
@@ -124,6 +143,7 @@ VOTE_META = Table(
     optional=("bill_id", "nomination_title", "amendment_id"),
     foreign_keys=(ForeignKey("amendment_id", AMENDMENTS, "amendment_id"),),
     parted_by="vote_id",
+    bucketed=True,
 )
 
 BALLOTS = Table(
@@ -141,6 +161,7 @@ BALLOTS = Table(
     ),
     imported=("bill_id",),
     parted_by="vote_id",
+    bucketed=True,
 )
 
 CHAMBER_SESSIONS = Table(
@@ -165,6 +186,10 @@ SITE_META = Table(
 DATA_TABLES = (LEGISLATORS, BILLS, AMENDMENTS, VOTE_META, BALLOTS, CHAMBER_SESSIONS)
 ALL_TABLES = (*DATA_TABLES, SITE_META)
 
+# Existing SQL knows two of the tables by other names.
+TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}
+TABLES_BY_NAME |= {"votes": BALLOTS, "congress": CHAMBER_SESSIONS}
+
 # The shapes of the two views, for where their rows are stored.
 LATEST_VOTE_IDS = Table(
     "latest_vote_ids",

@@ -1,10 +1,13 @@
 import os
+from pathlib import Path
+from shutil import copytree
 
 import pytest
 
+from hemicycle.jobs.refresh import full_refresh
 from hemicycle.session import build_session
-from tests import odd_data
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests import corpus, odd_data
+from tests.support import AS_IF_LARGE, settings, write_tables, write_tree
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +56,18 @@ def odd(tmp_path_factory, odd_rows) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def first_run(spark, tmp_path_factory) -> Path:
+    """The tables of the hand-worked download, which lies in the folder ``tree`` beside them."""
+    folder = tmp_path_factory.mktemp("first_run")
+    tree = write_tree(folder / "tree", corpus.files())
+    full_refresh(spark, tree, str(folder / "tables"), run_id="monday")
+    return folder / "tables"
+
+
+@pytest.fixture
+def location(first_run, tmp_path) -> str:
+    """A copy of those tables, which a test may change."""
+    return str(copytree(first_run, tmp_path / "tables"))

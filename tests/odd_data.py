@@ -28,9 +28,10 @@ TITLES = ["Tree Act", " tree\tACT\n", "Tree\u00a0Act", "É", "é", "", " ", "x"
 
 
 def build(seed: int) -> dict[str, list[dict]]:
-    """Rows for all twelve tables."""
+    """Rows for all thirteen tables."""
     maker = _Maker(seed)
-    return maker.database() | maker.download()
+    stored = maker.database()
+    return stored | maker.download() | {"unchecked_rows": maker.unchecked_rows(stored)}
 
 
 class _Maker(Random):
@@ -65,6 +66,20 @@ class _Maker(Random):
             "ballots": self.ballots([row["vote_id"] for row in vote_meta] + ["h999-119.2025"]),
         }
 
+    def unchecked_rows(self, stored: dict[str, list[dict]]) -> list[dict]:
+        """Stored rows under ids that are mostly new, so that they name each other, with flaws."""
+
+        def offered(row: dict) -> dict:
+            ids = (name for name, value in row.items() if name.endswith("id") and value)
+            renamed = {name: self.mostly(f"new{row[name]}", row[name]) for name in ids}
+            new = row | renamed | {"session": self.randint(0, 30), "last_update": self.moment()}
+            return {name: self.mostly(value, None, rate=0.02) for name, value in new.items()}
+
+        rows = [{table: offered(row)} for table, own in stored.items() for row in own[:400]]
+        rows += self.sample(rows, 30)
+        rows += [{}, dict.fromkeys(stored, {}), {table: own[0] for table, own in stored.items()}]
+        return [row | {"row_id": n} for n, row in enumerate(self.sample(rows, len(rows)), -5)]
+
     def legislators(self) -> list[dict]:
         ids = [*zip(self.voters, self.people), ("P000000", "P000000")]
         return [

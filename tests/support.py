@@ -14,9 +14,15 @@ from hemicycle.definitions import sql_definition
 from hemicycle.sources.download import PACKED_SCHEMAS
 from hemicycle.tables import ALL_TABLES, BALLOTS
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 SCHEMAS = PACKED_SCHEMAS | {table.name: table.schema for table in ALL_TABLES}
 SCHEMAS["ballots"] = f"{BALLOTS.schema}, bill_id string"
+SCHEMAS["unchecked_rows"] = "row_id bigint" + "".join(f", {t.name} {t.name}" for t in ALL_TABLES)
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 # Makes small inputs take the paths of large ones: no broadcasts, many slices, short Arrow batches.
 AS_IF_LARGE = {
@@ -33,10 +39,16 @@ def records(columns: str, *rows: tuple) -> list[dict]:
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file with the columns of ``table``; absent values are null."""
-    fields = (field.replace("`", "").split() for field in SCHEMAS[table].split(","))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_row_type(table))), path)
+
+
+def _row_type(table: str) -> pa.StructType:
+    """The name of a table stands for a struct of its columns."""
+    fields = (field.replace("`", "").split() for field in SCHEMAS[table].split(","))
+    return pa.struct(
+        (name, _row_type(kind) if kind in SCHEMAS else _ARROW_TYPES[kind]) for name, kind in fields
+    )
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -108,3 +120,11 @@ def physical_plan(frame: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
     helper = frame.sparkSession._jvm.PythonSQLUtils
     return helper.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def forget_last_commit(location: Path) -> None:
+    """Leave the checkpoint as a stop would between a batch's writes and its commit."""
+    (commits,) = location.glob("checkpoints/*/commits")
+    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)

@@ -14,7 +14,7 @@ from tests.support import AS_IF_LARGE, assert_matches_definition
 
 JOBS = commands()
 STATED = sorted(JOBS.keys() & sql_definition_names())
-UNSTATED = sorted(JOBS.keys() - {*STATED, "pack_download"})
+UNSTATED = sorted(JOBS.keys() - {*STATED, "pack_download", "refresh_changed_files"})
 
 
 @pytest.fixture(scope="module")

@@ -78,17 +78,18 @@ def test_keep_last_thins_rows_before_the_shuffle(events):
     assert "Partial" in physical_plan(merge.keep_last(events, ["key"], ["at", "id"]))
 
 
-@pytest.mark.parametrize("key, broadcast_keys", [(["k"], 100), (["k"], 0), (["group", "k"], 0)])
-def test_applying_a_diff_gives_the_new_rows(spark, key, broadcast_keys):
+@pytest.mark.parametrize("bucketed", [False, True])
+@pytest.mark.parametrize("key", [["k"], ["group", "k"]])
+def test_applying_a_diff_gives_the_new_rows(spark, key, bucketed):
     old = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (4, None), (5, "")], ["k", "v"])
     new = spark.createDataFrame([(1, "a"), (2, None), (3, None), (4, ""), (6, None)], ["k", "v"])
     old, new = (rows.withColumn("group", F.expr("k div 2")) for rows in (old, new))
-    forth, back = (merge.diff(*pair, key, delete_missing=True) for pair in ((old, new), (new, old)))
+    options = {"delete_missing": True, "bucketed": bucketed}
+    forth, back = (merge.diff(*pair, key, **options) for pair in ((old, new), (new, old)))
     kinds = [(3, "update"), (4, "update"), (5, "delete"), (6, "insert")]
     assert rows_of(forth, "k", merge.CHANGE) == kinds
-    assert rows_of(merge.apply_changes(old, forth, key, None, broadcast_keys)) == rows_of(new)
-    both = back.withColumn("version", F.lit(2)).unionByName(forth.withColumn("version", F.lit(1)))
-    assert rows_of(merge.apply_changes(old, both, key, "version", broadcast_keys)) == rows_of(old)
+    assert rows_of(merge.apply_changes(old, forth, key, bucketed)) == rows_of(new)
+    assert rows_of(merge.apply_changes(new, back, key, bucketed)) == rows_of(old)
 
 
 def test_each_row_gets_its_first_reason(spark):

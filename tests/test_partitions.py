@@ -1,4 +1,4 @@
-"""Tables that are partitioned by congress. The malformed ids are made up for the tests."""
+"""Tables in partitions by congress, and in buckets. The malformed ids are made up for the tests."""
 
 import re
 from pathlib import Path
@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemicycle.functions.identifiers import in_congress
+from hemicycle.operators.merge import apply_changes
+from hemicycle.plans.tallies import with_roll_call
+from hemicycle.scratch import stage
 from hemicycle.sources.database import PART, Database
 from hemicycle.streaming.feeds import stream_live_tallies
-from hemicycle.tables import BALLOTS
-from tests.support import physical_plan, rows_of
+from hemicycle.tables import BALLOTS, VOTE_META
+from tests.support import physical_plan, rows_of, settings
 
 PLAIN = ["h1-117.2021", "h1-118.2023", "s1-119.2025", "s2-0119.2025"]
 MALFORMED = ["", "none", "h1-118.x-119.y", f"h1-{'9' * 300}.2025"]
@@ -47,17 +50,57 @@ def test_a_batch_reads_only_its_partitions_and_sees_later_changes(database, ball
     for _ in range(2):
         held = database.read_among(BALLOTS, batch, "vote_id")
         assert rows_of(held, "vote_id", "position") == expected
-        assert re.search(rf"PartitionFilters: \[{PART}#\d+ IN \(0,118\)\]", physical_plan(held))
-        assert database.read_unmerged(BALLOTS).columns == BALLOTS.columns
+        assert set(re.findall(rf"{PART}=(\d+)", " ".join(held.inputFiles()))) == {"0", "118"}
         database.compact(BALLOTS)
     assert PART not in database.read_with_imported(BALLOTS).columns
 
 
+def test_an_update_writes_only_its_congresses_and_an_insert_only_its_rows(database, ballots):
+    def written_by(rows) -> list[tuple]:
+        before = set(database.read(BALLOTS).inputFiles())
+        database.upsert(BALLOTS, rows)
+        added = set(database.read(BALLOTS).inputFiles()) - before
+        return rows_of(database.spark.read.parquet(*added), "vote_id") if added else []
+
+    assert written_by(ballots(["s1-119.2025"], "Nay")) == [("s1-119.2025",), ("s2-0119.2025",)]
+    assert written_by(ballots(["s3-119.2025"])) == [("s3-119.2025",)]
+    assert written_by(ballots(["s3-119.2025", "h1-117.2021"])) == []
+    assert database.read(BALLOTS).count() == len(PLAIN + MALFORMED) + 1
+
+
+def test_a_congress_that_loses_all_its_rows_stays_empty(database, ballots):
+    gone = ballots(["h1-117.2021"])
+    database.apply(BALLOTS, database.compare(BALLOTS, ballots([]), gone, delete_missing=True))
+    assert {row[0] for row in rows_of(database.read(BALLOTS))} == {*PLAIN[1:], *MALFORMED}
+    (hidden,) = database.superseded(BALLOTS)
+    assert re.search(f"/000001-snapshot[^/]*/rows/{PART}=117$", hidden)
+
+
+@pytest.mark.parametrize("shuffle_partitions", ["3", "50"])
+def test_stored_ballots_are_never_shuffled(spark, as_if_large, odd, ballots, shuffle_partitions):
+    database = Database(spark, odd).branch()
+    for table in (VOTE_META, BALLOTS):
+        database.compact(table)
+    batch = ballots(["h1-118.2025", "h1-119.2025"], "Nay")
+    database.upsert(BALLOTS, batch)
+    with settings(spark, {"spark.sql.shuffle.partitions": shuffle_partitions}):
+        stored = database.read(BALLOTS)
+        changes = database.compare(BALLOTS, batch, batch, delete_missing=True)
+        written = stage(changes).repartition(database.buckets(BALLOTS), "vote_id")
+        merged = apply_changes(stored, written, BALLOTS.key, bucketed=True)
+        for plan in map(physical_plan, (changes, merged)):
+            assert "Bucketed: true" in plan
+            assert not re.search(r"hashpartitioning\(_stored|hashpartitioning\([^)]*legisl", plan)
+        joined = with_roll_call(stored, database.read(VOTE_META), "date")
+        assert "Exchange" not in physical_plan(joined.groupBy("vote_id", "date").count())
+        assert rows_of(merged.where("vote_id IN ('h1-118.2025', 'h1-119.2025')")) == rows_of(batch)
+
+
 def test_a_failed_write_is_not_marked_as_finished(database, ballots, tmp_path):
     failing = ballots(PLAIN).withColumn("position", F.raise_error("position").cast("string"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         database.replace(BALLOTS, failing)
-    assert len(list(Path(tmp_path).rglob("_SUCCESS"))) == 1
+    assert len(list(Path(tmp_path).rglob("rows/_SUCCESS"))) == 1
     assert database.read(BALLOTS).count() == len(PLAIN + MALFORMED)
 
 

@@ -166,7 +166,7 @@ def test_a_refresh_can_stop_after_any_table(spark, tree, refreshed, odd):
     refresh(tree, database, run_id="nightly")
     assert contents(database) == contents(refreshed)
     assert database.read(SITE_META).count() == stamps + 1
-    assert database.superseded() == []
+    assert not any(map(database.superseded, DATA_TABLES))
 
 
 def test_faults_cost_only_their_own_rows(spark, tmp_path):
@@ -244,11 +244,8 @@ def test_incremental_refresh_replaces_a_placeholder_and_then_rests(spark, copy,
     again = incremental_refresh(spark, later, copy.location)
     assert set(rows_of(again, "inserted", "updated")) == {(0, 0)}
     expirable = [path for (path,) in rows_of(compact_tables(spark, copy.location))]
-    assert expirable == [
-        f"{copy.location}/{name}{folder}"
-        for name in ("amendments", "ballots", "bills", "vote_meta")
-        for folder in ("/000001-changes", "/000002-changes", "_rejects/000001-snapshot")
-    ]
+    names = "bills", "amendments", "vote_meta", "ballots"
+    assert expirable == [f"{copy.location}/{name}_rejects/000001-snapshot/rows" for name in names]
     assert contents(copy) == merged
 
 

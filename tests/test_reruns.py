@@ -1,7 +1,6 @@
 """Damaged downloads and second runs on a real folder tree. All damage is made up for the tests."""
 
 from pathlib import Path
-from shutil import copytree
 
 import pytest
 
@@ -26,19 +25,6 @@ from tests.support import physical_plan, rows_of, write_tables, write_tree
 HR1 = {"type": "hr", "number": 1, "congress": 119}
 
 
-@pytest.fixture(scope="module")
-def first_run(spark, tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("first_run")
-    tree = write_tree(folder / "tree", corpus.files())
-    full_refresh(spark, tree, str(folder / "tables"), run_id="monday")
-    return folder / "tables"
-
-
-@pytest.fixture
-def location(first_run, tmp_path) -> str:
-    return str(copytree(first_run, tmp_path / "tables"))
-
-
 def test_a_body_cannot_pass_by_closing_brackets_that_it_did_not_open(spark):
     bodies = ['{"a":1}],"x":[1', '{"a":1}]', '{"a":1},"b"]', "1,2", "", ' {"a":1}\n']
     parsed = parse_documents(spark.createDataFrame(enumerate(bodies), ["n", "body"]), "variant")
@@ -72,6 +58,7 @@ def test_a_cut_off_list_keeps_the_stored_rows(spark, location, tmp_path):
 def test_the_loader_reads_a_roster_that_was_merged_into_its_tree(spark, tmp_path):
     tree = write_tree(tmp_path, {"legislators.json": [1], "legislators-current.json": [2, 3]})
     union_rosters(spark, tree, tree)
+    Path(tree, "legislators.json").touch()
     assert rows_of(open_download(spark, tree).roster(), "body") == [("2",), ("3",)]
 
 
@@ -86,7 +73,8 @@ def test_a_clean_download_shuffles_no_voters(spark, first_run):
     with loading(str(first_run.with_name("tree")), Database(spark, str(first_run))) as loader:
         assert "hashpartitioning(source_filename" not in physical_plan(loader.judged_ballots())
         batch = loader.ballots()
-        assert "Generate" not in physical_plan(batch.rows) + physical_plan(batch.rejects)
+        assert physical_plan(batch.rows).count("explode(voters") == 1
+        assert "Generate" not in physical_plan(batch.rejects)
 
 
 def test_imported_ballots_keep_their_bill_through_updates_and_compaction(spark, tmp_path):

@@ -34,7 +34,7 @@ def test_later_upserts_win_and_earlier_readers_are_undisturbed(database, pairs):
     database.replace(PAIRS, database.read(PAIRS).where("k > 2"))
     assert rows_of(database.read(PAIRS)) == [(3, "d")]
     assert rows_of(earlier) == [(1, "a"), (2, "b")]
-    assert len(database.superseded()) == 3
+    assert len(database.superseded(PAIRS)) == 3
 
 
 @pytest.mark.parametrize("write", [Database.replace, Database.upsert, Database.append])
@@ -63,11 +63,14 @@ def test_a_branch_leaves_its_base_alone(database, pairs):
     assert rows_of(database.read(PAIRS)) == [(1, "base"), (2, "b")]
 
 
-def test_many_changes_are_folded_into_a_snapshot(spark, database):
-    for number in range(17):
-        database.upsert(PAIRS, spark.sql(f"SELECT 2 AS k, '{number}' AS v"))
-    assert [len(paths) for paths in database.live_paths(PAIRS)] == [1, 1]
-    assert rows_of(database.read(PAIRS)) == [(1, "a"), (2, "16")]
+def test_reads_stay_plain_scans_and_appended_folders_can_be_gathered(database, pairs):
+    for rows in [(2, "c")], [(2, "d"), (3, "e")], [(4, "f")]:
+        database.upsert(PAIRS, pairs(*rows))
+    for folders in (2, 1):
+        assert len(database.folders(PAIRS)) == folders
+        assert "Join" not in physical_plan(database.read(PAIRS))
+        assert rows_of(database.read(PAIRS)) == [(1, "a"), (2, "d"), (3, "e"), (4, "f")]
+        database.compact(PAIRS)
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -102,3 +105,4 @@ def test_listing_a_tree_opens_no_file(spark, tmp_path):
     paths = open_download(spark, tree).files("vote", "119").select("path")
     assert rows_of(paths) == [("119/votes/a b/100%/data.json",)]
     assert "ReadSchema: struct<path:string>" in physical_plan(paths)
+    assert "Python" not in physical_plan(paths)

@@ -14,7 +14,14 @@ from hemicycle.streaming.monitors import WEEKLY_ACTIVITY, follow_weekly_activity
 from hemicycle.streaming.runner import table_stream
 from hemicycle.tables import VOTE_META, quarantine_of
 from tests.corpus import vote, vote_path
-from tests.support import SCHEMAS, assert_matches_definition, rows_of, write_rows, write_tree
+from tests.support import (
+    SCHEMAS,
+    assert_matches_definition,
+    forget_last_commit,
+    rows_of,
+    write_rows,
+    write_tree,
+)
 
 ARRIVING = {
     "stream_roll_call_upserts": ["vote_files"],
@@ -29,14 +36,6 @@ ARRIVING = {
 WAVES = 3
 
 
-def forget_last_commit(location: Path) -> None:
-    """Leave the checkpoint as a stop would between a batch's writes and its commit."""
-    (commits,) = location.glob("checkpoints/*/commits")
-    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", ARRIVING)
 def test_shuffled_waves_with_a_replayed_batch(spark, odd, odd_rows, tmp_path, name):
     for table in SCHEMAS.keys() - ARRIVING[name]:
