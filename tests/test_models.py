@@ -323,7 +323,8 @@ def test_themes_are_found_among_twenty_thousand_equally_rare_words(spark):
 def test_fewer_words_than_topics_or_none(spark):
     texts = [(f"oaks elms {place}",) for place in ("north", "south", "east", "west")]
     texts = spark.createDataFrame([*texts, (None,)], "text string")
-    assert {row.word for row in topics.learn_topics(texts, 3).collect()} == {"oaks", "elms"}
+    found = {row.word for row in topics.learn_topics(texts, 7).collect()}
+    assert found == {"oaks", "elms", "north", "south", "east", "west"}
     assert topics.learn_topics(texts.limit(0), 3).isEmpty()
 
 
