@@ -1,5 +1,7 @@
 """The numpy that runs inside tasks, on one piece of the ballot matrix at a time."""
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,11 +12,13 @@ ship_with_tasks(__name__)
 
 # The precision of the normal prior that keeps a unanimous roll call's coefficients finite.
 _RIDGE = 0.1
-_NEWTON_STEPS = 8
+# Full Newton steps can swing, so their reach shrinks with each.
+_FIRST_REACH = 10
+_REACH_DECAY = 0.9
+_SETTLED = 1e-4
 # A member's usual move between congresses, and the degrees of freedom of its t distribution.
 _USUAL_STEP = 0.15
 _STEP_FREEDOM = 4
-_REWEIGHTINGS = 5
 _MINHASHES = 32
 
 
@@ -75,10 +79,13 @@ def fit_roll_calls(votes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Per roll call, the intercept and slopes of a logistic regression of Yea on position."""
     design = np.c_[np.ones(len(positions)), positions]
     coefficients = np.zeros((len(votes), design.shape[1]))
-    for _ in range(_NEWTON_STEPS):
+    for number in count():
         score, information = logistic_derivatives(votes, coefficients @ design.T, design)
-        coefficients += newton_step(coefficients, score, information, _RIDGE)
-    return coefficients
+        reach = _FIRST_REACH * _REACH_DECAY**number
+        step = np.clip(newton_step(coefficients, score, information, _RIDGE), -reach, reach)
+        coefficients += step
+        if not (np.abs(step) > _SETTLED).any():
+            return coefficients
 
 
 def logistic_derivatives(
@@ -112,11 +119,13 @@ def smooth_career(career: pd.DataFrame) -> pd.DataFrame:
     blocks = np.linalg.inv(np.stack(career["covariance"]).reshape(size, 2, 2))
     precision = np.einsum("st,sij->sitj", np.eye(size), blocks).reshape(2 * size, 2 * size)
     steps, moved = np.kron(np.diff(np.eye(size), axis=0), np.eye(2)), np.zeros(size - 1)
-    for _ in range(_REWEIGHTINGS):
+    while True:
         stiffness = (_STEP_FREEDOM + 2) / (_STEP_FREEDOM * _USUAL_STEP**2 + moved**2)
         covariance = np.linalg.inv(precision + steps.T * np.repeat(stiffness, 2) @ steps)
         places = covariance @ precision @ fitted
-        moved = np.linalg.norm((steps @ places).reshape(-1, 2), axis=1)
+        before, moved = moved, np.linalg.norm((steps @ places).reshape(-1, 2), axis=1)
+        if not (np.abs(moved - before) > _SETTLED).any():
+            break
     own_blocks = np.einsum("sisj->sij", covariance.reshape(size, 2, size, 2))
     return career.assign(
         place=list(places.reshape(size, 2)), covariance=list(own_blocks.reshape(size, 4))

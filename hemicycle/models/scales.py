@@ -1,119 +1,199 @@
 """Putting separately fitted chambers on one scale.
 
 Ballots fix members' places only up to an affine map, so each fit has axes of its own. ``seats`` are
-the fitted parameters: a ``place`` and its ``covariance`` per congress, chamber and ``person``.
+the fitted parameters: a ``place`` and its ``covariance`` per congress, chamber and ``person``. They
+stay in tasks. The driver sees one map per sitting, and sums by chamber, party and state.
 """
 
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hemicycle.models.matrix import SITTING
+from hemicycle.operators.arrow import collect_parameters, ship_with_tasks
+from hemicycle.operators.joins import lookup
+from hemicycle.scratch import stage
+
+ship_with_tasks(__name__)
 
 _MAJOR_PARTIES = ["D", "R"]
 _MIN_BRIDGES = 8
-_TRIMMINGS = 4
-
+_DELEGATION = ["party", "state"]
+# The powers of the two coordinates that each sum adds up.
+_MOMENTS = {"n": (0, 0), "x": (1, 0), "y": (0, 1), "xx": (2, 0), "xy": (1, 1), "yy": (0, 2)}
+
+
+class _Map(NamedTuple):
+    """An affine map of places, and the ``doubt`` that it adds to their covariance."""
+
+    linear: np.ndarray = np.eye(2)
+    shift: np.ndarray = np.zeros(2)
+    doubt: np.ndarray = np.zeros((2, 2))
+
+    @classmethod
+    def of(cls, numbers: list[float]) -> "_Map":
+        rows = np.reshape(numbers, (5, 2))
+        return cls(rows[:2], rows[2], rows[3:])
+
+    def numbers(self) -> list[float]:
+        return np.vstack(self).ravel().tolist()
+
+    def then(self, other: "_Map") -> "_Map":
+        """This map and then the other, with only this one's doubt."""
+        doubt = other.linear.T @ self.doubt @ other.linear
+        return _Map(self.linear @ other.linear, self.shift @ other.linear + other.shift, doubt)
+
+
+class _Cloud(NamedTuple):
+    """The number, mean and covariance of some places."""
+
+    size: float
+    centre: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of_points(cls, points: np.ndarray) -> "_Cloud":
+        return cls(len(points), points.mean(axis=0), np.cov(points.T, bias=True))
+
+    @classmethod
+    def of_sums(cls, sums: pd.DataFrame) -> "_Cloud":
+        _, x, y, xx, xy, yy = sums[list(_MOMENTS)].sum() / sums["n"].sum()
+        centre = np.array([x, y])
+        return cls(sums["n"].sum(), centre, [[xx, xy], [xy, yy]] - np.outer(centre, centre))
+
+    def spread(self) -> np.ndarray:
+        """A square root of the covariance, kept invertible even if the places lie on a line."""
+        return np.linalg.cholesky(self.scatter + 1e-3 * np.eye(2)).T
+
+
+def on_one_scale(seats: DataFrame) -> DataFrame:
+    """Chain each chamber's congresses, oldest first, and then the chambers. There are seats."""
+    seats = _mapped(seats, SITTING, _chained_congresses(seats))
+    (name, first), *others = _collected_sums(seats).groupby(["chamber"])
+    maps = {name: _Map()} | {chamber: _by_parties(own, first) for chamber, own in others}
+    return _oriented(_mapped(seats, ["chamber"], maps))
+
+
+def _chained_congresses(seats: DataFrame) -> dict[tuple, _Map]:
+    """For each sitting, the map onto the first congress of its chamber."""
+
+    def link(ours: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
+        found = _link(ours, earlier) if len(earlier) else _Map()
+        return ours[SITTING][:1].assign(numbers=[found.numbers()])
+
+    in_order = Window.partitionBy("chamber").orderBy(F.length("congress"), "congress")
+    order = seats.select(SITTING).distinct().withColumn("next", F.lead("congress").over(in_order))
+    before = lookup(seats, stage(order.dropna()), SITTING, "inner")
+    before = stage(before.withColumn("congress", F.col("next")))
+    pairs = seats.groupBy(SITTING).cogroup(before.groupBy(SITTING))
+    links = pairs.applyInPandas(link, "congress string, chamber string, numbers array<double>")
+    maps, latest = {}, {}
+    for congress, chamber, numbers in sorted(links.collect(), key=lambda row: (len(row[0]), row)):
+        chained = _Map.of(numbers).then(latest.get(chamber, _Map()))
+        maps[congress, chamber] = latest[chamber] = chained
+    return maps
+
+
+def _link(ours: pd.DataFrame, theirs: pd.DataFrame) -> _Map:
+    """The map between two sittings, by the people in both, less those who clearly moved."""
+    sides = (_sums(seats, ["person"]) for seats in (ours, theirs))
+    here, there = _common_means(*sides, ["person"])
+    if len(here) < _MIN_BRIDGES:
+        return _by_parties(_sums(ours, _DELEGATION), _sums(theirs, _DELEGATION))
+    steady, tried = np.ones(len(here), bool), set()
+    while bytes(steady) not in tried:
+        tried.add(bytes(steady))
+        bridges = [here[steady], there[steady]]
+        found = _matching_map([*map(_Cloud.of_points, bridges)], bridges)
+        moves = here @ found.linear + found.shift - there
+        lengths = np.linalg.norm(moves, axis=1)
+        steady = lengths <= 2.5 * np.median(lengths)
+    return found._replace(doubt=_Cloud.of_points(moves[steady]).scatter / steady.sum())
+
+
+def _by_parties(ours: pd.DataFrame, theirs: pd.DataFrame) -> _Map:
+    """The map between two sets of sums by delegation that share too few people.
+
+    The parties are matched instead. Each counts equally on both sides, whoever has the majority,
+    and the states' delegations settle the rotation.
+    """
+    has_both = all(set(_MAJOR_PARTIES) <= set(side["party"]) for side in (ours, theirs))
 
-def on_one_scale(seats: pd.DataFrame) -> pd.DataFrame:
-    """Chain each chamber's congresses, oldest first, and then the chambers."""
-    chambers = (
-        reduce(_attach, (congress for _, congress in chamber.groupby(chamber["congress"].map(int))))
-        for _, chamber in seats.groupby("chamber")
-    )
-    return _orient(reduce(_attach, chambers))
+    def parties(side: pd.DataFrame) -> list[_Cloud]:
+        groups = [side[side["party"] == party] for party in _MAJOR_PARTIES] if has_both else [side]
+        return list(map(_Cloud.of_sums, groups))
 
+    levels = [_common_means(ours, theirs, key) for key in (["party"], _DELEGATION)]
+    bridges = [np.concatenate(side) for side in zip(*levels)]
+    found = _matching_map([_balanced(parties(side)) for side in (ours, theirs)], bridges)
+    here, there = (sum(one.scatter / one.size for one in parties(side)) for side in (ours, theirs))
+    return found._replace(doubt=(found.linear.T @ here @ found.linear + there) / (1 + has_both))
 
-def _attach(placed: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
-    """Map ``seats`` onto the scale of ``placed``, and add them to it.
 
-    The map is set by the people who are in both, less those who clearly moved. Where too few are,
-    as between the chambers, the parties are matched instead: each counts equally on both sides,
-    whoever has the majority, and the states' delegations settle the rotation. The uncertainty of
-    the map's shift is added to the seats' own.
-    """
-    here, there = _common_means(seats, placed.drop_duplicates("person", keep="last"), ["person"])
-    if len(here) >= _MIN_BRIDGES:
-        steady = np.ones(len(here), bool)
-        for _ in range(_TRIMMINGS):
-            bridges = [here[steady], there[steady]]
-            linear, shift = _matching_map(bridges, bridges)
-            moved = np.linalg.norm(here @ linear + shift - there, axis=1)
-            steady = moved <= 2.5 * np.median(moved)
-        doubt = _doubt_of_mean((here @ linear - there)[steady])
-    else:
-        levels = [_common_means(seats, placed, key) for key in (["party"], ["party", "state"])]
-        ours, theirs = _common_parties(seats, placed)
-        clouds = [_balanced(ours), _balanced(theirs)]
-        linear, shift = _matching_map(clouds, [np.concatenate(side) for side in zip(*levels)])
-        doubt = sum(map(_doubt_of_mean, [*(party @ linear for party in ours), *theirs])) / len(ours)
-    seats = _mapped(seats, linear, shift)
-    return pd.concat([placed, seats.assign(covariance=list(np.stack(seats["covariance"]) + doubt))])
-
-
-def _common_parties(*sides: pd.DataFrame) -> list[list[np.ndarray]]:
-    """Each side's places by major party, or all in one group unless both sides have both."""
-    if all(set(_MAJOR_PARTIES) <= set(side["party"]) for side in sides):
-        return [
-            [np.stack(side["place"][side["party"] == party]) for party in _MAJOR_PARTIES]
-            for side in sides
-        ]
-    return [[np.stack(side["place"])] for side in sides]
-
-
-def _balanced(groups: list[np.ndarray]) -> np.ndarray:
+def _balanced(groups: list[_Cloud]) -> _Cloud:
     """Four points per group that have its mean and spread, so that its size no longer counts."""
     steps = np.sqrt(2) * np.vstack([np.eye(2), -np.eye(2)])
-    return np.vstack([group.mean(axis=0) + steps @ _spread(group) for group in groups])
-
+    return _Cloud.of_points(np.vstack([group.centre + steps @ group.spread() for group in groups]))
 
-def _doubt_of_mean(points: np.ndarray) -> np.ndarray:
-    return np.cov(points.T, bias=True) / len(points)
 
-
-def _matching_map(clouds: list[np.ndarray], bridges: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+def _matching_map(clouds: list[_Cloud], bridges: list[np.ndarray]) -> _Map:
     """The affine map that gives the first cloud the mean and spread of the second.
 
     Of all such maps it brings the paired ``bridges`` closest. A plain regression would instead
     shrink the scale with every congress.
     """
-    centres, spreads = [cloud.mean(axis=0) for cloud in clouds], list(map(_spread, clouds))
+    centres, spreads = [cloud.centre for cloud in clouds], [cloud.spread() for cloud in clouds]
     here, there = ((b - c) @ np.linalg.inv(s) for b, c, s in zip(bridges, centres, spreads))
     left, _, right = np.linalg.svd(here.T @ there)
     linear = np.linalg.inv(spreads[0]) @ left @ right @ spreads[1]
-    return linear, centres[1] - centres[0] @ linear
+    return _Map(linear, centres[1] - centres[0] @ linear)
 
 
-def _orient(seats: pd.DataFrame) -> pd.DataFrame:
+def _oriented(seats: DataFrame) -> DataFrame:
     """Standardise the scale, and turn it so that the parties differ on the first axis only."""
-    places = np.stack(seats["place"])
-    whiten = np.linalg.inv(_spread(places))
-    seats = _mapped(seats, whiten, -places.mean(axis=0) @ whiten)
-    centres = _mean_places(seats, ["party"]).reindex(_MAJOR_PARTIES).fillna(0).to_numpy()
-    angle = np.arctan2(*(centres[1] - centres[0])[::-1])
-    turn = np.array([[np.cos(angle), -np.sin(angle)], [np.sin(angle), np.cos(angle)]])
+    sums = _collected_sums(seats)
+    whole = _Cloud.of_sums(sums)
+    whiten = np.linalg.inv(whole.spread())
+    centres = (_means(sums, ["party"]) - whole.centre).reindex(_MAJOR_PARTIES).fillna(0).to_numpy()
+    angle = np.arctan2(*((centres[1] - centres[0]) @ whiten)[::-1])
+    linear = whiten @ [[np.cos(angle), -np.sin(angle)], [np.sin(angle), np.cos(angle)]]
     # Nothing names the ends of the second dimension; its longer tail is made the positive one.
-    turn[:, 1] *= np.copysign(1, ((np.stack(seats["place"]) @ turn[:, 1]) ** 3).sum())
-    return _mapped(seats, turn, np.zeros(2))
+    across = sum((F.col("place")[n] - float(whole.centre[n])) * float(linear[n, 1]) for n in (0, 1))
+    linear[:, 1] *= np.copysign(1, seats.agg(F.sum(across**3)).first()[0])
+    turn = _Map(linear, -whole.centre @ linear)
+    return _mapped(seats, ["chamber"], {(chamber,): turn for chamber in sums["chamber"]})
+
+
+def _collected_sums(seats: DataFrame) -> pd.DataFrame:
+    x, y = F.col("place")[0], F.col("place")[1]
+    sums = (F.sum(x**a * y**b).alias(name) for name, (a, b) in _MOMENTS.items())
+    return collect_parameters(seats.groupBy("chamber", *_DELEGATION).agg(*sums))
 
 
-def _mean_places(seats: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-    places = pd.DataFrame(np.stack(seats["place"]), index=seats.index)
-    return places.groupby([seats[column] for column in key]).mean()
+def _sums(seats: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    x, y = np.stack(seats["place"]).T
+    return seats[key].assign(**{name: x**a * y**b for name, (a, b) in _MOMENTS.items()})
+
+
+def _means(sums: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    totals = sums.groupby(key)[["n", "x", "y"]].sum()
+    return totals[["x", "y"]].div(totals["n"], axis=0)
 
 
 def _common_means(one: pd.DataFrame, other: pd.DataFrame, key: list[str]) -> list[np.ndarray]:
     """The mean places in ``one`` and in ``other`` of the groups that occur in both."""
-    means = _mean_places(one, key).align(_mean_places(other, key), join="inner", axis=0)
+    means = _means(one, key).align(_means(other, key), join="inner", axis=0)
     return [side.to_numpy() for side in means]
 
 
-def _spread(points: np.ndarray) -> np.ndarray:
-    """A square root of the points' covariance, kept invertible even if they lie on a line."""
-    return np.linalg.cholesky(np.cov(points.T, bias=True) + 1e-3 * np.eye(2)).T
-
+def _mapped(seats: DataFrame, key: list[str], maps: dict[tuple, _Map]) -> DataFrame:
+    def move(sitting: pd.DataFrame) -> pd.DataFrame:
+        linear, shift, doubt = maps[tuple(sitting[key].iloc[0])]
+        covariance = linear.T @ np.stack(sitting["covariance"]).reshape(-1, 2, 2) @ linear + doubt
+        places = np.stack(sitting["place"]) @ linear + shift
+        return sitting.assign(place=list(places), covariance=list(covariance.reshape(-1, 4)))
 
-def _mapped(seats: pd.DataFrame, linear: np.ndarray, shift: np.ndarray) -> pd.DataFrame:
-    return seats.assign(
-        place=list(np.stack(seats["place"]) @ linear + shift),
-        covariance=list(linear.T @ np.stack(seats["covariance"]) @ linear),
-    )
+    return stage(seats.groupBy(SITTING).applyInPandas(move, seats.schema))

@@ -1,9 +1,11 @@
 """Spatial models: members are points, and each roll call is a line that divides them."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemicycle.functions.identifiers import congress_of
@@ -76,8 +78,22 @@ def spectral_places(matrix: BallotMatrix, dimensions: int) -> DataFrame:
     return sized.withColumn("place", place).drop("axes", "seats")
 
 
+def in_blocks(matrix: BallotMatrix) -> Callable[[DataFrame], PandasCogroupedOps]:
+    """A function by which each block of roll calls meets a copy of its chamber's places."""
+    needed = F.ceil(F.count("*") / _BLOCK_ROLL_CALLS).cast("int").alias("blocks")
+    sizes = stage(matrix.rows.groupBy(SITTING).agg(needed))
+    one_block, each_block = F.pmod(F.hash("vote_id"), "blocks") + 1, F.sequence(F.lit(1), "blocks")
+    dealt = lookup(matrix.rows, sizes, SITTING, spread_by="vote_id").withColumn("block", one_block)
+
+    def meet(places: DataFrame) -> PandasCogroupedOps:
+        copies = stage(lookup(places, sizes, SITTING)).withColumn("block", F.explode(each_block))
+        return dealt.groupBy(*SITTING, "block").cogroup(copies.groupBy(*SITTING, "block"))
+
+    return meet
+
+
 def _dividing_lines(matrix: BallotMatrix, places: DataFrame) -> DataFrame:
-    """Each roll call's ``line``. Each block of roll calls meets a copy of its chamber's places."""
+    """Each roll call's ``line``."""
 
     def fit(roll_calls: pa.Table, seats: pa.Table) -> pa.Table:
         lines = []
@@ -88,10 +104,4 @@ def _dividing_lines(matrix: BallotMatrix, places: DataFrame) -> DataFrame:
         line = pa.array(lines, pa.list_(pa.float64()))
         return roll_calls.select(["vote_id"]).append_column("line", line)
 
-    needed = F.ceil(F.count("*") / _BLOCK_ROLL_CALLS).cast("int").alias("blocks")
-    sizes = stage(matrix.rows.groupBy(SITTING).agg(needed))
-    one_block, each_block = F.pmod(F.hash("vote_id"), "blocks") + 1, F.sequence(F.lit(1), "blocks")
-    dealt = lookup(matrix.rows, sizes, SITTING, spread_by="vote_id").withColumn("block", one_block)
-    copies = stage(lookup(places, sizes, SITTING)).withColumn("block", F.explode(each_block))
-    blocks = dealt.groupBy(*SITTING, "block").cogroup(copies.groupBy(*SITTING, "block"))
-    return blocks.applyInArrow(fit, "vote_id string, line array<double>")
+    return in_blocks(matrix)(places).applyInArrow(fit, "vote_id string, line array<double>")

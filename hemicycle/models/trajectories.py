@@ -1,11 +1,12 @@
 """Members' positions on two dimensions, on one scale for all congresses and both chambers."""
 
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +19,18 @@ from hemicycle.models.kernels import (
 )
 from hemicycle.models.matrix import SITTING, BallotMatrix
 from hemicycle.models.scales import on_one_scale
-from hemicycle.models.spatial import spectral_places
-from hemicycle.operators.arrow import collect_parameters, map_pieces
+from hemicycle.models.spatial import in_blocks, spectral_places
 from hemicycle.plans.tallies import with_congress
+from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
 from hemicycle.sources.parquet import no_rows
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META, Table
 
 _SEATS = Table(
     "seats",
-    dict.fromkeys([*SITTING, "legislator_id", "person", "party"], "string")
-    | {"votes_cast": "bigint", "place": "array<double>", "covariance": "array<double>"},
+    dict.fromkeys([*SITTING, "legislator_id", "person", "party", "state"], "string")
+    | {"member": "bigint", "votes_cast": "bigint", "move": "double"}
+    | {"place": "array<double>", "covariance": "array<double>"},
 )
 _DERIVATIVES = ["score_1", "score_2", "info_11", "info_12", "info_21", "info_22"]
 # A member with few ballots can make full Newton steps swing, so their reach shrinks by the pass.
@@ -53,17 +55,16 @@ def ideal_points_over_time(spark: SparkSession, location: str) -> DataFrame:
     matrix = BallotMatrix.of(database.read(BALLOTS))
     matrix = matrix.by_sitting(with_congress(database.read(VOTE_META))).staged()
     start = spectral_places(matrix, 2).join(_people(database), "legislator_id", "left")
-    seats = collect_parameters(start.withColumn("person", F.coalesce("person", "legislator_id")))
-    if seats.empty:
+    seats = stage(start.withColumn("person", F.coalesce("person", "legislator_id")))
+    if seats.isEmpty():
         return _with_trends(no_rows(spark, _SEATS.schema))
+    meet = in_blocks(matrix)
     for number in count():
-        before, seats = seats, _improve(matrix, seats, _FIRST_REACH * _REACH_DECAY**number)
-        if _largest_move(before, seats) <= _SETTLED_ERRORS:
+        seats = stage(_improve(meet, seats, _FIRST_REACH * _REACH_DECAY**number))
+        if seats.agg(F.max("move")).first()[0] <= _SETTLED_ERRORS:
             break
-    seats = on_one_scale(seats)
-    seats = seats.assign(covariance=seats["covariance"].map(np.ravel))[_SEATS.columns]
-    fitted = spark.createDataFrame(pa.Table.from_pandas(seats, preserve_index=False), _SEATS.schema)
-    return _with_trends(fitted.groupBy("person").applyInPandas(smooth_career, _SEATS.schema))
+    careers = on_one_scale(seats).groupBy("person")
+    return _with_trends(careers.applyInPandas(smooth_career, _SEATS.schema))
 
 
 def _people(database: Database) -> DataFrame:
@@ -75,51 +76,41 @@ def _people(database: Database) -> DataFrame:
     return best.select("legislator_id", "best.*")
 
 
-def _improve(matrix: BallotMatrix, seats: pd.DataFrame, reach: float) -> pd.DataFrame:
-    """One pass over the ballots: refit every roll call's line, then move every member."""
-    shared = _broadcast_places(matrix.rows.sparkSession, seats)
-
-    def derivatives(sitting: tuple, piece: pa.RecordBatch) -> dict:
-        members, votes = unpack(piece["words"])
-        places = shared.value[sitting].loc[members].to_numpy()
-        lines = fit_roll_calls(votes, places)
-        log_odds = lines[:, 0] + places @ lines[:, 1:].T
-        score, information = logistic_derivatives(votes.T, log_odds, lines[:, 1:])
-        values = np.c_[score, information.reshape(-1, 4)]
-        return {"member": members} | dict(zip(_DERIVATIVES, values.T))
-
-    key = [*SITTING, "member"]
-    schema = "member bigint, " + ", ".join(f"{name} double" for name in _DERIVATIVES)
-    partial = map_pieces(matrix.rows, SITTING, derivatives, schema).groupBy(key)
-    sums = collect_parameters(partial.agg(*(F.sum(name).alias(name) for name in _DERIVATIVES)))
-    shared.unpersist()
-
-    sums = seats[key].merge(sums, how="left", on=key)[_DERIVATIVES].to_numpy()
-    score, information = sums[:, :2], sums[:, 2:].reshape(-1, 2, 2)
-    places = np.stack(seats["place"])
-    places += np.clip(newton_step(places, score, information, prior=1), -reach, reach)
-    return seats.assign(place=list(places), covariance=list(np.linalg.inv(information + np.eye(2))))
-
-
-def _broadcast_places(spark: SparkSession, places: pd.DataFrame) -> Broadcast:
-    """Give every task, per congress and chamber, a table of places indexed by ``member``."""
-    return spark.sparkContext.broadcast(
-        {
-            sitting: pd.DataFrame(np.stack(seats["place"]), index=seats["member"])
-            for sitting, seats in places.groupby(SITTING)
-        }
-    )
+def _improve(meet: Callable, seats: DataFrame, reach: float) -> DataFrame:
+    """One pass over the ballots: refit every roll call's line, then move every member.
 
+    The ``move`` is in standard errors, and apart from an affine map of the chamber, which changes
+    no result.
+    """
 
-def _largest_move(before: pd.DataFrame, after: pd.DataFrame) -> float:
-    """In standard errors, and apart from an affine map of each chamber, which changes no result."""
-    moves = []
-    for rows in after.groupby(SITTING).indices.values():
-        old = np.c_[np.stack(before["place"].iloc[rows]), np.ones(len(rows))]
-        new = np.stack(after["place"].iloc[rows])
-        errors = np.sqrt(np.einsum("sii->si", np.stack(after["covariance"].iloc[rows])))
-        moves.append(np.abs((new - old @ np.linalg.lstsq(old, new)[0]) / errors).max())
-    return max(moves)
+    def derivatives(roll_calls: pa.Table, chamber: pa.Table) -> pa.Table:
+        members, values = np.zeros(0, np.int64), np.zeros((0, len(_DERIVATIVES)))
+        if len(roll_calls):
+            members, votes = unpack(roll_calls["words"].combine_chunks())
+        own = chamber.take(pc.index_in(pa.array(members), chamber["member"]))
+        if len(own):
+            places = np.stack(own["place"].to_numpy())
+            lines = fit_roll_calls(votes, places)
+            log_odds = lines[:, 0] + places @ lines[:, 1:].T
+            score, information = logistic_derivatives(votes.T, log_odds, lines[:, 1:])
+            values = np.c_[score, information.reshape(-1, 4)]
+        return pa.table([*own.select(key).columns, *values.T], names=[*key, *_DERIVATIVES])
+
+    def step(chamber: pd.DataFrame) -> pd.DataFrame:
+        sums, old = chamber[_DERIVATIVES].to_numpy(), np.stack(chamber["place"])
+        score, information = sums[:, :2], sums[:, 2:].reshape(-1, 2, 2)
+        new = old + np.clip(newton_step(old, score, information, prior=1), -reach, reach)
+        covariance, affine = np.linalg.inv(information + np.eye(2)), np.c_[old, np.ones(len(old))]
+        errors = np.sqrt(np.einsum("sii->si", covariance))
+        move = np.abs((new - affine @ np.linalg.lstsq(affine, new)[0]) / errors).max(axis=1)
+        moved = {"place": list(new), "covariance": list(covariance.reshape(-1, 4)), "move": move}
+        return chamber.assign(**moved)[columns]
+
+    key, columns = [*SITTING, "legislator_id"], _SEATS.columns
+    fields = [*(f"{name} string" for name in key), *(f"{name} double" for name in _DERIVATIVES)]
+    partial = meet(seats).applyInArrow(derivatives, ", ".join(fields)).groupBy(key)
+    totals = stage(partial.agg(*(F.sum(name).alias(name) for name in _DERIVATIVES)))
+    return seats.join(totals, key).groupBy(SITTING).applyInPandas(step, _SEATS.schema)
 
 
 def _with_trends(seats: DataFrame) -> DataFrame:
