@@ -14,7 +14,7 @@ from hemicycle.scratch import Scratch, stage
 from hemicycle.session import concurrently
 from hemicycle.sources.database import IS_IMPORTED, Database, Location
 from hemicycle.sources.parquet import read_parquet
-from hemicycle.tables import ALL_TABLES, ForeignKey, Table
+from hemicycle.tables import ALL_TABLES, ForeignKey, Table, generations
 
 UNCHECKED_ROWS = Table(
     "unchecked_rows",
@@ -50,8 +50,8 @@ def admit(database: Database, rows: DataFrame) -> DataFrame:
     change, so importing again admits nothing. Parents are inserted first: a stopped import leaves
     no orphan, and running it again inserts the rest. Refusals are added to ``REFUSED_ROWS``.
     """
-    judged, generations = {}, _generations()
-    for tables in generations:
+    judged = {}
+    for tables in generations(ALL_TABLES):
         verdicts = (partial(_judged, database, rows, table, judged) for table in tables)
         judged |= zip(tables, concurrently(database.spark, *verdicts))
 
@@ -69,7 +69,7 @@ def admit(database: Database, rows: DataFrame) -> DataFrame:
     refused = verdicts.where(F.isnotnull(REASONS))
     now = utc_wall_clock(F.current_timestamp())
     database.append(REFUSED_ROWS, refused.withColumn("refused_at", now))
-    for tables in generations:
+    for tables in generations(ALL_TABLES):
         concurrently(database.spark, *(partial(insert, table) for table in tables))
     republish(database)
     return verdicts.select(ROW_ID, "table_name", F.isnull(REASONS).alias("admitted"), REASONS, ROOT)
@@ -93,11 +93,3 @@ def _judged(
 
     with Scratch(database.spark) as scratch:
         return stage(admission.judge_candidates(table, candidates, conflicts_on, parents_of))
-
-
-def _generations() -> list[list[Table]]:
-    """The tables in groups, each of which has its parents in the groups before."""
-    depths: dict[Table, int] = {}
-    for table in ALL_TABLES:
-        depths[table] = max((depths[key.parent] + 1 for key in table.foreign_keys), default=0)
-    return [[one for one in depths if depths[one] == depth] for depth in sorted({*depths.values()})]

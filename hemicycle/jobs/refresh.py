@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from hemicycle.jobs.quality import QUALITY_CHECKS, run_checks, warn_of_failures
 from hemicycle.jobs.sharing import share
 from hemicycle.jobs.stamp import stamp
 from hemicycle.scratch import Scratch
+from hemicycle.session import concurrently
 from hemicycle.sources.database import Database, Location
 from hemicycle.sources.download import KINDS, Download
 from hemicycle.sources.parquet import read_parquet
@@ -26,6 +27,8 @@ from hemicycle.tables import (
     DATA_TABLES,
     LEGISLATORS,
     VOTE_META,
+    Table,
+    generations,
 )
 
 logger = logging.getLogger(__name__)
@@ -102,18 +105,23 @@ def rebuild_tables(
     ledger = Ledger(database, run_id or uuid.uuid4().hex)
     tables = [table for table in tables if not (run_id and ledger.has(table))]
     with loading(data_dir, database, ledger=ledger) as loader:
-        if AMENDMENTS in tables:
-            loader.parse_ahead(*KINDS)
-        for table in tables:
-            logger.info("rebuilding %s", table.name)
-            loader.overwrite(_BATCH_OF[table](loader))
-            if run_id:
+        for generation in generations(tables):
+            logger.info("rebuilding %s", ", ".join(table.name for table in generation))
+            steps = [partial(_rebuild, loader, table) for table in generation]
+            if LEGISLATORS in generation and AMENDMENTS in tables:
+                steps.append(partial(loader.parse_ahead, *KINDS))
+            concurrently(database.spark, *steps)
+            for table in generation if run_id else []:
                 ledger.record(table)
         if not run_id:
             ledger.record(*tables)
     return loader.download
 
 
+def _rebuild(loader: Loader, table: Table) -> None:
+    loader.overwrite(_BATCH_OF[table](loader))
+
+
 def refresh_ledger(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Run a full refresh, and return its rows of the ledger: what became of every record read.
 

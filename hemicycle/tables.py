@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -213,3 +214,12 @@ def quarantine_of(table: Table) -> Table:
     values = table.columns if table is BALLOTS else []
     types = dict.fromkeys(REJECT_COLUMNS + values, "string")
     return Table(f"{table.name}_rejects", types, optional=("record_key", *values))
+
+
+def generations(tables: Sequence[Table]) -> list[list[Table]]:
+    """The tables in groups that can be loaded together, parents in the groups before."""
+
+    def depth(table: Table) -> int:
+        return max((depth(key.parent) + 1 for key in table.foreign_keys), default=0)
+
+    return [list(group) for _, group in groupby(sorted(tables, key=depth), depth)]

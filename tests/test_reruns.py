@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from hemicycle.jobs import load
+from hemicycle.jobs.deliver import export_views
 from hemicycle.jobs.export import pack_download, union_rosters
 from hemicycle.jobs.loader import loading
 from hemicycle.jobs.publish import enriched_view, latest_view, quarantined, sql_over_tables
 from hemicycle.jobs.quality import quality_report
 from hemicycle.jobs.recovery import recover_ballots
-from hemicycle.jobs.refresh import full_refresh
+from hemicycle.jobs.refresh import full_refresh, refresh_after_stop, refresh_rejects
 from hemicycle.jobs.update import reload_congress, views_stay_current
 from hemicycle.reports.bills import ballots_on_bills
 from hemicycle.sources.database import Database
@@ -150,3 +151,29 @@ def test_ballots_of_new_members_and_later_senators_are_recovered_once(spark, loc
     assert rows_of(quarantined(database, (BALLOTS,)), "record_key") == [("h6-119.2025/NOBODY",)]
     assert recover_ballots(spark, tree, location).isEmpty()
     assert database.read(BALLOTS).count() == 12
+
+
+def test_a_rehearsal_names_a_refused_bill_and_all_that_it_takes_along(spark, location, tmp_path):
+    files, path = corpus.files(), "119/bills/hr/hr1/data.json"
+    files["119/bills/hr/hr2/deep/any.json"] = files[path] | {"bill_id": "hr2-119", "number": 2}
+    files["119/bills/hr/hr1/copy.json"] = files[path]
+    tree = write_tree(tmp_path / "tree", files)
+    assert rows_of(refresh_rejects(spark, tree), "record_key", "reason") == [
+        ("h2-119.2025", "missing_parent"),
+        ("h3-119.2025", "missing_parent"),
+        ("hamdt5-119", "missing_parent"),
+        ("hr1-119", "duplicate_key"),
+        ("hr1-119", "duplicate_key"),
+        ("s1-119.2025", "missing_parent"),
+        ("samdt7-119", "missing_parent"),
+    ]
+    bills = load.load_bills(spark, tree, location)
+    assert rows_of(bills, "bill_id", "bill_number", "sponsor_id") == [("hr2-119", "2", "A000001")]
+
+
+def test_a_restarted_refresh_and_an_export_end_with_the_same_views(spark, first_run):
+    views = {"enriched_vote_meta": 10, "latest_vote_ids": 4}
+    tables = {"legislators": 6, "bills": 1, "amendments": 3, "vote_meta": 9, "ballots": 9}
+    counts = refresh_after_stop(spark, str(first_run.with_name("tree")), str(first_run), "bills")
+    assert dict(rows_of(counts)) == tables | {"chamber_sessions": 4, "site_meta": 2} | views
+    assert dict(rows_of(export_views(spark, str(first_run)))) == views
