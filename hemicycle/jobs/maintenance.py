@@ -6,7 +6,7 @@ from hemicycle.jobs.ledger import REFRESH_LEDGER
 from hemicycle.jobs.publish import republish
 from hemicycle.jobs.refresh import count_rows
 from hemicycle.sources.database import Database
-from hemicycle.tables import ALL_TABLES, DATA_TABLES
+from hemicycle.tables import ALL_TABLES, DATA_TABLES, quarantine_of
 
 
 def reset_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
