@@ -99,7 +99,9 @@ class Loader:
         """The final verdict on each vote file, which roll calls and ballots share."""
         judged = roll_calls.judge_roll_calls(self.resolved_votes, self.known_amendments)
         read, strays = (F.sum(F.when(F.isnull(REASON), F.col(n))) for n in ("entries", "strays"))
-        return self.stage(self._watch(BALLOTS, judged, records_read=read, filtered=strays))
+        if self.with_voters:
+            judged = self._watch(BALLOTS, judged, records_read=read, filtered=strays)
+        return self.stage(judged)
 
     def given(self, **known: DataFrame) -> "Loader":
         """A new loader that takes these of the above as they are, instead of reading files."""

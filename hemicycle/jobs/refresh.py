@@ -104,7 +104,7 @@ def rebuild_tables(
     tables = DATA_TABLES[: names.index(stop_after) + 1] if stop_after else DATA_TABLES
     ledger = Ledger(database, run_id or uuid.uuid4().hex)
     tables = [table for table in tables if not (run_id and ledger.has(table))]
-    with loading(data_dir, database, ledger=ledger) as loader:
+    with loading(data_dir, database, with_voters=BALLOTS in tables, ledger=ledger) as loader:
         for generation in generations(tables):
             logger.info("rebuilding %s", ", ".join(table.name for table in generation))
             steps = [partial(_rebuild, loader, table) for table in generation]

@@ -125,7 +125,8 @@ class _Run:
         def update(kind: str) -> None:
             manifest, own = MANIFESTS[kind], changes.where(F.col("kind") == kind)
             earlier = self.database.read_among(manifest, own, PATH)
-            bodies = download.files_at(kind, own.select(F.col(PATH).alias("path")))
+            paths, is_first = own.select(PATH).toDF("path"), not self.database.folders(manifest)
+            bodies = download.files(kind) if is_first else download.files_at(kind, paths)
             parsed = PARSERS[kind](bodies).withColumn("is_read", F.lit(True)).hint("merge")
             entries = own.select(PATH, "digest", CHANGE).join(parsed, PATH, "left")
             later, names = self.database.apply(manifest, entries), [PATH, f"{kind}_id"]

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 from hemicycle import filesystem
 from hemicycle.tables import Table
 
+# A metastore limits the length of a location.
+_NAMES_PER_PATTERN = 40
+
 
 def quoted(text: str) -> str:
     """A string literal of Spark SQL."""
@@ -29,13 +32,14 @@ def bucket_clause(table: Table, buckets: int | None) -> str:
 
 
 def locations_of(folders: list[str]) -> list[str]:
-    """Locations that cover ``folders``: a single pattern, unless their names are too unlike."""
+    """Locations that cover ``folders``: few patterns, unless their names are too unlike."""
     parent = os.path.commonprefix(folders).rpartition("/")[0]
     names = [folder[len(parent) + 1 :] for folder in folders]
-    if len(names) > 1 and all(re.fullmatch(r"[\w./=-]+", name) for name in names):
-        if parent and not parent.endswith("/"):
-            return [f"{filesystem.literal(parent)}/{{{','.join(names)}}}"]
-    return list(map(filesystem.literal, folders))
+    are_alike = len(names) > 1 and all(re.fullmatch(r"[\w./=-]+", name) for name in names)
+    if not are_alike or not parent or parent.endswith("/"):
+        return list(map(filesystem.literal, folders))
+    runs = (names[n : n + _NAMES_PER_PATTERN] for n in range(0, len(names), _NAMES_PER_PATTERN))
+    return [f"{filesystem.literal(parent)}/{{{','.join(run)}}}" for run in runs]
 
 
 def declare(spark: SparkSession, name: str, schema: str, location: str, clauses: str = "") -> None:

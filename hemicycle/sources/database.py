@@ -46,6 +46,7 @@ BUCKETS_SETTING = "spark.hemicycle.buckets"
 IS_IMPORTED = "_is_imported"
 PART = "congress_part"
 
+_FOLDERS_PER_PART = 16
 _MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|congresses|appended)(?:\.([0-9]+))?(?:-([\w.-]+))?")
 
@@ -168,7 +169,7 @@ class Database:
         """Store the result of :meth:`compare`, and return it as written.
 
         Mere inserts are appended, with their ``imported`` columns if they are ``IS_IMPORTED``.
-        Otherwise the congresses with a change are written anew.
+        Otherwise, and once they have many folders, the congresses with a change are written anew.
         """
         schema = change_schema(table.types, table.key)
         if done := self._tagged(table, tag):
@@ -183,7 +184,8 @@ class Database:
         parts, only_inserts = changes.agg(F.collect_set(table.part()), only_inserts).first()
         if not parts:
             return no_rows(self.spark, schema)
-        if only_inserts and self._history(table):
+        has_room = len(self.folders(table, parts)) < _FOLDERS_PER_PART * len(parts)
+        if only_inserts and has_room and self._history(table):
             carries = table.imported and IS_IMPORTED in self._scan_all_columns(table).columns
             rows = _with_imported(table, changes) if carries else changes.drop(IS_IMPORTED)
         else:

@@ -1,19 +1,24 @@
 """The download: a tree of JSON files, or the same files packed into Parquet tables."""
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from functools import cached_property, reduce
 
+from pyarrow import ArrowException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle import filesystem
 from hemicycle.functions.paths import congress_folder
 from hemicycle.functions.text import whole_number
+from hemicycle.functions.times import utc_wall_clock
 from hemicycle.scratch import stage
 from hemicycle.sources.documents import SESSION, parse_documents
-from hemicycle.sources.parquet import no_rows, read_parquet, stream_parquet
-from hemicycle.sources.tree import file_body, follow_tree, list_tree
+from hemicycle.sources.parquet import FILE_STREAM_OPTIONS, no_rows, read_parquet, stream_parquet
+from hemicycle.sources.tree import file_body, follow_tree, list_tree, open_store
+
+logger = logging.getLogger(__name__)
 
 KINDS = ("bill", "amendment", "vote")
 ROSTER_FILE = "legislators.json"
@@ -191,8 +196,9 @@ class TreeDownload(_FileDownload):
         return [path[len(self.folder) + 1 :] for path in paths]
 
     def _list_body(self, path: str) -> DataFrame:
-        named = self.spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"))
-        return named.select(file_body(self.folder, F.col("path")).alias("body"))
+        file = self.spark.read.load(filesystem.literal(f"{self.folder}/{path}"), "binaryFile")
+        # An empty file gives no row.
+        return file.agg(F.coalesce(F.first("content").cast("string"), F.lit("")).alias("body"))
 
     def _listing(self, *within: str | None) -> DataFrame:
         if within not in self._listed:
@@ -204,6 +210,33 @@ class TreeDownload(_FileDownload):
         return listing.select("path", body, "modified_at")
 
 
+class ScannedTree(TreeDownload):
+    """A tree on a file system that only Spark's own readers can open.
+
+    They list it on the driver, and skip empty files and names that start with ``_`` or ``.``.
+    """
+
+    def file_stream(self, kind: str) -> DataFrame:
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+        return self._scan(reader, f"{filesystem.literal(self.folder)}/*/{kind}s")
+
+    def _listing(self, *within: str | None) -> DataFrame:
+        pattern = "/".join(name or "*" for name in within) or "*"
+        paths = list(map(filesystem.literal, filesystem.glob(self.spark, self.folder, pattern)))
+        return self._scan(self.spark.read, paths) if paths else no_rows(self.spark, FILE_SCHEMA)
+
+    def _with_bodies(self, listing: DataFrame) -> DataFrame:
+        return listing
+
+    def _scan(self, reader, paths: str | list[str]) -> DataFrame:
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return reader.load(paths, "binaryFile", schema, recursiveFileLookup=True).select(
+            F.substr("path", F.lit(len(self.folder) + 2)).alias("path"),
+            F.col("content").cast("string").alias("body"),
+            utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
+        )
+
+
 class PackedTree(_FileDownload):
     """The table of :meth:`TreeDownload.every_file`, which spares jobs the listing and opening."""
 
@@ -244,5 +277,11 @@ def open_download(spark: SparkSession, folder: str) -> Download:
         raise FileNotFoundError(f"no download at {folder}")
     if filesystem.exists(spark, f"{folder}/{FILE_TABLE}"):
         return PackedTree(spark, folder)
-    packed = filesystem.glob(spark, folder, "{" + ",".join(PACKED_SCHEMAS) + "}.parquet")
-    return PackedDownload(spark, folder) if packed else TreeDownload(spark, folder)
+    if filesystem.glob(spark, folder, "{" + ",".join(PACKED_SCHEMAS) + "}.parquet"):
+        return PackedDownload(spark, folder)
+    try:
+        open_store(filesystem.qualify(spark, folder))
+    except (ArrowException, OSError) as error:
+        logger.warning("empty and hidden files in %s will not be seen: %s", folder, error)
+        return ScannedTree(spark, folder)
+    return TreeDownload(spark, folder)

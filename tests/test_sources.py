@@ -73,6 +73,13 @@ def test_reads_stay_plain_scans_and_appended_folders_can_be_gathered(database, p
         database.compact(PAIRS)
 
 
+def test_many_inserts_are_gathered_in_one_folder(spark, database):
+    for number in range(3, 20):
+        database.apply(PAIRS, spark.sql(f"SELECT {number} AS k, 'new' AS v, 'insert' AS _change"))
+    assert len(database.folders(PAIRS)) == 2
+    assert rows_of(database.read(PAIRS), "k") == [(number,) for number in range(1, 20)]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     lasting = scratch.stage(spark.range(3))

@@ -82,3 +82,16 @@ def test_a_stream_loads_a_file_that_is_revised_in_place(spark, tmp_path):
         os.utime(Path(tree, vote_path("h1")), (modified_at, modified_at))
         table = stream_roll_call_upserts(spark, tree, str(tmp_path / "tables"))
         assert rows_of(table, "result") == [(result,)]
+
+
+def test_a_tree_that_only_spark_can_open_is_read_with_a_warning(spark, tmp_path, caplog):
+    files = vote("h1", "2025-01-03", "quorum", {}) | {"congress.json": [{"session": 1}]}
+    tree = write_tree(tmp_path / "tree", files)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.only.link./in", tmp_path.as_uri())
+    mounted, plain = open_download(spark, "viewfs://only/in/tree"), open_download(spark, tree)
+    assert "hidden files" in caplog.text
+    found, expected = (rows_of(one.all_files(), "path", "body") for one in (mounted, plain))
+    assert found == expected
+    assert rows_of(mounted.session_entries(), "session") == [(1,)]
+    monitor = stream_arrival_monitor(spark, "viewfs://only/in/tree", str(tmp_path / "tables"))
+    assert rows_of(monitor, "file_count") == [(1,)]
