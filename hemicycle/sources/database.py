@@ -1,25 +1,14 @@
-"""The stored tables, as plain Parquet folders that are written once and never changed.
+"""Reading and writing the stored tables.
 
-::
-
-    <location>/ballots.parquet                      optional: a plain table to start from
-    <location>/ballots/000001-snapshot.8/rows/      all rows, by congress and in 8 buckets
-    <location>/ballots/000002-congresses.8/rows/    all rows of the congresses that an update met
-    <location>/ballots/000003-appended.8/rows/      further rows
-    <location>/ballots/changes/000002/              what that write changed, for streams to follow
-
-A folder counts once Spark has marked it with ``_SUCCESS``. So a failed write leaves the table as it
-was, and a DataFrame that is being read stays valid. Every read is a plain scan of the newest
-folders. A table has one writer at a time. Nothing is deleted here; see :meth:`Database.superseded`.
+An update is a join of the changes with the congresses that they touch, written to a new folder.
+Roll calls and ballots are bucketed by ``vote_id``, so that join shuffles only the changes.
 """
 
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Iterable
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,40 +26,25 @@ from hemicycle.operators.merge import (
 )
 from hemicycle.scratch import Scratch
 from hemicycle.sources import catalog
+from hemicycle.sources.folders import PART, TableFolders, Write
 from hemicycle.sources.parquet import FILE_STREAM_OPTIONS, no_rows, read_parquet
 from hemicycle.tables import DATA_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
-BUCKETS_SETTING = "spark.hemicycle.buckets"
 IS_IMPORTED = "_is_imported"
-PART = "congress_part"
 
 _FOLDERS_PER_PART = 16
 _MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|congresses|appended)(?:\.([0-9]+))?(?:-([\w.-]+))?")
-
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    buckets: int
-    tag: str | None
-    path: str
 
-
-class Database:
+class Database(TableFolders):
     """The tables at one location, optionally continuing those of a read-only ``base``.
 
     Every write takes an optional ``tag``. A write whose tag the table already has is skipped,
     which lets a restarted run or a replayed micro-batch repeat its writes safely.
     """
 
-    def __init__(self, spark: SparkSession, location: str, base: Database | None = None):
-        self.spark = spark
-        self.location = filesystem.qualify(spark, location)
-        self._base = base
-
     @classmethod
     def open(cls, spark: SparkSession, location: str | Database) -> Database:
         """The database at a location that must exist."""
@@ -210,43 +184,6 @@ class Database:
         if is_scattered or self.buckets(table) != write.buckets:
             self._write(table, write, self._scan_all_columns(table))
 
-    def last_write(self, table: Table) -> int:
-        """The number of the latest write that a job has finished here, 0 if there is none."""
-        return max((write.number for write in self._writes(table)), default=0)
-
-    def has(self, table: Table, tag: str | None) -> bool:
-        """Whether a write with this tag has been finished."""
-        return self._tagged(table, tag) is not None
-
-    def buckets(self, table: Table) -> int:
-        """Into how many buckets the table is cut as it is stored, 0 if into none."""
-        return next((write.buckets for write in self._history(table)), 0) if table.bucketed else 0
-
-    def folders(self, table: Table, parts: Iterable[int] | None = None) -> list[str]:
-        """The paths that hold the table's rows, or at least those of some ``parts``."""
-        whole, by_part = [], {}
-        for write in self._history(table):
-            rows = f"{write.path}/rows" if write.number else write.path
-            if not (table.parted_by and write.number):
-                whole.append(rows)
-                continue
-            for path in filesystem.glob(self.spark, rows, f"{PART}=*"):
-                part = int(path.rpartition("=")[2])
-                by_part[part] = by_part.get(part, []) * (write.kind == "appended") + [path]
-        wanted = sorted(by_part.keys() if parts is None else by_part.keys() & parts)
-        return whole + [path for part in wanted for path in by_part[part]]
-
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of rows that newer ones hide, those of failed writes included.
-
-        They may be expired once the readers and streams that were running have moved on.
-        """
-        pattern = f"rows/{PART}=*" if table.parted_by else "rows"
-        last, live = self.last_write(table), self.folders(table)
-        earlier = (write for write in self._writes(table, finished=False) if write.number < last)
-        paths = (filesystem.glob(self.spark, write.path, pattern) for write in earlier)
-        return [path for own in paths for path in own if path not in live]
-
     def _scan(self, table: Table, schema: str, parts: Iterable[int] | None) -> DataFrame:
         def with_buckets(location: str) -> DataFrame:
             with catalog.declared(self.spark, schema, location, clause) as name:
@@ -270,7 +207,7 @@ class Database:
 
     def _reopen(
         self, table: Table, parts: list[int], tag: str | None, number: int | None = None
-    ) -> tuple[_Write, DataFrame]:
+    ) -> tuple[Write, DataFrame]:
         """A write in place of some ``parts``, and their rows. An adopted table is one part."""
         if not self._is_parted(table):
             return self._next(table, "snapshot", tag, number), self._scan_all_columns(table)
@@ -281,7 +218,7 @@ class Database:
         return write, self._scan_all_columns(table, parts)
 
     def _write(
-        self, table: Table, write: _Write, rows: DataFrame, watch: Callable | None = None
+        self, table: Table, write: Write, rows: DataFrame, watch: Callable | None = None
     ) -> None:
         path, columns = f"{write.path}/rows", table.columns
         if IS_IMPORTED in rows.columns:
@@ -301,59 +238,6 @@ class Database:
             rows.write.option(_MARKS_SUCCESS, True).parquet(path, "append", parted_by)
         self._announce(table)
 
-    def _announce(self, table: Table) -> None:
-        """Show streams the changes of finished writes, also of one that was stopped just here."""
-        finished = {write.number for write in self._writes(table)}
-        for path in filesystem.glob(self.spark, f"{self.location}/{table.name}/unannounced", "*"):
-            if (number := int(path.rpartition("/")[2])) in finished:
-                filesystem.make_folder(self.spark, f"{self.location}/{table.name}/changes")
-                filesystem.rename(self.spark, path, self._changes(table, number))
-
-    def _changes(self, table: Table, number: int, state: str = "changes") -> str:
-        return f"{self.location}/{table.name}/{state}/{number:06d}"
-
-    def _next(self, table: Table, kind: str, tag: str | None, number: int | None = None) -> _Write:
-        folder = f"{self.location}/{table.name}"
-        if number is None:
-            taken = filesystem.glob(self.spark, folder, "{unannounced/[0-9]*,[0-9]*}")
-            numbers = (int(path.rpartition("/")[2].partition("-")[0]) for path in taken)
-            number = 1 + max(numbers, default=0)
-        buckets = self.buckets(table)
-        if table.bucketed and kind == "snapshot":
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores))
-        name = f"{number:06d}-{kind}" + f".{buckets}" * bool(buckets) + f"-{tag}" * bool(tag)
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        return _Write(number, kind, buckets, tag, f"{folder}/{name}")
-
-    def _is_parted(self, table: Table) -> bool:
-        history = self._history(table) if table.parted_by else []
-        return bool(history and history[0].number)
-
-    def _tagged(self, table: Table, tag: str | None) -> _Write | None:
-        finished = self._writes(table) if tag else []
-        return next((write for write in finished if write.tag == tag), None)
-
-    def _history(self, table: Table) -> list[_Write]:
-        """The latest snapshot, which has the number 0 if it is adopted, and the writes after it."""
-        plain = f"{self.location}/{table.name}.parquet"
-        history = self._base._history(table) if self._base else []
-        if not self._base and filesystem.exists(self.spark, plain):
-            history = [_Write(0, "snapshot", 0, None, plain)]
-        for write in self._writes(table):
-            history = [write] if write.kind == "snapshot" else [*history, write]
-        return history
-
-    def _writes(self, table: Table, finished: bool = True) -> list[_Write]:
-        folder = f"{self.location}/{table.name}"
-        paths = filesystem.glob(self.spark, folder, "*/rows/_SUCCESS" if finished else "*")
-        names = (_FOLDER_NAME.fullmatch(path[len(folder) + 1 :].split("/")[0]) for path in paths)
-        return sorted(
-            _Write(int(name[1]), name[2], int(name[3] or 0), name[4], f"{folder}/{name[0]}")
-            for name in filter(None, names)
-        )
-
 
 def _parts_of(table: Table, rows: DataFrame) -> list[int]:
     """The parts of the table that ``rows`` belong in. There are at most 10,000."""

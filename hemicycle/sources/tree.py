@@ -35,6 +35,7 @@ _SHELF_DEPTH = 3
 # Each task on a shelf reads all its names. Beyond this, that outweighs walking a share of them.
 _MOST_TASKS_PER_SHELF = 64
 _FILES_PER_BATCH = 4096
+_BYTES_PER_BATCH = 2**20
 _registering = Lock()
 
 ship_with_tasks(__name__)
@@ -59,17 +60,17 @@ def follow_tree(spark: SparkSession, root: str, within: Sequence[str | None] = (
 def file_body(root: str, path: Column) -> Column:
     """The bytes of a file as text. One that has vanished since it was listed is empty."""
 
-    def read(paths: pa.Array) -> pa.Array:
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         store, base = open_store(root)
-
-        def content(relative: str) -> bytes:
-            try:
-                with store.open_input_stream(f"{base}/{relative}", compression=None) as stream:
-                    return stream.readall()
-            except FileNotFoundError:
-                return b""
-
-        return pa.array(map(content, paths.to_pylist()), pa.binary())
+        for paths in batches:
+            bodies, size = [], 0
+            for relative in paths.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(bodies, pa.binary())
+                    bodies, size = [], 0
+                bodies.append(_content(store, f"{base}/{relative}"))
+                size += len(bodies[-1])
+            yield pa.array(bodies, pa.binary())
 
     return F.arrow_udf(read, "binary")(path).cast("string")
 
@@ -170,6 +171,14 @@ class _StreamReader(DataSourceStreamReader):
         return self.walk.rows(*partition.value)
 
 
+def _content(store: FileSystem, path: str) -> bytes:
+    try:
+        with store.open_input_stream(path, compression=None) as stream:
+            return stream.readall()
+    except FileNotFoundError:
+        return b""
+
+
 def _entries(store: FileSystem, folder: str, recursive: bool = False) -> list[FileInfo]:
     return store.get_file_info(FileSelector(folder, allow_not_found=True, recursive=recursive))
 

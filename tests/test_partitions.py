@@ -10,7 +10,8 @@ from hemicycle.functions.identifiers import in_congress
 from hemicycle.operators.merge import apply_changes
 from hemicycle.plans.tallies import with_roll_call
 from hemicycle.scratch import stage
-from hemicycle.sources.database import PART, Database
+from hemicycle.sources.database import Database
+from hemicycle.sources.folders import PART
 from hemicycle.streaming.feeds import stream_live_tallies
 from hemicycle.tables import BALLOTS, VOTE_META
 from tests.support import physical_plan, rows_of, settings

@@ -244,8 +244,10 @@ def test_incremental_refresh_replaces_a_placeholder_and_then_rests(spark, copy,
     again = incremental_refresh(spark, later, copy.location)
     assert set(rows_of(again, "inserted", "updated")) == {(0, 0)}
     expirable = [path for (path,) in rows_of(compact_tables(spark, copy.location))]
-    names = "bills", "amendments", "vote_meta", "ballots"
-    assert expirable == [f"{copy.location}/{name}_rejects/000001-snapshot/rows" for name in names]
+    names = "amendments", "ballots", "bills", "vote_meta"
+    hidden = [f"{name}_rejects/000001-snapshot/rows" for name in names]
+    hidden.append("vote_meta/000001-appended/rows/congress_part=119")
+    assert expirable == [f"{copy.location}/{folder}" for folder in sorted(hidden)]
     assert contents(copy) == merged
 
 
