@@ -48,11 +48,12 @@ CLASSES = ("ordinary", "toxic")
 ORDER = 6
 START, END = "^", "$"
 SYMBOLS = sys.maxunicode + 1
+# Spelling takes about 80 times the memory of the texts, so it is done for so many bytes at a time.
+SPELT_BYTES = 2**20
 
 _PADDING = START * (ORDER - 1)
 _WORD_BYTES = keeping_only(string.ascii_letters + string.digits)
 _FACTORS = scramble(np.arange(1, ORDER + 1, dtype=np.uint64)) | 1
-_COUNTED_BYTES = 2**22
 
 
 class Smoothing(NamedTuple):
@@ -158,7 +159,7 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], _COUNTED_BYTES):
+            for rows in slices(batch["text"], SPELT_BYTES):
                 found = spell(batch["text"][rows])
                 grams = pa.array(found.symbols.view(f"U{ORDER}").ravel(), pa.string())
                 columns = {"gram": grams}

@@ -16,6 +16,7 @@ from hemicycle.llm.batches import arrow_text, as_lists, batch_function, offsets_
 from hemicycle.llm.expressions import uniform
 from hemicycle.llm.kneser_ney import (
     CLASSES,
+    SPELT_BYTES,
     START,
     Smoothing,
     Spellings,
@@ -154,8 +155,8 @@ def _local_sums(local: Terms, remote_bits: np.ndarray) -> Callable[[Column], Col
             _asked(found, keys, may_be_remote, len(texts)),
         )
 
-    asked = "asked array<struct<key long, times long>>"
-    return batch_function(sum_up, f"n_words long, ordinary double, toxic double, {asked}")
+    sums = "n_words long, ordinary double, toxic double"
+    return batch_function(sum_up, f"{sums}, asked array<struct<key long, times long>>", SPELT_BYTES)
 
 
 def _asked(found: Spellings, keys: np.ndarray, is_asked: np.ndarray, texts: int) -> pa.Array:
