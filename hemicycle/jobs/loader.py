@@ -163,10 +163,12 @@ class Loader:
         return ballots.judge_ballots(documents, self.database.read(LEGISLATORS))
 
     def ballots(self) -> Batch:
-        """Its rows also carry ``source_filename``, which the table does not store.
+        """Its rows also carry ``source_filename``. It needs no roll call to be stored yet."""
+        return self._ballots
 
-        Only the ballots that are refused or have rivals are staged.
-        """
+    @cached_property
+    def _ballots(self) -> Batch:
+        """Only the ballots that are refused or have rivals are staged."""
         judged = self.judged_ballots()
         unusual = self.stage(judged.where(F.col("has_rivals") | F.isnotnull(REASON)))
         contenders = judged.where(~F.col("has_rivals")).withColumn("has_rivals", F.lit(False))
@@ -189,18 +191,18 @@ class Loader:
         """The stored rows that a batch could replace. Other congresses are not read."""
         return self.database.read_among(batch.table, batch.ids, batch.table.key[0])
 
-    def merge(self, batch: Batch) -> DataFrame:
-        """Upsert the batch, and return what that changed."""
-        return self.change(batch, self.database.compare(batch.table, batch.rows, batch.ids))
+    def merge(self, batch: Batch, after: Callable | None = None) -> DataFrame:
+        """Upsert the batch, though not before ``after`` has returned. Returns what changed."""
+        return self.change(batch, self.database.compare(batch.table, batch.rows, batch.ids), after)
 
     def align(self, batch: Batch, ids: DataFrame | None = None) -> DataFrame:
         """Make the batch the whole table, or all its rows with ``ids``; return the changes."""
         changes = self.database.compare(batch.table, batch.rows, ids, delete_missing=True)
         return self.change(batch, changes)
 
-    def change(self, batch: Batch, changes: DataFrame) -> DataFrame:
+    def change(self, batch: Batch, changes: DataFrame, after: Callable | None = None) -> DataFrame:
         """Apply ``changes`` to the batch's table, and return them as written."""
-        return self._store(batch, partial(self.database.apply, batch.table, changes))
+        return self._store(batch, partial(self.database.apply, batch.table, changes, after=after))
 
     def overwrite(self, batch: Batch) -> None:
         """Make the batch the whole table, without looking at what it held."""
@@ -217,16 +219,13 @@ class Loader:
         watch = partial(self._watch, batch.table, **counts)
         self._store(batch, partial(self.database.replace, batch.table, batch.rows, watch=watch))
 
-    def merge_placeholders(self) -> None:
-        """Upsert the placeholder amendments that the download's roll calls need."""
-        self.parse_ahead("vote", "bill")
-        self.database.upsert(AMENDMENTS, self.placeholders(self.database.read(AMENDMENTS)))
-
-    def assume_placeholders(self) -> None:
-        """Judge the roll calls as if :meth:`merge_placeholders` had run, but write nothing."""
+    def assume_placeholders(self) -> Callable[[], DataFrame]:
+        """Judge the roll calls as if their placeholders were stored. The result stores them."""
         self.parse_ahead("vote", "bill")
-        stored = self.database.read(AMENDMENTS)
-        self.known_amendments = stored.unionByName(self.stage(self.placeholders(stored)))
+        database, stored = self.database, self.database.read(AMENDMENTS)
+        rows = self.stage(self.placeholders(stored))
+        self.known_amendments = stored.unionByName(rows)
+        return lambda: database.apply(AMENDMENTS, database.compare(AMENDMENTS, rows, rows))
 
     def _store(self, batch: Batch, write_rows: Callable):
         """The refusals replace the earlier ones."""

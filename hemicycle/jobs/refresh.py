@@ -13,8 +13,8 @@ from hemicycle.jobs.publish import VIEWS, publish_view, quarantined
 from hemicycle.jobs.quality import QUALITY_CHECKS, run_checks, warn_of_failures
 from hemicycle.jobs.sharing import share
 from hemicycle.jobs.stamp import stamp
-from hemicycle.scratch import Scratch
-from hemicycle.session import concurrently
+from hemicycle.scratch import Scratch, stage
+from hemicycle.session import concurrently, in_background
 from hemicycle.sources.database import Database, Location
 from hemicycle.sources.download import KINDS, Download
 from hemicycle.sources.parquet import read_parquet
@@ -85,14 +85,20 @@ def refresh(
     if database.has(QUALITY_CHECKS, run_id):
         raise ValueError(f"the run {run_id!r} has finished; a new run needs an id of its own")
     download = rebuild_tables(data_dir, database, run_id=run_id, stop_after=stop_after)
-    views = {name: publish_view(database, name) for name in VIEWS}
-    if stop_after is None:
+    if stop_after:
+        return _published_views(database)
+    with in_background(database.spark, lambda: stage(run_checks(download, database))) as checks:
         stamp(database, tag=run_id)
-        database.replace(QUALITY_CHECKS, run_checks(download, database), run_id)
-        warn_of_failures(database.read(QUALITY_CHECKS))
+        views = _published_views(database)
+        database.replace(QUALITY_CHECKS, checks(), run_id)
+        warn_of_failures(checks())
     return views
 
 
+def _published_views(database: Database) -> dict[str, DataFrame]:
+    return {name: publish_view(database, name) for name in VIEWS}
+
+
 def rebuild_tables(
     data_dir: str, database: Database, *, run_id: str | None = None, stop_after: str | None = None
 ) -> Download:
@@ -119,7 +125,9 @@ def rebuild_tables(
 
 
 def _rebuild(loader: Loader, table: Table) -> None:
-    loader.overwrite(_BATCH_OF[table](loader))
+    write = partial(loader.overwrite, _BATCH_OF[table](loader))
+    ahead = [loader.ballots] if table is VOTE_META and loader.with_voters else []
+    concurrently(loader.database.spark, write, *ahead)
 
 
 def refresh_ledger(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

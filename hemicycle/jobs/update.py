@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date. They write only the congresses that change."""
 
 import re
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from hemicycle.jobs.load import load_amendments
 from hemicycle.jobs.loader import Batch, Loader, loading
 from hemicycle.jobs.publish import VIEWS, publish_view
 from hemicycle.operators.merge import CHANGE, DELETE, INSERT, UPDATE
+from hemicycle.session import in_background
 from hemicycle.sources.database import Database, Location
 from hemicycle.tables import AMENDMENTS, BALLOTS, VOTE_META, quarantine_of
 
@@ -30,16 +32,17 @@ def incremental_refresh(spark: SparkSession, data_dir: str, location: Location =
         reports = [
             _merge(loader, loader.bills()),
             _merge(loader, loader.amendments_and_placeholders(database.read(AMENDMENTS))),
-            _merge(loader, loader.roll_calls()),
-            _merge(loader, loader.ballots()),
         ]
+        with in_background(spark, partial(_merge, loader, loader.roll_calls())) as roll_calls:
+            ballots = _merge(loader, loader.ballots(), after=roll_calls)
+            reports += [roll_calls(), ballots]
     return reduce(DataFrame.union, reports)
 
 
-def _merge(loader: Loader, batch: Batch) -> DataFrame:
+def _merge(loader: Loader, batch: Batch, after: Callable | None = None) -> DataFrame:
     table = batch.table
     stored = loader.database.read(table).select(F.lit("stored").alias(CHANGE))
-    written = loader.merge(batch)
+    written = loader.merge(batch, after)
     inserted, updated, before = (F.count_if(F.col(CHANGE) == c) for c in (INSERT, UPDATE, "stored"))
     return stored.union(written.select(CHANGE)).agg(
         F.lit(table.name).alias("table_name"),
@@ -62,7 +65,8 @@ def reload_congress(
         raise ValueError(f"a congress is a number, not {congress!r}")
     database = Database.for_writing(spark, location, data_dir)
     with loading(data_dir, database, congress=congress) as loader:
-        loader.merge_placeholders()
+        store_placeholders = loader.assume_placeholders()
+        store_placeholders()
         _replace_congress(loader, loader.roll_calls(), congress)
         _replace_congress(loader, loader.ballots(), congress)
     counts = database.read(BALLOTS).groupBy("vote_id").agg(F.count("*").alias("ballot_count"))

@@ -1,7 +1,8 @@
-"""The Spark session that the command line uses, and a way to overlap independent actions."""
+"""The Spark session that the command line uses, and ways to overlap independent actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,3 +34,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[Callable]:
+    """Run an action beside a ``with`` block, which gets a function that waits for its result."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running.result
+        running.result()

@@ -139,11 +139,18 @@ class Database(TableFolders):
             rows = scratch.stage(rows.select(table.columns))
             self.apply(table, self.compare(table, rows, rows), tag)
 
-    def apply(self, table: Table, changes: DataFrame, tag: str | None = None) -> DataFrame:
+    def apply(
+        self,
+        table: Table,
+        changes: DataFrame,
+        tag: str | None = None,
+        after: Callable[[], object] | None = None,
+    ) -> DataFrame:
         """Store the result of :meth:`compare`, and return it as written.
 
         Mere inserts are appended, with their ``imported`` columns if they are ``IS_IMPORTED``.
         Otherwise, and once they have many folders, the congresses with a change are written anew.
+        The changes are worked out at once, but the table waits for ``after`` to return.
         """
         schema = change_schema(table.types, table.key)
         if done := self._tagged(table, tag):
@@ -167,6 +174,8 @@ class Database(TableFolders):
             write, stored = self._reopen(table, parts, tag, write.number)
             changes = _in_buckets(table, changes.select(*table.columns, CHANGE), buckets)
             rows = apply_changes(stored, changes, table.key, bool(buckets))
+        if after:
+            after()
         self._write(table, write, rows)
         return read_parquet(self.spark, schema, self._changes(table, write.number))
 

@@ -18,7 +18,7 @@ from hemicycle.sources.database import Database
 from hemicycle.sources.documents import parse_documents
 from hemicycle.sources.download import open_download
 from hemicycle.streaming import feeds, monitors
-from hemicycle.tables import BALLOTS
+from hemicycle.tables import BALLOTS, VOTE_META
 from tests import corpus
 from tests.corpus import person, term, vote, vote_path
 from tests.support import physical_plan, rows_of, write_tables, write_tree
@@ -153,6 +153,18 @@ def test_ballots_of_new_members_and_later_senators_are_recovered_once(spark, loc
     assert database.read(BALLOTS).count() == 12
 
 
+def test_ballots_are_not_written_if_their_roll_calls_fail(spark, location, tmp_path, monkeypatch):
+    def failing(database, table, *arguments, **options):
+        return 1 / 0 if table is VOTE_META else apply(database, table, *arguments, **options)
+
+    apply = Database.apply
+    monkeypatch.setattr(Database, "apply", failing)
+    tree = write_tree(tmp_path / "tree", vote("h6", "2025-06-01", "passage", {"Aye": "A000001"}))
+    with pytest.raises(ZeroDivisionError):
+        load.load_ballots(spark, tree, location)
+    assert Database(spark, location).read(BALLOTS).count() == 9
+
+
 def test_a_rehearsal_names_a_refused_bill_and_all_that_it_takes_along(spark, location, tmp_path):
     files, path = corpus.files(), "119/bills/hr/hr1/data.json"
     files["119/bills/hr/hr2/deep/any.json"] = files[path] | {"bill_id": "hr2-119", "number": 2}
