@@ -16,8 +16,6 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            # Queries this short are over before the optimising compiler would pay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
