@@ -1,8 +1,10 @@
 """Connected components and PageRank over edge lists."""
 
-from itertools import count
-from math import ceil, log
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import combinations_with_replacement, count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from hemicycle.operators.joins import lookup
 from hemicycle.scratch import Scratch, stage
 
 _STEPS_PER_ORDER = 3
+_PARTS_PER_TASK = 8
+_LINK_KEY = ("node", "part")
+# The residual before a job, and after each of its steps.
+_RESIDUALS = [f"residual_{step}" for step in range(9)]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,27 +71,101 @@ def pagerank(
     Jumps, and the rank of nodes without outgoing edges, spread evenly. Ranks sum to 1 and lie
     within ``tolerance``, relative, of the fixed point. Both inputs are read repeatedly.
 
-    The ranks are proportional to the solution of ``rank = 1 + damping * inflow``, whose steps need
-    no global sum, so one job runs several. Between jobs, power extrapolation (Haveliwala and
-    others, 2003) removes the error that fades slowest.
+    The ranks are proportional to the solution of ``rank = 1 + damping * inflow``. What an estimate
+    lacks of that equation is its residual. One job passes the residual along the edges several
+    times, and reduced rank extrapolation (Eddy, 1979) blends those steps. Where the last step alone
+    leaves less, that is taken, so no graph needs more steps than by plain iteration.
     """
-    # Extrapolation converges on every graph once a job shrinks the error to under a third.
-    steps = ceil(log(0.3) / log(damping))
-    ahead = damping**steps / (1 - damping**steps)
     with Scratch(nodes.sparkSession) as scratch:
-        totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-        share = (damping * F.col("weight") / F.col("total")).alias("share")
-        edges = lookup(edges, totals, "source", spread_by="target")
-        edges = scratch.stage(edges.select(F.col("source").alias("node"), "target", share))
-        ranks = jumps = nodes.select("node", F.lit(1.0).alias("rank"))
-        while True:
-            moved = ranks
-            for _ in range(steps):
-                flows = edges.join(moved, "node").select("target", F.col("rank") * F.col("share"))
-                moved = jumps.union(flows).groupBy("node").agg(F.sum("rank").alias("rank"))
-            moved = scratch.stage(moved.join(ranks.toDF("node", "before"), "node"))
-            change = F.col("rank") - F.col("before")
-            total, distance = moved.agg(F.sum("rank"), F.zeroifnull(F.sum(F.abs(change)))).first()
-            if distance * ahead <= tolerance / 2:
-                return stage(moved.select("node", (F.col("rank") / (total or 1)).alias("rank")))
-            ranks = moved.select("node", (F.col("rank") + ahead * change).alias("rank"))
+        sources = scratch.stage(_sources(nodes, edges))
+        estimate = sources.selectExpr("node", "parts", "0D AS rank", f"1D AS {_RESIDUALS[0]}")
+        with _kept_in_place(scratch.stage(_links(sources, edges, damping))) as links:
+            while True:
+                for name in _RESIDUALS[1:]:
+                    estimate = _passed_on(estimate, links, name)
+                estimate, total, residual = _best_blend(scratch.stage(estimate))
+                # Every true rank is at least 1, so this bounds the relative errors too.
+                if residual / (1 - damping) <= tolerance / 2:
+                    rank = (F.col("rank") / (total or 1)).alias("rank")
+                    return stage(estimate.select("node", rank))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sources(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's ``total`` outgoing weight, and into how many ``parts`` its edges are split."""
+    per_part = max(edges.count() / (_PARTS_PER_TASK * _tasks(edges)), 1)
+    sources = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / per_part).cast("int").alias("parts")
+    )
+    return nodes.select("node").join(sources, "node", "left").fillna(1, ["parts"])
+
+
+def _links(sources: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` that each edge passes on. A loop without one carries a node's own values."""
+    edges = edges.select(F.col("source").alias("node"), "target", "weight")
+    links = lookup(edges, sources, "node", "inner", spread_by="target").select(
+        "node",
+        F.pmod(F.hash("target"), F.col("parts")).alias("part"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
+    return links.union(sources.select("node", F.lit(0), F.col("node").alias("target"), F.lit(None)))
+
+
+@contextmanager
+def _kept_in_place(links: DataFrame) -> Iterator[DataFrame]:
+    """The links, shuffled and sorted once for all the joins of a ``with`` block."""
+    links = links.repartition(_tasks(links), *_LINK_KEY).sortWithinPartitions(*_LINK_KEY).persist()
+    try:
+        # Only of a filled cache does the planner know the partitioning.
+        links.count()
+        yield links
+    finally:
+        links.unpersist()
+
+
+def _passed_on(estimate: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` what each node receives of the last column."""
+    copies = estimate.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    values = estimate.columns[1:]
+    own = (F.max(F.when(F.isnull("share"), F.col(value))).alias(value) for value in values)
+    inflow = F.zeroifnull(F.sum(F.col(values[-1]) * F.col("share"))).alias(name)
+    flows = links.join(copies.hint("merge"), list(_LINK_KEY))
+    moved = flows.groupBy(F.col("target").alias("node")).agg(*own, inflow)
+    return moved.where(F.isnotnull("parts"))
+
+
+def _best_blend(steps: DataFrame) -> tuple[DataFrame, float, float]:
+    """The next estimate, the sum of its ranks, and that of its absolute residuals."""
+    last_step = np.eye(len(_RESIDUALS))[-1]
+    blends = [_blend(last_step), _blend(_least_squares_weights(steps))]
+    sums = (F.array(F.sum(rank), F.sum(F.abs(residual))) for rank, residual in blends)
+    totals, residuals = np.nan_to_num(np.array(steps.agg(*sums).first(), float)).T
+    best = residuals.argmin()
+    return steps.select("node", "parts", *blends[best]), float(totals[best]), residuals[best]
+
+
+def _least_squares_weights(steps: DataFrame) -> np.ndarray:
+    """Weights for the steps that sum to 1 and make the blended residual shortest."""
+    pairs = combinations_with_replacement(_RESIDUALS, 2)
+    products = np.zeros((len(_RESIDUALS),) * 2)
+    upper = np.triu_indices_from(products)
+    sums = steps.selectExpr(*(f"zeroifnull(sum({a} * {b}))" for a, b in pairs)).first()
+    products[upper] = products.T[upper] = sums
+    basis = np.eye(len(_RESIDUALS))
+    moves = basis[:-1] - basis[-1]
+    amounts = np.linalg.lstsq(moves @ products @ moves.T, -moves @ products[-1], rcond=1e-14)[0]
+    return basis[-1] + amounts @ moves
+
+
+def _blend(weights: np.ndarray) -> tuple[Column, Column]:
+    """The rank and residual of a blend. The rank after a step holds all earlier residuals."""
+
+    def weighted(factors: np.ndarray) -> Column:
+        return sum(F.col(name) * factor for name, factor in zip(_RESIDUALS, factors.tolist()))
+
+    rank = F.col("rank") + weighted(1 - weights.cumsum())
+    return rank.alias("rank"), weighted(weights).alias(_RESIDUALS[0])

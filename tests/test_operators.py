@@ -1,5 +1,6 @@
 """The general operators against brute force, with a hot key, nulls and ties."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -135,6 +136,36 @@ def test_pagerank_converges_where_rank_circles(spark):
     assert [rank for _, rank in rows_of(ranks)] == pytest.approx(exact, rel=1e-2)
 
 
+def test_pagerank_splits_a_hub_and_needs_few_steps(spark, as_if_large, monkeypatch):
+    random, size = Random(3), 120
+    links = [(0, node, 1) for node in range(1, size)]
+    for camp in (range(60), range(60, 110)):
+        links += [(a, b, random.randint(1, 9)) for a in camp for b in random.sample(camp, 8)]
+    weights = np.zeros((size, size))
+    for source, target, weight in links:
+        weights[source, target] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    passes = weights / weights.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * passes.T, np.full(size, 0.15 / size))
+
+    def recorded(*arguments):
+        steps.append(passed_on(*arguments))
+        if len(steps) == 1:
+            plan = physical_plan(steps[0])
+            assert re.search(r"SortMergeJoin.*\n(.*Filter.*\n)?.*InMemoryTableScan", plan)
+        return steps[-1]
+
+    steps, passed_on = [], graphs._passed_on
+    monkeypatch.setattr(graphs, "_passed_on", recorded)
+    nodes = spark.range(size).toDF("node")
+    edges = spark.createDataFrame(links, ["source", "target", "weight"])
+    assert rows_of(graphs._sources(nodes, edges).where("parts > 1"), "node") == [(0,)]
+    ranks = graphs.pagerank(nodes, edges)
+    assert [rank for _, rank in rows_of(ranks)] == pytest.approx(exact, rel=1e-5)
+    # Plain iteration needs over a hundred.
+    assert len(steps) <= 40
+
+
 def test_too_many_parameters_fail_instead_of_being_cut(spark):
     assert len(collect_parameters(spark.range(5), limit=5)) == 5
     with pytest.raises(ValueError):
