@@ -170,13 +170,12 @@ class Database(TableFolders):
             carries = table.imported and IS_IMPORTED in self._scan_all_columns(table).columns
             rows = _with_imported(table, changes) if carries else changes.drop(IS_IMPORTED)
         else:
-            buckets = self.buckets(table)
             write, stored = self._reopen(table, parts, tag, write.number)
-            changes = _in_buckets(table, changes.select(*table.columns, CHANGE), buckets)
-            rows = apply_changes(stored, changes, table.key, bool(buckets))
+            changes = _in_buckets(table, changes.select(*table.columns, CHANGE), write.buckets)
+            rows = apply_changes(stored, changes, table.key, bool(write.buckets))
         if after:
             after()
-        self._write(table, write, rows)
+        self._write(table, write, rows, in_buckets=write.kind != "appended")
         return read_parquet(self.spark, schema, self._changes(table, write.number))
 
     def renew(self, table: Table, ids: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
@@ -184,7 +183,8 @@ class Database(TableFolders):
         if not self.has(table, tag) and (parts := _parts_of(table, ids)):
             write, stored = self._reopen(table, parts, tag)
             kept = stored.join(ids.select(table.parted_by), table.parted_by, "left_anti")
-            self._write(table, write, kept.unionByName(rows.select(table.columns)))
+            rows = _in_buckets(table, rows.select(table.columns), write.buckets)
+            self._write(table, write, kept.unionByName(rows), in_buckets=True)
 
     def compact(self, table: Table) -> None:
         """Write a table anew that has been appended to, or is not in buckets as it should be."""
@@ -217,9 +217,13 @@ class Database(TableFolders):
     def _reopen(
         self, table: Table, parts: list[int], tag: str | None, number: int | None = None
     ) -> tuple[Write, DataFrame]:
-        """A write in place of some ``parts``, and their rows. An adopted table is one part."""
+        """A write in place of some ``parts``, and their rows in its buckets.
+
+        An adopted table is one part. Its one shuffle serves both the merge and the write.
+        """
         if not self._is_parted(table):
-            return self._next(table, "snapshot", tag, number), self._scan_all_columns(table)
+            write = self._next(table, "snapshot", tag, number)
+            return write, _in_buckets(table, self._scan_all_columns(table), write.buckets)
         write = self._next(table, "congresses", tag, number)
         # A congress that loses all its rows must still hide its earlier folders.
         for part in parts:
@@ -227,13 +231,18 @@ class Database(TableFolders):
         return write, self._scan_all_columns(table, parts)
 
     def _write(
-        self, table: Table, write: Write, rows: DataFrame, watch: Callable | None = None
+        self,
+        table: Table,
+        write: Write,
+        rows: DataFrame,
+        watch: Callable | None = None,
+        in_buckets: bool = False,
     ) -> None:
         path, columns = f"{write.path}/rows", table.columns
         if IS_IMPORTED in rows.columns:
             rows = rows.fillna(False, [IS_IMPORTED])
             columns = [*columns, *table.imported, IS_IMPORTED]
-        if write.kind != "congresses":
+        if not in_buckets:
             rows = _in_buckets(table, rows, write.buckets)
         rows = (watch(rows) if watch else rows).select(columns)
         parted_by = [PART] if table.parted_by else []

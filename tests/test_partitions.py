@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hemicycle.functions.identifiers import in_congress
@@ -14,7 +15,7 @@ from hemicycle.sources.database import Database
 from hemicycle.sources.folders import PART
 from hemicycle.streaming.feeds import stream_live_tallies
 from hemicycle.tables import BALLOTS, VOTE_META
-from tests.support import physical_plan, rows_of, settings
+from tests.support import physical_plan, rows_of, settings, write_tables
 
 PLAIN = ["h1-117.2021", "h1-118.2023", "s1-119.2025", "s2-0119.2025"]
 MALFORMED = ["", "none", "h1-118.x-119.y", f"h1-{'9' * 300}.2025"]
@@ -97,6 +98,27 @@ def test_stored_ballots_are_never_shuffled(spark, as_if_large, odd, ballots, shu
         assert rows_of(merged.where("vote_id IN ('h1-118.2025', 'h1-119.2025')")) == rows_of(batch)
 
 
+def test_the_first_update_of_an_adopted_table_shuffles_it_once(
+    spark, as_if_large, tmp_path, ballots, monkeypatch
+):
+    def recorded(writer, name):
+        plans.append(physical_plan(writer._df))
+        insert_into(writer, name)
+
+    stored = [row.asDict() for row in ballots(PLAIN + MALFORMED).collect()]
+    database = Database(spark, write_tables(tmp_path, ballots=stored))
+    plans, insert_into = [], DataFrameWriter.insertInto
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recorded)
+    revised = ballots([PLAIN[0], "h9-120.2027"], "Nay")
+    database.upsert(BALLOTS, revised)
+    (plan,) = plans
+    # One shuffle is that of the changes.
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan) == ["vote_id"] * 2
+    assert plan.count("hashpartitioning") == 2
+    expected = ballots(PLAIN[1:] + MALFORMED).union(revised)
+    assert rows_of(database.read_among(BALLOTS, expected, "vote_id")) == rows_of(expected)
+
+
 def test_a_failed_write_is_not_marked_as_finished(database, ballots, tmp_path):
     failing = ballots(PLAIN).withColumn("position", F.raise_error("position").cast("string"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
