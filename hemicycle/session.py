@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only suit the shape of the data.
@@ -14,12 +15,25 @@ TUNING = {
     # Sketches and lists are kept per member or roll call; the default of 128 groups forces a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
+# These suit jobs of many short queries, and count only if they are set before Spark starts.
+START_TUNING = {
+    # A load generates far more than the default of 100 classes, and a stream repeats its loads.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each session, and so each stream, has a class loader of its own and compiles anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of each column for error messages takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """Get a session, tuned wherever neither ``settings`` nor the cluster says otherwise."""
-    builder = SparkSession.builder.appName("hemicycle").config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = {"spark.app.name": "hemicycle", **(settings or {})}
+    given |= {"spark.master": master} if master else {}
+    # Only a running JVM knows what the cluster has set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(given.items())))
+    start = {name: SparkConf().get(name, value) for name, value in START_TUNING.items()}
+    spark = SparkSession.builder.config(map=start | given).getOrCreate()
     # By default each folder of a tree, and so each document, is listed by a task of its own.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
@@ -43,3 +57,22 @@ def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator
         running = pool.submit(inheritable_thread_target(spark)(action))
         yield running.result
         running.result()
+
+
+@contextmanager
+def in_turn(spark: SparkSession) -> Iterator[Callable]:
+    """Overlap actions that must take effect in order, such as the writes of parents and children.
+
+    The ``with`` block gets a function that starts an action as :func:`in_background` does. Each
+    action is given ``after``, which waits for all earlier ones and raises if one has failed.
+    """
+    started = []
+
+    def start(action: Callable, *arguments: object) -> Callable:
+        earlier = list(started)
+        action = partial(action, *arguments, after=lambda: [wait() for wait in earlier])
+        started.append(running.enter_context(in_background(spark, action)))
+        return started[-1]
+
+    with ExitStack() as running:
+        yield start

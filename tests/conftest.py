@@ -17,7 +17,6 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
