@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -56,8 +56,8 @@ class Loader:
     """Builds the batches of a download, parsing each kind of file at most once.
 
     A batch is checked against the parents that the database holds when the batch is asked for, so
-    store parents before asking for their children. ``congress`` narrows the vote files. A
-    loader that is not asked for ballots parses faster without ``with_voters``.
+    store or :meth:`assume` parents before asking for their children. ``congress`` narrows the vote
+    files. A loader that is not asked for ballots parses faster without ``with_voters``.
     """
 
     download: Download
@@ -66,6 +66,7 @@ class Loader:
     congress: str | None = None
     with_voters: bool = True
     ledger: Ledger | None = None
+    _assumed: dict[Table, DataFrame] = field(default_factory=dict, init=False)
 
     @cached_property
     def bill_documents(self) -> DataFrame:
@@ -90,14 +91,10 @@ class Loader:
         ordinals = bills.amendment_ordinals(self.bill_documents)
         return self.stage(roll_calls.resolve_amendments(self.vote_documents, ordinals))
 
-    @cached_property
-    def known_amendments(self) -> DataFrame:
-        return self.database.read(AMENDMENTS)
-
     @cached_property
     def judged_votes(self) -> DataFrame:
         """The final verdict on each vote file, which roll calls and ballots share."""
-        judged = roll_calls.judge_roll_calls(self.resolved_votes, self.known_amendments)
+        judged = roll_calls.judge_roll_calls(self.resolved_votes, self._parents(AMENDMENTS))
         read, strays = (F.sum(F.when(F.isnull(REASON), F.col(n))) for n in ("entries", "strays"))
         if self.with_voters:
             judged = self._watch(BALLOTS, judged, records_read=read, filtered=strays)
@@ -130,19 +127,18 @@ class Loader:
         return _batch(BILLS, accepted(judged), judged, self.bill_documents)
 
     def amendments(self) -> Batch:
-        read, documents = self.database.read, self.amendment_documents
-        judged = amendments.judge_amendments(documents, read(BILLS), read(LEGISLATORS))
+        parents, documents = self._parents, self.amendment_documents
+        judged = amendments.judge_amendments(documents, parents(BILLS), parents(LEGISLATORS))
         winners = keep_last_counting(accepted(judged), AMENDMENTS.key, _FILE_ORDER)
         return _batch(AMENDMENTS, winners, judged, documents)
 
     def missing_amendments(self) -> DataFrame:
-        files = self.download.files("amendment")
-        return amendments.amendments_without_file(self.resolved_votes, files)
+        return amendments.amendments_without_file(self.resolved_votes, self.amendment_paths)
 
     def placeholders(self, known: DataFrame) -> DataFrame:
         """Stand-ins for voted amendments that have neither a file nor a real row in ``known``."""
         missing = self.missing_amendments()
-        return amendments.placeholder_rows(missing, known, self.database.read(BILLS))
+        return amendments.placeholder_rows(missing, known, self._parents(BILLS))
 
     def amendments_and_placeholders(self, kept: DataFrame | None = None) -> Batch:
         """Both in one batch, to be stored beside the ``kept`` rows of the table."""
@@ -195,10 +191,12 @@ class Loader:
         """Upsert the batch, though not before ``after`` has returned. Returns what changed."""
         return self.change(batch, self.database.compare(batch.table, batch.rows, batch.ids), after)
 
-    def align(self, batch: Batch, ids: DataFrame | None = None) -> DataFrame:
+    def align(
+        self, batch: Batch, ids: DataFrame | None = None, after: Callable | None = None
+    ) -> DataFrame:
         """Make the batch the whole table, or all its rows with ``ids``; return the changes."""
         changes = self.database.compare(batch.table, batch.rows, ids, delete_missing=True)
-        return self.change(batch, changes)
+        return self.change(batch, changes, after)
 
     def change(self, batch: Batch, changes: DataFrame, after: Callable | None = None) -> DataFrame:
         """Apply ``changes`` to the batch's table, and return them as written."""
@@ -219,13 +217,30 @@ class Loader:
         watch = partial(self._watch, batch.table, **counts)
         self._store(batch, partial(self.database.replace, batch.table, batch.rows, watch=watch))
 
-    def assume_placeholders(self) -> Callable[[], DataFrame]:
+    def assume(self, batch: Batch) -> Batch:
+        """Judge its children as if the batch were merged. Returns it staged, ready for that."""
+        rows = self._assume_rows(batch.table, batch.rows)
+        return batch._replace(rows=rows, ids=rows)
+
+    def assume_placeholders(self) -> Callable[..., DataFrame]:
         """Judge the roll calls as if their placeholders were stored. The result stores them."""
         self.parse_ahead("vote", "bill")
-        database, stored = self.database, self.database.read(AMENDMENTS)
-        rows = self.stage(self.placeholders(stored))
-        self.known_amendments = stored.unionByName(rows)
-        return lambda: database.apply(AMENDMENTS, database.compare(AMENDMENTS, rows, rows))
+        rows = self._assume_rows(AMENDMENTS, self.placeholders(self._parents(AMENDMENTS)))
+
+        def store(after: Callable | None = None) -> DataFrame:
+            changes = self.database.compare(AMENDMENTS, rows, rows)
+            return self.database.apply(AMENDMENTS, changes, after=after)
+
+        return store
+
+    def _assume_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        rows = self.stage(rows)
+        self._assumed[table] = self._parents(table).unionByName(rows.select(table.columns))
+        return rows
+
+    def _parents(self, table: Table) -> DataFrame:
+        """The stored and the assumed rows of a table. A key may occur among both."""
+        return self._assumed[table] if table in self._assumed else self.database.read(table)
 
     def _store(self, batch: Batch, write_rows: Callable):
         """The refusals replace the earlier ones."""

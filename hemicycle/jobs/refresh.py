@@ -113,7 +113,7 @@ def rebuild_tables(
     with loading(data_dir, database, with_voters=BALLOTS in tables, ledger=ledger) as loader:
         for generation in generations(tables):
             logger.info("rebuilding %s", ", ".join(table.name for table in generation))
-            steps = [partial(_rebuild, loader, table) for table in generation]
+            steps = [partial(_rebuild, loader, table, tables) for table in generation]
             if LEGISLATORS in generation and AMENDMENTS in tables:
                 steps.append(partial(loader.parse_ahead, *KINDS))
             concurrently(database.spark, *steps)
@@ -124,10 +124,14 @@ def rebuild_tables(
     return loader.download
 
 
-def _rebuild(loader: Loader, table: Table) -> None:
-    write = partial(loader.overwrite, _BATCH_OF[table](loader))
-    ahead = [loader.ballots] if table is VOTE_META and loader.with_voters else []
-    concurrently(loader.database.spark, write, *ahead)
+def _rebuild(loader: Loader, table: Table, tables: list[Table]) -> None:
+    """Replace one of ``tables``, and meanwhile prepare what the next needs besides its rows."""
+    steps = [partial(loader.overwrite, _BATCH_OF[table](loader))]
+    if table is BILLS and AMENDMENTS in tables:
+        steps.append(lambda: loader.resolved_votes)
+    if table is VOTE_META and BALLOTS in tables:
+        steps.append(loader.ballots)
+    concurrently(loader.database.spark, *steps)
 
 
 def refresh_ledger(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

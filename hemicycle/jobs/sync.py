@@ -24,7 +24,7 @@ from hemicycle.operators.constraints import REASON
 from hemicycle.operators.joins import among, lookup
 from hemicycle.operators.merge import CHANGE, DELETE, INSERT, UPDATE, diff, net_effect, versions
 from hemicycle.plans import amendments, bills, roll_calls
-from hemicycle.session import concurrently
+from hemicycle.session import concurrently, in_turn
 from hemicycle.sources.database import Database, Location
 from hemicycle.sources.download import KINDS
 from hemicycle.tables import (
@@ -201,16 +201,23 @@ class _Run:
             documents = self._documents("vote", None if ids is None else votes)
             loader = self.loader.given(resolved_votes=votes, vote_documents=documents)
             scope = ids, votes, self.revised.get("vote")
-            self._store(loader.roll_calls(), *scope)
-            self._store(loader.ballots(), *scope)
-
-    def _store(self, batch: Batch, ids: DataFrame | None = None, *files: DataFrame | None) -> None:
+            with in_turn(self.database.spark) as start:
+                start(self._store, loader.roll_calls(), *scope)
+                start(self._store, loader.ballots(), *scope)
+
+    def _store(
+        self,
+        batch: Batch,
+        ids: DataFrame | None = None,
+        *files: DataFrame | None,
+        after: Callable | None = None,
+    ) -> None:
         """Store a batch that stands for some ``ids``, and for the refusals of some ``files``."""
         if ids is not None:
             judged = _distinct(PATH, files).toDF("path")
             others = self.database.read(quarantine_of(batch.table)).join(judged, "path", "anti")
             batch = batch._replace(rejects=batch.rejects.unionByName(others))
-        self.changes[batch.table.name] = self.loader.align(batch, ids)
+        self.changes[batch.table.name] = self.loader.align(batch, ids, after)
 
     def _must_update(self, causes: list[DataFrame | None]) -> bool:
         return not self.in_step or any(cause is not None for cause in causes)

@@ -12,7 +12,7 @@ from hemicycle.jobs.load import load_amendments
 from hemicycle.jobs.loader import Batch, Loader, loading
 from hemicycle.jobs.publish import VIEWS, publish_view
 from hemicycle.operators.merge import CHANGE, DELETE, INSERT, UPDATE
-from hemicycle.session import in_background
+from hemicycle.session import in_background, in_turn
 from hemicycle.sources.database import Database, Location
 from hemicycle.tables import AMENDMENTS, BALLOTS, VOTE_META, quarantine_of
 
@@ -24,22 +24,22 @@ def incremental_refresh(spark: SparkSession, data_dir: str, location: Location =
     """Merge a download into bills, amendments, roll calls and ballots, deleting nothing.
 
     Returns per table how many rows were ``inserted``, ``updated`` and left ``unchanged``. Each
-    table changes in one commit, so a rerun after a stop finds just the rest to do.
+    table changes in one commit and after its parents, so a rerun after a stop finds just the rest
+    to do. The changes of all four are worked out side by side.
     """
     database = Database.for_writing(spark, location, data_dir)
-    with loading(data_dir, database) as loader:
+    with loading(data_dir, database) as loader, in_turn(spark) as start:
         loader.parse_ahead("vote", "bill", "amendment")
-        reports = [
-            _merge(loader, loader.bills()),
-            _merge(loader, loader.amendments_and_placeholders(database.read(AMENDMENTS))),
-        ]
-        with in_background(spark, partial(_merge, loader, loader.roll_calls())) as roll_calls:
-            ballots = _merge(loader, loader.ballots(), after=roll_calls)
-            reports += [roll_calls(), ballots]
-    return reduce(DataFrame.union, reports)
+        with in_background(spark, lambda: loader.resolved_votes):
+            reports = [start(_merge, loader, loader.assume(loader.bills()))]
+        amendments = loader.assume(loader.amendments_and_placeholders(database.read(AMENDMENTS)))
+        reports.append(start(_merge, loader, amendments))
+        reports.append(start(_merge, loader, loader.roll_calls()))
+        reports.append(start(_merge, loader, loader.ballots()))
+    return reduce(DataFrame.union, (report() for report in reports))
 
 
-def _merge(loader: Loader, batch: Batch, after: Callable | None = None) -> DataFrame:
+def _merge(loader: Loader, batch: Batch, after: Callable) -> DataFrame:
     table = batch.table
     stored = loader.database.read(table).select(F.lit("stored").alias(CHANGE))
     written = loader.merge(batch, after)
@@ -64,17 +64,16 @@ def reload_congress(
     if not re.fullmatch("[0-9]+", congress):
         raise ValueError(f"a congress is a number, not {congress!r}")
     database = Database.for_writing(spark, location, data_dir)
-    with loading(data_dir, database, congress=congress) as loader:
-        store_placeholders = loader.assume_placeholders()
-        store_placeholders()
-        _replace_congress(loader, loader.roll_calls(), congress)
-        _replace_congress(loader, loader.ballots(), congress)
+    with loading(data_dir, database, congress=congress) as loader, in_turn(spark) as start:
+        start(loader.assume_placeholders())
+        start(_replace_congress, loader, loader.roll_calls(), congress)
+        start(_replace_congress, loader, loader.ballots(), congress)
     counts = database.read(BALLOTS).groupBy("vote_id").agg(F.count("*").alias("ballot_count"))
     roll_calls = database.read(VOTE_META).select("vote_id", "date", "result")
     return roll_calls.join(counts, "vote_id", "left").fillna(0, ["ballot_count"])
 
 
-def _replace_congress(loader: Loader, batch: Batch, congress: str) -> None:
+def _replace_congress(loader: Loader, batch: Batch, congress: str, after: Callable) -> None:
     database, table = loader.database, batch.table
     replaced = in_congress(F.col("vote_id"), congress)
     stored = database.read(table, [int(congress)]).where(replaced).select("vote_id").distinct()
@@ -83,7 +82,7 @@ def _replace_congress(loader: Loader, batch: Batch, congress: str) -> None:
     others = database.read(quarantine_of(table)).where(~F.col("path").startswith(f"{congress}/"))
     # A misfiled document of another congress is only upserted.
     changes = changes.where(replaced | (F.col(CHANGE) != DELETE))
-    loader.change(batch._replace(rejects=others.union(batch.rejects)), changes)
+    loader.change(batch._replace(rejects=others.union(batch.rejects)), changes, after)
 
 
 def views_stay_current(

@@ -12,13 +12,13 @@ from hemicycle.jobs.publish import enriched_view, latest_view, quarantined, sql_
 from hemicycle.jobs.quality import quality_report
 from hemicycle.jobs.recovery import recover_ballots
 from hemicycle.jobs.refresh import full_refresh, refresh_after_stop, refresh_rejects
-from hemicycle.jobs.update import reload_congress, views_stay_current
+from hemicycle.jobs.update import incremental_refresh, reload_congress, views_stay_current
 from hemicycle.reports.bills import ballots_on_bills
 from hemicycle.sources.database import Database
 from hemicycle.sources.documents import parse_documents
 from hemicycle.sources.download import open_download
 from hemicycle.streaming import feeds, monitors
-from hemicycle.tables import BALLOTS, VOTE_META
+from hemicycle.tables import BALLOTS, BILLS, DATA_TABLES, VOTE_META
 from tests import corpus
 from tests.corpus import person, term, vote, vote_path
 from tests.support import physical_plan, rows_of, write_tables, write_tree
@@ -165,6 +165,29 @@ def test_ballots_are_not_written_if_their_roll_calls_fail(spark, location, tmp_p
     assert Database(spark, location).read(BALLOTS).count() == 9
 
 
+def test_a_new_family_waits_for_its_bill_and_a_rerun_loads_it(
+    spark, location, tmp_path, monkeypatch
+):
+    def failing(database, table, *arguments, **options):
+        return 1 / 0 if table is BILLS else apply(database, table, *arguments, **options)
+
+    files, database = corpus.files(), Database(spark, location)
+    first = files["119/bills/hr/hr1/data.json"]
+    files["119/bills/hr/hr2/data.json"] = first | {"bill_id": "hr2-119", "number": 2}
+    for path, body in corpus.amendment("hamdt20", {"bioguide_id": "H000008"}).items():
+        files[path] = body | {"amends_bill": {"bill_id": "hr2-119"}}
+    amendment = {"type": "h", "number": 20}
+    files |= vote("h6", "2025-06-01", "amendment", {"Aye": "A000001"}, amendment=amendment)
+    tree, apply = write_tree(tmp_path / "tree", files), Database.apply
+    writes = list(map(database.last_write, DATA_TABLES))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Database, "apply", failing)
+        incremental_refresh(spark, tree, location)
+    assert list(map(database.last_write, DATA_TABLES)) == writes
+    report = incremental_refresh(spark, tree, location)
+    assert rows_of(report, "inserted", "updated") == [(1, 0)] * 4
+
+
 def test_a_rehearsal_names_a_refused_bill_and_all_that_it_takes_along(spark, location, tmp_path):
     files, path = corpus.files(), "119/bills/hr/hr1/data.json"
     files["119/bills/hr/hr2/deep/any.json"] = files[path] | {"bill_id": "hr2-119", "number": 2}
