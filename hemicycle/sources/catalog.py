@@ -9,11 +9,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle import filesystem
 from hemicycle.tables import Table
 
+BUCKETS_SETTING = "spark.hemicycle.buckets"
+
 # A metastore limits the length of a location.
 _NAMES_PER_PATTERN = 40
 
@@ -23,6 +25,26 @@ def quoted(text: str) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
+def buckets_for(rows: DataFrame) -> int:
+    """Into how many buckets to cut ``rows``, unless ``BUCKETS_SETTING`` says.
+
+    One per core, doubled until none takes more of the files behind ``rows`` than a scan's task
+    would. The cores alone are no guide: a cluster that grows on demand starts with very few.
+    """
+    spark = rows.sparkSession
+    if chosen := spark.conf.get(BUCKETS_SETTING, None):
+        return int(chosen)
+    conf = spark._jsparkSession.sessionState().conf()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = map(leaves.apply, range(leaves.size()))
+    sizes = (leaf.stats().sizeInBytes() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    known = sum(size for size in sizes if size < conf.defaultSizeInBytes())
+    buckets = spark.sparkContext.defaultParallelism
+    while buckets * conf.filesMaxPartitionBytes() < known:
+        buckets *= 2
+    return min(buckets, conf.bucketingMaxBuckets())
+
+
 def bucket_clause(table: Table, buckets: int | None) -> str:
     """How the files of a table are bucketed and sorted, if they are."""
     if not buckets:

@@ -118,7 +118,7 @@ class Database(TableFolders):
     ) -> None:
         """Make ``rows`` the whole table. ``watch`` may observe them in the stage that writes."""
         if not self.has(table, tag):
-            write = self._next(table, "snapshot", tag)
+            write = self._snapshot(table, rows, tag)
             if table in DATA_TABLES:
                 notice = self.spark.range(0, 1, 1, 1).select(F.lit(REPLACE).alias(CHANGE))
                 notice.write.parquet(self._changes(table, write.number, "unannounced"))
@@ -188,10 +188,17 @@ class Database(TableFolders):
 
     def compact(self, table: Table) -> None:
         """Write a table anew that has been appended to, or is not in buckets as it should be."""
-        write = self._next(table, "snapshot", None)
+        rows = self._scan_all_columns(table)
+        write = self._snapshot(table, rows)
         is_scattered = any(earlier.kind == "appended" for earlier in self._history(table)[1:])
         if is_scattered or self.buckets(table) != write.buckets:
-            self._write(table, write, self._scan_all_columns(table))
+            self._write(table, write, rows)
+
+    def _snapshot(
+        self, table: Table, rows: DataFrame, tag: str | None = None, number: int | None = None
+    ) -> Write:
+        buckets = catalog.buckets_for(rows) if table.bucketed else 0
+        return self._next(table, "snapshot", tag, number, buckets)
 
     def _scan(self, table: Table, schema: str, parts: Iterable[int] | None) -> DataFrame:
         def with_buckets(location: str) -> DataFrame:
@@ -222,8 +229,9 @@ class Database(TableFolders):
         An adopted table is one part. Its one shuffle serves both the merge and the write.
         """
         if not self._is_parted(table):
-            write = self._next(table, "snapshot", tag, number)
-            return write, _in_buckets(table, self._scan_all_columns(table), write.buckets)
+            rows = self._scan_all_columns(table)
+            write = self._snapshot(table, rows, tag, number)
+            return write, _in_buckets(table, rows, write.buckets)
         write = self._next(table, "congresses", tag, number)
         # A congress that loses all its rows must still hide its earlier folders.
         for part in parts:

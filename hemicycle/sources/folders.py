@@ -24,7 +24,6 @@ from pyspark.sql import SparkSession
 from hemicycle import filesystem
 from hemicycle.tables import Table
 
-BUCKETS_SETTING = "spark.hemicycle.buckets"
 PART = "congress_part"
 
 _FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|congresses|appended)(?:\.([0-9]+))?(?:-([\w.-]+))?")
@@ -96,16 +95,16 @@ class TableFolders:
     def _changes(self, table: Table, number: int, state: str = "changes") -> str:
         return f"{self.location}/{table.name}/{state}/{number:06d}"
 
-    def _next(self, table: Table, kind: str, tag: str | None, number: int | None = None) -> Write:
+    def _next(
+        self, table: Table, kind: str, tag: str | None, number: int | None = None, buckets: int = 0
+    ) -> Write:
+        """The folder for a new write. Only a snapshot chooses its ``buckets``."""
         folder = f"{self.location}/{table.name}"
         if number is None:
             taken = filesystem.glob(self.spark, folder, "{unannounced/[0-9]*,[0-9]*}")
             numbers = (int(path.rpartition("/")[2].partition("-")[0]) for path in taken)
             number = 1 + max(numbers, default=0)
-        buckets = self.buckets(table)
-        if table.bucketed and kind == "snapshot":
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores))
+        buckets = buckets if kind == "snapshot" else self.buckets(table)
         name = f"{number:06d}-{kind}" + f".{buckets}" * bool(buckets) + f"-{tag}" * bool(tag)
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hemicycle.functions.identifiers import in_congress
+from hemicycle.operators.joins import estimated_bytes
 from hemicycle.operators.merge import apply_changes
 from hemicycle.plans.tallies import with_roll_call
 from hemicycle.scratch import stage
+from hemicycle.sources.catalog import BUCKETS_SETTING
 from hemicycle.sources.database import Database
 from hemicycle.sources.folders import PART
 from hemicycle.streaming.feeds import stream_live_tallies
@@ -119,6 +121,22 @@ def test_the_first_update_of_an_adopted_table_shuffles_it_once(
     assert rows_of(database.read_among(BALLOTS, expected, "vote_id")) == rows_of(expected)
 
 
+def test_buckets_follow_the_size_of_the_table_unless_they_are_set(spark, database, ballots):
+    cores = spark.sparkContext.defaultParallelism
+    assert database.buckets(BALLOTS) == cores
+    per_task = estimated_bytes(database.read(BALLOTS)) // (3 * cores)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(per_task)}):
+        database.compact(BALLOTS)
+    database.upsert(BALLOTS, ballots(PLAIN, "Nay"))
+    assert database.buckets(BALLOTS) == 4 * cores
+    other = Database(spark.newSession(), database.location)
+    other.spark.conf.set(BUCKETS_SETTING, "3")
+    other.compact(BALLOTS)
+    assert database.buckets(BALLOTS) == 3
+    expected = ballots(PLAIN, "Nay").union(ballots(MALFORMED))
+    assert rows_of(database.read_among(BALLOTS, expected, "vote_id")) == rows_of(expected)
+
+
 def test_a_failed_write_is_not_marked_as_finished(database, ballots, tmp_path):
     failing = ballots(PLAIN).withColumn("position", F.raise_error("position").cast("string"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
