@@ -164,19 +164,27 @@ def _count_terms(texts: pa.RecordBatch) -> pa.RecordBatch:
 def _kept_counts(partial: DataFrame, min_documents: int) -> DataFrame:
     """The ``count`` of each kept term in each source that uses it, after a single shuffle.
 
-    One row of each term ``is_first``, so that terms can be counted without another shuffle.
+    A common term arrives from every run of texts, so the runs are added up as they stream by, and
+    only then is a term held whole, with one row per source. One of those ``is_first``, so that
+    terms can be counted without another shuffle.
     """
+    entries = partial.repartition("lang", "term").select(
+        "lang", "term", "documents", F.posexplode("counts").alias("place", "entry")
+    )
+    counts = entries.groupBy("lang", "term", "entry.source").agg(
+        F.sum("entry.count").alias("count"),
+        F.sum(F.when(F.col("place") == 0, F.col("documents"))).alias("documents"),
+    )
     of_term = Window.partitionBy("lang", "term")
-    totals = partial.withColumn("documents", F.sum("documents").over(of_term))
-    kept = totals.where(F.col("documents") >= min_documents)
-    entries = kept.select("lang", "term", F.inline("counts"))
-    counts = entries.groupBy("lang", "term", "source").agg(F.sum("count").alias("count"))
-    return counts.withColumns(
+    totals = counts.withColumns(
         {
+            "lang_documents": F.sum("documents").over(of_term),
             "lang_count": F.sum("count").over(of_term),
             "is_first": F.col("source") == F.min("source").over(of_term),
         }
     )
+    kept = totals.where(F.col("lang_documents") >= min_documents)
+    return kept.drop("documents", "lang_documents")
 
 
 def _group_totals(docs: DataFrame, counts: DataFrame) -> DataFrame:
