@@ -21,8 +21,6 @@ START_TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise each session, and so each stream, has a class loader of its own and compiles anew.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Noting the Python line of each column for error messages takes several calls into the JVM.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
