@@ -1,11 +1,12 @@
 """Classifiers, each applied to rows that were held out of its training."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle import filesystem
 from hemicycle.functions.identifiers import congress_of
 from hemicycle.functions.members import MAJOR_PARTIES
 from hemicycle.functions.text import words
@@ -14,7 +15,7 @@ from hemicycle.operators.joins import lookup
 from hemicycle.plans.sessions import with_sessions
 from hemicycle.plans.tallies import party_tally, sided, with_voter
 from hemicycle.plans.views import with_sponsor, with_sponsor_id
-from hemicycle.scratch import stage
+from hemicycle.scratch import Scratch, stage
 from hemicycle.sources.database import Database
 from hemicycle.tables import AMENDMENTS, BALLOTS, BILLS, CHAMBER_SESSIONS, LEGISLATORS, VOTE_META
 
@@ -102,7 +103,7 @@ def score_held_out(examples: DataFrame, key: str, prior: float) -> DataFrame:
     learner = LogisticRegression(regParam=prior / size, standardization=False, tol=1e-4)
     # Only the tolerance is to end the fit.
     learner.setMaxIter(2**31 - 1)
-    scored = learner.fit(training).transform(held_out)
+    scored = _without_summary(examples.sparkSession, learner.fit(training)).transform(held_out)
     # Later digits depend on the order in which the tasks' gradients were added.
     probability = F.round(vector_to_array("probability")[1], 6)
     return scored.select(key, "label", probability.alias("probability"))
@@ -141,6 +142,19 @@ def infer_caucus(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model as saved and loaded again, which leaves out the summary of its training.
+
+    The summary holds the session, and one that has observed a metric cannot be sent to tasks.
+    """
+    with Scratch(spark) as scratch:
+        path = scratch.new_path()
+        model.write().session(spark).save(path)
+        return LogisticRegressionModel.read().session(spark).load(filesystem.literal(path))
+
+
 def _fact(*columns: str) -> Column:
     """The names and values of ``columns`` as one feature."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

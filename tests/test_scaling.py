@@ -31,3 +31,17 @@ def test_a_statement_never_broadcasts_the_ballots(spark, tmp_path):
         answer = JOBS["sql_over_tables"](spark.newSession(), folder, statement)
         assert "BuildLeft" not in physical_plan(answer)
         assert rows_of(answer) == [(40_000,)]
+
+
+@pytest.fixture
+def observed(spark):
+    """A session in which a metric has been observed, as after a refresh with a ledger."""
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    return session
+
+
+def test_outcomes_are_predicted_after_a_metric_was_observed(observed, odd, odd_rows):
+    held_out = [row["vote_id"] for row in odd_rows["vote_meta"] if row["vote_number"] % 5 == 0]
+    ids, _, chances = zip(*rows_of(JOBS["predict_roll_call_outcome"](observed, odd)))
+    assert list(ids) == sorted(held_out) and 0 <= min(chances) < max(chances) <= 1
