@@ -45,3 +45,9 @@ def test_outcomes_are_predicted_after_a_metric_was_observed(observed, odd, odd_r
     held_out = [row["vote_id"] for row in odd_rows["vote_meta"] if row["vote_number"] % 5 == 0]
     ids, _, chances = zip(*rows_of(JOBS["predict_roll_call_outcome"](observed, odd)))
     assert list(ids) == sorted(held_out) and 0 <= min(chances) < max(chances) <= 1
+
+
+def test_floor_votes_are_predicted_after_a_metric_was_observed(observed, odd, odd_rows):
+    held_out = sorted(row["bill_id"] for row in odd_rows["bills"] if row["bill_number"][-1] in "05")
+    ids, _, chances = zip(*rows_of(JOBS["predict_floor_vote"](observed, odd)))
+    assert list(ids) == held_out and 0 <= min(chances) < max(chances) <= 1
