@@ -38,8 +38,9 @@ def with_voter(ballots: DataFrame, legislators: DataFrame, *columns: str) -> Dat
 
 
 def with_roll_call(ballots: DataFrame, roll_calls: DataFrame, *columns: str | Column) -> DataFrame:
-    """The ballots on ``roll_calls``, with these columns of theirs."""
-    return lookup(ballots, roll_calls.select("vote_id", *columns), "vote_id", "inner")
+    """The ballots on ``roll_calls``, with these columns of theirs. No task holds the ballots."""
+    wanted = roll_calls.select("vote_id", *columns)
+    return lookup(ballots, wanted, "vote_id", "inner", may_sort=False)
 
 
 def tally(ballots: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.votes import NAY, PASSAGE_CATEGORIES, YEA
 from hemicycle.operators.joins import lookup, measured
 from hemicycle.operators.sequences import ORDINAL, slice_number, with_ordinals, with_previous
+from hemicycle.operators.sizing import tasks_for
 from hemicycle.plans.legislators import dated_terms
 from hemicycle.plans.tallies import roll_call_timeline, sided, with_roll_call
 from hemicycle.reports.bills import ballots_on_bills
@@ -39,6 +40,7 @@ def member_final_positions(spark: SparkSession, location: str) -> DataFrame:
     # Spark can aggregate numbers and flags by hashing; for dates with ids it would have to sort.
     stands = (
         with_roll_call(sided(ballots_on_bills(database)), timeline, ORDINAL)
+        .repartition(tasks_for(spark, database.read(BALLOTS).count()), "bill_id", "legislator_id")
         .groupBy("bill_id", "legislator_id")
         .agg(
             F.max(ORDINAL).alias(ORDINAL),
@@ -47,7 +49,7 @@ def member_final_positions(spark: SparkSession, location: str) -> DataFrame:
         )
     )
     position = F.when(F.col("is_yea"), YEA).otherwise(NAY).alias("position")
-    return lookup(stands, timeline, ORDINAL).select(
+    return lookup(stands, timeline, ORDINAL, may_sort=False).select(
         "bill_id", "legislator_id", "vote_id", "date", position, "votes_cast"
     )
 

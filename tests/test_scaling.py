@@ -51,3 +51,32 @@ def test_floor_votes_are_predicted_after_a_metric_was_observed(observed, odd, od
     held_out = sorted(row["bill_id"] for row in odd_rows["bills"] if row["bill_number"][-1] in "05")
     ids, _, chances = zip(*rows_of(JOBS["predict_floor_vote"](observed, odd)))
     assert list(ids) == held_out and 0 <= min(chances) < max(chances) <= 1
+
+
+@pytest.fixture
+def limit(spark, odd_rows) -> int:
+    """So few rows to a task that the odd ballots need more tasks than there are cores."""
+    return 2 * len(odd_rows["ballots"]) // (3 * spark.sparkContext.defaultParallelism)
+
+
+def limited(spark, limit: int, broadcasts: bool = True):
+    session = spark.newSession()
+    session.conf.set("spark.hemicycle.rowsPerTask", str(limit))
+    if not broadcasts:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def tasks_by(plan: str, *key: str) -> int:
+    """The most tasks that a shuffle by ``key`` is given for the sake of its rows."""
+    columns = "".join(rf"{column}#\w+, " for column in key)
+    found = re.findall(rf"hashpartitioning\({columns}(\d+)\), REPARTITION_BY_NUM", plan)
+    return max(map(int, found), default=0)
+
+
+def test_final_positions_sort_no_ballots_and_bound_their_groups(spark, limit, odd, odd_rows):
+    result = JOBS["member_final_positions"](limited(spark, limit, broadcasts=False), odd)
+    plan = physical_plan(result)
+    assert "SortMergeJoin" not in plan
+    assert tasks_by(plan, "bill_id", "legislator_id") * limit >= len(odd_rows["ballots"])
+    assert_matches_definition(result, "member_final_positions", odd)
