@@ -7,6 +7,7 @@ from hemicycle.functions.bitmaps import BITS, bitmap, count_below, word_of
 from hemicycle.functions.votes import NOT_VOTING
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.sequences import ORDINAL, running_sum, with_running
+from hemicycle.operators.sizing import tasks_for
 from hemicycle.plans.tallies import roll_call_timeline, tally, with_congress, with_roll_call
 from hemicycle.scratch import stage
 from hemicycle.sources.database import Database
@@ -53,15 +54,17 @@ def absence_streaks(spark: SparkSession, location: str, shortest: int = 3) -> Da
     """Every run of at least ``shortest`` consecutive missed votes by a member.
 
     Roll calls are numbered in order of time, and a member's ballots on each 64 of them shrink to
-    two bitmaps before the shuffle. Absences then lie in one run if the member had attended equally
-    many votes before each of them, so single ballots are never sorted.
+    two bitmaps, in tasks of bounded size. Absences then lie in one run if the member had attended
+    equally many votes before each of them, so single ballots are never sorted.
     """
     database = Database.open(spark, location)
     timeline = roll_call_timeline(database.read(VOTE_META))
     ordinal, absent = F.col(ORDINAL), F.col("position") == NOT_VOTING
     words = stage(
         with_roll_call(database.read(BALLOTS), timeline, ORDINAL)
-        .groupBy("legislator_id", word_of(ordinal).alias(ORDINAL))
+        .withColumn("word", word_of(ordinal))
+        .repartition(tasks_for(spark, database.read(BALLOTS).count()), "word")
+        .groupBy("legislator_id", F.col("word").alias(ORDINAL))
         .agg(bitmap(ordinal, absent).alias("absent"), bitmap(ordinal, ~absent).alias("attended"))
     )
     attended, bit = F.col("attended"), F.col("bit")

@@ -80,3 +80,13 @@ def test_final_positions_sort_no_ballots_and_bound_their_groups(spark, limit, od
     assert "SortMergeJoin" not in plan
     assert tasks_by(plan, "bill_id", "legislator_id") * limit >= len(odd_rows["ballots"])
     assert_matches_definition(result, "member_final_positions", odd)
+
+
+def test_streaks_sort_no_ballots_and_bound_their_groups(spark, limit, odd, odd_rows, monkeypatch):
+    staged = []
+    monkeypatch.setattr("hemicycle.reports.attendance.stage", lambda one: staged.append(one) or one)
+    result = JOBS["absence_streaks"](limited(spark, limit, broadcasts=False), odd)
+    (plan,) = map(physical_plan, staged)
+    assert "SortMergeJoin" not in plan
+    assert tasks_by(plan, "word") * limit >= len(odd_rows["ballots"])
+    assert_matches_definition(result, "absence_streaks", odd)
