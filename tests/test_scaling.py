@@ -90,3 +90,28 @@ def test_streaks_sort_no_ballots_and_bound_their_groups(spark, limit, odd, odd_r
     assert "SortMergeJoin" not in plan
     assert tasks_by(plan, "word") * limit >= len(odd_rows["ballots"])
     assert_matches_definition(result, "absence_streaks", odd)
+
+
+@pytest.fixture
+def assert_small_buckets(spark, limit, odd, monkeypatch):
+    """A check that a job agrees with any SQL, and cuts ballots into buckets within the limit."""
+    write_rows, shares = Database._write, []
+
+    def recorded(database, table, write, *arguments, **options):
+        write_rows(database, table, write, *arguments, **options)
+        if table.key == BALLOTS.key and write.kind == "snapshot":
+            shares.append(database.read(table).count() / write.buckets)
+
+    def check(name: str, limit: int = limit) -> None:
+        result = JOBS[name](limited(spark, limit), odd)
+        assert not result.isEmpty()
+        if name in sql_definition_names():
+            assert_matches_definition(result, name, odd)
+        assert 0 < max(shares) <= limit
+
+    monkeypatch.setattr(Database, "_write", recorded)
+    return check
+
+
+def test_a_reload_sizes_buckets_by_rows(assert_small_buckets):
+    assert_small_buckets("reload_congress")
