@@ -115,3 +115,16 @@ def assert_small_buckets(spark, limit, odd, monkeypatch):
 
 def test_a_reload_sizes_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("reload_congress")
+
+
+def test_adopted_ballots_are_compared_in_bounded_tasks(spark, limit, odd, odd_rows):
+    database = Database(limited(spark, limit, broadcasts=False), odd)
+    changes = database.compare(BALLOTS, database.read(BALLOTS), database.read(BALLOTS))
+    plan = physical_plan(changes)
+    assert "SortMergeJoin LeftSemi" not in plan
+    assert tasks_by(plan, *BALLOTS.key) * limit >= 2 * len(odd_rows["ballots"])
+    assert changes.isEmpty()
+
+
+def test_an_incremental_refresh_sizes_buckets_by_rows(assert_small_buckets):
+    assert_small_buckets("incremental_refresh")
