@@ -128,3 +128,7 @@ def test_adopted_ballots_are_compared_in_bounded_tasks(spark, limit, odd, odd_ro
 
 def test_an_incremental_refresh_sizes_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("incremental_refresh")
+
+
+def test_a_load_sizes_buckets_by_rows(assert_small_buckets):
+    assert_small_buckets("load_ballots")
