@@ -132,3 +132,7 @@ def test_an_incremental_refresh_sizes_buckets_by_rows(assert_small_buckets):
 
 def test_a_load_sizes_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("load_ballots")
+
+
+def test_loads_below_the_enriched_copy_size_buckets_by_rows(assert_small_buckets):
+    assert_small_buckets("maintain_enriched_votes")
