@@ -136,3 +136,7 @@ def test_a_load_sizes_buckets_by_rows(assert_small_buckets):
 
 def test_loads_below_the_enriched_copy_size_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("maintain_enriched_votes")
+
+
+def test_loads_below_the_views_size_buckets_by_rows(assert_small_buckets):
+    assert_small_buckets("views_stay_current")
