@@ -140,3 +140,19 @@ def test_loads_below_the_enriched_copy_size_buckets_by_rows(assert_small_buckets
 
 def test_loads_below_the_views_size_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("views_stay_current")
+
+
+def test_a_large_export_has_the_same_documents_in_few_packed_files(
+    spark, odd, tmp_path, monkeypatch
+):
+    def documents(files: list, opener) -> list[tuple]:
+        return sorted((file.parent.name, line) for file in files for line in opener(file, "rb"))
+
+    monkeypatch.setattr(export, "_MOST_PLAIN_BALLOTS", 10)
+    for compression in ("none", None):
+        result = export.export_member_records(spark, odd, str(tmp_path), compression)
+        assert_matches_definition(result, "export_member_records", odd)
+    plain, packed = (list(tmp_path.glob(f"00000{run}/*/part-*")) for run in (1, 2))
+    assert documents(packed, gzip.open) == documents(plain, open) != []
+    months = {file.parent for file in packed}
+    assert len(packed) < len(months) + spark.sparkContext.defaultParallelism
