@@ -156,3 +156,7 @@ def test_a_large_export_has_the_same_documents_in_few_packed_files(
     assert documents(packed, gzip.open) == documents(plain, open) != []
     months = {file.parent for file in packed}
     assert len(packed) < len(months) + spark.sparkContext.defaultParallelism
+
+
+def test_a_recovery_sizes_buckets_by_rows(assert_small_buckets):
+    assert_small_buckets("recover_ballots")
