@@ -44,7 +44,8 @@ def remap_positions(
     fixes = stage(fixes.agg(F.map_from_entries(F.collect_list(entry)).alias("fixes")))
 
     fix = F.try_element_at("fixes", _RESPONSE)
-    ballots = lookup(database.read_among(BALLOTS, fixes, "vote_id"), fixes, "vote_id")
+    ballots = database.read_among(BALLOTS, fixes, "vote_id")
+    ballots = lookup(ballots, fixes, "vote_id", may_sort=False)
     stored = F.struct("position", _RESPONSE)
     update = {CHANGE: F.lit(UPDATE), BEFORE: stored, "position": fix["due"]}
     database.apply(BALLOTS, ballots.where(F.col("position") != fix["due"]).withColumns(update))

@@ -160,3 +160,7 @@ def test_a_large_export_has_the_same_documents_in_few_packed_files(
 
 def test_a_recovery_sizes_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("recover_ballots")
+
+
+def test_a_remapping_sizes_buckets_by_rows(assert_small_buckets):
+    assert_small_buckets("remap_positions")
