@@ -62,10 +62,12 @@ def impute_ballots(wanted: DataFrame, known: BallotMatrix, dimensions: int = 2)
     matrix = known.staged()
     places = stage(spectral_places(matrix, dimensions))
     seat = [*SITTING, "legislator_id"]
-    placed = lookup(wanted, places.select(*seat, "place"), seat, spread_by="vote_id")
+    seated = places.select(*seat, "place")
+    placed = lookup(wanted, seated, seat, spread_by="vote_id", may_sort=False)
     line, place = F.col("line"), F.col("place")
     log_odds = line[0] + sum(line[d + 1] * F.zeroifnull(place[d]) for d in range(dimensions))
-    return lookup(placed, stage(_dividing_lines(matrix, places)), "vote_id").select(
+    lines = stage(_dividing_lines(matrix, places))
+    return lookup(placed, lines, "vote_id", may_sort=False).select(
         *wanted.columns, F.when(log_odds < 0, NAY).otherwise(YEA).alias("predicted")
     )
 

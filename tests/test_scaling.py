@@ -164,3 +164,9 @@ def test_a_recovery_sizes_buckets_by_rows(assert_small_buckets):
 
 def test_a_remapping_sizes_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("remap_positions")
+
+
+def test_hidden_ballots_are_predicted_without_sorting_them(spark, limit, odd):
+    result = JOBS["predict_missing_ballots"](limited(spark, limit, broadcasts=False), odd)
+    assert "Sort" not in physical_plan(result)
+    assert set(rows_of(result, "predicted")) == {("Yea",), ("Nay",)}
