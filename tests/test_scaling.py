@@ -170,3 +170,7 @@ def test_hidden_ballots_are_predicted_without_sorting_them(spark, limit, odd):
     result = JOBS["predict_missing_ballots"](limited(spark, limit, broadcasts=False), odd)
     assert "Sort" not in physical_plan(result)
     assert set(rows_of(result, "predicted")) == {("Yea",), ("Nay",)}
+
+
+def test_a_stream_sizes_the_buckets_of_a_new_table_by_its_batch(assert_small_buckets, limit):
+    assert_small_buckets("stream_ballot_upserts", max(limit // 8, 1))
