@@ -66,7 +66,8 @@ def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
         incomplete = rows.where(F.greatest(*map(F.isnull, table.required)))
         yield "not null", incomplete.groupBy().count()
         for key in table.unique_keys:
-            yield f"unique {', '.join(key)}", rows.groupBy(*key).count().where(F.col("count") > 1)
+            copies = database.read_in_buckets(table).groupBy(*key).count()
+            yield f"unique {', '.join(key)}", copies.where(F.col("count") > 1)
         for key in table.foreign_keys:
             named = rows.groupBy(key.column).count().dropna()
             parents = database.read(key.parent).select(F.col(key.parent_column).alias(key.column))

@@ -174,3 +174,10 @@ def test_hidden_ballots_are_predicted_without_sorting_them(spark, limit, odd):
 
 def test_a_stream_sizes_the_buckets_of_a_new_table_by_its_batch(assert_small_buckets, limit):
     assert_small_buckets("stream_ballot_upserts", max(limit // 8, 1))
+
+
+def test_the_audit_counts_ballots_in_bounded_tasks(spark, limit, odd_rows, tmp_path):
+    ballots = odd_rows["ballots"] + odd_rows["ballots"][:3]
+    audit = JOBS["constraint_audit"](limited(spark, limit), write_tables(tmp_path, ballots=ballots))
+    assert tasks_by(physical_plan(audit), "vote_id") * limit >= len(ballots)
+    assert ("ballots", "unique vote_id, legislator_id", 6) in rows_of(audit)
