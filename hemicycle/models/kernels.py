@@ -16,6 +16,7 @@ _RIDGE = 0.1
 _FIRST_REACH = 10
 _REACH_DECAY = 0.9
 _SETTLED = 1e-4
+_LINE_SETTLED = 1e-6
 # A member's usual move between congresses, and the degrees of freedom of its t distribution.
 _USUAL_STEP = 0.15
 _STEP_FREEDOM = 4
@@ -75,16 +76,23 @@ def leading_axes(pairs: pd.DataFrame, dimensions: int) -> pd.DataFrame:
     return own.assign(member=own["a"], votes_cast=own["shared"], axes=list(axes))
 
 
-def fit_roll_calls(votes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Per roll call, the intercept and slopes of a logistic regression of Yea on position."""
+def fit_roll_calls(
+    votes: np.ndarray, positions: np.ndarray, start: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """Per roll call, the intercept and slopes of a logistic regression of Yea on position.
+
+    Each has one optimum, so a ``start`` near it only saves steps. A settled line takes no more.
+    """
     design = np.c_[np.ones(len(positions)), positions]
-    coefficients = np.zeros((len(votes), design.shape[1]))
+    coefficients, moving = np.zeros((len(votes), design.shape[1])) + start, np.arange(len(votes))
     for number in count():
-        score, information = logistic_derivatives(votes, coefficients @ design.T, design)
+        lines = coefficients[moving]
+        score, information = logistic_derivatives(votes[moving], lines @ design.T, design)
         reach = _FIRST_REACH * _REACH_DECAY**number
-        step = np.clip(newton_step(coefficients, score, information, _RIDGE), -reach, reach)
-        coefficients += step
-        if not (np.abs(step) > _SETTLED).any():
+        step = np.clip(newton_step(lines, score, information, _RIDGE), -reach, reach)
+        coefficients[moving] += step
+        moving = moving[(np.abs(step) > _LINE_SETTLED).any(axis=1)]
+        if not len(moving):
             return coefficients
 
 

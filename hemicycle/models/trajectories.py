@@ -1,12 +1,12 @@
 """Members' positions on two dimensions, on one scale for all congresses and both chambers."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +20,9 @@ from hemicycle.models.kernels import (
 from hemicycle.models.matrix import SITTING, BallotMatrix
 from hemicycle.models.scales import on_one_scale
 from hemicycle.models.spatial import in_blocks, spectral_places
+from hemicycle.operators.joins import lookup
 from hemicycle.plans.tallies import with_congress
-from hemicycle.scratch import stage
+from hemicycle.scratch import Scratch, stage
 from hemicycle.sources.database import Database
 from hemicycle.sources.parquet import no_rows
 from hemicycle.tables import BALLOTS, LEGISLATORS, VOTE_META, Table
@@ -33,6 +34,11 @@ _SEATS = Table(
     | {"place": "array<double>", "covariance": "array<double>"},
 )
 _DERIVATIVES = ["score_1", "score_2", "info_11", "info_12", "info_21", "info_22"]
+_BLOCKS = Table(
+    "blocks",
+    dict.fromkeys(SITTING, "string")
+    | {"block": "bigint", "member": "array<bigint>", "votes": "binary", "lines": "binary"},
+)
 # A member with few ballots can make full Newton steps swing, so their reach shrinks by the pass.
 _FIRST_REACH = 0.5
 _REACH_DECAY = 0.9
@@ -58,11 +64,14 @@ def ideal_points_over_time(spark: SparkSession, location: str) -> DataFrame:
     seats = stage(start.withColumn("person", F.coalesce("person", "legislator_id")))
     if seats.isEmpty():
         return _with_trends(no_rows(spark, _SEATS.schema))
-    meet = in_blocks(matrix)
-    for number in count():
-        seats = stage(_improve(meet, seats, _FIRST_REACH * _REACH_DECAY**number))
-        if seats.agg(F.max("move")).first()[0] <= _SETTLED_ERRORS:
-            break
+    blocks = _packed_blocks(matrix, seats)
+    with ExitStack() as last_pass:
+        for number in count():
+            with last_pass.pop_all():
+                blocks = last_pass.enter_context(Scratch(spark)).stage(_refit(blocks, seats))
+            seats = stage(_improve(blocks, seats, _FIRST_REACH * _REACH_DECAY**number))
+            if seats.agg(F.max("move")).first()[0] <= _SETTLED_ERRORS:
+                break
     careers = on_one_scale(seats).groupBy("person")
     return _with_trends(careers.applyInPandas(smooth_career, _SEATS.schema))
 
@@ -76,25 +85,53 @@ def _people(database: Database) -> DataFrame:
     return best.select("legislator_id", "best.*")
 
 
-def _improve(meet: Callable, seats: DataFrame, reach: float) -> DataFrame:
-    """One pass over the ballots: refit every roll call's line, then move every member.
+def _packed_blocks(matrix: BallotMatrix, seats: DataFrame) -> DataFrame:
+    """One row per block of roll calls: each ``member``, their ``votes`` as bits, and ``lines``."""
 
-    The ``move`` is in standard errors, and apart from an affine map of the chamber, which changes
-    no result.
+    def pack(roll_calls: pa.Table, _) -> pa.Table:
+        if not len(roll_calls):
+            return pa.table({})
+        members, votes = unpack(roll_calls["words"].combine_chunks())
+        bits, lines = np.packbits([votes > 0, votes < 0]), np.zeros((len(votes), 3))
+        (block,) = roll_calls.select([*SITTING, "block"])[:1].to_pylist()
+        block |= {"member": members, "votes": bits.tobytes(), "lines": lines.tobytes()}
+        return pa.Table.from_pylist([block])
+
+    return stage(in_blocks(matrix)(seats).applyInArrow(pack, _BLOCKS.schema))
+
+
+def _refit(blocks: DataFrame, seats: DataFrame) -> DataFrame:
+    """One pass over the ballots: refit every line from where it was, and add members' derivatives.
+
+    The places come to the blocks, so no ballot is shuffled while they fit a broadcast.
     """
 
-    def derivatives(roll_calls: pa.Table, chamber: pa.Table) -> pa.Table:
-        members, values = np.zeros(0, np.int64), np.zeros((0, len(_DERIVATIVES)))
-        if len(roll_calls):
-            members, votes = unpack(roll_calls["words"].combine_chunks())
-        own = chamber.take(pc.index_in(pa.array(members), chamber["member"]))
-        if len(own):
-            places = np.stack(own["place"].to_numpy())
-            lines = fit_roll_calls(votes, places)
+    def refit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            placed = {seat["member"]: seat["place"] for seat in block.pop("seats")}
+            places = np.array([placed[member] for member in block["member"]])
+            lines = np.frombuffer(block["lines"]).reshape(-1, 3)
+            bits = np.unpackbits(np.frombuffer(block["votes"], np.uint8)).view(np.int8)
+            yea, nay = bits[: 2 * len(lines) * len(places)].reshape(2, len(lines), -1)
+            lines = fit_roll_calls(yea - nay, places, lines)
             log_odds = lines[:, 0] + places @ lines[:, 1:].T
-            score, information = logistic_derivatives(votes.T, log_odds, lines[:, 1:])
-            values = np.c_[score, information.reshape(-1, 4)]
-        return pa.table([*own.select(key).columns, *values.T], names=[*key, *_DERIVATIVES])
+            score, information = logistic_derivatives((yea - nay).T, log_odds, lines[:, 1:])
+            block |= {"lines": lines.tobytes()}
+            block |= dict(zip(_DERIVATIVES, np.c_[score, information.reshape(-1, 4)].T.tolist()))
+            yield pa.RecordBatch.from_pylist([block])
+
+    places = seats.groupBy(SITTING).agg(F.collect_list(F.struct("member", "place")).alias("seats"))
+    seated = lookup(blocks.select(_BLOCKS.columns), places, SITTING, "inner", spread_by="block")
+    fields = [_BLOCKS.schema, *(f"{name} array<double>" for name in _DERIVATIVES)]
+    return seated.mapInArrow(refit, ", ".join(fields))
+
+
+def _improve(blocks: DataFrame, seats: DataFrame, reach: float) -> DataFrame:
+    """Move every member by the derivatives of the refitted ``blocks``.
+
+    The ``move`` is in standard errors, and apart from an affine map of the chamber, which changes
+    no result.
+    """
 
     def step(chamber: pd.DataFrame) -> pd.DataFrame:
         sums, old = chamber[_DERIVATIVES].to_numpy(), np.stack(chamber["place"])
@@ -106,9 +143,8 @@ def _improve(meet: Callable, seats: DataFrame, reach: float) -> DataFrame:
         moved = {"place": list(new), "covariance": list(covariance.reshape(-1, 4)), "move": move}
         return chamber.assign(**moved)[columns]
 
-    key, columns = [*SITTING, "legislator_id"], _SEATS.columns
-    fields = [*(f"{name} string" for name in key), *(f"{name} double" for name in _DERIVATIVES)]
-    partial = meet(seats).applyInArrow(derivatives, ", ".join(fields)).groupBy(key)
+    key, columns = [*SITTING, "member"], _SEATS.columns
+    partial = blocks.select(*SITTING, F.inline(F.arrays_zip("member", *_DERIVATIVES))).groupBy(key)
     totals = stage(partial.agg(*(F.sum(name).alias(name) for name in _DERIVATIVES)))
     return seats.join(totals, key).groupBy(SITTING).applyInPandas(step, _SEATS.schema)
 

@@ -172,6 +172,22 @@ def test_hidden_ballots_are_predicted_without_sorting_them(spark, limit, odd):
     assert set(rows_of(result, "predicted")) == {("Yea",), ("Nay",)}
 
 
+def test_lines_that_start_near_their_optimum_reach_it_with_less_work(monkeypatch):
+    def counted(votes, *arguments):
+        evaluated.append(len(votes))
+        return derivatives(votes, *arguments)
+
+    random, evaluated, derivatives = np.random.default_rng(0), [], kernels.logistic_derivatives
+    places = random.normal(size=(60, 2))
+    votes = np.sign(random.normal(0, 2, (300, 2)) @ places.T - random.logistic(size=(300, 60)))
+    earlier = kernels.fit_roll_calls(votes, places + random.normal(0, 0.001, places.shape))
+    monkeypatch.setattr(kernels, "logistic_derivatives", counted)
+    afresh, work = kernels.fit_roll_calls(votes, places), sum(evaluated)
+    assert evaluated[-1] < len(votes)
+    assert kernels.fit_roll_calls(votes, places, earlier) == pytest.approx(afresh, abs=1e-9)
+    assert sum(evaluated) - work < work / 2
+
+
 def test_a_stream_sizes_the_buckets_of_a_new_table_by_its_batch(assert_small_buckets, limit):
     assert_small_buckets("stream_ballot_upserts", max(limit // 8, 1))
 
