@@ -197,3 +197,11 @@ def test_the_audit_counts_ballots_in_bounded_tasks(spark, limit, odd_rows, tmp_p
     audit = JOBS["constraint_audit"](limited(spark, limit), write_tables(tmp_path, ballots=ballots))
     assert tasks_by(physical_plan(audit), "vote_id") * limit >= len(ballots)
     assert ("ballots", "unique vote_id, legislator_id", 6) in rows_of(audit)
+
+
+def test_changed_files_are_picked_without_sorting_the_bodies(spark, as_if_large, odd):
+    download = open_download(spark, odd)
+    wanted = download.files("vote").where(F.crc32("path") % 2 == 0)
+    picked = download.files_at("vote", wanted.select("path"))
+    assert "Sort" not in physical_plan(picked)
+    assert rows_of(picked) == rows_of(wanted) != []
