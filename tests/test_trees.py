@@ -5,12 +5,13 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from hemicycle import filesystem
 from hemicycle.jobs.export import pack_download
 from hemicycle.sources.download import open_download
-from hemicycle.sources.tree import list_tree
+from hemicycle.sources.tree import TreeListing, list_tree
 from hemicycle.streaming.ingest import stream_roll_call_upserts
 from hemicycle.streaming.monitors import stream_arrival_monitor
 from tests.corpus import vote, vote_path
@@ -65,6 +66,22 @@ def test_one_full_shelf_is_listed_by_all_tasks_and_not_by_the_driver(spark, tmp_
     assert max(sizes) < 2 * 2000 / len(sizes)
 
 
+def test_only_one_task_asks_the_disk_about_each_entry_of_a_shelf(tmp_path, monkeypatch):
+    class WatchedDisk(LocalFileSystem):
+        def get_file_info(self, wanted):
+            found = super().get_file_info(wanted)
+            asked.extend(entry.path for entry in found)
+            return found
+
+    asked, paths = [], [f"119/votes/2025/h{number}/data.json" for number in range(40)]
+    tree = write_tree(tmp_path, dict.fromkeys(paths, {}))
+    monkeypatch.setattr("hemicycle.sources.tree.open_store", lambda _: (WatchedDisk(), tree))
+    reader = TreeListing({"root": f"file:{tree}", "within": "[]", "tasks": "8"}).reader(None)
+    batches = [batch for share in reader.partitions() for batch in reader.read(share)]
+    assert sorted(path for batch in batches for path in batch["path"].to_pylist()) == sorted(paths)
+    assert {asked.count(str(Path(tree, path).parent)) for path in paths} == {1}
+
+
 def test_the_monitor_sees_empty_and_hidden_files_in_both_forms(spark, tmp_path):
     document = vote("h1", "2025-01-03", "quorum", {})[vote_path("h1")]
     files = {vote_path("h1"): document, vote_path("_h2"): document, vote_path("h3"): ""}
