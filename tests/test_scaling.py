@@ -13,6 +13,7 @@ from hemicycle.cli import commands
 from hemicycle.definitions import sql_definition_names
 from hemicycle.jobs import export
 from hemicycle.models import kernels
+from hemicycle.plans.ballots import documents_to_unnest
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
 from hemicycle.tables import BALLOTS
@@ -134,6 +135,21 @@ def test_a_load_sizes_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("load_ballots")
 
 
+def test_rival_vote_files_are_flagged_without_sorting_their_voters(spark, as_if_large):
+    claims = {"alone": "h1", "first": "h2", "orphan": "h1", "second": "h2"}
+    rows = [(path, vote_id, None, {"Yea": [path]}) for path, vote_id in claims.items()]
+    schema = "source_filename string, vote_id string, response_order array<string>"
+    documents = spark.createDataFrame(rows, f"{schema}, votes map<string, array<string>>")
+    loaded = documents.where(F.col("source_filename") != "orphan").drop("votes")
+    flagged = documents_to_unnest(documents, loaded)
+    assert rows_of(flagged, "source_filename", "votes.Yea", "has_rivals") == [
+        ("alone", ["alone"], False),
+        ("first", ["first"], True),
+        ("second", ["second"], True),
+    ]
+    assert "Sort" not in physical_plan(flagged)
+
+
 def test_loads_below_the_enriched_copy_size_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("maintain_enriched_votes")
 
