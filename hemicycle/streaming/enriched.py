@@ -17,6 +17,7 @@ from hemicycle.jobs.update import incremental_refresh
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.merge import DELTA, net_effect
 from hemicycle.operators.periods import lookup_periods
+from hemicycle.operators.sizing import tasks_for
 from hemicycle.plans.views import enrich_roll_calls
 from hemicycle.sources.database import Database
 from hemicycle.streaming.changes import Derived, Update, follow_changes, of_roll_calls
@@ -82,7 +83,7 @@ def follow_enriched_votes(
         database.append(ENRICHED_CHANGES, _deltas(update).withColumns(labels), update.tag)
         deltas = database.read(ENRICHED_CHANGES).where(F.col("batch") == update.tag)
         held = database.read_among(ENRICHED_VOTES, deltas, "vote_id").withColumn(DELTA, F.lit(1))
-        counted = net_effect(held.unionByName(deltas.select(held.columns)), *ENRICHED_VOTES.columns)
+        counted = _net_rows(held, deltas.select(held.columns), deltas.count())
         copies = F.explode(F.array_repeat(F.lit(0), F.col(DELTA).cast("int")))
         database.renew(ENRICHED_VOTES, deltas, counted.select("*", copies), update.tag)
 
@@ -121,7 +122,16 @@ def _deltas(update: Update) -> DataFrame:
     small = map(source.read, (LEGISLATORS, CHAMBER_SESSIONS))
     wanted = enrich_roll_calls(roll_calls, *measures, *small).withColumn(DELTA, F.lit(1))
     held = of_roll_calls(update.database, ENRICHED_VOTES, ids).withColumn(DELTA, F.lit(-1))
-    return net_effect(wanted.unionByName(held), *ENRICHED_VOTES.columns)
+    return _net_rows(held, wanted, (roll_calls if ids is None else ids).count())
+
+
+def _net_rows(held: DataFrame, new: DataFrame, rows_each: int) -> DataFrame:
+    """The net effect of two sets of about ``rows_each`` enriched rows, in tasks sized by rows.
+
+    Few rows of a set are equal, so a sum before the shuffle would hold all that a task reads.
+    """
+    tasks = tasks_for(held.sparkSession, 2 * rows_each)
+    return net_effect(held.unionByName(new).repartition(tasks, "vote_id"), *ENRICHED_VOTES.columns)
 
 
 def _distinct(frames: list[DataFrame], column: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from datetime import datetime
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from hemicycle.models import kernels
 from hemicycle.plans.ballots import documents_to_unnest
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
+from hemicycle.streaming import enriched
 from hemicycle.tables import BALLOTS
 from tests.support import assert_matches_definition, physical_plan, rows_of, write_tables
 
@@ -154,6 +156,34 @@ def test_loads_below_the_enriched_copy_size_buckets_by_rows(assert_small_buckets
     assert_small_buckets("maintain_enriched_votes")
 
 
+def test_a_change_to_all_enriched_rows_is_summed_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    def recorded(signed, *columns):
+        if "sponsor_party" in columns:
+            tasks.append(tasks_by(physical_plan(signed), "vote_id"))
+        return net_effect(signed, *columns)
+
+    ids, tasks, net_effect = sorted(f"h{n}-119.2025" for n in range(60)), [], enriched.net_effect
+    vote = {"chamber": "h", "category": "quorum", "date": datetime(2025, 6, 1)}
+    sitting = {"congress": "119", "chamber": "h", "session": 1}
+    folder = write_tables(
+        tmp_path,
+        vote_meta=[vote | {"vote_id": vote_id} for vote_id in ids],
+        chamber_sessions=[sitting | {"party": "D", "start_date": datetime(2025, 1, 3)}],
+        session_entries=[sitting | {"party": "R", "start_date": "2025-01-03"}],
+    )
+    monkeypatch.setattr(enriched, "net_effect", recorded)
+    database = Database(limited(spark, 10), folder).branch()
+    enriched.follow_enriched_votes(database).awaitTermination()
+    JOBS["load_sessions"](database.spark, folder, database)
+    enriched.follow_enriched_votes(database).awaitTermination()
+    feed = rows_of(database.read(enriched.ENRICHED_CHANGES), "vote_id", "sponsor_party", "delta")
+    assert feed == [(vote_id, *change) for vote_id in ids for change in (("D", -1), ("R", 1))]
+    copy = rows_of(database.read(enriched.ENRICHED_VOTES), "vote_id", "sponsor_party")
+    assert copy == [(vote_id, "R") for vote_id in ids]
+    for_feed, for_copy = tasks
+    assert for_feed * 10 >= 2 * len(ids) and for_copy * 10 >= 3 * len(ids)
+
+
 def test_loads_below_the_views_size_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("views_stay_current")
 
