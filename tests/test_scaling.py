@@ -14,7 +14,8 @@ from hemicycle.cli import commands
 from hemicycle.definitions import sql_definition_names
 from hemicycle.jobs import export
 from hemicycle.models import kernels
-from hemicycle.plans.ballots import documents_to_unnest
+from hemicycle.operators.merge import BEATEN
+from hemicycle.plans.ballots import documents_to_unnest, winning_ballots
 from hemicycle.sources.database import Database
 from hemicycle.sources.download import open_download
 from hemicycle.streaming import enriched
@@ -188,6 +189,21 @@ def test_loads_below_the_views_size_buckets_by_rows(assert_small_buckets):
     assert_small_buckets("views_stay_current")
 
 
+def test_rival_ballots_are_sorted_in_bounded_tasks(spark):
+    voters = sorted(map(str, range(60)))
+    rows = [("h1", voter, path, 1, True) for voter in voters for path in ("first", "second")]
+    rows.append(("h2", "0", "alone", None, False))
+    schema = "vote_id string, legislator_id string, path string, place int, has_rivals boolean"
+    winners = winning_ballots(limited(spark, 10).createDataFrame(rows, schema), ["path"])
+    plan = physical_plan(winners)
+    assert tasks_by(plan, *BALLOTS.key) * 10 >= 2 * len(voters)
+    assert plan.count("hashpartitioning") == 1
+    assert rows_of(winners, *BALLOTS.key, "path", BEATEN) == [
+        *(("h1", voter, "second", 1) for voter in voters),
+        ("h2", "0", "alone", 0),
+    ]
+
+
 def test_a_large_export_has_the_same_documents_in_few_packed_files(
     spark, odd, tmp_path, monkeypatch
 ):
